@@ -1,0 +1,22 @@
+"""Reading only the part of a long history that a batch of new rows can concern."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DAY = "day"
+
+_MAX_LISTED_DAYS = 1_000
+
+
+def rows_of_same_days(history: DataFrame, batch: DataFrame, shifts: Sequence[int] = (0,)) -> DataFrame:
+    """The rows of `history` whose `day` is that of a row in `batch`, moved by one of `shifts`.
+
+    A batch spans few days, and as a list they reach the Parquet scan, which then skips all other days.
+    """
+    days = batch.select(F.explode(F.array(*(F.col(DAY) + shift for shift in shifts))).alias(DAY)).distinct()
+    listed = [row[DAY] for row in days.take(_MAX_LISTED_DAYS + 1)]
+    if len(listed) > _MAX_LISTED_DAYS:
+        return history.join(days, DAY, "left_semi")
+    return history.filter(F.col(DAY).isin(listed))
