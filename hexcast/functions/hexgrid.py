@@ -62,23 +62,22 @@ def unpack(cell: Column) -> tuple[Column, Column]:
     return F.shiftright(cell, AXIS_BITS).bitwiseAND(mask) - AXIS_OFFSET, cell.bitwiseAND(mask) - AXIS_OFFSET
 
 
+def nearest_hexagon(exact_q: Column, exact_r: Column) -> tuple[Column, Column]:
+    """Round axial coordinates. With a third one they must add up to 0, so the one that moved most gives way."""
+    exact = (exact_q, exact_r, -exact_q - exact_r)
+    q, r, s = (F.floor(value + 0.5) for value in exact)
+    moved_q, moved_r, moved_s = (F.abs(whole - value) for whole, value in zip((q, r, s), exact))
+    q_gives_way = moved_q > F.greatest(moved_r, moved_s)
+    r_gives_way = ~q_gives_way & (moved_r > moved_s)
+    return F.when(q_gives_way, -r - s).otherwise(q), F.when(r_gives_way, -q - s).otherwise(r)
+
+
 def cell_at(*, lat: Column | str, lon: Column | str, resolution: int = RESOLUTION) -> Column:
     """The id of the cell whose centre is nearest to the position in the projected plane."""
     edge = edge_m(resolution)
     x = F.radians(lon) * (EARTH_RADIUS_M * _COS_PARALLEL / edge)
     third_of_y = F.sin(F.radians(lat)) * (EARTH_RADIUS_M / (edge * _COS_PARALLEL)) / 3
-    exact_q, exact_r = x / _SQRT3 - third_of_y, third_of_y * 2
-    exact = (exact_q, exact_r, -exact_q - exact_r)
-
-    # Cube rounding: the three coordinates must add up to 0, so the one that moved most gives way.
-    q, r, s = (F.floor(value + 0.5) for value in exact)
-    moved_q, moved_r, moved_s = (F.abs(whole - value) for whole, value in zip((q, r, s), exact))
-    q_gives_way = moved_q > F.greatest(moved_r, moved_s)
-    return pack(
-        F.when(q_gives_way, -r - s).otherwise(q),
-        F.when(~q_gives_way & (moved_r > moved_s), -q - s).otherwise(r),
-        resolution,
-    )
+    return pack(*nearest_hexagon(x / _SQRT3 - third_of_y, third_of_y * 2), resolution)
 
 
 def _longitude(half_widths: Column, resolution: int) -> Column:
