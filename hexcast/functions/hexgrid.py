@@ -4,8 +4,6 @@ Positions go through the cylindrical equal-area projection with standard paralle
 hexagon edge. Pointy-top hexagons with axial coordinates (q, r) tile that plane. At each resolution a cell has
 the area of the mean H3 cell, but the ids are not H3 ids, resolutions do not nest, and the grid does not wrap at
 the 180th meridian.
-
-Coordinates are keyword-only, because swapped ones give ids that look just as good.
 """
 
 import math
@@ -50,9 +48,9 @@ def row_height_sine(resolution: int = RESOLUTION) -> float:
     return 1.5 * edge_m(resolution) * _COS_PARALLEL / EARTH_RADIUS_M
 
 
-def pack(q: Column, r: Column, resolution: int = RESOLUTION) -> Column:
+def pack(q: Column, r: Column, resolution: Column | int = RESOLUTION) -> Column:
     """The id of the cell with these 64-bit axial coordinates."""
-    origin = (resolution << 2 * AXIS_BITS) + (AXIS_OFFSET << AXIS_BITS) + AXIS_OFFSET
+    origin = resolution * (1 << 2 * AXIS_BITS) + ((AXIS_OFFSET << AXIS_BITS) + AXIS_OFFSET)
     return F.shiftleft(q, AXIS_BITS) + r + origin
 
 
@@ -72,12 +70,11 @@ def nearest_hexagon(exact_q: Column, exact_r: Column) -> tuple[Column, Column]:
     return F.when(q_gives_way, -r - s).otherwise(q), F.when(r_gives_way, -q - s).otherwise(r)
 
 
-def cell_at(*, lat: Column | str, lon: Column | str, resolution: int = RESOLUTION) -> Column:
-    """The id of the cell whose centre is nearest to the position in the projected plane."""
-    edge = edge_m(resolution)
+def axial(*, lat: Column | str, lon: Column | str, edge: Column | float) -> tuple[Column, Column]:
+    """The unrounded axial coordinates of a position, in a grid whose cells have this `edge` in metres."""
     x = F.radians(lon) * (EARTH_RADIUS_M * _COS_PARALLEL / edge)
     third_of_y = F.sin(F.radians(lat)) * (EARTH_RADIUS_M / (edge * _COS_PARALLEL)) / 3
-    return pack(*nearest_hexagon(x / _SQRT3 - third_of_y, third_of_y * 2), resolution)
+    return x / _SQRT3 - third_of_y, third_of_y * 2
 
 
 def _longitude(half_widths: Column, resolution: int) -> Column:

@@ -4,19 +4,25 @@ Spark's own casts are too forgiving for this: they take `NaN`, `1d` or `0x1p3` f
 a time, and read a time without an offset in the session's zone.
 """
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+ *+\z"
-_TIME = r"^ *+\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+(?:Z|[+-]\d\d:\d\d)?+ *+\z"
+_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+(?:Z|[+-]\d\d:\d\d)?+\z"
 
 
 def parse_number(text: Column | str) -> Column:
     """A finite double from ASCII digits with optional sign, decimal point, exponent and outer spaces."""
-    value = F.when(F.regexp_like(text, F.lit(_NUMBER)), F.trim(text).try_cast("double"))
-    return F.when(F.abs(value) <= sys.float_info.max, value)
+    trimmed = F.trim(text)
+    # Ruling out what else the cast would take is several times cheaper than matching a pattern.
+    no_leading_control = trimmed > " "
+    no_suffix = F.substring(trimmed, -1, 1).between(".", "9")
+    not_hexadecimal = ~trimmed.contains("x") & ~trimmed.contains("X")
+    return _finite(F.when(no_leading_control & no_suffix & not_hexadecimal, trimmed.try_cast("double")))
+
+
+def _finite(value: Column) -> Column:
+    """Null for an infinity, which less itself is NaN. With `when`, Spark would compute the value a second time."""
+    return F.nanvl(value - value + value, F.lit(None))
 
 
 def parse_time(text: Column | str) -> Column:
@@ -24,4 +30,4 @@ def parse_time(text: Column | str) -> Column:
     trimmed = F.trim(text)
     has_offset = trimmed.endswith("Z") | F.substring(trimmed, -6, 1).isin("+", "-")
     with_offset = F.when(has_offset, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
-    return F.when(F.regexp_like(text, F.lit(_TIME)), with_offset.try_cast("timestamp"))
+    return F.when(trimmed.rlike(_TIME), with_offset.try_cast("timestamp"))

@@ -1,37 +1,36 @@
 """Distributed gradient boosting with squared error (Friedman, 2001).
 
-The rows stay on the executors, binned to one byte per feature. In each pass every task sums residuals into
-histograms, Spark adds those up, and splits are chosen from the sums, whose size does not depend on the data.
+The rows stay on the executors, binned to one byte per feature, and every pass over them is one Spark job.
 
-A pass is a Spark job, and one pass per tree level would make 200 trees cost a thousand. So trees grow in
-overlapping waves: each pass starts a few trees, deepens those under way and finishes the oldest. Only the shape
-of a tree is chosen from residuals that lag behind. Its leaf values are fitted to the exact residuals of all
-earlier trees, as in ordinary boosting.
+MLlib's `GBTRegressor` makes a pass per level of every tree, a thousand for 200 trees, and cannot route null
+features. Here trees grow in overlapping waves instead: each pass starts a few trees, deepens those under way and
+finishes the oldest, so 200 trees take two dozen. Only the shape of a tree is chosen from residuals that lag
+behind. Its leaf values are fitted to the exact residuals of all earlier trees, as in ordinary boosting.
 
-Tasks keep nothing between passes, so a lost executor costs only its cached blocks. Residuals are summed as
-integers, so the model is the same for any order and partitioning of the rows.
+Tasks keep nothing between passes, so lineage does not grow and a lost executor costs only its cached blocks. The
+model is the same for any order and partitioning of the rows.
 """
 
 import math
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.domain import SEED
+from hexcast.model.binning import bin_borders, to_blocks
 from hexcast.model.growing import GrowingTree
-from hexcast.model.trees import BoostedTrees, Node, Scorer, flatten, to_bins
+from hexcast.model.passes import Pass
+from hexcast.model.trees import BoostedTrees, Node, Scorer, flatten
 
-_ROWS_FOR_CUTS = 200_000
+# A task's histograms are as large for few rows as for many, so tasks should be neither tiny nor more than needed.
 _MIN_TASK_ROWS = 8_000
 _MAX_TASK_ROWS = 4_000_000
-_FAN_IN = 16
-_LEAF_GROWTH = 1.8
+
+# Residuals are kept to this many binary digits of the label's range.
 _RESIDUAL_BITS = 22
 
 
@@ -44,19 +43,21 @@ class BoostingParams:
     max_leaves: int = 31
     feature_fraction: float = 0.8
     min_leaf_rows: int = 20
-    max_bins: int = 255
-    trees_per_pass: int = 8
+    max_bins: int = 254
+    trees_per_pass: int = 12
     seed: int = SEED
 
     def __post_init__(self):
-        if not 2 <= self.max_bins <= 255:
-            raise ValueError("max_bins must be from 2 to 255")
+        if not 2 <= self.max_bins <= 254:
+            raise ValueError("max_bins must be from 2 to 254")
+        if not (0 < self.learning_rate <= 1 and 0 < self.feature_fraction <= 1):
+            raise ValueError("learning_rate and feature_fraction must be above 0 and at most 1")
         if min(self.rounds, self.max_leaves - 1, self.min_leaf_rows, self.trees_per_pass) < 1:
             raise ValueError("rounds, min_leaf_rows and trees_per_pass must be at least 1, max_leaves at least 2")
 
-    def leaves_by_step(self) -> list[int]:
+    def leaves_by_step(self, growth: float = 1.8) -> list[int]:
         """The leaves that a tree may have after each pass. As they less than double, only the best are split."""
-        steps = min(math.ceil(math.log(self.max_leaves, _LEAF_GROWTH)), self.max_leaves - 1)
+        steps = min(math.ceil(math.log(self.max_leaves, growth)), self.max_leaves - 1)
         return [math.ceil(self.max_leaves ** (step / steps)) for step in range(1, steps + 1)]
 
 
@@ -67,38 +68,32 @@ def train_regressor(
 
     `rows` is read three times, so pass a stored table rather than a long computation.
     """
-    rows = rows.filter(F.col(label).isNotNull()).select(
-        F.col(label).cast("double"), *(F.col(name).cast("double") for name in features)
-    )
+    rows = rows.dropna(subset=label).select(*(F.col(name).cast("double") for name in (label, *features)))
     count, mean, spread = rows.agg(F.count("*"), F.avg(label), F.max(label) - F.min(label)).first()
     if not count:
         raise ValueError(f"there is no row with a value of {label} to learn from")
     unit = 2.0 ** (math.frexp(spread)[1] - _RESIDUAL_BITS)
     base_score = round(mean / unit) * unit
-    cuts = _quantile_cuts(rows, features, count, params.max_bins)
+    borders = bin_borders(rows, features, params.max_bins)
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(count / _MIN_TASK_ROWS)), math.ceil(count / _MAX_TASK_ROWS))
-    blocks = rows.repartition(tasks).mapInArrow(partial(_pack_blocks, cuts, base_score), "arrays binary").persist()
+    centred = rows.withColumn(label, F.col(label) - base_score)
+    blocks = to_blocks(centred.repartition(tasks), borders).persist()
     try:
-        trees = _boost(blocks, tasks, features, cuts, unit, params)
+        trees = _boost(blocks, tasks, features, borders, unit, params)
     finally:
         blocks.unpersist()
     return BoostedTrees(tuple(features), base_score, trees, range(1, len(trees) + 1))
 
 
-def _quantile_cuts(rows: DataFrame, features: Sequence[str], count: int, max_bins: int) -> list[np.ndarray]:
-    """Bin borders of about equal weight. The values behind them are drawn by hash, so that they repeat."""
-    drawn = rows.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(count)) < _ROWS_FOR_CUTS)
-    values = drawn.select(F.posexplode(F.array(*features))).filter(F.col("col").isNotNull() & ~F.isnan("col"))
-    binned = values.withColumn("bin", F.ntile(max_bins).over(Window.partitionBy("pos").orderBy("col")))
-    borders = binned.filter(F.col("bin") < max_bins).groupBy("pos", "bin").agg(F.max("col").alias("cut"))
-    found = dict(borders.groupBy("pos").agg(F.collect_set("cut")).collect())
-    return [np.unique(found.get(place, [0.0])) for place in range(len(features))]
-
-
 def _boost(
-    blocks: DataFrame, tasks: int, features: Sequence[str], cuts: list[np.ndarray], unit: float, params: BoostingParams
+    blocks: DataFrame,
+    tasks: int,
+    features: Sequence[str],
+    borders: list[np.ndarray],
+    unit: float,
+    params: BoostingParams,
 ) -> list[list[Node]]:
     random = np.random.default_rng(params.seed)
     features_per_tree = max(1, round(params.feature_fraction * len(features)))
@@ -108,100 +103,27 @@ def _boost(
     while len(finished) < params.rounds:
         for _ in range(min(params.trees_per_pass, params.rounds - len(finished) - len(under_way))):
             allowed = np.sort(random.choice(len(features), features_per_tree, replace=False))
-            under_way.append(GrowingTree(features, cuts, allowed))
-        shaped = [tree for tree in under_way if tree.steps == len(leaves_by_step)]
-        growing = under_way[len(shaped) :]
-
-        work = _Pass(
-            finished=Scorer(flat, cuts),
-            under_way=Scorer([tree.numbered() for tree in under_way], cuts),
-            shaped_leaves=[tree.leaf_count for tree in shaped],
-            growing=[(tree.leaf_count, tree.allowed) for tree in growing],
+            under_way.append(GrowingTree(features, borders, allowed.tolist()))
+        work = Pass(
+            finished=Scorer(flat, borders),
+            under_way=Scorer([tree.numbered() for tree in under_way], borders),
+            leaf_counts=[tree.leaf_count for tree in under_way],
+            allowed=[tree.allowed for tree in under_way],
+            shaped=sum(tree.steps == len(leaves_by_step) for tree in under_way),
             unit=unit,
+            learning_rate=params.learning_rate,
+            min_leaf_rows=params.min_leaf_rows,
         )
-        sums = iter(_add_over_cluster(blocks.mapInArrow(work.run, "arrays binary"), tasks))
-
-        for nodes in _fit_leaves(shaped, sums, unit, params.learning_rate):
-            finished.append(nodes)
-            flat.append(flatten(nodes, features))
-        in_label_units = np.array([1, unit]).reshape(2, 1, 1)
-        for tree in growing:
-            histograms = [next(sums) * in_label_units for _ in tree.allowed]
-            tree.grow(histograms, leaves_by_step[tree.steps], params.min_leaf_rows)
-        under_way = growing
+        # One row per leaf of the trees under way: a few hundred, however many rows there are to learn from.
+        leaves = defaultdict(list)
+        for leaf in sorted(work.run(blocks, tasks).collect()):
+            leaves[leaf.tree].append(leaf)
+
+        for place, tree in enumerate(under_way):
+            if place < work.shaped:
+                finished.append(tree.with_leaf_values([leaf.value for leaf in leaves[place]]))
+                flat.append(flatten(finished[-1], features))
+            else:
+                tree.grow(leaves[place], leaves_by_step[tree.steps])
+        under_way = under_way[work.shaped :]
     return finished
-
-
-def _fit_leaves(
-    shaped: Sequence[GrowingTree], sums: Iterator[np.ndarray], unit: float, learning_rate: float
-) -> list[list[Node]]:
-    """Finish a wave in order. The rows that two leaves share tell how much the earlier has already explained."""
-    values = []
-    for _ in shaped:
-        rows, total = next(sums)
-        left_over = total * unit - sum(next(sums) @ earlier for earlier in values)
-        values.append(learning_rate * left_over / rows)
-    return [tree.with_leaf_values(leaf_values) for tree, leaf_values in zip(shaped, values)]
-
-
-@dataclass(frozen=True)
-class _Pass:
-    """What the tasks of one pass sum up. `under_way` holds the shaped trees and then the growing ones."""
-
-    finished: Scorer
-    under_way: Scorer
-    shaped_leaves: list[int]
-    growing: list[tuple[int, list[int]]]
-    unit: float
-
-    def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _add_up(list(self._sums(*block)) for block in _unpack(batches))
-
-    def _sums(self, bins: np.ndarray, label: np.ndarray) -> Iterator[np.ndarray]:
-        residual = np.rint((label - self.finished.total(bins)) / self.unit)
-        leaves = self.under_way.leaf_values(bins).T.astype(np.intp, order="C")
-
-        def tally(slot: np.ndarray, *shape: int) -> np.ndarray:
-            both = [np.bincount(slot, weights, math.prod(shape)) for weights in (None, residual)]
-            return np.array(both, np.int64).reshape(2, *shape)
-
-        for place, size in enumerate(self.shaped_leaves):
-            yield tally(leaves[place], size)
-            for earlier, width in zip(leaves[:place], self.shaped_leaves):
-                yield np.bincount(leaves[place] * width + earlier, None, size * width).reshape(size, width)
-        for leaf, (size, allowed) in zip(leaves[len(self.shaped_leaves) :], self.growing):
-            for feature in allowed:
-                width = len(self.finished.cuts[feature]) + 2
-                yield tally(leaf * width + bins[feature], size, width)
-
-
-def _add_over_cluster(partial_sums: DataFrame, tasks: int) -> list[np.ndarray]:
-    """Add the tasks' arrays in stages, so that no one place receives more than a few sets of them."""
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
-        partial_sums = partial_sums.repartition(tasks).mapInArrow(lambda it: _add_up(_unpack(it)), "arrays binary")
-    return reduce(_add, _unpack(partial_sums.toArrow().to_batches()))
-
-
-def _pack_blocks(cuts: list[np.ndarray], base_score: float, batches: Iterable[pa.RecordBatch]):
-    for batch in batches:
-        label, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-        yield _pack([to_bins(columns, cuts).astype(np.uint8), label - base_score])
-
-
-def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-    return [one + other for one, other in zip(left, right)]
-
-
-def _add_up(array_sets: Iterator[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    first = next(array_sets, None)
-    if first is not None:
-        yield _pack(reduce(_add, array_sets, first))
-
-
-def _pack(arrays: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"arrays": pa.array([pickle.dumps(arrays)], pa.binary())})
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    return (pickle.loads(packed.as_buffer()) for batch in batches for packed in batch["arrays"])

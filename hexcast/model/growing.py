@@ -1,17 +1,18 @@
-"""A regression tree under construction. It sees rows only as histograms that Spark has added up."""
+"""A regression tree under construction. It sees no rows, only the splits that a pass over them proposes."""
 
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import Row
 
 from hexcast.model.trees import FlatTree, Node, flatten
 
 
 class GrowingTree:
-    """Starts as one leaf, and splits only on the `allowed` places of `features`, at their `cuts`."""
+    """Starts as one leaf, and splits only on the `allowed` places of `features`, at their bin `borders`."""
 
-    def __init__(self, features: Sequence[str], cuts: Sequence[np.ndarray], allowed: Sequence[int]):
-        self._features, self._cuts = features, cuts
+    def __init__(self, features: Sequence[str], borders: Sequence[np.ndarray], allowed: Sequence[int]):
+        self._features, self._borders = features, borders
         self.allowed = list(allowed)
         self.steps = 0
         self._nodes = [Node()]
@@ -33,43 +34,14 @@ class GrowingTree:
         """The tree with each leaf's number as its value, so that scoring a row tells its leaf."""
         return flatten(self.with_leaf_values(range(self.leaf_count)), self._features)
 
-    def grow(self, histograms: Sequence[np.ndarray], max_leaves: int, min_leaf_rows: int) -> None:
-        """Split the leaves that gain most, up to `max_leaves`.
-
-        Each allowed feature has a 2 x leaves x bins histogram: row counts, then sums of residuals.
-        """
-        options = [_best_cuts(histogram, min_leaf_rows) for histogram in histograms]
-        gain, cut, missing_left = (np.stack(per_feature) for per_feature in zip(*options))
-        by_gain = np.argsort(-gain.max(axis=0), kind="stable")
-        for leaf in by_gain[: max_leaves - self.leaf_count]:
-            best = gain[:, leaf].argmax(), leaf
-            if gain[best] > 0:
-                self._split(leaf, self.allowed[best[0]], cut[best], bool(missing_left[best]), float(gain[best]))
+    def grow(self, proposals: Sequence[Row], max_leaves: int) -> None:
+        """Carry out the proposed splits that gain most, until the tree has `max_leaves`."""
+        useful = sorted((split for split in proposals if split.gain > 0), key=lambda split: (-split.gain, split.leaf))
+        for split in useful[: max_leaves - self.leaf_count]:
+            left, right = len(self._nodes), len(self._nodes) + 1
+            test = self._features[split.feature], float(self._borders[split.feature][split.bin]), split.missing_left
+            self._nodes[self._leaves[split.leaf]] = Node(*test, left, right, split.gain)
+            self._nodes += [Node(), Node()]
+            self._leaves[split.leaf] = left
+            self._leaves.append(right)
         self.steps += 1
-
-    def _split(self, leaf: int, feature: int, cut: int, missing_left: bool, gain: float) -> None:
-        left, right = len(self._nodes), len(self._nodes) + 1
-        threshold = float(self._cuts[feature][cut])
-        self._nodes[self._leaves[leaf]] = Node(self._features[feature], threshold, missing_left, left, right, gain)
-        self._nodes += [Node(), Node()]
-        self._leaves[leaf] = left
-        self._leaves.append(right)
-
-
-def _best_cuts(histogram: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each leaf: the greatest fall in squared error, its cut, and whether missing values then go left."""
-    missing = histogram[:, :, -1:]
-    below = histogram[:, :, :-2].cumsum(axis=2)
-    rows, total = histogram.sum(axis=2, keepdims=True)
-    left_rows, left_total = np.concatenate([below, below + missing], axis=2) if missing.any() else below
-
-    right_rows = rows - left_rows
-    large_enough = np.minimum(left_rows, right_rows) >= min_leaf_rows
-    gain = np.zeros_like(left_total)
-    np.divide((left_total * rows - total * left_rows) ** 2, rows * left_rows * right_rows, gain, where=large_enough)
-
-    best = np.arange(len(gain)), gain.argmax(axis=1)
-    took_missing, cut = np.divmod(best[1], below.shape[2])
-    # A leaf that saw no missing value sends future ones the way most of its rows go.
-    missing_left = np.where(missing[0, :, 0] > 0, took_missing > 0, left_rows[best] >= right_rows[best])
-    return gain[best], cut, missing_left

@@ -7,7 +7,7 @@ from the cell feature table and the highest version is the Champion.
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -62,16 +62,20 @@ def tree_rows(spark: SparkSession, model: BoostedTrees, model_id: int, first_tre
 
 
 class ModelRegistry:
-    """Loads, registers and promotes the models of a namespace."""
+    """Loads, registers and promotes the models of a namespace.
 
-    def __init__(self, namespace: Namespace):
+    Until it has tables of its own, it holds the models of the namespace that it `starts_from`, if one is given.
+    """
+
+    def __init__(self, namespace: Namespace, starts_from: Namespace | None = None):
         self._namespace = namespace
+        self._homes = [namespace, starts_from] if starts_from else [namespace]
 
     def champion_entry(self, name: str = CELL_MODEL) -> Row | None:
         """The `model_versions` row of a name's Champion."""
-        entries = self._entries(name)
-        if self._namespace.has("model_aliases"):
-            aliases = self._namespace.read("model_aliases").filter(F.col("alias") == CHAMPION)
+        entries = self._read("model_versions").filter(F.col("model_name") == name)
+        if self._home_of("model_aliases"):
+            aliases = self._read("model_aliases").filter(F.col("alias") == CHAMPION)
             entries = entries.join(aliases, "model_id", "left_semi")
         return entries.orderBy(version_number().desc(), F.desc("model_id")).first()
 
@@ -81,18 +85,12 @@ class ModelRegistry:
 
     def load(self, name: str, version: int | None) -> RegisteredModel:
         """Load one version of a name."""
-        return self._load(self._entries(name).filter(version_number() == version).first())
+        wanted = (F.col("model_name") == name) & (version_number() == version)
+        return self._load(self._read("model_versions").filter(wanted).first())
 
     def load_all(self) -> dict[int, BoostedTrees]:
         """Every registered model by its id."""
-        return self._trees_of(_bounded(self._namespace.read("model_versions")))
-
-    def copy_from(self, other: Namespace) -> None:
-        """Start from the models of another namespace, unless there are models here already."""
-        if not self._namespace.has("model_versions"):
-            for name in ("model_trees", "model_lookups", "model_versions"):
-                if other.has(name):
-                    self._namespace.table(name).replace(other.read(name))
+        return self._trees_of(_bounded(self._read("model_versions")))
 
     def register(
         self, name: str, model: BoostedTrees, lookup: FeatureLookup, metrics: Mapping[str, float | None], **properties
@@ -103,53 +101,51 @@ class ModelRegistry:
         and what a stopped attempt left behind under its id is replaced by the next one.
         """
         spark = self._namespace.spark
-        model_id = self._next("model_versions", F.col("model_id"))
-        version = self._next("model_versions", F.when(F.col("model_name") == name, version_number()))
+        own_version = F.when(F.col("model_name") == name, version_number())
+        model_id, version = self._next_numbers("model_versions", F.col("model_id"), own_version)
+        (first_tree_id,) = self._next_numbers("model_trees", F.col("tree_id"))
         entry = model_id, name, str(version), datetime.now(UTC), list(model.features), model.base_score
-        rows = {
-            "model_trees": tree_rows(spark, model, model_id, self._next("model_trees", F.col("tree_id"))),
-            "model_lookups": literal_rows(
-                spark, [(model_id, lookup.table_name, lookup.lookup_key)], TABLES["model_lookups"]
-            ),
-            "model_versions": literal_rows(
-                spark, [(*entry, *map(metrics.get, LOGGED_METRICS))], TABLES["model_versions"]
-            ),
+        logged = tuple(metrics.get(metric) for metric in LOGGED_METRICS)
+        additions = {
+            "model_trees": tree_rows(spark, model, model_id, first_tree_id),
+            "model_lookups": literal_rows(spark, [(model_id, *astuple(lookup))], TABLES["model_lookups"]),
+            "model_versions": literal_rows(spark, [entry + logged], TABLES["model_versions"]),
         }
-        for table, added in rows.items():
-            if self._namespace.has(table):
-                added = self._namespace.read(table).filter(F.col("model_id") != model_id).unionByName(added)
-            self._namespace.table(table).replace(added.hint("rebalance"), **properties)
+        for table, rows in additions.items():
+            if self._home_of(table):
+                rows = self._read(table).filter(F.col("model_id") != model_id).unionByName(rows)
+            self._namespace.table(table).replace(rows.hint("rebalance"), **properties)
         return version
 
-    def promote_highest(self, versions: DataFrame | None = None) -> DataFrame:
-        """Point each name's Champion alias at its highest version, whatever its metrics. Returns the aliases.
-
-        The `versions` to choose from are by default those of this registry.
-        """
-        versions = self._namespace.read("model_versions") if versions is None else versions
-        aliases = champion_version(versions).withColumn("alias", F.lit(CHAMPION))
+    def promote_highest(self) -> DataFrame:
+        """Point each name's Champion alias at its highest version, whatever its metrics. Returns the aliases."""
+        aliases = champion_version(self._read("model_versions")).withColumn("alias", F.lit(CHAMPION))
         return self._namespace.table("model_aliases").replace(aliases).read()
 
-    def _entries(self, name: str) -> DataFrame:
-        return self._namespace.read("model_versions").filter(F.col("model_name") == name)
+    def _home_of(self, table: str) -> Namespace | None:
+        return next((home for home in self._homes if home.has(table)), None)
+
+    def _read(self, table: str) -> DataFrame:
+        return (self._home_of(table) or self._namespace).read(table)
 
-    def _next(self, table: str, number: Column) -> int:
-        highest = self._namespace.read(table).agg(F.max(number)).first()[0] if self._namespace.has(table) else None
-        return (highest or 0) + 1
+    def _next_numbers(self, table: str, *numbers: Column) -> list[int]:
+        """One more than the highest value of each of `numbers`, counting from 1."""
+        highest = self._read(table).agg(*map(F.max, numbers)).first() if self._home_of(table) else [0] * len(numbers)
+        return [(value or 0) + 1 for value in highest]
 
     def _load(self, entry: Row | None) -> RegisteredModel:
         if entry is None:
             return RegisteredModel()
         lookup = None
-        if self._namespace.has("model_lookups"):
-            lookups = self._namespace.read("model_lookups").filter(F.col("model_id") == entry.model_id)
+        if self._home_of("model_lookups"):
+            lookups = self._read("model_lookups").filter(F.col("model_id") == entry.model_id)
             lookup = lookups.select("table_name", "lookup_key").first()
         trees = self._trees_of([entry.asDict()])[entry.model_id]
-        return RegisteredModel(int(entry.model_version), trees, FeatureLookup(*lookup or ()))
+        return RegisteredModel(int(entry.model_version), trees, FeatureLookup(*lookup) if lookup else FeatureLookup())
 
     def _trees_of(self, entries: Sequence[dict]) -> dict[int, BoostedTrees]:
         wanted = F.col("model_id").isin([entry["model_id"] for entry in entries])
-        stored = _bounded(self._namespace.read("model_trees").filter(wanted))
+        stored = _bounded(self._read("model_trees").filter(wanted))
         rounds, trees = defaultdict(list), defaultdict(list)
         for row in sorted(stored, key=lambda row: (row["round_no"], row["tree_id"])):
             rounds[row["model_id"]].append(row["round_no"])

@@ -5,6 +5,7 @@ it can still reach. ANDing one mask per feature leaves a single bit per tree, fo
 Lucchese et al., "QuickScorer", SIGIR 2015).
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -133,6 +134,11 @@ class BoostedTrees:
     trees: Sequence[Sequence[Node]]
     rounds: Sequence[int]
 
+    def split_counts(self) -> dict[str, int]:
+        """How often the trees split on each feature, with the most used first."""
+        counts = Counter(node.feature for tree in self.trees for node in tree)
+        return {name: counts[name] for name in sorted(self.features, key=lambda name: (-counts[name], name))}
+
     @cached_property
     def scorer(self) -> Scorer:
         """The compact form of the model that is sent to tasks."""

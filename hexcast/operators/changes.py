@@ -1,4 +1,4 @@
-"""Change feeds of keyed tables: making one from two versions, and reading one back."""
+"""How keyed tables change: making a change feed from two versions, reading one back, and measuring drift."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
+from hexcast.sources.schemas import literal_rows
+
 INSERT = "insert"
 DELETE = "delete"
 PREIMAGE = "update_preimage"
@@ -73,3 +75,22 @@ def net_changes(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
     paired = final.join(_as_image(table, key, values, "before"), key, "left").filter(~before.eqNullSafe(after))
     kind = F.when(before.isNull(), "inserted").when(after.isNull(), "deleted").otherwise("updated")
     return paired.select(key, kind.alias("net_change"), before, after)
+
+
+def drift(stored: DataFrame, fresh: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """One row per numeric column in `values`, over the keys that have a value on both sides: their number, the
+    mean on each side and the mean absolute change."""
+
+    def as_numbers(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(key, F.array(*(F.col(value).cast("double") for value in values)).alias(name))
+
+    matched = as_numbers(stored, "stored").join(as_numbers(fresh, "fresh"), key)
+    pairs = matched.select(F.inline(F.arrays_zip(F.lit(list(values)).alias("feature"), "stored", "fresh"))).dropna()
+    measured = pairs.groupBy("feature").agg(
+        F.count("*").alias("cell_count"),
+        F.avg("stored").alias("stored_mean"),
+        F.avg("fresh").alias("fresh_mean"),
+        F.avg(F.abs(F.col("fresh") - F.col("stored"))).alias("mean_abs_change"),
+    )
+    listed = literal_rows(stored.sparkSession, [(value,) for value in values], "feature string")
+    return listed.join(measured, "feature", "left").fillna(0, ["cell_count"])

@@ -4,7 +4,7 @@ A cell's features are derived from totals: sums, counts and a count per category
 they shrink before the shuffle, stay a fixed size for the busiest cell, and can be kept up to date by increments.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from hexcast.domain import CELL_KEY, FEATURES, TARGET
 from hexcast.functions import utc
 from hexcast.functions.codes import BANDS, NETWORKS, TOWER_TYPES, UNKNOWN_CODE
+from hexcast.operators.grids import assign_cells
 from hexcast.operators.proximity import site_features
-from hexcast.operators.readings import MEASUREMENT, assign_cells, precedence
-from hexcast.operators.site_index import SearchLimits, SiteIndex
+from hexcast.operators.readings import MEASUREMENT, precedence
+from hexcast.operators.site_index import SiteIndex
 
 # The features of a position that come from the towers, and the cell features that they roll up to.
 TOWER_FEATURES = {
@@ -25,6 +26,7 @@ TOWER_FEATURES = {
 }
 READING_FEATURES = (*TOWER_FEATURES, "network_type_enc", "hour_of_day", "day_of_week", "wifi_rssi_filled")
 
+# The cell features that are means, and those that are commonest codes, with the reading feature behind each.
 _MEANS = {
     "latitude": "latitude",
     "longitude": "longitude",
@@ -35,30 +37,41 @@ _MEANS = {
     "avg_wifi_rssi": "wifi_rssi_filled",
     TARGET: "rsrp",
 }
-_MAY_BE_NULL = ("distance_to_nearest_tower", "hour_of_day", "day_of_week", "wifi_rssi_filled")
 _DOMINANT = {
     "dominant_tower_type_enc": ("nearest_tower_type_enc", TOWER_TYPES),
     "dominant_freq_band_enc": ("nearest_tower_freq_band_enc", BANDS),
     "dominant_network_type_enc": ("network_type_enc", NETWORKS),
 }
+_MAY_BE_NULL = ("distance_to_nearest_tower", "hour_of_day", "day_of_week", "wifi_rssi_filled")
 
 
-def coded_towers(towers: DataFrame, limits: SearchLimits = SearchLimits()) -> SiteIndex:
+def coded_towers(towers: DataFrame) -> SiteIndex:
     """The index that the feature operators search. It carries the codes of each tower's type and band."""
     codes = {
         "nearest_tower_type_enc": TOWER_TYPES.encode("tower_type"),
         "nearest_tower_freq_band_enc": BANDS.encode("freq_band"),
     }
-    return SiteIndex(towers.withColumns(codes), carry=list(codes), limits=limits)
+    return SiteIndex(towers.withColumns(codes), carry=list(codes))
 
 
 def tower_features(points: DataFrame, towers: SiteIndex) -> DataFrame:
     """Add the four `TOWER_FEATURES` to rows with a position."""
-    found = site_features(points, towers).drop("tower_id")
-    named = found.withColumnsRenamed(
-        {"distance_m": "distance_to_nearest_tower", "tower_count": "tower_count_within_500m"}
+    codes = ("nearest_tower_type_enc", "nearest_tower_freq_band_enc")
+    return site_features(points, towers).select(
+        *points.columns,
+        F.col("distance_m").alias("distance_to_nearest_tower"),
+        *(F.coalesce(code, F.lit(UNKNOWN_CODE)).alias(code) for code in codes),
+        F.col("tower_count").alias("tower_count_within_500m"),
     )
-    return named.fillna(UNKNOWN_CODE, ["nearest_tower_type_enc", "nearest_tower_freq_band_enc"])
+
+
+def legacy_pair_count(tower_count: str) -> Column:
+    """The tower density of a distinct reading as legacy feature tables hold it.
+
+    They counted reading-tower pairs before removing duplicates, and joined the counts back on position and time.
+    So the figure is multiplied by the number of `copies`, and is 0 for a reading without a time.
+    """
+    return F.when(F.isnotnull("reading_time"), F.col(tower_count) * F.col("copies")).otherwise(0)
 
 
 def handset_features(readings: DataFrame, wifi_fill: float | None = 0.0) -> DataFrame:
@@ -76,19 +89,18 @@ def handset_features(readings: DataFrame, wifi_fill: float | None = 0.0) -> Data
 
 
 def reading_features(readings: DataFrame, towers: SiteIndex, wifi_fill: float | None = 0.0) -> DataFrame:
-    """Add all `READING_FEATURES`."""
+    """Add all `READING_FEATURES` to readings that have a position, a time and their `FEATURE_INPUTS`."""
     return handset_features(tower_features(readings, towers), wifi_fill)
 
 
 def total_aggregates() -> list[Column]:
     """The aggregates that add up rows with reading features."""
-    totals = [F.count("*").alias("readings")]
-    totals += [F.sum(name).alias(f"sum_{name}") for name in _MEANS.values()]
-    totals += [F.count(name).alias(f"count_{name}") for name in _MAY_BE_NULL]
+    totals = ["count(*) AS readings"]
+    totals += [f"sum({name}) AS sum_{name}" for name in _MEANS.values()]
+    totals += [f"count({name}) AS count_{name}" for name in _MAY_BE_NULL]
     for name, book in _DOMINANT.values():
-        code = F.col(name)
-        totals += [F.count_if(code == value).alias(f"{name}_{place}") for place, value in enumerate(book.codes)]
-    return totals
+        totals += [f"count_if({name} = {code}) AS {name}_{place}" for place, code in enumerate(book.codes)]
+    return [F.expr(total) for total in totals]
 
 
 def features_from_totals() -> list[Column]:
@@ -101,19 +113,18 @@ def features_from_totals() -> list[Column]:
     return [features[name].alias(name) for name in (*FEATURES, TARGET)]
 
 
-def cell_features(
-    readings: DataFrame, towers: SiteIndex, also: Sequence[Column] = (), wifi_fill: float | None = 0.0
-) -> DataFrame:
-    """One row per `cell_id` with the eleven features, the target and any aggregates named in `also`.
+def cell_features(readings: DataFrame, **also: Column) -> DataFrame:
+    """One row per `cell_id` with the eleven features, the target and any further aggregates named in `also`.
 
-    `readings` are distinct readings with their `FEATURE_INPUTS` and the id of their cell, in whatever grid.
+    `readings` are distinct readings with their `READING_FEATURES` and the id of their cell, in whatever grid.
     """
-    totals = reading_features(readings, towers, wifi_fill).groupBy(CELL_KEY).agg(*also, *total_aggregates())
-    return totals.select(CELL_KEY, *features_from_totals(), *totals.columns[1 : 1 + len(also)])
+    further = [aggregate.alias(name) for name, aggregate in also.items()]
+    totals = readings.groupBy(CELL_KEY).agg(*total_aggregates(), *further)
+    return totals.select(CELL_KEY, *features_from_totals(), *also)
 
 
 def cell_features_by_build(readings: DataFrame, towers: SiteIndex, builds: Mapping[str, Column]) -> DataFrame:
-    """`cell_features` for several overlapping selections of usable readings, told apart by `build`.
+    """The cell features of several overlapping selections of usable readings, told apart by `build`.
 
     Each build picks its own distinct readings, but a measurement is shuffled and located only once for all.
     """
@@ -121,7 +132,8 @@ def cell_features_by_build(readings: DataFrame, towers: SiteIndex, builds: Mappi
         F.struct(F.lit(name).alias("build"), F.min(F.when(selected, precedence())).alias("survivor"))
         for name, selected in builds.items()
     ]
-    located = tower_features(assign_cells(readings.groupBy(*MEASUREMENT).agg(F.array(*survivors).alias("_all"))), towers)
-    chosen = located.select("*", F.inline("_all")).dropna(subset="survivor").select("*", "survivor.*")
+    measurements = readings.groupBy(*MEASUREMENT).agg(F.array(*survivors).alias("survivors"))
+    located = tower_features(assign_cells(measurements), towers)
+    chosen = located.select("*", F.inline("survivors")).dropna(subset="survivor").select("*", "survivor.*")
     totals = handset_features(chosen).groupBy("build", CELL_KEY).agg(*total_aggregates())
     return totals.select("build", CELL_KEY, *features_from_totals())

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from hexcast.functions import icosahedron
 from hexcast.functions.geodesy import unit_vector
-from hexcast.functions.hexgrid import MAX_RESOLUTION, RESOLUTION, nearest_hexagon
+from hexcast.functions.hexgrid import MAX_RESOLUTION, nearest_hexagon
 from hexcast.functions.icosahedron import DIGITS, FACE_HEIGHT, FOLD_ANGLE, axial, cell_step, toward
 from hexcast.operators.projection import compute_once
 
-H3_KEY = "h3_index"
-
 _BASE_CELL_SHIFT = 45
 _XYZ = ("_x", "_y", "_z")
 
@@ -48,10 +46,8 @@ def _linear(factors: Sequence[float], columns: Sequence[str], constant: float =
     return F.expr(" + ".join([*terms, f"{constant!r}D"]))
 
 
-def assign_h3_cells(
-    rows: DataFrame, *, lat: str = "latitude", lon: str = "longitude", resolution: int = RESOLUTION
-) -> DataFrame:
-    """Add `h3_index`, the 64-bit id of the H3 cell that holds each row's position."""
+def assign_cells(rows: DataFrame, *, lat: str, lon: str, into: str, resolution: int) -> DataFrame:
+    """Add the 64-bit id of the H3 cell that holds each row's position."""
     blank, levels = _blank_id(resolution), range(1, resolution + 1)
     work = _on_nearest_face(rows, lat, lon, resolution)
     for level in reversed(levels):
@@ -72,13 +68,14 @@ def assign_h3_cells(
     for level in levels:
         digit = _look_up(DIGITS * 2, "bigint", F.col(f"_step_{level}") + F.col("_turns"))
         index += F.shiftleft(F.coalesce(digit, F.lit(0)), _digit_shift(level))
-    return compute_once(work, **{H3_KEY: index}).select(*rows.columns, H3_KEY)
+    return compute_once(work, {into: index}).select(*rows.drop(into).columns, into)
 
 
 def _on_nearest_face(rows: DataFrame, lat: str, lon: str, resolution: int) -> DataFrame:
     """Add the `_face` that a position projects onto, and the axial coordinates `_q` and `_r` of its cell there."""
     frames = icosahedron.frames()
-    work = rows.withColumns(dict(zip(_XYZ, unit_vector(lat=lat, lon=lon))))
+    # Without the barrier, the optimizer would inline a constant position into every later step, doubling each time.
+    work = compute_once(rows, dict(zip(_XYZ, unit_vector(lat=lat, lon=lon))))
     work = work.withColumn("_heights", F.array(*(_linear(frame[2], _XYZ) for frame in frames)))
     height = F.array_max("_heights")
     work = work.withColumns({"_height": height, "_face": F.array_position("_heights", height).cast("int") - 1})
@@ -109,7 +106,7 @@ def _to_parent(level: int) -> dict[str, Column]:
     }
 
 
-def h3_boundaries(cells: DataFrame, cell: str = H3_KEY, resolution: int = RESOLUTION) -> DataFrame:
+def outline_cells(cells: DataFrame, cell: str, resolution: int) -> DataFrame:
     """Add `boundary` to cells of one resolution: [longitude, latitude] corners, anticlockwise, in a closed ring."""
     index = F.col(cell)
     digits = [F.shiftright(index, _digit_shift(level)).bitwiseAND(7).cast("int") for level in range(1, resolution + 1)]
@@ -122,7 +119,7 @@ def h3_boundaries(cells: DataFrame, cell: str = H3_KEY, resolution: int = RESOLU
         steps = [0j, *(cell_step(level) * toward(DIGITS.index(value)) for value in range(1, 7))]
         centre["_east"] += _look_up([step.real for step in steps], "double", digit)
         centre["_north"] += _look_up([step.imag for step in steps], "double", digit)
-    work = compute_once(work, **centre)
+    work = compute_once(work, centre)
 
     corners = [f"_corner_{k}" for k in range(6)]
     for k, name in enumerate(corners):
@@ -161,4 +158,4 @@ def _with_corner(work: DataFrame, name: str, offset: complex) -> DataFrame:
     }
     x, y, z = (F.expr(f"_a * _anchor[{axis}] + _b * _anchor[{axis + 3}] + _c * _anchor[{axis + 6}]") for axis in range(3))
     corner = F.array(F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.hypot(x, y))))
-    return compute_once(work.withColumns(beyond).withColumns(folded), **{name: corner}).select(*work.columns, name)
+    return compute_once(work.withColumns(beyond).withColumns(folded), {name: corner}).select(*work.columns, name)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from hexcast.domain import CELL_KEY
 from hexcast.functions import utc
 from hexcast.operators.features import features_from_totals, reading_features, total_aggregates
+from hexcast.operators.grids import assign_cells
 from hexcast.operators.history import DAY, rows_of_same_days
-from hexcast.operators.readings import MEASUREMENT, assign_cells, precedence
+from hexcast.operators.readings import MEASUREMENT, precedence
 from hexcast.operators.site_index import SiteIndex
 from hexcast.sources.scratch import materialize
 from hexcast.sources.table import Table

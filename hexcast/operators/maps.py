@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, HOLDOUT, TARGET, TRAIN, USUAL_RSRP_RANGE
-from hexcast.functions import colors, hexgrid, metrics
+from hexcast.functions import colors, metrics
 from hexcast.functions.codes import BANDS, NETWORKS, TOWER_TYPES
 from hexcast.functions.keys import cell_to_string
 from hexcast.functions.numbers import clamp, position_in_range, round_half_even, scale_to_range
+from hexcast.operators.grids import Grid, assign_cells, outline_cells
 from hexcast.operators.projection import compute_once
 
 # Opacity of a cell that has a prediction, only a measured value, or neither; and that of a tower.
@@ -37,16 +38,16 @@ def map_view(features: DataFrame, observations: DataFrame, predictions: DataFram
     return features.join(actual, CELL_KEY, "left").join(predicted, CELL_KEY, "left")
 
 
-def map_records(view: DataFrame) -> DataFrame:
+def map_records(view: DataFrame, grid: Grid = Grid.EQUAL_AREA) -> DataFrame:
     """The records that a map client loads.
 
     The key stays as stored, because scoring requests must find it again. The outline is that of the cell which
     holds the row's position, so that a wrongly keyed row is still drawn in the right place.
     """
-    located = compute_once(view, _true_cell=hexgrid.cell_at(lat="latitude", lon="longitude"))
-    return located.select(
+    outlined = outline_cells(assign_cells(view, into="_true_cell", grid=grid), "_true_cell", grid)
+    return outlined.select(
         cell_to_string(CELL_KEY).alias("cell_hex"),
-        hexgrid.ring(F.col("_true_cell")).alias("boundary"),
+        "boundary",
         "latitude",
         "longitude",
         *(round_half_even(name, 1).alias(name) for name in _ONE_PLACE),
@@ -94,7 +95,7 @@ def map_layer(view: DataFrame) -> DataFrame:
     bounds = view.agg(F.struct(*value_range())).scalar()
     low, high = F.col("bounds.range_lo"), F.col("bounds.range_hi")
     predicted, shown = F.col("predicted_rsrp"), F.col("shown_rsrp")
-    ranged = compute_once(view, bounds=bounds, shown_rsrp=F.coalesce(predicted, "actual_rsrp"))
+    ranged = compute_once(view, {"bounds": bounds, "shown_rsrp": F.coalesce(predicted, "actual_rsrp")})
 
     def alpha(levels: tuple[int, int, int]) -> Column:
         return F.when(predicted.isNotNull(), levels[0]).when(shown.isNotNull(), levels[1]).otherwise(levels[2])

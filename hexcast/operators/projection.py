@@ -1,14 +1,17 @@
 """Adding columns that are costly to compute."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, but later filters use the values instead of computing them again.
 
     The optimizer moves a filter below a projection by copying the projected expression into every place where
-    the filter names it, and it infers such filters from joins as well. It does not do so with a generator.
+    the filter names it, and it infers such filters from joins as well. It cannot move one below a generator, so
+    the values are passed through a generator that gives exactly one row.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline_outer(F.array(values)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(dict(columns)).select(*others, F.inline_outer(F.array(F.struct(*columns))))

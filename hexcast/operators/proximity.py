@@ -59,7 +59,7 @@ def site_distances(points: DataFrame, towers: DataFrame, radius_m: float = NEARB
         return F.floor(coordinate / (2 * reach))
 
     def with_vector(rows: DataFrame, side: str, lat: str, lon: str) -> DataFrame:
-        return compute_once(rows, **{f"_{side}_{a}": v for a, v in zip(_AXES, unit_vector(lat=lat, lon=lon))})
+        return compute_once(rows, {f"_{side}_{a}": v for a, v in zip(_AXES, unit_vector(lat=lat, lon=lon))})
 
     located = with_vector(points, "point", "latitude", "longitude").withColumns(dict(zip(cube, map(cube_of, here))))
     listed = placed_towers(towers).select("tower_id", "tower_lat", "tower_lon")
@@ -70,7 +70,7 @@ def site_distances(points: DataFrame, towers: DataFrame, radius_m: float = NEARB
     candidates = join_skewed(located, listed, cube, "inner", spread_by=points.columns)
     close = candidates.filter(sum((a - b) * (a - b) for a, b in zip(here, there)) <= reach * reach)
     distance = haversine_m(*map(F.col, ("latitude", "longitude", "tower_lat", "tower_lon")))
-    measured = compute_once(close, distance_m=distance).filter(F.col("distance_m") <= radius_m)
+    measured = compute_once(close, {"distance_m": distance}).filter(F.col("distance_m") <= radius_m)
     return measured.select(*points.columns, "tower_id", "distance_m")
 
 

@@ -5,8 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexcast.domain import CELL_KEY
-from hexcast.functions import hexgrid
 from hexcast.functions.codes import NETWORKS
 from hexcast.functions.geodesy import is_position
 from hexcast.functions.parsing import parse_number, parse_time
@@ -25,8 +23,9 @@ RAW_COLUMNS = {
     "service_state": "ed_environment_telephony_servicestate",
 }
 
-# Readings that agree in these are one measurement, under whatever id they were sent.
-MEASUREMENT = ("latitude", "longitude", "reading_time")
+# Readings that agree in these are one measurement, under whatever id they were sent. The time comes first,
+# since it is the one that tells most rows apart when they are sorted.
+MEASUREMENT = ("reading_time", "latitude", "longitude")
 
 # What a distinct reading needs besides its RSRP to give all features. The id comes first, to break ties.
 FEATURE_INPUTS = ("signal_id", "wifi_rssi", "network_type_enc")
@@ -38,7 +37,7 @@ _REQUIRED = {"rsrp": float("inf"), "latitude": 90.0, "longitude": 180.0}
 def normalize_readings(raw: DataFrame, raw_columns: Mapping[str, str] = RAW_COLUMNS) -> DataFrame:
     """Rename and type the raw columns, and add the network's code. Text that does not parse becomes null."""
     renamed = raw.withColumnsRenamed({source: name for name, source in raw_columns.items()})
-    return compute_once(renamed, **{name: parse_number(name) for name in _REQUIRED}).withColumns(
+    return compute_once(renamed, {name: parse_number(name) for name in _REQUIRED}).withColumns(
         {
             "reading_time": parse_time("reading_time"),
             "wifi_rssi": parse_number("wifi_rssi"),
@@ -66,7 +65,7 @@ def unusable_rows(raw: DataFrame) -> DataFrame:
         reason = F.when(text.isNull(), "missing").when(size.isNull(), "not_a_number").when(size > limit, "out_of_range")
         fault = F.struct(F.lit(name).alias("bad_field"), reason.alias("reason"), text.alias("raw_value"))
         faults.append(F.when(reason.isNotNull(), fault))
-    parsed = compute_once(raw, **{f"_{name}": parse_number(RAW_COLUMNS[name]) for name in _REQUIRED})
+    parsed = compute_once(raw, {f"_{name}": parse_number(RAW_COLUMNS[name]) for name in _REQUIRED})
     return parsed.withColumn("_fault", F.coalesce(*faults)).dropna(subset="_fault").select(*raw.columns, "_fault.*")
 
 
@@ -92,10 +91,3 @@ def distinct_readings(readings: DataFrame, carry: Sequence[str] = ()) -> DataFra
 def precedence(carry: Sequence[str] = FEATURE_INPUTS) -> Column:
     """A reading's values as a struct. Among the readings of a measurement, the least one stands for it."""
     return F.struct("rsrp", *carry)
-
-
-def assign_cells(
-    rows: DataFrame, *, lat: str = "latitude", lon: str = "longitude", resolution: int = hexgrid.RESOLUTION
-) -> DataFrame:
-    """Add the `cell_id` of each row's position."""
-    return compute_once(rows, **{CELL_KEY: hexgrid.cell_at(lat=lat, lon=lon, resolution=resolution)})

@@ -4,21 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, FEATURES, TARGET
-from hexcast.functions import hexgrid
+from hexcast.operators.grids import Grid, assign_cells
 
 _CODES = [name for name in FEATURES if name.startswith("dominant_")]
 _MEANS = [name for name in (*FEATURES, TARGET) if name not in (*_CODES, "measurement_count")]
 
 
-def reindex_cells(features: DataFrame) -> DataFrame:
+def reindex_cells(features: DataFrame, grid: Grid = Grid.EQUAL_AREA) -> DataFrame:
     """Add the `true_cell_id` of each row's position, and a `verdict` on its key: ok, swapped or other."""
+    located = assign_cells(features, into="true_cell_id", grid=grid)
+    located = assign_cells(located, lat="longitude", lon="latitude", into="_swapped", grid=grid)
     stored = F.col(CELL_KEY)
     verdict = F.when(stored == F.col("true_cell_id"), "ok").when(stored == F.col("_swapped"), "swapped")
-    candidates = {
-        "true_cell_id": hexgrid.cell_at(lat="latitude", lon="longitude"),
-        "_swapped": hexgrid.cell_at(lat="longitude", lon="latitude"),
-    }
-    return features.withColumns(candidates).withColumn("verdict", verdict.otherwise("other")).drop("_swapped")
+    return located.withColumn("verdict", verdict.otherwise("other")).drop("_swapped")
 
 
 def merge_into_true_cells(reindexed: DataFrame) -> DataFrame:
@@ -28,9 +26,7 @@ def merge_into_true_cells(reindexed: DataFrame) -> DataFrame:
     averaged, so all codes come from the heaviest row, or among equals from the one with the lowest old key.
     """
     weight = F.greatest("measurement_count", F.lit(1))
-    means = [
-        (F.sum(F.col(name) * weight) / F.sum(F.when(F.isnotnull(name), weight))).alias(name) for name in _MEANS
-    ]
+    means = [(F.sum(F.col(name) * weight) / F.sum(F.when(F.isnotnull(name), weight))).alias(name) for name in _MEANS]
     merged = reindexed.groupBy("true_cell_id").agg(
         *means,
         F.min(F.struct(-weight, CELL_KEY, *_CODES)).alias("heaviest"),

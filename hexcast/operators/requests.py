@@ -20,9 +20,8 @@ REPLY_TIMEOUT_S = 60
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with the id of each key in `cells` (null if malformed) and its HTTP `status`."""
-    parsed = compute_once(
-        requests.dropDuplicates(["request_id"]), cells=F.transform("cell_hexes", lambda key: string_to_cell(key))
-    )
+    once = requests.dropDuplicates(["request_id"])
+    parsed = compute_once(once, {"cells": F.transform("cell_hexes", string_to_cell)})
     status = (
         F.when(F.isnull("cell_hexes") | F.exists("cell_hexes", F.isnull), HTTPStatus.UNPROCESSABLE_ENTITY.value)
         .when(F.size("cell_hexes") == 0, HTTPStatus.BAD_REQUEST.value)
@@ -34,7 +33,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def parse_calls(calls: DataFrame) -> DataFrame:
     """Add the `cells` that each call asks for; null if its payload is invalid."""
-    return compute_once(calls, cells=unpack_call("payload"))
+    return compute_once(calls, {"cells": unpack_call("payload")})
 
 
 def keys_in_order(messages: DataFrame, *columns: str) -> DataFrame:

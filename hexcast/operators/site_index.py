@@ -1,45 +1,36 @@
 """Exact nearest-tower search with no distance limit, for a tower table of any size.
 
-A table that is measured to be small is indexed once and broadcast, and the points are searched where they lie,
-without a shuffle.
-
-A larger one is cut into compact blocks of bounded size. A bounded set of landmark towers tells each point how
-far away its nearest towers can be at most, and the point is shuffled to every block within that distance,
-usually just one. A block that attracts many points is salted. No answer depends on which landmarks are drawn.
+The table is measured first. If it is small it is indexed once and broadcast, and the points are searched where
+they lie, without a shuffle. Otherwise points and towers meet in a shuffle, block by block (see `site_blocks`).
 """
 
-import math
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from hexcast.functions.geodesy import is_position, unit_chord, unit_vector
-from hexcast.operators.kdtree import SLACK, KdTree, SiteTree, unit_vectors
-from hexcast.sources.scratch import materialize
+from hexcast.functions.geodesy import is_position
+from hexcast.operators.site_blocks import POSITION, BlockSearch, Shared, TowerBlock
 
-_POSITION = ["tower_lat", "tower_lon"]
 _INDEX_BYTES_PER_TOWER = 160
-_MIN_LANDMARKS = 256
-_MAX_LANDMARKS = 500_000
-_TOWERS_PER_LANDMARK = 16
-_POINTS_PER_SEARCH = 10_000
 
 
 @dataclass(frozen=True)
 class SearchLimits:
     """How large a broadcast index may be, and beyond that, about how much one task holds at a time."""
 
-    broadcast_bytes: int = 128 << 20
+    broadcast_bytes: int = 64 << 20
     block_towers: int = 50_000
-    block_points: int = 500_000
+    block_points: int = 250_000
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "SearchLimits":
+        """The limits of a session. Settings such as `spark.hexcast.search.block_towers` replace the defaults."""
+        defaults = vars(cls()).items()
+        return cls(*(int(spark.conf.get(f"spark.hexcast.search.{name}", str(value))) for name, value in defaults))
 
 
 def placed_towers(towers: DataFrame) -> DataFrame:
@@ -50,22 +41,22 @@ def placed_towers(towers: DataFrame) -> DataFrame:
 class SiteIndex:
     """The placed towers, prepared once for any number of searches for their `k` nearest."""
 
-    def __init__(
-        self, towers: DataFrame, carry: Sequence[str] = (), k: int = 1, limits: SearchLimits = SearchLimits()
-    ):
+    def __init__(self, towers: DataFrame, carry: Sequence[str] = (), k: int = 1):
         if k < 1:
             raise ValueError("k must be at least 1")
-        towers = placed_towers(towers).select(*_POSITION, "tower_id", *carry)
-        self._neighbour = StructType([StructField("distance_m", DoubleType()), *towers.schema[2:]]).toNullable()
+        limits = SearchLimits.of(towers.sparkSession)
+        towers = placed_towers(towers).select(*POSITION, "tower_id", *carry)
+        neighbour = StructType([StructField("distance_m", DoubleType()), *towers.schema[2:]]).toNullable()
+        self._found = StructType().add("neighbours", ArrayType(neighbour)).add("tower_count", LongType())
 
         carried_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in carry)))
         size = towers.agg(F.sum(carried_bytes + _INDEX_BYTES_PER_TOWER)).first()[0]
         if size is None:
-            self._strategy = None
+            self._strategy = _NoTowers()
         elif size <= limits.broadcast_bytes:
             self._strategy = _BroadcastSearch(towers, k)
         else:
-            self._strategy = _BlockSearch(towers, k, limits)
+            self._strategy = BlockSearch(towers, k, limits.block_towers, limits.block_points)
 
     def search(self, points: DataFrame, radius_m: float | None = None) -> DataFrame:
         """Add two columns to `points`, all of which must have a valid `latitude` and `longitude`.
@@ -73,136 +64,28 @@ class SiteIndex:
         `neighbours` lists `distance_m`, `tower_id` and the carried columns of the nearest towers, by distance and
         then by id. `tower_count` counts the towers at `radius_m` or less, and is 0 without a radius.
         """
-        found = [StructField("neighbours", ArrayType(self._neighbour)), StructField("tower_count", LongType())]
-        if self._strategy is None:
-            nothing = {"neighbours": F.array(), "tower_count": F.lit(0)}
-            return points.withColumns({field.name: nothing[field.name].cast(field.dataType) for field in found})
-        return self._strategy.search(points, radius_m, StructType([*points.schema, *found]))
-
-
-class _Towers:
-    """A bounded set of towers inside a task."""
-
-    def __init__(self, towers: pa.Table, k: int):
-        towers = towers.sort_by("tower_id")
-        self._tree = SiteTree(*(towers[name].to_numpy() for name in (*_POSITION, "weight")), k)
-        self._details = towers.drop_columns([*_POSITION, "weight"]).combine_chunks().to_batches()[0]
+        return self._strategy.search(points, radius_m, self._found)
 
-    def search(self, batches: Iterable[pa.RecordBatch], radius_m: float | None) -> Iterator[pa.RecordBatch]:
-        for points in batches:
-            lat, lon = points["latitude"].to_numpy(), points["longitude"].to_numpy()
-            rows, distances = self._tree.nearest(lat, lon)
-            found = self._details.take(rows.ravel()).add_column(0, "distance_m", pa.array(distances.ravel()))
-            neighbours = pa.ListArray.from_arrays(np.arange(len(lat) + 1) * self._tree.k, found.to_struct_array())
-            counts = np.zeros(len(lat), np.int64) if radius_m is None else self._tree.count_within(lat, lon, radius_m)
-            yield points.append_column("neighbours", neighbours).append_column("tower_count", pa.array(counts))
 
+class _NoTowers:
+    def search(self, points: DataFrame, radius_m: float | None, found: StructType) -> DataFrame:
+        nothing = F.struct(F.array(), F.lit(0)).cast(found)
+        return points.withColumn("_found", nothing).select(*points.columns, "_found.*")
 
-class _Shared:
-    """A broadcast object that brings its class along, so that executors need not import it."""
 
-    def __init__(self, spark: SparkSession, value):
-        self._packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+class _BroadcastSearch:
+    def __init__(self, towers: DataFrame, k: int):
+        self._block = Shared(towers.sparkSession, TowerBlock(towers.withColumn("weight", F.lit(1)).toArrow(), k))
 
-    def get(self):
-        return pickle.loads(self._packed.value)
+    def search(self, points: DataFrame, radius_m: float | None, found: StructType) -> DataFrame:
+        shared = self._block
 
+        @F.arrow_udf(found)
+        def search_towers(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            block = shared.get()
+            for lat, lon in batches:
+                yield block.search(lat, lon, radius_m)
 
-class _BroadcastSearch:
-    def __init__(self, towers: DataFrame, k: int):
-        self._towers = _Shared(towers.sparkSession, _Towers(towers.withColumn("weight", F.lit(1)).toArrow(), k))
-
-    def search(self, points: DataFrame, radius_m: float | None, schema: StructType) -> DataFrame:
-        towers = self._towers
-        return points.mapInArrow(lambda batches: towers.get().search(batches, radius_m), schema)
-
-
-class _BlockSearch:
-    def __init__(self, towers: DataFrame, k: int, limits: SearchLimits):
-        self._k, self._limits = k, limits
-        spark = towers.sparkSession
-        sites = materialize(_pool_shared_positions(towers, k))
-        count = sites.count()
-
-        wanted = min(max(count // _TOWERS_PER_LANDMARK, _MIN_LANDMARKS * k), _MAX_LANDMARKS)
-        drawn = sites.filter(F.pmod(F.xxhash64("tower_id"), F.lit(count)) < wanted).select(_POSITION).toArrow()
-        lat, lon = (column.to_numpy() for column in drawn.columns)
-        depth = min((math.ceil(count / limits.block_towers) - 1).bit_length(), len(lat).bit_length() - 1)
-        blocks = KdTree(unit_vectors(lat, lon), depth)
-
-        self._sites = materialize(sites.withColumn("_block", _home_block(blocks)))
-        blocks.set_leaf_boxes(*_block_boxes(self._sites, blocks.leaves))
-        self._router = _Shared(spark, (SiteTree(lat, lon, np.ones(len(lat), np.int64), k), blocks))
-
-    def search(self, points: DataFrame, radius_m: float | None, schema: StructType) -> DataFrame:
-        # Once written, the row numbers are fixed, whatever task runs again later.
-        routes = {"_blocks": _blocks_in_reach(self._router, radius_m), "_row": F.monotonically_increasing_id()}
-        routed = materialize(points.withColumns(routes))
-        numbered = StructType([*points.schema, routed.schema["_row"], *schema[-2:]])
-        settled = self._search_blocks(routed.filter(F.size("_blocks") == 1), radius_m, numbered)
-        partial = self._search_blocks(routed.filter(F.size("_blocks") > 1), radius_m, numbered)
-        merged = partial.groupBy("_row").agg(
-            *(F.first(name).alias(name) for name in points.columns),
-            F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self._k).alias("neighbours"),
-            F.sum("tower_count").alias("tower_count"),
-        )
-        return settled.unionByName(merged).drop("_row")
-
-    def _search_blocks(self, routed: DataFrame, radius_m: float | None, schema: StructType) -> DataFrame:
-        k, group, arrow_schema = self._k, ["_block", "_salt"], to_arrow_schema(schema)
-        visits = routed.withColumn("_block", F.explode("_blocks")).drop("_blocks")
-        # One row per block, and there are fewer blocks than landmarks.
-        loads = F.broadcast(visits.groupBy("_block").agg(F.count("*").alias("_load")))
-        salts = F.ceil(F.col("_load") / self._limits.block_points)
-        visits = visits.join(loads, "_block").withColumn("_salt", F.pmod(F.xxhash64("_row"), salts))
-        sites = self._sites.join(loads, "_block").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-
-        def search_block(points: pa.Table, towers: pa.Table) -> pa.Table:
-            batches = points.drop_columns(group).to_batches(_POINTS_PER_SEARCH)
-            found = _Towers(towers.drop_columns(group), k).search(batches, radius_m)
-            return pa.Table.from_batches(found).cast(arrow_schema)
-
-        paired = visits.drop("_load").groupBy(group).cogroup(sites.drop("_load").groupBy(group))
-        return paired.applyInArrow(search_block, schema)
-
-
-def _pool_shared_positions(towers: DataFrame, k: int) -> DataFrame:
-    """At most `k` towers per position, the first weighing as much as all. No cut could split such a crowd."""
-    rank = F.row_number().over(Window.partitionBy(_POSITION).orderBy("tower_id"))
-    first = towers.withColumn("_rank", rank).filter(F.col("_rank") <= k)
-    crowds = towers.groupBy(_POSITION).agg(F.count("*").alias("_crowd"))
-    weight = F.when(F.col("_rank") == 1, F.col("_crowd")).otherwise(0)
-    return first.join(crowds, _POSITION).select(*towers.columns, weight.alias("weight"))
-
-
-def _home_block(blocks: KdTree) -> Column:
-    @F.arrow_udf("long")
-    def home_block(lat: pa.Array, lon: pa.Array) -> pa.Array:
-        return pa.array(blocks.leaf_of(unit_vectors(lat.to_numpy(), lon.to_numpy())))
-
-    return home_block(*_POSITION)
-
-
-def _block_boxes(sites: DataFrame, block_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The corners of the box around each block's towers. That of an empty block is out of every reach."""
-    axes = unit_vector(lat="tower_lat", lon="tower_lon")
-    boxes = sites.groupBy("_block").agg(*map(F.min, axes), *map(F.max, axes)).toArrow()
-    block, *bounds = (column.to_numpy() for column in boxes.columns)
-    low, high = np.full((3, block_count), np.inf), np.full((3, block_count), -np.inf)
-    low[:, block], high[:, block] = bounds[:3], bounds[3:]
-    return low, high
-
-
-def _blocks_in_reach(router: _Shared, radius_m: float | None) -> Column:
-    @F.arrow_udf("array<long>")
-    def blocks_in_reach(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        landmarks, blocks = router.get()
-        for batch in batches:
-            lat, lon = (column.to_numpy() for column in batch)
-            reach_m = np.maximum(landmarks.nearest(lat, lon)[1][:, -1], radius_m or 0)
-            chunks = blocks.leaves_within(unit_vectors(lat, lon), unit_chord(reach_m) + SLACK)
-            point, block = (np.concatenate(parts) for parts in zip(*chunks))
-            order = np.argsort(point, kind="stable")
-            yield pa.ListArray.from_arrays(np.searchsorted(point[order], np.arange(len(lat) + 1)), block[order])
-
-    return blocks_in_reach("latitude", "longitude")
+        # The mark keeps the optimizer from copying the search into a later filter on its result.
+        searched = points.withColumn("_found", search_towers.asNondeterministic()("latitude", "longitude"))
+        return searched.select(*points.columns, "_found.*")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, WEAK_SIGNAL_DBM
-from hexcast.functions import hexgrid, utc
+from hexcast.functions import utc
 from hexcast.functions.codes import NETWORKS
+from hexcast.operators.grids import assign_cells, assign_cells_per_resolution
 from hexcast.operators.joins import join_skewed
 from hexcast.operators.proximity import count_sites_within, nearest_site
-from hexcast.operators.readings import FEATURE_INPUTS, assign_cells, usable_readings
+from hexcast.operators.readings import FEATURE_INPUTS, usable_readings
 from hexcast.operators.site_index import SiteIndex
 from hexcast.operators.zones import label_zones
 from hexcast.plans.inputs import measurements
@@ -27,10 +28,8 @@ def coverage_by_resolution(spark: SparkSession, source: str, coarsest: int = 7,
 
     Cells do not nest, so every level is built from the readings and not from the level below.
     """
-    cells = [hexgrid.cell_at(lat="latitude", lon="longitude", resolution=n) for n in range(coarsest, finest + 1)]
-    indexed = measurements(Namespace(spark, source)).select("rsrp", F.array(*cells).alias("cells"))
-    levels = indexed.select("rsrp", F.posexplode("cells").alias("level", CELL_KEY))
-    return levels.groupBy((F.col("level") + coarsest).alias("resolution"), CELL_KEY).agg(
+    levels = assign_cells_per_resolution(measurements(Namespace(spark, source)), range(coarsest, finest + 1))
+    return levels.groupBy("resolution", CELL_KEY).agg(
         F.count("*").alias("measurement_count"),
         F.avg("rsrp").alias("avg_rsrp"),
         F.min("rsrp").alias("min_rsrp"),
@@ -78,7 +77,7 @@ def coverage_gaps(spark: SparkSession, source: str, weak_below: float = WEAK_SIG
     """List the cells with a weak signal and no tower close by, each with the tower that is nearest to it."""
     tables = Namespace(spark, source)
     towers = SiteIndex(tables.read("cell_towers"))
-    readings = count_sites_within(assign_cells(measurements(tables)).drop("reading_time", "copies"), towers)
+    readings = count_sites_within(assign_cells(measurements(tables)), towers)
     cells = readings.groupBy(CELL_KEY).agg(
         F.count("*").alias("measurement_count"),
         F.avg("rsrp").alias("avg_rsrp"),

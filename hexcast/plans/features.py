@@ -1,5 +1,7 @@
 """Building the feature tables and keeping them current."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,39 +13,47 @@ from hexcast.operators.features import (
     cell_features,
     cell_features_by_build,
     coded_towers,
-    reading_features,
+    legacy_pair_count,
 )
+from hexcast.operators.grids import Grid
 from hexcast.operators.increments import IncrementalFeatures
-from hexcast.operators.readings import FEATURE_INPUTS, assign_cells, usable_readings
-from hexcast.plans.inputs import current_features, measurements
+from hexcast.operators.readings import usable_readings
+from hexcast.plans.inputs import current_features, featured_readings
 from hexcast.sources import Namespace, Table, materialize
 
 FEATURE_TABLE_DESCRIPTION = "Position, tower, network and time features per hexagonal cell, for predicting RSRP."
 
 
-def _midnight_utc(day: str) -> Column:
-    return F.lit(f"{day}T00:00:00Z").cast("timestamp")
+def _instant(text: str) -> Column:
+    """An ISO date or time as a constant, in UTC unless it names an offset."""
+    parsed = datetime.fromisoformat(text)
+    return F.lit(parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC))
 
 
-def build_cell_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def build_cell_features(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    grid: Grid = Grid.EQUAL_AREA,
+    legacy_density: bool = False,
+) -> DataFrame:
     """Turn raw readings and towers into eleven features per cell, and targets split into train and holdout.
 
     Writes `cell_towers`, `stored_features` and `stored_observations`. The target is kept apart from the features,
-    so that no lookup by key can leak it into a model.
+    so that no lookup by key can leak it into a model. With `legacy_density`, nearby towers are counted as legacy
+    feature tables count them.
     """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    readings = assign_cells(measurements(tables, FEATURE_INPUTS))
-    return write_feature_tables(tables, out, readings)
-
-
-def write_feature_tables(tables: Namespace, out: Namespace, readings: DataFrame) -> DataFrame:
-    """The feature job for distinct readings that have been given their cells."""
-    towers = out.table("cell_towers").replace(tables.read("cell_towers")).read()
-    cells = cell_features(readings, coded_towers(towers), also=[F.sum("copies").alias("usable_rows")])
+    readings = featured_readings(tables, grid)
+    if legacy_density:
+        readings = readings.withColumn("tower_count_within_500m", legacy_pair_count("tower_count_within_500m"))
+    cells = cell_features(readings, usable_rows=F.sum("copies"))
     cells = materialize(cells.withColumn("split", assign_split(F.col(CELL_KEY))))
 
-    out.table("stored_features").replace(cells.select(CELL_KEY, *FEATURES), [CELL_KEY], FEATURE_TABLE_DESCRIPTION)
-    out.table("stored_observations").replace(cells.select(CELL_KEY, TARGET, "split").sortWithinPartitions("split"))
+    features, observations = cells.select(CELL_KEY, *FEATURES), cells.select(CELL_KEY, TARGET, "split")
+    out.table("cell_towers").replace(tables.read("cell_towers"))
+    out.table("stored_features").replace(features, [CELL_KEY], FEATURE_TABLE_DESCRIPTION, grid=grid)
+    out.table("stored_observations").replace(observations.sortWithinPartitions("split"))
 
     counts = cells.agg(
         F.coalesce(F.sum("usable_rows"), F.lit(0)).alias("usable_rows"),
@@ -54,13 +64,15 @@ def write_feature_tables(tables: Namespace, out: Namespace, readings: DataFrame)
     return cells.drop("usable_rows")
 
 
+def build_legacy_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Build the feature tables with H3 keys and the legacy tower density, for models trained on legacy tables."""
+    return build_cell_features(spark, source, output, Grid.H3, legacy_density=True)
+
+
 def build_reading_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the table `reading_features`: cell, tower, network, time and Wi-Fi features per distinct reading."""
-    tables = Namespace(spark, source)
-    readings = assign_cells(measurements(tables, FEATURE_INPUTS)).drop("copies")
-    features = reading_features(readings, coded_towers(tables.read("cell_towers")))
+    rows = featured_readings(Namespace(spark, source)).select("signal_id", CELL_KEY, "rsrp", *READING_FEATURES)
     table = Namespace.for_output(spark, output).table("reading_features")
-    rows = features.select("signal_id", CELL_KEY, "rsrp", *READING_FEATURES)
     return table.replace(rows, ["signal_id"], "Tower, network and time features per reading.").read()
 
 
@@ -75,7 +87,7 @@ def refresh_cell_features(
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
     cells = out.table("cell_features")
     store = IncrementalFeatures(cells, out.table("measurement_ledger"), coded_towers(tables.read("cell_towers")))
-    readings, is_new = usable_readings(tables.read("signal_points")), F.col("received_at") >= _midnight_utc(since)
+    readings, is_new = usable_readings(tables.read("signal_points")), F.col("received_at") >= _instant(since)
     increment = f"received since {since}"
     if not cells.exists():
         store.take_in(readings.filter(~is_new), f"received before {since}")
@@ -98,7 +110,7 @@ def feature_changes(
     """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
     received = F.col("received_at")
-    spans = {"old": received < _midnight_utc(old_before), "new": received >= _midnight_utc(new_since)}
+    spans = {"old": received < _instant(old_before), "new": received >= _instant(new_since)}
     readings = usable_readings(tables.read("signal_points"))
     builds = materialize(cell_features_by_build(readings, coded_towers(tables.read("cell_towers")), spans))
 
@@ -126,21 +138,7 @@ def apply_feature_changes(spark: SparkSession, source: str, output: str | None =
     return target.upsert(last, delete_where=F.col("deleted")).read()
 
 
-def feature_drift(spark: SparkSession, source: str) -> DataFrame:
+def feature_drift(spark: SparkSession, source: str, grid: Grid | None = None) -> DataFrame:
     """Compare the stored features with those of the current readings, to see which model inputs have drifted."""
     tables = Namespace(spark, source)
-
-    def as_numbers(features: DataFrame, name: str) -> DataFrame:
-        return features.select(CELL_KEY, F.array(*FEATURES).cast("array<double>").alias(name))
-
-    matched = as_numbers(tables.read("stored_features"), "stored").join(as_numbers(current_features(tables), "fresh"), CELL_KEY)
-    summaries = []
-    for place, name in enumerate(FEATURES):
-        stored, fresh = F.get("stored", place), F.get("fresh", place)
-        change = F.abs(fresh - stored)
-        in_both = F.isnotnull(change)
-        summaries.append(
-            F.struct(F.lit(name), F.count(change), F.avg(F.when(in_both, stored)), F.avg(F.when(in_both, fresh)), F.avg(change))
-        )
-    one_row = matched.agg(F.array(*summaries).alias("summaries"))
-    return one_row.select(F.inline("summaries")).toDF("feature", "cell_count", "stored_mean", "fresh_mean", "mean_abs_change")
+    return changes.drift(tables.read("stored_features"), current_features(tables, grid), CELL_KEY, FEATURES)

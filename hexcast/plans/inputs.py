@@ -6,20 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, TARGET
-from hexcast.operators.features import cell_features, coded_towers
+from hexcast.operators.features import cell_features, coded_towers, reading_features
+from hexcast.operators.grids import Grid, assign_cells
 from hexcast.operators.maps import map_view
-from hexcast.operators.readings import FEATURE_INPUTS, assign_cells, distinct_readings, usable_readings
+from hexcast.operators.readings import FEATURE_INPUTS, distinct_readings, usable_readings
 from hexcast.sources import Namespace
 
 
+def stored_grid(tables: Namespace, stated: Grid | None = None) -> Grid:
+    """The grid of the stored cells: the one `stated`, else the one noted by the feature job, else equal-area."""
+    return Grid(stated or tables.get_property("stored_features", "grid") or Grid.EQUAL_AREA)
+
+
 def measurements(tables: Namespace, carry: Sequence[str] = ()) -> DataFrame:
     """The distinct readings, with their position, time, `rsrp`, `copies` and the `carry` columns."""
     return distinct_readings(usable_readings(tables.read("signal_points")), carry)
 
 
-def current_features(tables: Namespace) -> DataFrame:
-    """The features and target of every cell, built from the raw readings and the towers."""
-    return cell_features(assign_cells(measurements(tables, FEATURE_INPUTS)), coded_towers(tables.read("cell_towers")))
+def featured_readings(tables: Namespace, grid: Grid = Grid.EQUAL_AREA) -> DataFrame:
+    """The distinct readings with their `signal_id`, their cell and all reading features."""
+    readings = reading_features(measurements(tables, FEATURE_INPUTS), coded_towers(tables.read("cell_towers")))
+    return assign_cells(readings, grid=grid)
+
+
+def current_features(tables: Namespace, grid: Grid | None = None) -> DataFrame:
+    """The features and target of every cell, built from the raw readings in the grid of the stored cells."""
+    return cell_features(featured_readings(tables, stored_grid(tables, grid)))
 
 
 def select_split(tables: Namespace, split: str) -> DataFrame:

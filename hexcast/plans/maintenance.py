@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, HOLDOUT, TARGET
 from hexcast.operators import rekeying
+from hexcast.operators.grids import Grid, assign_cells
+from hexcast.plans.inputs import stored_grid
 from hexcast.sources import Namespace
 
 
@@ -31,23 +33,28 @@ def audit_store_keys(spark: SparkSession, source: str) -> DataFrame:
     return cells.select(CELL_KEY, F.explode(found).alias("problem"))
 
 
-def reindex_cells(spark: SparkSession, source: str) -> DataFrame:
+def reindex_cells(spark: SparkSession, source: str, grid: Grid | None = None) -> DataFrame:
     """Recompute each stored cell from its mean position, and spot keys made with the coordinates swapped."""
-    features = Namespace(spark, source).read("stored_features")
-    return rekeying.reindex_cells(features).select(CELL_KEY, "true_cell_id", "verdict")
+    tables = Namespace(spark, source)
+    reindexed = rekeying.reindex_cells(tables.read("stored_features"), stored_grid(tables, grid))
+    return reindexed.select(CELL_KEY, "true_cell_id", "verdict")
 
 
-def repair_swapped_keys(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def repair_swapped_keys(
+    spark: SparkSession, source: str, output: str | None = None, grid: Grid | None = None
+) -> DataFrame:
     """Move every feature row and its target to the cell that holds its position, merging rows that meet there.
 
-    Writes `repaired_features`, and `key_mapping` for migrating whatever else uses the old keys.
+    Writes `repaired_features`, and `key_mapping` for migrating whatever else uses the old keys. Naming another
+    `grid` than the table's own moves the table to that grid.
     """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    reindexed = rekeying.reindex_cells(tables.read("stored_features"))
-    out.table("key_mapping").replace(reindexed.select(CELL_KEY, "true_cell_id").toDF("old_cell_id", "new_cell_id"))
-    with_targets = reindexed.join(tables.read("stored_observations"), CELL_KEY, "left")
-    repaired = rekeying.merge_into_true_cells(with_targets)
-    return out.table("repaired_features").replace(repaired, [CELL_KEY], "Features and targets under their true keys.").read()
+    grid = stored_grid(tables, grid)
+    located = assign_cells(tables.read("stored_features"), into="true_cell_id", grid=grid)
+    out.table("key_mapping").replace(located.select(CELL_KEY, "true_cell_id").toDF("old_cell_id", "new_cell_id"))
+    repaired = rekeying.merge_into_true_cells(located.join(tables.read("stored_observations"), CELL_KEY, "left"))
+    description = "Features and targets under their true keys."
+    return out.table("repaired_features").replace(repaired, [CELL_KEY], description, grid=grid).read()
 
 
 def preview_features(spark: SparkSession, source: str, rows: int = 10) -> DataFrame:

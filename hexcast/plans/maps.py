@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, TARGET, USUAL_RSRP_RANGE
-from hexcast.functions import colors, display, geojson, hexgrid
+from hexcast.functions import colors, display, geojson
 from hexcast.functions.keys import string_to_cell
 from hexcast.functions.numbers import round_half_up, scale_to_range
 from hexcast.model.registry import ModelRegistry
 from hexcast.model.scoring import predict
 from hexcast.operators import maps
+from hexcast.operators.grids import Grid, outline_cells
 from hexcast.operators.projection import compute_once
-from hexcast.plans.inputs import stored_view
+from hexcast.plans.inputs import stored_grid, stored_view
 from hexcast.sources import Namespace
 
 # Opacity on the fixed scale, of a cell with and without a measured value.
@@ -33,13 +34,16 @@ def _signed_error() -> Column:
     return display.signed_error(F.col("predicted_rsrp"), F.col("actual_rsrp"))
 
 
-def export_map_view(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def export_map_view(
+    spark: SparkSession, source: str, output: str | None = None, grid: Grid | None = None
+) -> DataFrame:
     """Export every cell with its outline, signal, prediction and labels to `map_view`, as JSON in key order."""
-    out = Namespace.for_output(spark, output)
-    records = maps.map_records(stored_view(Namespace(spark, source)).orderBy(CELL_KEY))
-    exported = out.table("map_view").replace(records, file_format="json").read()
-    out.report("export_map_view", exported.agg(*maps.coverage_counts()).first().asDict())
-    return exported
+    tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
+    view = stored_view(tables)
+    records = maps.map_records(view.orderBy(CELL_KEY), stored_grid(tables, grid))
+    exported = out.table("map_view").replace(records, file_format="json")
+    out.report("export_map_view", view.agg(*maps.coverage_counts()).first().asDict())
+    return exported.read()
 
 
 def export_tower_layer(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -48,13 +52,16 @@ def export_tower_layer(spark: SparkSession, source: str, output: str | None = No
     return Namespace.for_output(spark, output).table("tower_layer").replace(layer, file_format="json").read()
 
 
-def cell_boundaries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def cell_boundaries(
+    spark: SparkSession, source: str, output: str | None = None, grid: Grid | None = None
+) -> DataFrame:
     """Write each stored cell as a GeoJSON polygon to `cell_polygons`, and return the corners as read back."""
-    cells = Namespace(spark, source).read("stored_features").select(CELL_KEY, hexgrid.ring(F.col(CELL_KEY)).alias("ring"))
-    polygons = cells.select(CELL_KEY, geojson.polygon(F.col("ring")).alias("polygon"))
+    tables = Namespace(spark, source)
+    cells = outline_cells(tables.read("stored_features"), grid=stored_grid(tables, grid))
+    polygons = cells.select(CELL_KEY, geojson.polygon(F.col("boundary")).alias("polygon"))
     written = Namespace.for_output(spark, output).table("cell_polygons").replace(polygons).read()
     corners = written.select(CELL_KEY, F.posexplode(geojson.outer_ring("polygon")).alias("vertex", "corner"))
-    return corners.select(CELL_KEY, "vertex", F.get("corner", 0).alias("longitude"), F.get("corner", 1).alias("latitude"))
+    return corners.withColumns({"longitude": F.get("corner", 0), "latitude": F.get("corner", 1)}).drop("corner")
 
 
 def map_layer(spark: SparkSession, source: str) -> DataFrame:
@@ -76,7 +83,8 @@ def map_summary(spark: SparkSession, source: str) -> DataFrame:
     """Give the map's figures in one row: cell, split and tower counts, error metrics and the signal range."""
     tables = Namespace(spark, source)
     summary = stored_view(tables).agg(
-        F.struct(*maps.coverage_counts()).alias("cells"), F.struct(*maps.map_metrics(), *maps.value_range()).alias("signal")
+        F.struct(*maps.coverage_counts()).alias("cells"),
+        F.struct(*maps.map_metrics(), *maps.value_range()).alias("signal"),
     )
     tower_count = tables.read("cell_towers").agg(F.count("*")).scalar()
     return summary.select("cells.*", tower_count.alias("tower_count"), "signal.*")
@@ -99,7 +107,7 @@ def clicked_cell_details(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = Namespace(spark, source)
     clicks = tables.read("app_requests").filter(F.size("cell_hexes") == 1)
-    clicks = compute_once(clicks, **{CELL_KEY: string_to_cell(F.get("cell_hexes", 0))})
+    clicks = compute_once(clicks, {CELL_KEY: string_to_cell(F.get("cell_hexes", 0))})
     clicked = clicks.groupBy(CELL_KEY).agg(F.count_distinct("request_id").alias("click_count"))
     cells = clicked.join(tables.read("stored_features"), CELL_KEY)
     view = maps.map_view(cells, tables.read("stored_observations"), tables.read("stored_predictions"))

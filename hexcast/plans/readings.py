@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY
+from hexcast.functions.hexgrid import RESOLUTION
 from hexcast.functions.keys import cell_to_string
-from hexcast.operators import readings
+from hexcast.operators import grids, readings
+from hexcast.operators.grids import Grid
 from hexcast.sources import Namespace
 
 
@@ -29,20 +31,31 @@ def dedupe_readings(spark: SparkSession, source: str) -> DataFrame:
     """Collapse readings that share a position and time into the one with the lowest RSRP, then the lowest id."""
     usable = readings.usable_readings(Namespace(spark, source).read("signal_points"))
     survivors = readings.distinct_readings(usable, carry=["signal_id", "wifi_rssi", "network_type"])
-    return survivors.select("signal_id", *readings.MEASUREMENT, "rsrp", "wifi_rssi", "network_type", "copies")
+    return survivors.select(
+        "signal_id", "latitude", "longitude", "reading_time", "rsrp", "wifi_rssi", "network_type", "copies"
+    )
 
 
-def assign_cells(spark: SparkSession, source: str) -> DataFrame:
+def assign_cells(spark: SparkSession, source: str, resolution: int = RESOLUTION) -> DataFrame:
     """Index every usable reading with its cell of the equal-area grid, as a number and as text."""
     usable = readings.usable_readings(Namespace(spark, source).read("signal_points"))
-    indexed = readings.once_per_signal(readings.assign_cells(usable), CELL_KEY)
+    indexed = readings.once_per_signal(grids.assign_cells(usable, resolution=resolution), CELL_KEY)
     return indexed.withColumn("cell_hex", cell_to_string(CELL_KEY))
 
 
+def assign_h3_cells(spark: SparkSession, source: str, resolution: int = RESOLUTION) -> DataFrame:
+    """Index every usable reading with its standard H3 cell and outline, for joins to outside data keyed by H3."""
+    usable = readings.usable_readings(Namespace(spark, source).read("signal_points"))
+    positions = readings.once_per_signal(usable, "latitude", "longitude")
+    indexed = grids.assign_cells(positions, into="h3_index", grid=Grid.H3, resolution=resolution)
+    outlined = grids.outline_cells(indexed, "h3_index", Grid.H3, resolution)
+    return outlined.select(*indexed.columns, cell_to_string("h3_index").alias("h3_hex"), "boundary")
+
+
 def stage_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count exactly what is left after each stage of the feature job: raw, usable, distinct and cells."""
     raw = Namespace(spark, source).read("signal_points")
-    distinct = readings.assign_cells(readings.distinct_readings(readings.usable_readings(raw)))
+    distinct = grids.assign_cells(readings.distinct_readings(readings.usable_readings(raw)))
     later_stages = distinct.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).alias("usable"),
         F.count("*").alias("distinct"),

@@ -10,8 +10,9 @@ from hexcast.model.registry import ModelRegistry
 from hexcast.model.scoring import predict, score_batch
 from hexcast.operators.changes import net_changes
 from hexcast.operators.features import TOWER_FEATURES, coded_towers, tower_features
+from hexcast.operators.grids import Grid
 from hexcast.operators.proximity import cells_around
-from hexcast.plans.inputs import current_features, select_split
+from hexcast.plans.inputs import current_features, select_split, stored_grid
 from hexcast.sources import Namespace, Table
 
 
@@ -26,11 +27,11 @@ def score_holdout_cells(spark: SparkSession, source: str, output: str | None = N
     return stored
 
 
-def score_fresh_cells(spark: SparkSession, source: str) -> DataFrame:
+def score_fresh_cells(spark: SparkSession, source: str, grid: Grid | None = None) -> DataFrame:
     """Build features from the current readings and score every cell with the Champion, without retraining."""
     tables = Namespace(spark, source)
     prediction = predict(ModelRegistry(tables).champion().trees)
-    return current_features(tables).select(CELL_KEY, "measurement_count", TARGET, prediction.alias("prediction"))
+    return current_features(tables, grid).select(CELL_KEY, "measurement_count", TARGET, prediction.alias("prediction"))
 
 
 def map_predictions(tables: Namespace, out: Namespace) -> Table:
@@ -74,6 +75,8 @@ def rescore_changed_cells(spark: SparkSession, source: str) -> DataFrame:
 def predict_unmeasured_cells(spark: SparkSession, source: str) -> DataFrame:
     """Predict signal for the unmeasured cells within 500 m of a tower, from their place among the towers alone."""
     tables = Namespace(spark, source)
+    if stored_grid(tables) is not Grid.EQUAL_AREA:
+        raise ValueError("unmeasured cells can be listed only in the equal-area grid")
     towers = tables.read("cell_towers")
     unmeasured = cells_around(towers).join(tables.read("stored_features"), CELL_KEY, "left_anti")
     cells = tower_features(unmeasured, coded_towers(towers)).filter(F.col("tower_count_within_500m") > 0)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, NEARBY_M
 from hexcast.functions.codes import BANDS, TOWER_TYPES
-from hexcast.operators.features import coded_towers
+from hexcast.operators.features import coded_towers, legacy_pair_count
+from hexcast.operators.grids import assign_cells
 from hexcast.operators.proximity import count_sites_within, nearest_site, rank_sites, site_distances
-from hexcast.operators.readings import assign_cells, once_per_signal, usable_readings
+from hexcast.operators.readings import once_per_signal, usable_readings
 from hexcast.operators.site_index import SiteIndex, placed_towers
 from hexcast.operators.statistics import describe
 from hexcast.plans.inputs import measurements
@@ -21,7 +22,7 @@ def _positions(tables: Namespace) -> DataFrame:
 
 
 def _signal_and_distance(tables: Namespace) -> DataFrame:
-    nearest = nearest_site(measurements(tables).drop("reading_time", "copies"), coded_towers(tables.read("cell_towers")))
+    nearest = nearest_site(measurements(tables), coded_towers(tables.read("cell_towers")))
     return nearest.dropna(subset="tower_id").select(
         TOWER_TYPES.decode("nearest_tower_type_enc").alias("tower_type"),
         BANDS.decode("nearest_tower_freq_band_enc").alias("freq_band"),
@@ -52,22 +53,17 @@ def reading_tower_pairs(spark: SparkSession, source: str, radius_m: float = NEAR
 
 
 def count_towers_within_500m(spark: SparkSession, source: str) -> DataFrame:
-    """Count the towers near each distinct reading, beside the figure that legacy feature tables hold.
-
-    Those counted reading-tower pairs before removing duplicates and joined them back on position and time. Their
-    `pair_count` is therefore multiplied by the number of copies, and is 0 for a reading without a time.
-    """
+    """Count the towers near each distinct reading, beside the figure that legacy feature tables hold."""
     tables = Namespace(spark, source)
     counted = count_sites_within(measurements(tables, ["signal_id"]), SiteIndex(tables.read("cell_towers")))
-    pairs = F.when(F.isnotnull("reading_time"), F.col("tower_count") * F.col("copies")).otherwise(0)
-    return counted.select("signal_id", "tower_count", pairs.alias("pair_count"))
+    return counted.select("signal_id", "tower_count", legacy_pair_count("tower_count").alias("pair_count"))
 
 
 def tower_service_summary(spark: SparkSession, source: str) -> DataFrame:
     """Sum up the readings and cells that each tower is nearest to, to show overloaded, weak and idle towers."""
     tables = Namespace(spark, source)
     towers = tables.read("cell_towers")
-    nearest = nearest_site(assign_cells(measurements(tables)).drop("reading_time", "copies"), SiteIndex(towers))
+    nearest = nearest_site(assign_cells(measurements(tables)), SiteIndex(towers))
     served = nearest.groupBy("tower_id").agg(
         F.count("*").alias("measurement_count"),
         F.count_distinct(CELL_KEY).alias("cell_count"),
@@ -93,7 +89,9 @@ def signal_by_distance(spark: SparkSession, source: str, step_m: int = 100, last
     )
 
 
-def fit_path_loss(spark: SparkSession, source: str, max_distance_m: float = 10_000.0, min_readings: int = 30) -> DataFrame:
+def fit_path_loss(
+    spark: SparkSession, source: str, max_distance_m: float = 10_000.0, min_readings: int = 30
+) -> DataFrame:
     """Fit RSRP = intercept + slope * log10(distance) per tower type and band, as a baseline for the tree model.
 
     A group with too few readings, or whose distances span less than a metre, gets no line.

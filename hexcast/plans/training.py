@@ -13,11 +13,10 @@ from hexcast.model.boosting import BoostingParams, train_regressor
 from hexcast.model.registry import FeatureLookup, ModelRegistry, tree_rows
 from hexcast.model.scoring import predict
 from hexcast.model.trees import BoostedTrees
-from hexcast.operators.features import READING_FEATURES, coded_towers, reading_features
+from hexcast.operators.features import READING_FEATURES
 from hexcast.operators.joins import lookup_features
-from hexcast.operators.readings import FEATURE_INPUTS, assign_cells
 from hexcast.operators.statistics import describe
-from hexcast.plans.inputs import labelled_cells, measurements, select_split
+from hexcast.plans.inputs import featured_readings, labelled_cells, select_split
 from hexcast.sources import Namespace, materialize
 from hexcast.sources.schemas import literal_rows
 
@@ -62,11 +61,6 @@ def _validate(model: BoostedTrees, rows: DataFrame, label: str) -> dict:
     return {f"val_{name}": value for name, value in measured.asDict().items()}
 
 
-def _importance(spark: SparkSession, model: BoostedTrees) -> DataFrame:
-    entry = literal_rows(spark, [(0, list(model.features))], "model_id bigint, feature_names array<string>")
-    return inspection.feature_importance(entry, tree_rows(spark, model, model_id=0))
-
-
 def train_rsrp_model(
     spark: SparkSession,
     source: str,
@@ -83,10 +77,8 @@ def train_rsrp_model(
     model, cells = _fit_cell_model(tables, params)
     metrics = _validate(model, _in_role(cells, VALIDATION), TARGET)
     target = describe(cells.withColumn("split", F.lit(TRAIN)), ["split"], TARGET).drop("rows").first().asDict()
-    ranking = _importance(spark, model).orderBy("importance_rank").select("feature", "split_count").take(len(FEATURES))
 
-    registry = ModelRegistry(out)
-    registry.copy_from(tables)
+    registry = ModelRegistry(out, starts_from=tables)
     version = registry.register(CELL_MODEL, model, FeatureLookup(), metrics, run=run)
     registry.promote_highest()
     out.report(
@@ -98,7 +90,7 @@ def train_rsrp_model(
             "fit_cells": target["count"] - metrics["val_n_scored"],
             "validation_cells": metrics.pop("val_n_scored"),
             **metrics,
-            "split_counts": dict(ranking),
+            "split_counts": model.split_counts(),
         },
     )
     prediction = predict(registry.load(CELL_MODEL, version).trees).alias("prediction")
@@ -119,7 +111,8 @@ def trained_feature_importance(spark: SparkSession, source: str, params: Boostin
     """Train the cell model and rank its features by their number of splits, with their share of the gain."""
     model, _ = _fit_cell_model(Namespace(spark, source), params)
     share = F.try_divide("total_gain", F.sum("total_gain").over(Window.partitionBy("model_id")))
-    return _importance(spark, model).select(
+    entry = literal_rows(spark, [(0, list(model.features))], "model_id bigint, feature_names array<string>")
+    return inspection.feature_importance(entry, tree_rows(spark, model, model_id=0)).select(
         "feature", "split_count", F.coalesce(share, F.lit(0.0)).alias("gain_share"), "importance_rank"
     )
 
@@ -130,9 +123,8 @@ def train_reading_model(
     """Train on single readings instead of cell means, and score the readings of the cells that were held out."""
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
     features, lookup = ("latitude", "longitude", *READING_FEATURES), FeatureLookup("training_readings", "signal_id")
-    readings = assign_cells(measurements(tables, FEATURE_INPUTS)).drop("copies")
-    readings = reading_features(readings, coded_towers(tables.read("cell_towers")))
-    readings = readings.select("signal_id", CELL_KEY, "rsrp", assign_split(F.col(CELL_KEY)).alias("split"), *features)
+    readings = featured_readings(tables).withColumn("split", assign_split(F.col(CELL_KEY)))
+    readings = readings.select("signal_id", CELL_KEY, "rsrp", "split", *features)
     readings = out.table(lookup.table_name).replace(readings).read()
     train, holdout = (readings.filter(F.col("split") == split) for split in (TRAIN, HOLDOUT))
 
@@ -150,8 +142,8 @@ def train_reading_model(
 
 def champion_versions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Point the Champion alias of every registered model at its highest version, in `model_aliases`."""
-    versions = Namespace(spark, source).read("model_versions")
-    return ModelRegistry(Namespace.for_output(spark, output)).promote_highest(versions).drop("alias")
+    registry = ModelRegistry(Namespace.for_output(spark, output), starts_from=Namespace(spark, source))
+    return registry.promote_highest().drop("alias")
 
 
 def feature_importance(spark: SparkSession, source: str) -> DataFrame:

@@ -43,6 +43,10 @@ class Namespace:
             return self.spark.catalog.tableExists(self._catalog_name(name))
         return self.table(name).exists() or files.exists(self.spark, self._parquet_path(name))
 
+    def get_property(self, table: str, name: str):
+        """What the job that wrote a table stored with it under `name`; None for a table from elsewhere."""
+        return None if self._in_catalog() else self.table(table).get_property(name)
+
     def read(self, name: str) -> DataFrame:
         """Scan a table. One that has a declared schema is held to it, and a missing column fails here."""
         if self._in_catalog():

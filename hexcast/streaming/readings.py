@@ -9,10 +9,11 @@ from hexcast.functions.codes import NETWORKS
 from hexcast.model.registry import ModelRegistry
 from hexcast.model.scoring import predict
 from hexcast.operators.features import coded_towers
+from hexcast.operators.grids import assign_cells
 from hexcast.operators.increments import IncrementalFeatures
 from hexcast.operators.joins import join_skewed
 from hexcast.operators.proximity import site_features
-from hexcast.operators.readings import FEATURE_INPUTS, MEASUREMENT, assign_cells, usable_readings
+from hexcast.operators.readings import FEATURE_INPUTS, MEASUREMENT, usable_readings
 from hexcast.operators.site_index import SiteIndex
 from hexcast.sources import Namespace, materialize
 from hexcast.streaming.runner import Batch, Pace, first_deliveries, run_stream
