@@ -1,4 +1,8 @@
-"""Cell ids as base-16 text. Browsers need that form, because a double cannot hold a 64-bit id."""
+"""Keys, and cell ids as base-16 text. Browsers need that form, because a double cannot hold a 64-bit id."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +11,11 @@ from pyspark.sql import functions as F
 _KEY = r"(?i)^ *+(?:0x)?0*([0-9a-f]{1,15}|[1-7][0-9a-f]{15}) *+\z"
 
 
+def any_null(key: Sequence[str]) -> Column:
+    """Whether any column of a key is null."""
+    return reduce(or_, map(F.isnull, key))
+
+
 def cell_to_string(cell: Column | str, min_digits: int = 0) -> Column:
     """Lower-case base 16, padded with zeros to `min_digits` and never cut."""
     digits = F.lower(F.hex(cell))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY
 
-# Both lists are read as text, because Spark would otherwise coerce values of the wrong kind.
-_DOCUMENTS = "array<struct<dataframe_split: struct<columns: string, data: string>, seal: bigint>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENTRY = r"\s*+\[\s*+-?[0-9]++\s*+\]\s*+"
-_ENTRIES = rf"^\[{_ENTRY}(?:,{_ENTRY})*+\]\z"
+_ENVELOPE = """
+    documents array<struct<dataframe_split: struct<columns: array<string>, data: array<array<bigint>>>, seal: bigint>>,
+    unreadable string
+"""
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 
 def pack_call(cells: Column | str) -> Column:
@@ -31,19 +31,21 @@ def unpack_call(payload: Column | str) -> Column:
     # `from_json` ignores whatever follows a document. Only if the payload is exactly one value does a second
     # document, which the payload cannot forge, turn up right behind it.
     seal = F.xxhash64(payload)
-    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-
-    def keys_in(documents: Column) -> Column:
-        table = F.get(documents, 0)["dataframe_split"]
-        well_formed = (
-            (F.get(documents, 1)["seal"] == seal)
-            & (F.from_json(table["columns"], "array<string>") == F.lit([CELL_KEY]))
-            & table["data"].rlike(_ENTRIES)
+    sealed = F.concat(F.lit('{"documents":['), payload, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+
+    def keys_in(envelope: Column) -> Column:
+        table = F.get(envelope["documents"], 0)["dataframe_split"]
+        is_valid = (
+            envelope["unreadable"].isNull()
+            & (F.get(envelope["documents"], 1)["seal"] == seal)
+            & (table["columns"] == F.lit([CELL_KEY]))
+            & (F.size(table["data"]) > 0)
+            & F.forall(table["data"], lambda entry: (F.size(entry) == 1) & F.get(entry, 0).isNotNull())
         )
-        return F.when(well_formed, F.flatten(F.from_json(table["data"], "array<array<bigint>>")))
+        return F.when(is_valid, F.flatten(table["data"]))
 
-    # Passing the parsed documents as the argument of a lambda has them parsed once.
-    return F.get(F.transform(F.array(F.from_json(sealed, _DOCUMENTS, _STRICT_JSON)), keys_in), 0)
+    # Passing the parsed envelope as the argument of a lambda has it parsed once.
+    return F.get(F.transform(F.array(F.from_json(sealed, _ENVELOPE, _STRICT)), keys_in), 0)
 
 
 def pack_answer(predictions: Column) -> Column:

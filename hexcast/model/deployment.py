@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from hexcast.domain import CELL_KEY, CELL_MODEL
 from hexcast.model.registry import ModelRegistry, RegisteredModel
+from hexcast.operators.changes import before_any_change
 from hexcast.sources import Namespace
 
 
@@ -17,7 +18,7 @@ class Deployment:
 
     def publish_snapshot(self, features: DataFrame) -> None:
         """Replace the online features. Files hold disjoint, sorted key ranges, so a lookup reads one page."""
-        by_key = features.repartitionByRange(CELL_KEY).sortWithinPartitions(CELL_KEY)
+        by_key = before_any_change(features).repartitionByRange(CELL_KEY).sortWithinPartitions(CELL_KEY)
         self.features.replace(by_key, [CELL_KEY], "Cell features laid out for lookups by key.")
 
     def serve_champion(self) -> None:

@@ -92,29 +92,29 @@ class ModelRegistry:
         """Every registered model by its id."""
         return self._trees_of(_bounded(self._read("model_versions")))
 
-    def register(
-        self, name: str, model: BoostedTrees, lookup: FeatureLookup, metrics: Mapping[str, float | None], **properties
-    ) -> int:
+    def next_version(self, name: str) -> int:
+        """The version that the next model of this name will get."""
+        return self._next("model_versions", F.when(F.col("model_name") == name, version_number()))
+
+    def register(self, name: str, model: BoostedTrees, lookup: FeatureLookup, metrics: Mapping[str, float]) -> int:
         """Store a model as the next version of `name`, and return that version. Older ones stay.
 
-        The `model_versions` row is written last, together with `properties`. Until then the model does not exist,
-        and what a stopped attempt left behind under its id is replaced by the next one.
+        The `model_versions` row is written last. Until then the model does not exist, and what a stopped attempt
+        left behind under its id is replaced by the next one.
         """
         spark = self._namespace.spark
-        own_version = F.when(F.col("model_name") == name, version_number())
-        model_id, version = self._next_numbers("model_versions", F.col("model_id"), own_version)
-        (first_tree_id,) = self._next_numbers("model_trees", F.col("tree_id"))
+        model_id, version = self._next("model_versions", F.col("model_id")), self.next_version(name)
         entry = model_id, name, str(version), datetime.now(UTC), list(model.features), model.base_score
         logged = tuple(metrics.get(metric) for metric in LOGGED_METRICS)
         additions = {
-            "model_trees": tree_rows(spark, model, model_id, first_tree_id),
+            "model_trees": tree_rows(spark, model, model_id, self._next("model_trees", F.col("tree_id"))),
             "model_lookups": literal_rows(spark, [(model_id, *astuple(lookup))], TABLES["model_lookups"]),
             "model_versions": literal_rows(spark, [entry + logged], TABLES["model_versions"]),
         }
         for table, rows in additions.items():
             if self._home_of(table):
                 rows = self._read(table).filter(F.col("model_id") != model_id).unionByName(rows)
-            self._namespace.table(table).replace(rows.hint("rebalance"), **properties)
+            self._namespace.table(table).replace(rows.hint("rebalance"))
         return version
 
     def promote_highest(self) -> DataFrame:
@@ -128,10 +128,9 @@ class ModelRegistry:
     def _read(self, table: str) -> DataFrame:
         return (self._home_of(table) or self._namespace).read(table)
 
-    def _next_numbers(self, table: str, *numbers: Column) -> list[int]:
-        """One more than the highest value of each of `numbers`, counting from 1."""
-        highest = self._read(table).agg(*map(F.max, numbers)).first() if self._home_of(table) else [0] * len(numbers)
-        return [(value or 0) + 1 for value in highest]
+    def _next(self, table: str, number: Column) -> int:
+        highest = self._read(table).agg(F.max(number)).first()[0] if self._home_of(table) else None
+        return (highest or 0) + 1
 
     def _load(self, entry: Row | None) -> RegisteredModel:
         if entry is None:

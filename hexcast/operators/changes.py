@@ -50,6 +50,11 @@ def feature_changes(old: DataFrame, new: DataFrame, key: str, tolerance: float =
     return paired.select(key, F.inline(changes)).select(key, "change_type", "image.*")
 
 
+def before_any_change(snapshot: DataFrame) -> DataFrame:
+    """Add a `last_version` of 0 to the rows of a table that is going to follow a change feed."""
+    return snapshot.withColumn("last_version", F.lit(0).cast("long"))
+
+
 def last_changes(feed: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Each key's final `values`, their `last_version`, and whether it ends up `deleted`.
 

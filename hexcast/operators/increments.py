@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from hexcast.domain import CELL_KEY
 from hexcast.functions import utc
 from hexcast.operators.features import features_from_totals, reading_features, total_aggregates
-from hexcast.operators.grids import assign_cells
+from hexcast.operators.grids import Grid, assign_cells
 from hexcast.operators.history import DAY, rows_of_same_days
 from hexcast.operators.readings import MEASUREMENT, precedence
 from hexcast.operators.site_index import SiteIndex
 from hexcast.sources.scratch import materialize
 from hexcast.sources.table import Table
 
+# The day under which readings without a time are filed.
 _NO_TIME = -(2**31)
 
 # Subtracting a value larger than this from a sum would leave too few digits of the other terms.
@@ -27,75 +28,87 @@ class IncrementalFeatures:
     or changes nothing. So the work follows the size of the increment and not the length of the history.
 
     Besides features and target, a cell's row holds its `totals` and the names of the increments that it was
-    `created_by` and last `touched_by`.
+    `created_by` and last `touched_by`. The towers and the grid must stay the same for the life of the table.
     """
 
-    def __init__(self, cells: Table, ledger: Table, towers: SiteIndex):
-        self._cells, self._ledger, self._towers = cells, ledger, towers
+    def __init__(self, cells: Table, ledger: Table, towers: SiteIndex, grid: Grid = Grid.EQUAL_AREA):
+        self._cells, self._ledger, self._towers, self._grid = cells, ledger, towers, grid
+        self._basis = {"grid": grid, "towers": towers.fingerprint}
+        if cells.get_property("basis", self._basis) != self._basis:
+            raise ValueError(f"{cells.path} was built with other towers or another grid; build it anew elsewhere")
 
     def take_in(self, readings: DataFrame, increment: str) -> None:
         """Take in usable readings. The write to `cells` comes last and is the one that counts."""
-        arrivals = _best_per_measurement(
-            readings.select(F.struct(*MEASUREMENT).alias("measurement"), precedence().alias("reading"))
-        ).withColumn(DAY, F.coalesce(utc.epoch_day("measurement.reading_time"), F.lit(_NO_TIME)))
+        arrivals = _best_per_measurement(readings.select(*MEASUREMENT, precedence().alias("reading")))
+        arrivals = arrivals.withColumn(DAY, F.coalesce(utc.epoch_day("reading_time"), F.lit(_NO_TIME)))
         if self._cells.exists():
             self._update(materialize(arrivals), increment)
         else:
             self._build(arrivals, increment)
 
     def _build(self, arrivals: DataFrame, increment: str) -> None:
-        ledger = self._ledger.replace(arrivals.sortWithinPartitions(DAY)).read()
-        totals = self._totals(ledger.withColumn("sign", F.lit(1))).drop("sign")
+        ledger = self._ledger.replace(_in_time_order(arrivals))
+        totals = self._totals(ledger.read().withColumn("sign", F.lit(1))).drop("sign")
         rows = _cell_rows(totals.withColumn("created_by", F.lit(increment)), increment)
         description = "Features and mean RSRP per cell, kept up to date by increments."
-        self._cells.replace(rows, [CELL_KEY], description, ledger_version=self._ledger.version().number)
+        self._cells.replace(rows, [CELL_KEY], description, basis=self._basis, ledger_version=ledger.version().number)
 
     def _update(self, arrivals: DataFrame, increment: str) -> None:
         # This forgets whatever a run wrote to the ledger before it was stopped.
         self._ledger.restore(self._cells.get_property("ledger_version"))
-        earlier = rows_of_same_days(self._ledger.read(), arrivals).join(arrivals, "measurement", "left_semi")
-        held = _best_per_measurement(earlier).withColumnRenamed("reading", "held")
-        compared = materialize(arrivals.join(held, "measurement", "left"))
+        compared = materialize(self._beside_held_readings(arrivals))
         displaces = F.col("reading") < F.col("held")
         wins = F.isnull("held") | displaces
-        self._ledger.append(compared.filter(wins).sortWithinPartitions(DAY))
+        self._ledger.append(_in_time_order(compared.filter(wins)))
 
         # A reading that loses still marks its cell as touched, with a sign of 0.
         moves = F.array(_move("reading", wins.cast("int")), F.when(displaces, _move("held", F.lit(-1))))
-        signed = compared.select("measurement", F.inline(F.array_compact(moves)))
-        large = F.greatest(F.abs("held.rsrp"), F.abs("held.wifi_rssi")) > _LARGEST_TO_SUBTRACT
-        steps = materialize(self._totals(signed))
-        standing = self._cells.read().join(steps, CELL_KEY, "left_semi")
+        steps = self._totals(compared.select(*MEASUREMENT, F.inline(F.array_compact(moves))))
+        standing = self._cells.read().join(self._cells_of(compared), CELL_KEY)
         standing = standing.select(CELL_KEY, "created_by", F.lit(1).alias("sign"), "totals.*")
         parts = standing.unionByName(steps, allowMissingColumns=True)
-        parts = self._recount(parts, compared.filter(displaces & large))
+        too_large = F.greatest(F.abs("held.rsrp"), F.abs("held.wifi_rssi")) > _LARGEST_TO_SUBTRACT
+        parts = self._recount(parts, compared.filter(displaces & too_large))
 
-        sums = [F.sum(F.col(name) * F.col("sign")).alias(name) for name in steps.drop(CELL_KEY, "sign").columns]
+        sums = [F.expr(f"sum({name} * sign) AS {name}") for name in steps.drop(CELL_KEY, "sign").columns]
         created_by = F.coalesce(F.max("created_by"), F.lit(increment)).alias("created_by")
         rows = _cell_rows(parts.groupBy(CELL_KEY).agg(*sums, created_by), increment)
         self._cells.upsert(rows, ledger_version=self._ledger.version().number)
 
+    def _beside_held_readings(self, arrivals: DataFrame) -> DataFrame:
+        """Add the reading that is `held` for each arriving measurement; null for a new one."""
+        same = [F.col(f"arrival.{name}").eqNullSafe(F.col(f"entry.{name}")) for name in MEASUREMENT]
+        entries = rows_of_same_days(self._ledger.read(), arrivals).alias("entry")
+        held = _best_per_measurement(entries.join(arrivals.alias("arrival"), same, "left_semi"))
+        paired = arrivals.alias("arrival").join(held.alias("entry"), same, "left")
+        return paired.select("arrival.*", F.col("entry.reading").alias("held"))
+
     def _recount(self, parts: DataFrame, measurements: DataFrame) -> DataFrame:
         """For the cells of `measurements`, cancel all `parts` and add the totals up from the whole ledger."""
         if measurements.isEmpty():
             return parts
-        cells = _with_cells(measurements).select(CELL_KEY, F.lit(0).alias("cancelled")).distinct()
-        survivors = _best_per_measurement(_with_cells(self._ledger.read()).join(cells, CELL_KEY, "left_semi"))
+        cells = self._cells_of(measurements).withColumn("cancelled", F.lit(0))
+        entries = assign_cells(self._ledger.read(), grid=self._grid).join(cells, CELL_KEY, "left_semi")
+        afresh = self._totals(_best_per_measurement(entries).withColumn("sign", F.lit(1)))
         kept = parts.join(cells, CELL_KEY, "left").withColumn("sign", F.coalesce("cancelled", "sign"))
-        afresh = self._totals(survivors.withColumn("sign", F.lit(1)))
         return kept.drop("cancelled").unionByName(afresh, allowMissingColumns=True)
 
+    def _cells_of(self, measurements: DataFrame) -> DataFrame:
+        return assign_cells(measurements, grid=self._grid).select(CELL_KEY).distinct()
+
     def _totals(self, signed: DataFrame) -> DataFrame:
-        readings = _with_cells(signed).select(CELL_KEY, "sign", "measurement.*", "reading.*")
-        return reading_features(readings, self._towers).groupBy(CELL_KEY, "sign").agg(*total_aggregates())
+        """The totals of ledger rows, per cell and `sign`."""
+        readings = reading_features(signed.select(*MEASUREMENT, "reading.*", "sign"), self._towers)
+        return assign_cells(readings, grid=self._grid).groupBy(CELL_KEY, "sign").agg(*total_aggregates())
 
 
 def _best_per_measurement(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("measurement").agg(F.min("reading").alias("reading"))
+    return rows.groupBy(*MEASUREMENT).agg(F.min("reading").alias("reading"))
 
 
-def _with_cells(rows: DataFrame) -> DataFrame:
-    return assign_cells(rows, lat="measurement.latitude", lon="measurement.longitude")
+def _in_time_order(rows: DataFrame) -> DataFrame:
+    """Sorted files let a scan skip the days that it does not need."""
+    return rows.sortWithinPartitions("reading_time")
 
 
 def _move(reading: str, sign: Column) -> Column:

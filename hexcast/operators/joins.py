@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY
+from hexcast.functions.keys import any_null
 
-ROWS_PER_SALT = 250_000
+# A key with more rows than this is split. The setting `spark.hexcast.join.rows_per_salt` replaces the figure.
+_ROWS_PER_SALT = 250_000
 
 # This bounds the list that is broadcast. A key that misses the list holds under 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
@@ -20,12 +22,7 @@ def _below_broadcast_threshold(rows: DataFrame) -> bool:
 
 
 def join_skewed(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    how: str,
-    spread_by: Sequence[str],
-    rows_per_salt: int = ROWS_PER_SALT,
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
     """An inner or left join in which any one key may hold a large share of `facts`.
 
@@ -38,10 +35,14 @@ def join_skewed(
     if _below_broadcast_threshold(dimension):
         return facts.join(dimension, on, how)
 
+    rows_per_salt = int(facts.sparkSession.conf.get("spark.hexcast.join.rows_per_salt", str(_ROWS_PER_SALT)))
     needed = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     hot = F.broadcast(needed.filter(F.col("_salts") > 1).orderBy(F.desc("_salts"), *on).limit(_MAX_HOT_KEYS))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    # A fact with a null key has no partner, so it may go anywhere.
+    scatter = F.xxhash64(*spread_by)
+    salt = F.when(any_null(on), scatter).otherwise(F.pmod(scatter, salts))
+    spread = facts.join(hot, on, "left").withColumn("_salt", salt)
     copied = dimension.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hexcast.functions.codes import NETWORKS
 from hexcast.functions.geodesy import is_position
+from hexcast.functions.keys import any_null
 from hexcast.functions.parsing import parse_number, parse_time
 from hexcast.operators.projection import compute_once
 
@@ -53,7 +54,8 @@ def drop_incomplete(readings: DataFrame) -> DataFrame:
 
 def usable_readings(raw: DataFrame) -> DataFrame:
     """One typed row for each raw row that can be used; repeated rows stay repeated."""
-    return drop_incomplete(normalize_readings(raw.dropna(subset=[RAW_COLUMNS[name] for name in _REQUIRED])))
+    filled_in = raw.filter(~any_null([RAW_COLUMNS[name] for name in _REQUIRED]))
+    return drop_incomplete(normalize_readings(filled_in))
 
 
 def unusable_rows(raw: DataFrame) -> DataFrame:

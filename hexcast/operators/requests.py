@@ -77,7 +77,8 @@ def reply_outcomes(requests: DataFrame, replies: DataFrame, timeout_s: int = REP
     delay = F.unix_micros("at") - F.unix_micros("asked_at")
     matched = join_skewed(replies, asked, ["request_id"], "inner", spread_by=["reply_id"])
     in_time = matched.filter(delay.between(0, timeout_s * 1_000_000))
-    first = in_time.groupBy("request_id").agg(F.min(F.struct(delay.alias("delay"), "reply_id", "length")).alias("reply"))
+    earliest = F.min(F.struct(delay.alias("delay"), "reply_id", "length"))
+    first = in_time.groupBy("request_id").agg(earliest.alias("reply"))
     outcome = F.when(F.isnull("reply"), "unanswered").when(F.col("reply.length") == F.col("key_count"), "answered")
     return asked.join(first, "request_id", "left").select(
         "request_id",

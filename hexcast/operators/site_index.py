@@ -39,7 +39,10 @@ def placed_towers(towers: DataFrame) -> DataFrame:
 
 
 class SiteIndex:
-    """The placed towers, prepared once for any number of searches for their `k` nearest."""
+    """The placed towers, prepared once for any number of searches for their `k` nearest.
+
+    `fingerprint` is a hash of the towers, which tells whether two indexes give the same answers.
+    """
 
     def __init__(self, towers: DataFrame, carry: Sequence[str] = (), k: int = 1):
         if k < 1:
@@ -50,7 +53,8 @@ class SiteIndex:
         self._found = StructType().add("neighbours", ArrayType(neighbour)).add("tower_count", LongType())
 
         carried_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in carry)))
-        size = towers.agg(F.sum(carried_bytes + _INDEX_BYTES_PER_TOWER)).first()[0]
+        measures = F.sum(carried_bytes + _INDEX_BYTES_PER_TOWER), F.bit_xor(F.xxhash64(*towers.columns))
+        size, self.fingerprint = towers.agg(*measures).first()
         if size is None:
             self._strategy = _NoTowers()
         elif size <= limits.broadcast_bytes:

@@ -40,7 +40,8 @@ links AS MATERIALIZED (
     WHERE neighbour IN (SELECT cell_id FROM weak)
 ),
 reached AS (
-    SELECT cell_id, cell_id AS origin FROM weak WHERE cell_id NOT IN (SELECT cell_id FROM links WHERE neighbour < cell_id)
+    SELECT cell_id, cell_id AS origin FROM weak
+    WHERE cell_id NOT IN (SELECT cell_id FROM links WHERE neighbour < cell_id)
     UNION
     SELECT neighbour, origin FROM reached JOIN links USING (cell_id) WHERE neighbour > origin
 )

@@ -48,7 +48,8 @@ def compare_model_versions(spark: SparkSession, source: str) -> DataFrame:
     scored = labelled_cells(tables, HOLDOUT).select(
         TARGET, by_model.cast("array<struct<model_id: bigint, prediction: double>>").alias("by_model")
     )
-    measured = scored.select(TARGET, F.inline_outer("by_model")).groupBy("model_id").agg(*metrics.regression_metrics(TARGET))
+    per_model = scored.select(TARGET, F.inline_outer("by_model")).groupBy("model_id")
+    measured = per_model.agg(*metrics.regression_metrics(TARGET))
     versions = tables.read("model_versions").select(
         "model_id",
         "model_name",

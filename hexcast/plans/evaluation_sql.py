@@ -35,7 +35,8 @@ SELECT network_type, tower_type, freq_band, count(*) AS cell_count, avg(miss) AS
 FROM errors GROUP BY ALL"""
 
 WORST_PREDICTED_CELLS = f"""{with_steps(HOLDOUT_CELLS, scored("holdout"), _ERRORS)}
-SELECT network_type, (row_number() OVER (PARTITION BY network_type ORDER BY abs(miss) DESC, cell_id))::INT AS error_rank,
+SELECT network_type,
+    (row_number() OVER (PARTITION BY network_type ORDER BY abs(miss) DESC, cell_id))::INT AS error_rank,
     cell_id, avg_rsrp, prediction, abs(miss) AS abs_error
 FROM errors QUALIFY error_rank <= 20"""
 

@@ -19,7 +19,7 @@ from hexcast.operators.grids import Grid
 from hexcast.operators.increments import IncrementalFeatures
 from hexcast.operators.readings import usable_readings
 from hexcast.plans.inputs import current_features, featured_readings
-from hexcast.sources import Namespace, Table, materialize
+from hexcast.sources import Namespace, materialize
 
 FEATURE_TABLE_DESCRIPTION = "Position, tower, network and time features per hexagonal cell, for predicting RSRP."
 
@@ -122,18 +122,12 @@ def feature_changes(
     return out.table("feature_changes").replace(feed).read()
 
 
-def start_from_stored_features(tables: Namespace, target: Table) -> Table:
-    """Give a table that will follow the change feed its first snapshot, unless it has one."""
-    if not target.exists():
-        snapshot = tables.read("stored_features").withColumn("last_version", F.lit(0).cast("long"))
-        target.replace(snapshot.sortWithinPartitions(CELL_KEY), [CELL_KEY], FEATURE_TABLE_DESCRIPTION)
-    return target
-
-
 def apply_feature_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the change feed into a copy of the feature table, `merged_features`, in whatever order it arrived."""
     tables = Namespace(spark, source)
-    target = start_from_stored_features(tables, Namespace.for_output(spark, output).table("merged_features"))
+    target = Namespace.for_output(spark, output).table("merged_features")
+    if not target.exists():
+        target.replace(changes.before_any_change(tables.read("stored_features")), [CELL_KEY], FEATURE_TABLE_DESCRIPTION)
     last = changes.last_changes(tables.read("feature_change_log"), CELL_KEY, FEATURES)
     return target.upsert(last, delete_where=F.col("deleted")).read()
 

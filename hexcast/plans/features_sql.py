@@ -37,7 +37,8 @@ _BUILDS = (
     cell_features("new_readings", "new_build"),
 )
 _ANY_DIFFERS = " OR ".join(
-    f"(a.{name} IS NULL) <> (b.{name} IS NULL) OR abs(a.{name} - b.{name}) > 1e-12 * greatest(abs(a.{name}), abs(b.{name}))"
+    f"(a.{name} IS NULL) <> (b.{name} IS NULL)"
+    f" OR abs(a.{name} - b.{name}) > 1e-12 * greatest(abs(a.{name}), abs(b.{name}))"
     for name in FEATURES
 )
 

@@ -105,8 +105,8 @@ def label(code_column: str, labels: list[str]) -> str:
 
 def dominant(column: str) -> str:
     """An aggregate for the commonest code."""
-    ranked = f"[{{'fewer': -entry.value::BIGINT, 'last': entry.key < 0, 'code': entry.key}} FOR entry IN map_entries(histogram({column}))]"
-    return f"list_min({ranked}).code"
+    rank = "{'fewer': -entry.value::BIGINT, 'last': entry.key < 0, 'code': entry.key}"
+    return f"list_min([{rank} FOR entry IN map_entries(histogram({column}))]).code"
 
 
 def half_even(value: str, places: int = 2) -> str:
@@ -121,7 +121,8 @@ def half_up(value: str) -> str:
 
 def band(error: str) -> str:
     """The band of an error."""
-    return f"CASE WHEN {error} IS NULL THEN '' WHEN abs({error}) < 3 THEN 'good' WHEN abs({error}) < 6 THEN 'warn' ELSE 'bad' END"
+    size = f"abs({error})"
+    return f"CASE WHEN {size} IS NULL THEN '' WHEN {size} < 3 THEN 'good' WHEN {size} < 6 THEN 'warn' ELSE 'bad' END"
 
 
 def key_value(text: str) -> str:

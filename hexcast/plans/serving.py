@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexcast.domain import CELL_KEY, HOLDOUT, TARGET
+from hexcast.domain import CELL_KEY, FEATURES, HOLDOUT, TARGET
 from hexcast.functions import payloads
 from hexcast.functions.keys import cell_to_string, string_to_cell
 from hexcast.functions.numbers import round_half_up
@@ -59,7 +59,8 @@ def _valid_calls(tables: Namespace, out: Namespace) -> DataFrame:
 def publish_online_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish a full snapshot of the features for key lookups, and record which model version serves it."""
     deployment = deploy_champion(Namespace(spark, source), Namespace.for_output(spark, output))
-    return deployment.features.read().withColumn("served_version", F.lit(deployment.served_version()).cast("int"))
+    served_version = F.lit(deployment.served_version()).cast("int")
+    return deployment.features.read().select(CELL_KEY, *FEATURES, served_version.alias("served_version"))
 
 
 def probe_served_model(spark: SparkSession, source: str, output: str | None = None, keys: int = 5) -> DataFrame:
@@ -123,7 +124,9 @@ def parse_request_keys(spark: SparkSession, source: str) -> DataFrame:
 def pack_endpoint_payloads(spark: SparkSession, source: str) -> DataFrame:
     """Translate each acceptable request of the map client into the JSON payload that the model endpoint takes."""
     requests = parse_requests(Namespace(spark, source).read("app_requests")).filter(F.col("status") == ACCEPTED)
-    return requests.select("request_id", F.size("cells").alias("key_count"), payloads.pack_call("cells").alias("payload"))
+    return requests.select(
+        "request_id", F.size("cells").alias("key_count"), payloads.pack_call("cells").alias("payload")
+    )
 
 
 def unpack_endpoint_calls(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

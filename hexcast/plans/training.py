@@ -62,16 +62,12 @@ def _validate(model: BoostedTrees, rows: DataFrame, label: str) -> dict:
 
 
 def train_rsrp_model(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    params: BoostingParams = CELL_BOOSTING,
-    run: int | None = None,
+    spark: SparkSession, source: str, output: str | None = None, params: BoostingParams = CELL_BOOSTING
 ) -> DataFrame:
     """Train the model of a cell's mean RSRP, validate it, and register it as the new Champion.
 
-    The output's registry starts from the models of the source, and notes the workflow `run` if there is one.
-    Returns the training cells with their role and the prediction of the model as loaded back.
+    The output's registry starts from the models of the source. Returns the training cells with their role and
+    the prediction of the model as loaded back.
     """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
     model, cells = _fit_cell_model(tables, params)
@@ -79,7 +75,7 @@ def train_rsrp_model(
     target = describe(cells.withColumn("split", F.lit(TRAIN)), ["split"], TARGET).drop("rows").first().asDict()
 
     registry = ModelRegistry(out, starts_from=tables)
-    version = registry.register(CELL_MODEL, model, FeatureLookup(), metrics, run=run)
+    version = registry.register(CELL_MODEL, model, FeatureLookup(), metrics)
     registry.promote_highest()
     out.report(
         "train_rsrp_model",

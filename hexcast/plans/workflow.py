@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexcast.domain import CELL_KEY
+from hexcast.domain import CELL_KEY, CELL_MODEL
 from hexcast.model.boosting import BoostingParams
 from hexcast.model.registry import ModelRegistry
+from hexcast.operators.grids import Grid
 from hexcast.plans.features import build_cell_features
 from hexcast.plans.scoring import score_holdout_cells
 from hexcast.plans.training import CELL_BOOSTING, train_rsrp_model
@@ -12,7 +13,11 @@ from hexcast.sources import Namespace
 
 
 def run_features_train_score(
-    spark: SparkSession, source: str, output: str | None = None, params: BoostingParams = CELL_BOOSTING
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    grid: Grid = Grid.EQUAL_AREA,
+    params: BoostingParams = CELL_BOOSTING,
 ) -> DataFrame:
     """Build features, train and register a model, and score the holdout cells, each from the tables of the last.
 
@@ -20,22 +25,23 @@ def run_features_train_score(
     is complete, the next call starts a new one. Returns every cell with its target, split and prediction.
     """
     out = Namespace.for_output(spark, output)
-    progress = out.journal("run_features_train_score")
-    last = progress.read() or {"run": 0, "finished": "scoring"}
-    run, finished = (last["run"] + 1, None) if last["finished"] == "scoring" else (last["run"], last["finished"])
-
-    if finished is None:
-        build_cell_features(spark, source, out.path)
-        progress.add({"run": run, "finished": "features"})
-    if finished != "training":
-        if out.table("model_versions").get_property("run") == run:
-            # The run was stopped just after registering its model, which must not become two versions.
-            ModelRegistry(out).promote_highest()
+    registry, progress = ModelRegistry(out), out.journal("run_features_train_score")
+
+    def next_stage() -> str:
+        return (progress.read() or {"next_stage": "features"})["next_stage"]
+
+    if next_stage() == "features":
+        build_cell_features(spark, source, out.path, grid)
+        progress.add({"next_stage": "training", "model_version": registry.next_version(CELL_MODEL)})
+    if next_stage() == "training":
+        if registry.next_version(CELL_MODEL) == progress.read()["model_version"]:
+            train_rsrp_model(spark, out.path, out.path, params)
         else:
-            train_rsrp_model(spark, out.path, out.path, params, run)
-        progress.add({"run": run, "finished": "training"})
-    predictions = score_holdout_cells(spark, out.path, out.path)
-    progress.add({"run": run, "finished": "scoring"})
+            # The run was stopped just after registering its model, which must not become two versions.
+            registry.promote_highest()
+        progress.add({"next_stage": "scoring"})
+    predictions = score_holdout_cells(spark, out.path, out.path).select(CELL_KEY, "prediction")
+    progress.add({"next_stage": "features"})
 
-    cells = out.read("stored_features").select(CELL_KEY, "measurement_count").join(out.read("stored_observations"), CELL_KEY)
-    return cells.join(predictions.select(CELL_KEY, "prediction"), CELL_KEY, "left")
+    counts = out.read("stored_features").select(CELL_KEY, "measurement_count")
+    return counts.join(out.read("stored_observations"), CELL_KEY).join(predictions, CELL_KEY, "left")

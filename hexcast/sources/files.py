@@ -25,6 +25,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.getFileStatus(location).isDirectory()
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether the existing `path` is a file, or a folder with something in it."""
+    storage, location = locate(spark, path)
+    return storage.listStatusIterator(location).hasNext()
+
+
 class Journal:
     """A folder of JSON documents, numbered from 1. A document appears whole or not at all and never changes.
 
@@ -33,11 +39,11 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self.path = path
 
     def last_number(self) -> int:
         """The number of the newest document, or 0 if there is none."""
-        storage, pattern = locate(self._spark, f"{self._path}/*.json")
+        storage, pattern = locate(self._spark, f"{self.path}/*.json")
         in_name_order = storage.globStatus(pattern)
         return int(in_name_order[-1].getPath().getName().removesuffix(".json")) if in_name_order else 0
 
@@ -57,7 +63,7 @@ class Journal:
         """Write the next document. Giving its `number` fails the call if another writer took that number."""
         name = self._file(number or self.last_number() + 1)
         storage, location = locate(self._spark, name)
-        _, draft = locate(self._spark, f"{self._path}/{uuid.uuid4().hex}.draft")
+        _, draft = locate(self._spark, f"{self.path}/{uuid.uuid4().hex}.draft")
         stream = storage.create(draft, False)
         try:
             stream.write(json.dumps(document, indent=1).encode())
@@ -67,4 +73,4 @@ class Journal:
             raise FileExistsError(f"{name} was written by someone else")
 
     def _file(self, number: int) -> str:
-        return f"{self._path}/{number:010d}.json"
+        return f"{self.path}/{number:010d}.json"

@@ -65,6 +65,9 @@ class Namespace:
         if self._in_catalog():
             return schemas.conform(reader.table(self._catalog_name(name)), name)
         path = self._parquet_path(name)
+        if files.has_content(self.spark, path):
+            # Under a given schema Spark would read a missing column as nulls.
+            schemas.conform(self.spark.read.parquet(path), name)
         if not files.is_folder(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is given as a pattern.
             path = f"{self.path}/{{{name}.parquet}}"

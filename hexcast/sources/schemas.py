@@ -76,3 +76,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hexcast.functions.keys import any_null
 from hexcast.sources.files import Journal
+from hexcast.sources.schemas import no_rows
 
 _DELETED = "_deleted"
 _WRITTEN_IN = "_written_in"
@@ -40,11 +42,8 @@ class Version:
 
 def count_keyed_rows(rows: DataFrame, key: Sequence[str]) -> int:
     """Count `rows`, refusing them if a key is null or occurs twice."""
-    has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
-    per_key = rows.groupBy(*key).count()
-    total, null, repeated = per_key.agg(
-        F.count("*"), F.count_if(has_null), F.count_if(F.col("count") > 1)
-    ).first()
+    counts = F.count("*"), F.count_if(any_null(key)), F.count_if(F.col("count") > 1)
+    total, null, repeated = rows.groupBy(*key).count().agg(*counts).first()
     if null or repeated:
         raise KeyViolation(f"key ({', '.join(key)}) has {null} null and {repeated} repeated values")
     return total
@@ -170,7 +169,7 @@ class Table:
         if with_marks:
             schema = schema.add(_DELETED, "boolean").add(_WRITTEN_IN, "integer")
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.load([f"{self.path}/{name}" for name in folders], version.file_format, schema)
 
     def _rows_of(self, version: Version) -> DataFrame:

@@ -9,80 +9,92 @@ from hexcast.functions.codes import NETWORKS
 from hexcast.model.registry import ModelRegistry
 from hexcast.model.scoring import predict
 from hexcast.operators.features import coded_towers
-from hexcast.operators.grids import assign_cells
+from hexcast.operators.grids import Grid, assign_cells
 from hexcast.operators.increments import IncrementalFeatures
 from hexcast.operators.joins import join_skewed
 from hexcast.operators.proximity import site_features
 from hexcast.operators.readings import FEATURE_INPUTS, MEASUREMENT, usable_readings
 from hexcast.operators.site_index import SiteIndex
+from hexcast.plans.inputs import stored_grid
 from hexcast.sources import Namespace, materialize
-from hexcast.streaming.runner import Batch, Pace, first_deliveries, run_stream
+from hexcast.streaming.runner import Batch, Pace, first_deliveries, keep_current
 
 
 def _arriving(tables: Namespace, pace: Pace) -> DataFrame:
     return usable_readings(tables.read_stream("signal_points", pace.files_per_batch))
 
 
-def _new_readings(tables: Namespace, pace: Pace, *columns: str) -> DataFrame:
-    indexed = assign_cells(_arriving(tables, pace))
+def _new_readings(tables: Namespace, pace: Pace, grid: Grid, *columns: str) -> DataFrame:
+    """Each arriving reading once, with its id, `rsrp`, cell and the given columns."""
+    indexed = assign_cells(_arriving(tables, pace), grid=grid)
     return first_deliveries(indexed.select("signal_id", *columns, "rsrp", CELL_KEY), "signal_id")
 
 
-def stream_enrich_readings(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_enrich_readings(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace(), grid: Grid = Grid.EQUAL_AREA
+) -> DataFrame:
     """Append each arriving reading to `enriched_readings`, with its cell, nearest tower and tower density."""
-    tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    enriched, towers = out.table("enriched_readings"), SiteIndex(tables.read("cell_towers"))
+    tables = Namespace(spark, source)
+    enriched = Namespace.for_output(spark, output).table("enriched_readings")
+    towers = SiteIndex(tables.read("cell_towers"))
 
     def enrich(batch: Batch) -> None:
         found = site_features(batch.rows, towers).withColumnRenamed("tower_count", "tower_count_within_500m")
         columns = "signal_id", "reading_time", "rsrp", CELL_KEY, "tower_id", "distance_m", "tower_count_within_500m"
         batch.append(enriched, found.select(*columns))
 
-    run_stream(_new_readings(tables, pace, *MEASUREMENT), out, "enrich_readings", enrich, pace)
-    return enriched.read()
+    return keep_current(enriched, _new_readings(tables, pace, grid, *MEASUREMENT), enrich, pace)
 
 
-def stream_cell_features(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_cell_features(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace(), grid: Grid = Grid.EQUAL_AREA
+) -> DataFrame:
     """Keep the features and target of every cell current in `cell_features`, equal to a batch build at all times."""
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    cells = out.table("cell_features")
-    store = IncrementalFeatures(cells, out.table("measurement_ledger"), coded_towers(tables.read("cell_towers")))
+    cells, towers = out.table("cell_features"), coded_towers(tables.read("cell_towers"))
+    store = IncrementalFeatures(cells, out.table("measurement_ledger"), towers, grid)
+
+    def take_in(batch: Batch) -> None:
+        store.take_in(batch.rows, f"batch {batch.id}")
+
     readings = _arriving(tables, pace).select(*MEASUREMENT, "rsrp", *FEATURE_INPUTS)
-    run_stream(readings, out, "cell_features", lambda batch: store.take_in(batch.rows, f"batch {batch.id}"), pace)
-    return cells.read().select(CELL_KEY, *FEATURES, TARGET)
+    return keep_current(cells, readings, take_in, pace).select(CELL_KEY, *FEATURES, TARGET)
 
 
 def stream_hourly_cell_signal(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace(), grid: Grid = Grid.EQUAL_AREA
 ) -> DataFrame:
     """Monitor signal per cell and hour of reading time in `hourly_cell_signal`. Late readings correct their hour."""
-    tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    table, key = out.table("hourly_cell_signal"), [CELL_KEY, "hour_start"]
-    timed = _new_readings(tables, pace, "reading_time").filter(F.isnotnull("reading_time"))
+    table = Namespace.for_output(spark, output).table("hourly_cell_signal")
+    timed = _new_readings(Namespace(spark, source), pace, grid, "reading_time").filter(F.isnotnull("reading_time"))
     hours = timed.groupBy(CELL_KEY, utc.hour_start("reading_time").alias("hour_start")).agg(
         F.count("*").alias("reading_count"),
         F.avg("rsrp").alias("avg_rsrp"),
         F.min("rsrp").alias("min_rsrp"),
         F.max("rsrp").alias("max_rsrp"),
     )
-    run_stream(hours, out, "hourly_cell_signal", lambda batch: batch.upsert(table, batch.rows, key), pace, "update")
-    return table.read()
+
+    def write_changed_hours(batch: Batch) -> None:
+        batch.upsert(table, batch.rows, [CELL_KEY, "hour_start"])
+
+    return keep_current(table, hours, write_changed_hours, pace, mode="update")
 
 
 def stream_prediction_error(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace(), grid: Grid | None = None
 ) -> DataFrame:
     """Watch the Champion's error against live readings, per arrival day and network, to tell when to retrain.
 
     `prediction_error` holds the figures together with the sums behind them, to which each batch adds its own.
     """
-    tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    table, key = out.table("prediction_error"), ["received_date", "network_type"]
+    tables = Namespace(spark, source)
+    table, key = Namespace.for_output(spark, output).table("prediction_error"), ["received_date", "network_type"]
     champion = ModelRegistry(tables).champion()
     features = tables.read(champion.lookup.table_name)
     expected = materialize(features.select(CELL_KEY, predict(champion.trees).alias("prediction")))
 
     error = F.col("prediction") - F.col("rsrp")
+    segments = {"received_date": utc.date("received_at"), "network_type": NETWORKS.decode("network_type_enc")}
     sums = {
         "reading_count": F.count("*"),
         "scored_count": F.count(error),
@@ -98,14 +110,12 @@ def stream_prediction_error(
 
     def add_errors(batch: Batch) -> None:
         with batch.cached() as arrived:
-            scored = join_skewed(arrived, expected, [CELL_KEY], "left", spread_by=["signal_id"])
-            keyed = scored.withColumns(dict(zip(key, (utc.date("received_at"), NETWORKS.decode("network_type_enc")))))
-            totals = keyed.groupBy(key).agg(*(value.alias(name) for name, value in sums.items()))
+            scored = join_skewed(arrived, expected, [CELL_KEY], "left", spread_by=["signal_id"]).withColumns(segments)
+            totals = scored.groupBy(key).agg(*(value.alias(name) for name, value in sums.items()))
             if table.exists():
                 both = totals.unionByName(table.read().select(totals.columns))
                 totals = both.groupBy(key).agg(*(F.sum(name).alias(name) for name in sums))
             batch.upsert(table, totals.withColumns(figures), key)
 
-    readings = _new_readings(tables, pace, "received_at", "network_type_enc")
-    run_stream(readings, out, "prediction_error", add_errors, pace)
-    return table.read().select(*key, "reading_count", "scored_count", *figures)
+    readings = _new_readings(tables, pace, stored_grid(tables, grid), "received_at", "network_type_enc")
+    return keep_current(table, readings, add_errors, pace).select(*key, "reading_count", "scored_count", *figures)

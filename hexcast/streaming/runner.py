@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from hexcast.sources import Namespace, Table
+from hexcast.sources import Table
+from hexcast.sources.schemas import no_rows
 from hexcast.sources.scratch import temporary_steps
 
 # Without a watermark the state keeps growing, so it belongs on disk. A session's own choices take precedence.
@@ -20,6 +21,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark numbers batches from 0.
+_BEFORE_FIRST_BATCH = -1
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -42,13 +46,13 @@ class Batch:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Append what was made of this batch to a table, unless the table has it."""
-        if self._is_new_to(table):
-            table.create_if_absent(rows.schema).append(rows, batch_id=self.id)
+        if self._is_new_to(table.create_if_absent(rows.schema)):
+            table.append(rows, batch_id=self.id)
 
     def upsert(self, table: Table, rows: DataFrame, key: list[str], delete_where: Column | None = None) -> None:
         """Upsert what was made of this batch into a table, unless the table has it."""
-        if self._is_new_to(table):
-            table.create_if_absent(rows.schema, key).upsert(rows, delete_where, batch_id=self.id)
+        if self._is_new_to(table.create_if_absent(rows.schema, key)):
+            table.upsert(rows, delete_where, batch_id=self.id)
 
     @contextmanager
     def cached(self) -> Iterator[DataFrame]:
@@ -60,7 +64,7 @@ class Batch:
             self.rows.unpersist()
 
     def _is_new_to(self, table: Table) -> bool:
-        if self.id > table.get_property("batch_id", -1):
+        if self.id > table.get_property("batch_id", _BEFORE_FIRST_BATCH):
             return True
         # Spark saves a stream's state only as the batch is read, so even a repeated one must be read to its end.
         self.rows.write.format("noop").mode("append").save()
@@ -78,27 +82,36 @@ def first_deliveries(stream: DataFrame, message_id: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([message_id])
 
 
-def run_stream(
-    stream: DataFrame, out: Namespace, job: str, handle: Callable[[Batch], None], pace: Pace, mode: str = "append"
-) -> None:
-    """Pass every batch of `stream` to `handle`. Offsets and state are kept in `out`, under the name of the job."""
+def keep_current(
+    table: Table, stream: DataFrame, handle: Callable[[Batch], None], pace: Pace, mode: str = "append"
+) -> DataFrame:
+    """Pass every batch of `stream` to `handle`, which writes it to `table`, and return the table's rows.
+
+    The stream's offsets and state are kept in the table's folder, so the two can only be moved or dropped together.
+    """
+    spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        with temporary_steps(rows.sparkSession):
+        with temporary_steps(spark):
             handle(Batch(rows, batch_id))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=f"{out.path}/_checkpoints/{job}")
+    with _default_settings(spark, _STATE_SETTINGS):
+        query = writer.start(checkpointLocation=f"{table.path}/_checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists():
+        # Nothing has arrived yet, so the table is started without rows.
+        on_batch(no_rows(spark, stream.schema), _BEFORE_FIRST_BATCH)
+    return table.read()
 
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they need to hold only until then."""
     added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
         spark.conf.set(name, settings[name])

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, FEATURES
 from hexcast.functions import utc
+from hexcast.model.deployment import Deployment
+from hexcast.model.registry import ModelRegistry
 from hexcast.model.scoring import score_batch
 from hexcast.operators.changes import last_changes
 from hexcast.operators.history import DAY, rows_of_same_days
 from hexcast.operators.requests import keys_in_order, parse_calls, reply_outcomes
-from hexcast.plans.features import start_from_stored_features
 from hexcast.plans.serving import current_deployment
 from hexcast.sources import Namespace
-from hexcast.streaming.runner import Batch, Pace, first_deliveries, run_stream
+from hexcast.streaming.runner import Batch, Pace, first_deliveries, keep_current
 
 
 def stream_score_calls(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -32,23 +33,24 @@ def stream_score_calls(spark: SparkSession, source: str, output: str | None = No
             batch.append(out.table("unreadable_calls"), parsed.filter(F.isnull("cells")).drop("cells"))
 
     calls = first_deliveries(tables.read_stream("endpoint_calls", pace.files_per_batch), "call_id")
-    run_stream(parse_calls(calls), out, "score_calls", answer, pace)
-    return answers.read()
+    return keep_current(answers, parse_calls(calls), answer, pace)
 
 
 def stream_sync_online_features(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep `online_features` in step with the change feed. An old change that comes late undoes no newer one."""
-    tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    online = start_from_stored_features(tables, out.table("online_features"))
+    tables = Namespace(spark, source)
+    deployment = Deployment(Namespace.for_output(spark, output), ModelRegistry(tables))
+    online = deployment.features
+    if not online.exists():
+        deployment.publish_snapshot(tables.read("stored_features"))
 
     def sync(batch: Batch) -> None:
         batch.upsert(online, batch.rows, [CELL_KEY], delete_where=F.col("deleted"))
 
     feed = tables.read_stream("feature_change_log", pace.files_per_batch)
-    run_stream(last_changes(feed, CELL_KEY, FEATURES), out, "sync_online_features", sync, pace, "update")
-    return online.read()
+    return keep_current(online, last_changes(feed, CELL_KEY, FEATURES), sync, pace, mode="update")
 
 
 def stream_match_replies(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -77,5 +79,4 @@ def stream_match_replies(spark: SparkSession, source: str, output: str | None =
 
     requests = messages("app_requests", "received_at", "cell_hexes")
     replies = messages("app_replies", "replied_at", "predictions")
-    run_stream(replies.unionByName(requests, allowMissingColumns=True), out, "match_replies", settle, pace)
-    return outcomes.read()
+    return keep_current(outcomes, replies.unionByName(requests, allowMissingColumns=True), settle, pace)

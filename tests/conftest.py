@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from hexcast.session import build_session
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -12,17 +13,32 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC, and off the full hour: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def tiny() -> Path:
+    """A namespace with a few thousand readings."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def small() -> Path:
+    """A namespace with enough cells to judge a model by."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd(spark, tmp_path_factory) -> Path:
+    """A namespace of edge cases."""
+    folder = tmp_path_factory.mktemp("odd")
+    awkward.write(folder)
+    return folder

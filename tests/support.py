@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import random
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -12,8 +13,26 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hexcast.sources.files import Journal
 from hexcast.sources.schemas import TABLES, declared, literal_rows
 
+RECEIVED = datetime(2025, 3, 10, 12, tzinfo=UTC)
+
+# Settings under which small tables take the paths that are meant for large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.hexcast.join.rows_per_salt": "25",
+    "spark.hexcast.search.broadcast_bytes": "0",
+    "spark.hexcast.search.block_towers": "5",
+    "spark.hexcast.search.block_points": "100",
+}
+
+
+def raw_reading(signal_id, lat, lon, time="2025-03-10T12:00:00Z", rsrp=-90, wifi=None, network="LTE", received=RECEIVED):
+    """A row of `signal_points`. Values that are not text yet are written out."""
+    texts = [None if value is None else str(value) for value in (lat, lon, time, rsrp, wifi)]
+    return signal_id, received, *texts, network and f"NETWORK_TYPE_{network}", "MOBILE", "LTE", "IN_SERVICE"
+
 
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> list:
     """The value of an expression over the column `value`, for each of `values` in turn."""
@@ -21,12 +40,33 @@ def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: st
     return [row[1] for row in as_tuples(rows.select("place", expression.alias("result")))]
 
 
-def write_table(folder: Path, name: str, rows: Iterable[Sequence], part: str | None = None) -> None:
+def write_table(folder: Path, name: str, rows: Iterable[Sequence] | pa.Table, part: str | None = None) -> None:
     """Write rows under the declared schema of `name`, as a single file or as one more file of a folder."""
-    schema = to_arrow_schema(declared(name))
+    if not isinstance(rows, pa.Table):
+        schema = to_arrow_schema(declared(name))
+        rows = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
     path = folder / f"{name}.parquet" / (f"{part}.parquet" if part else "")
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    pq.write_table(rows, path)
+
+
+def read_table(folder: Path, name: str) -> pa.Table:
+    """A plain Parquet table of a folder."""
+    return pq.read_table(folder / f"{name}.parquet")
+
+
+def copy_tables(source: Path, target: Path, leave_out: Sequence[str] = (), **replaced) -> Path:
+    """Copy a namespace, with other rows for the tables named in `replaced`."""
+    for name in TABLES:
+        if name not in leave_out and (source / f"{name}.parquet").exists():
+            write_table(target, name, replaced[name] if name in replaced else read_table(source, name))
+    return target
+
+
+def shuffled_parts(table: pa.Table, parts: int) -> list[pa.Table]:
+    """The rows dealt out at random."""
+    order = random.Random(1).sample(range(table.num_rows), table.num_rows)
+    return [table.take(order[part::parts]) for part in range(parts)]
 
 
 def run_sql(sql: str, folder: Path) -> pa.Table:
@@ -65,15 +105,15 @@ def _same(one, other) -> bool:
     return type(one) is type(other) and one == other
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
     """Equal column names, and equal rows in any order. Doubles may differ in their last digits."""
     if not isinstance(expected, list):
-        assert actual.columns == list(expected.schema.names)
+        assert actual.schema.names == expected.schema.names
         expected = as_tuples(expected)
     got, expected = as_tuples(actual), sorted(expected, key=_order)
     differing = [pair for pair in zip(got, expected) if not _same(*pair)]
     assert not differing, f"{len(differing)} rows differ; got {differing[0][0]}, expected {differing[0][1]}"
-    assert len(got) == len(expected)
+    assert len(got) == len(expected), f"got {len(got)} rows, expected {len(expected)}"
 
 
 @contextmanager
@@ -92,6 +132,37 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopped_before_commit(journal_path: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be cut short when it is about to commit to a table or journal, `after` that many commits.
+
+    The data of that commit is written by then, which is the worst moment to stop.
+    """
+    add, commits = Journal.add, 0
+
+    def add_or_stop(journal: Journal, *arguments) -> None:
+        nonlocal commits
+        commits += journal_path in journal.path
+        if commits > after:
+            raise Stopped(Stopped.__doc__)
+        add(journal, *arguments)
+
+    Journal.add = add_or_stop
+    try:
+        yield
+    except Exception as error:
+        if Stopped.__doc__ not in str(error):
+            raise
+    else:
+        raise AssertionError("the job was not stopped")
+    finally:
+        Journal.add = add
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as `explain("formatted")` prints it."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
