@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
 
+# A margin on the unit sphere, about 6 mm on the ground. It is far above rounding noise, so pruning loses no tie.
+SLACK = 1e-9
+
 
 def is_position(*, lat: Column | str, lon: Column | str) -> Column:
     """Whether the two values name a place on Earth."""

@@ -31,11 +31,17 @@ _COS_PARALLEL = math.cos(math.radians(30))
 _CORNERS = ((1, 1), (0, 2), (-1, 1), (-1, -1), (0, -2), (1, -1))
 
 
-def edge_m(resolution: int = RESOLUTION) -> float:
-    """The edge length of a cell at the standard parallels."""
+def check_resolution(resolution: int) -> int:
+    """The resolution, unless there is no such."""
     if not 0 <= resolution <= MAX_RESOLUTION:
         raise ValueError(f"resolution {resolution} is not between 0 and {MAX_RESOLUTION}")
-    return math.sqrt(8 * math.pi * EARTH_RADIUS_M**2 / (3 * _SQRT3 * (2 + 120 * 7**resolution)))
+    return resolution
+
+
+def edge_m(resolution: int = RESOLUTION) -> float:
+    """The edge length of a cell at the standard parallels."""
+    cells_on_earth = 2 + 120 * 7 ** check_resolution(resolution)
+    return math.sqrt(8 * math.pi * EARTH_RADIUS_M**2 / (3 * _SQRT3 * cells_on_earth))
 
 
 def cell_width_degrees(resolution: int = RESOLUTION) -> float:

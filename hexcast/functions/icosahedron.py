@@ -37,6 +37,8 @@ _FACES = (
     (-1.054751253523952054, 1.794075294689396615, 2.361378999196363184),
 )
 
+BASE_CELLS = 122
+
 # A base cell that faces share takes its directions from its home face. Each band of five faces is home to the
 # edges in these directions. A corner belongs to the face whose first axis points at it; near the poles five do.
 _HOME_EDGES = ((1, 3), (5,), (1,), (3, 5))

@@ -2,6 +2,7 @@
 
 Both are plain column arithmetic over a few constant arrays. No H3 library is needed, and no row leaves the JVM.
 An id holds the resolution, one of 122 base cells, and a 3-bit digit per resolution that picks one of 7 children.
+See `hexcast.functions.icosahedron` for the meaning of face, place and direction.
 """
 
 import json
@@ -9,85 +10,120 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.functions import icosahedron
 from hexcast.functions.geodesy import unit_vector
-from hexcast.functions.hexgrid import MAX_RESOLUTION, nearest_hexagon
-from hexcast.functions.icosahedron import DIGITS, FACE_HEIGHT, FOLD_ANGLE, axial, cell_step, toward
-from hexcast.operators.projection import compute_once
+from hexcast.functions.hexgrid import MAX_RESOLUTION, check_resolution, nearest_hexagon
+from hexcast.functions.icosahedron import BASE_CELLS, DIGITS, FACE_HEIGHT, FOLD_ANGLE, axial, cell_step, toward
+from hexcast.operators.projection import end_step
 
+# The layout of an id, from the top: the mark of a cell, the resolution, the base cell, and then the digits.
+_CELL_MARK = 1 << 59
+_RESOLUTION_SHIFT = 52
 _BASE_CELL_SHIFT = 45
+
 _XYZ = ("_x", "_y", "_z")
+_LEVELS_PER_STEP = 5
 
 # The axial coordinates of the base cells that a face can see.
 _SEEN = range(-2, 3)
 
+# The middles of a face's edges.
+_EDGES = [toward(direction) for direction in (1, 3, 5)]
 
-def _digit_shift(resolution: int) -> int:
-    return 3 * (MAX_RESOLUTION - resolution)
-
-
-def _blank_id(resolution: int) -> int:
-    """The id of the centre descendant of base cell 0."""
-    if not 0 <= resolution <= MAX_RESOLUTION:
-        raise ValueError(f"resolution {resolution} is not between 0 and {MAX_RESOLUTION}")
-    return 1 << 59 | resolution << 52 | (1 << _digit_shift(resolution)) - 1
-
-
-def _look_up(values: Sequence, element: str, place: Column | str) -> Column:
-    """An element of a constant array. As JSON text, the array is one node of the plan however long it is."""
-    return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{element}>"), place)
-
-
-def _linear(factors: Sequence[float], columns: Sequence[str], constant: float = 0.0) -> Column:
-    terms = [f"{float(factor)!r}D * {column}" for factor, column in zip(factors, columns, strict=True)]
-    return F.expr(" + ".join([*terms, f"{constant!r}D"]))
+# A point in space is a weighted sum of six vectors: the face's centre, its two axes, and for each of its edges
+# how the plane beyond that edge moves when it is folded down onto the next face.
+_VECTORS = ("_centre", "_eastward", "_northward", "_fold_0", "_fold_1", "_fold_2")
+_ANCHOR_COLUMNS = ("_east", "_north", "_side", *(vector + axis for vector in _VECTORS for axis in _XYZ))
 
 
 def assign_cells(rows: DataFrame, *, lat: str, lon: str, into: str, resolution: int) -> DataFrame:
-    """Add the 64-bit id of the H3 cell that holds each row's position."""
-    blank, levels = _blank_id(resolution), range(1, resolution + 1)
+    """Add the id of the H3 cell that holds each row's position.
+
+    The position is projected onto the nearest face and rounded to a cell. From there it climbs from parent to
+    parent up to a base cell, and the steps of that climb, turned into the base cell's directions, are the digits.
+    """
+    levels = range(1, check_resolution(resolution) + 1)
     work = _on_nearest_face(rows, lat, lon, resolution)
     for level in reversed(levels):
-        work = work.withColumns(_to_parent(level))
+        work = (work if level % _LEVELS_PER_STEP else end_step(work)).withColumns(_to_parent(level))
 
-    sightings = icosahedron.sightings()
-    seen = [sightings.get(place, (None, None)) for place in product(range(20), _SEEN, _SEEN)]
-    place = (F.col("_face") * len(_SEEN) + F.col("_q") - _SEEN.start) * len(_SEEN) + F.col("_r") - _SEEN.start
+    places = product(range(len(icosahedron.frames())), _SEEN, _SEEN)
+    numbers, turns = zip(*(icosahedron.sightings().get(place, (None, None)) for place in places))
+    place = f"(_face * {len(_SEEN)} + _q - {_SEEN.start}) * {len(_SEEN)} + _r - {_SEEN.start}"
     first_step = F.coalesce(*(f"_step_{level}" for level in levels), F.lit(0))
-    work = work.withColumns(
-        {
-            "_base_cell": _look_up([number for number, _ in seen], "bigint", place.cast("int")),
-            "_turns": F.get(_look_up([turns for _, turns in seen], "array<int>", place.cast("int")), first_step),
-        }
-    )
-
-    index = F.shiftleft("_base_cell", _BASE_CELL_SHIFT) + blank
+    work = end_step(work).withColumn("_turns", F.get(_look_up(turns, "array<int>", place), first_step))
+
+    unused_digits = (1 << _digit_shift(resolution)) - 1
+    index = F.shiftleft(_look_up(numbers, "bigint", place), _BASE_CELL_SHIFT)
+    index += _CELL_MARK | resolution << _RESOLUTION_SHIFT | unused_digits
     for level in levels:
-        digit = _look_up(DIGITS * 2, "bigint", F.col(f"_step_{level}") + F.col("_turns"))
+        digit = _look_up(DIGITS * 2, "bigint", f"_step_{level} + _turns")
         index += F.shiftleft(F.coalesce(digit, F.lit(0)), _digit_shift(level))
-    return compute_once(work, {into: index}).select(*rows.drop(into).columns, into)
+    return end_step(work.select(*rows.drop(into).columns, index.alias(into)))
+
+
+def outline_cells(cells: DataFrame, cell: str, resolution: int) -> DataFrame:
+    """Add `boundary` to cells of one resolution: [longitude, latitude] corners, anticlockwise, in a closed ring.
+
+    The digits lead down from the base cell to the cell's centre on a nearby face, and the corners lie around it.
+    """
+    levels = range(1, check_resolution(resolution) + 1)
+    digits = {level: f"shiftright(`{cell}`, {_digit_shift(level)}) & 7" for level in levels}
+    base_cell = f"(shiftright(`{cell}`, {_BASE_CELL_SHIFT}) & 127)"
+    first_digit = F.coalesce(*(F.expr(f"nullif({digit}, 0)") for digit in digits.values()), F.lit(0))
+    work = end_step(cells.withColumn("_first_digit", first_digit))
+    work = work.withColumn("_anchor", _look_up(_anchor_table(), "array<double>", f"{base_cell} * 7 + _first_digit"))
+
+    # Columns that cannot be null need far less generated code.
+    anchor = {name: F.expr(f"coalesce(get(_anchor, {place}), 0D)") for place, name in enumerate(_ANCHOR_COLUMNS)}
+    east, north = anchor.pop("_east"), anchor.pop("_north")
+    for level, digit in digits.items():
+        steps = np.array([0, *(cell_step(level) * toward(DIGITS.index(value)) for value in range(1, 7))])
+        east += F.coalesce(_look_up(steps.real.tolist(), "double", digit), F.lit(0.0))
+        north += F.coalesce(_look_up(steps.imag.tolist(), "double", digit), F.lit(0.0))
+    work = end_step(work.withColumns({"_east": east, "_north": north}))
+
+    corners = [_corner(cell_step(resolution) * toward(direction + 0.5) / math.sqrt(3)) for direction in range(6)]
+    rings = icosahedron.pentagon_rings(resolution)
+    pentagon = _look_up([rings.get(number) for number in range(BASE_CELLS)], "array<array<double>>", base_cell)
+    outlines = F.array(F.array(*corners, corners[0]), pentagon)
+    is_pentagon = (F.col("_first_digit") == 0) & F.expr(base_cell).isin(*rings)
+    return work.withColumns(anchor).select(*cells.columns, F.get(outlines, is_pentagon.cast("int")).alias("boundary"))
+
+
+def _digit_shift(level: int) -> int:
+    return 3 * (MAX_RESOLUTION - level)
+
+
+def _look_up(values: Sequence, element: str, place: str) -> Column:
+    """An element of a constant array. As JSON text, the array is one node of the plan however long it is."""
+    return F.expr(f"get(from_json('{json.dumps(values)}', 'array<{element}>'), int({place}))")
+
+
+def _weighted_sum(factors: Sequence[float], columns: Sequence[str]) -> str:
+    return " + ".join(f"{float(factor)!r}D * {column}" for factor, column in zip(factors, columns, strict=True))
 
 
 def _on_nearest_face(rows: DataFrame, lat: str, lon: str, resolution: int) -> DataFrame:
     """Add the `_face` that a position projects onto, and the axial coordinates `_q` and `_r` of its cell there."""
     frames = icosahedron.frames()
-    # Without the barrier, the optimizer would inline a constant position into every later step, doubling each time.
-    work = compute_once(rows, dict(zip(_XYZ, unit_vector(lat=lat, lon=lon))))
-    work = work.withColumn("_heights", F.array(*(_linear(frame[2], _XYZ) for frame in frames)))
+    work = end_step(rows.withColumns(dict(zip(_XYZ, unit_vector(lat=lat, lon=lon)))))
+    work = work.withColumn("_heights", F.array(*(F.expr(_weighted_sum(centre, _XYZ)) for centre in frames[:, 2])))
     height = F.array_max("_heights")
-    work = work.withColumns({"_height": height, "_face": F.array_position("_heights", height).cast("int") - 1})
+    work = work.withColumns({"_height": height, "_face": F.array_position("_heights", height) - 1})
 
-    # What each of x, y and z adds to a place on each face, in cells of this resolution.
+    # What each of x, y and z adds to each axial coordinate on each face, in cells of this resolution.
     planes = axial((frames[:, 0] + 1j * frames[:, 1]) * FACE_HEIGHT / cell_step(resolution))
     exact = [
-        sum(_look_up(factors.tolist(), "double", "_face") * F.col(axis) for factors, axis in zip(plane.T, _XYZ))
+        sum(_look_up(by_face.tolist(), "double", "_face") * F.col(axis) for by_face, axis in zip(plane.T, _XYZ))
         / F.col("_height")
         for plane in planes
     ]
-    work = work.withColumns(dict(zip(("_q", "_r"), exact)))
+    work = end_step(work.select(*rows.columns, "_face", exact[0].alias("_q"), exact[1].alias("_r")))
     return work.withColumns(dict(zip(("_q", "_r"), nearest_hexagon(F.col("_q"), F.col("_r")))))
 
 
@@ -97,65 +133,35 @@ def _to_parent(level: int) -> dict[str, Column]:
     In sevenths of a parent, a child's coordinates are whole numbers. The remainder tells which child it is.
     """
     sevenths = [[round(part) for part in axial(7 * toward(step) / icosahedron.refinement(level))] for step in range(6)]
-    q, r = (F.col("_q") * of_q + F.col("_r") * of_r for of_q, of_r in zip(*sevenths[:2]))
+    q, r = (f"(_q * {of_q} + _r * {of_r})" for of_q, of_r in zip(*sevenths[:2]))
     step_of = {q_part % 7: step for step, (q_part, _) in enumerate(sevenths)}
     return {
-        f"_step_{level}": _look_up([step_of.get(rest) for rest in range(7)], "int", F.pmod(q, F.lit(7)).cast("int")),
-        "_q": F.floor(q / 7 + 0.5),
-        "_r": F.floor(r / 7 + 0.5),
+        f"_step_{level}": _look_up([step_of.get(rest) for rest in range(7)], "int", f"pmod({q}, 7)"),
+        "_q": F.expr(f"floor({q} / 7 + 0.5D)"),
+        "_r": F.expr(f"floor({r} / 7 + 0.5D)"),
     }
 
 
-def outline_cells(cells: DataFrame, cell: str, resolution: int) -> DataFrame:
-    """Add `boundary` to cells of one resolution: [longitude, latitude] corners, anticlockwise, in a closed ring."""
-    index = F.col(cell)
-    digits = [F.shiftright(index, _digit_shift(level)).bitwiseAND(7).cast("int") for level in range(1, resolution + 1)]
-    base_cell = F.shiftright(index, _BASE_CELL_SHIFT).bitwiseAND(127).cast("int")
-    first_digit = F.coalesce(*(F.nullif(digit, F.lit(0)) for digit in digits), F.lit(0))
-    work = cells.withColumn("_anchor", _look_up(_anchor_table(), "array<double>", base_cell * 7 + first_digit))
-
-    centre = {"_east": F.get("_anchor", 9), "_north": F.get("_anchor", 10)}
-    for level, digit in enumerate(digits, 1):
-        steps = [0j, *(cell_step(level) * toward(DIGITS.index(value)) for value in range(1, 7))]
-        centre["_east"] += _look_up([step.real for step in steps], "double", digit)
-        centre["_north"] += _look_up([step.imag for step in steps], "double", digit)
-    work = compute_once(work, centre)
-
-    corners = [f"_corner_{k}" for k in range(6)]
-    for k, name in enumerate(corners):
-        work = _with_corner(work, name, cell_step(resolution) * toward(k + 0.5) / math.sqrt(3))
-
-    pentagons = icosahedron.pentagon_rings(resolution)
-    pentagon = _look_up([pentagons.get(number) for number in range(122)], "array<array<double>>", base_cell)
-    outline = F.coalesce(F.when(first_digit == 0, pentagon), F.array(*corners, corners[0]))
-    return work.select(*cells.columns, outline.alias("boundary"))
-
-
 def _anchor_table() -> list[list[float]]:
-    """Per base cell and first digit, a nearby face as seen in the cell's own directions: its three frame vectors,
-    the base cell's place on it, and 1 if its edges then lie in the odd directions, else -1."""
+    """The `_ANCHOR_COLUMNS` per base cell and first digit: a nearby face, seen in the base cell's own directions.
+
+    They are the base cell's place on the face, -1 if the edges then lie opposite to `_EDGES` and else 1, and the
+    face's `_VECTORS`.
+    """
     table = []
     for _, (face, place, turns) in sorted(icosahedron.anchors().items()):
         first, second, centre = icosahedron.frames()[face]
-        axes, turned = (first + 1j * second) / toward(turns), place / toward(turns)
-        table.append([*axes.real, *axes.imag, *centre, turned.real, turned.imag, (-1.0) ** turns])
+        axes, turned, side = (first + 1j * second) / toward(turns), place / toward(turns), (-1.0) ** turns
+        outward = [(axes / edge).real * side for edge in _EDGES]
+        folds = [out * (math.cos(FOLD_ANGLE) - 1) - centre * math.sin(FOLD_ANGLE) for out in outward]
+        table.append([turned.real, turned.imag, side, *np.ravel([centre * FACE_HEIGHT, axes.real, axes.imag, *folds])])
     return table
 
 
-def _with_corner(work: DataFrame, name: str, offset: complex) -> DataFrame:
-    """Add one corner in degrees. The part of the plane beyond an edge of the face is folded down onto the next."""
-    centre, side = ("_east", "_north"), F.get("_anchor", 11)
-    outward = [toward(direction) for direction in (1, 3, 5)]
-    beyond = {
-        f"_beyond_{place}": F.greatest(_linear((to.real, to.imag), centre, (offset / to).real) * side - 1, F.lit(0.0))
-        for place, to in enumerate(outward)
-    }
-    signed, pulled = [f"{column} * _anchor[11]" for column in beyond], [to * (math.cos(FOLD_ANGLE) - 1) for to in outward]
-    folded = {
-        "_a": _linear([1, *(pull.real for pull in pulled)], ["_east", *signed], offset.real),
-        "_b": _linear([1, *(pull.imag for pull in pulled)], ["_north", *signed], offset.imag),
-        "_c": _linear([-math.sin(FOLD_ANGLE)] * 3, list(beyond), FACE_HEIGHT),
-    }
-    x, y, z = (F.expr(f"_a * _anchor[{axis}] + _b * _anchor[{axis + 3}] + _c * _anchor[{axis + 6}]") for axis in range(3))
-    corner = F.array(F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.hypot(x, y))))
-    return compute_once(work.withColumns(beyond).withColumns(folded), {name: corner}).select(*work.columns, name)
+def _corner(offset: complex) -> Column:
+    """The [longitude, latitude] of the place at `offset` from the centre `_east`, `_north`."""
+    place = f"(_east + {offset.real!r}D)", f"(_north + {offset.imag!r}D)"
+    beyond = [f"greatest(({_weighted_sum((edge.real, edge.imag), place)}) * _side - 1, 0D)" for edge in _EDGES]
+    weights = dict(zip(_VECTORS, ("1", *place, *beyond)))
+    x, y, z = (F.expr(" + ".join(f"{weight} * {vector}{axis}" for vector, weight in weights.items())) for axis in _XYZ)
+    return F.array(F.degrees(F.atan2(y, x)), F.degrees(F.asin(z / F.sqrt(x * x + y * y + z * z))))

@@ -1,20 +1,21 @@
 """The search that one task runs for a batch of points against a bounded set of sites.
 
-Positions become unit vectors, so the poles and the 180th meridian need no care. Straight-line distances only
-prune the search; every answer is decided by the haversine distance.
+Positions become unit vectors, so the poles and the 180th meridian need no care. Straight-line distances, or
+chords, only prune the search; every answer is decided by the haversine distance.
+
+A whole batch descends the tree together, as parallel arrays of `point` and `node` numbers.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from hexcast.functions.geodesy import EARTH_RADIUS_M, unit_chord
-
-# About 6 mm on the ground: far above rounding noise, so pruning never loses a tie.
-SLACK = 1e-9
+from hexcast.functions.geodesy import EARTH_RADIUS_M, SLACK, unit_chord
 
 _LEAF_SITES = 4
-_MAX_FRONTIER = 1 << 17
+
+# A search that fans out to more pairs of point and node than this goes on in halves, which bounds its memory.
+_MAX_PAIRS = 1 << 17
 
 Prune = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray | None]
 
@@ -22,24 +23,25 @@ Prune = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray | None]
 def unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     """Positions in degrees as a 3 x n array."""
     phi, lam = np.radians(lat), np.radians(lon)
-    return np.stack([np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)])
+    from_axis = np.cos(phi)
+    return np.stack([from_axis * np.cos(lam), from_axis * np.sin(lam), np.sin(phi)])
 
 
-def _haversine_m(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
-    north, east = np.sin(np.radians(lat2 - lat1) / 2), np.sin(np.radians(lon2 - lon1) / 2)
-    half_chord = np.sqrt(north * north + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * (east * east))
-    return np.arcsin(np.minimum(half_chord, 1)) * (2 * EARTH_RADIUS_M)
+def _length(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("i...,i...->...", vectors, vectors))
 
 
 class KdTree:
-    """Space halved `depth` times at the median of `vectors`. Node 1 is the root; 2n and 2n + 1 lie below n."""
+    """Space halved `depth` times at the median of `vectors`. Node 1 is the root; 2n and 2n + 1 lie below n.
+
+    Leaf i holds the vectors `order[bounds[i] : bounds[i + 1]]`.
+    """
 
     def __init__(self, vectors: np.ndarray, depth: int):
         self.depth, self.leaves = depth, 1 << depth
         self._axis, self._cut = np.zeros(self.leaves, np.intp), np.zeros(self.leaves)
-        count = vectors.shape[1]
-        self.order = np.arange(count)
-        self.bounds = np.arange(self.leaves + 1) * count >> depth
+        self.order = np.arange(vectors.shape[1])
+        self.bounds = np.arange(self.leaves + 1) * vectors.shape[1] // self.leaves
         for level in range(depth):
             nodes, stride = np.arange(1 << level, 2 << level), self.leaves >> level
             low, high = self._boxes(vectors, self.bounds[:-1:stride])
@@ -50,24 +52,24 @@ class KdTree:
             self._cut[nodes] = vectors[self._axis[nodes], self.order[[middle - 1, middle]]].mean(axis=0)
         self.set_leaf_boxes(*self._boxes(vectors, self.bounds[:-1]))
 
-    def _boxes(self, vectors: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ordered = vectors[:, self.order]
-        return np.minimum.reduceat(ordered, starts, axis=1), np.maximum.reduceat(ordered, starts, axis=1)
-
     def set_leaf_boxes(self, low: np.ndarray, high: np.ndarray) -> None:
         """State the corners of the box around each leaf's contents, as two 3 x leaves arrays."""
-        self._low, self._high = np.tile(low, 2), np.tile(high, 2)
+        self._low, self._high = self.per_node(low, np.minimum), self.per_node(high, np.maximum)
+
+    def per_node(self, per_leaf: np.ndarray, combine: np.ufunc) -> np.ndarray:
+        """Extend values of the leaves to all nodes, each of which combines those of its two children."""
+        values = np.tile(per_leaf, 2)
         for level in reversed(range(self.depth)):
             nodes = np.arange(1 << level, 2 << level)
-            self._low[:, nodes] = np.minimum(self._low[:, 2 * nodes], self._low[:, 2 * nodes + 1])
-            self._high[:, nodes] = np.maximum(self._high[:, 2 * nodes], self._high[:, 2 * nodes + 1])
+            values[..., nodes] = combine(values[..., 2 * nodes], values[..., 2 * nodes + 1])
+        return values
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf whose part of space holds each point."""
         point = np.arange(points.shape[1])
         node = np.ones_like(point)
         for _ in range(self.depth):
-            node = 2 * node + (points[self._axis[node], point] > self._cut[node])
+            node = 2 * node + (self._beyond_cut(points, point, node) > 0)
         return node - self.leaves
 
     def leaves_within(
@@ -85,86 +87,68 @@ class KdTree:
             # Boxes cost more to test than cuts, so they wait until the search has fanned out.
             if level == self.depth or len(point) > 3 * count:
                 point, node = self._in_reach(points, reach, point, node, prune)
-            if len(point) > _MAX_FRONTIER:
+            if len(point) > _MAX_PAIRS:
                 pending += [(point[half::2], node[half::2], level) for half in (0, 1)]
             elif level == self.depth:
                 yield point, node - self.leaves
             else:
-                offset = points[self._axis[node], point] - self._cut[node]
-                near, crosses = 2 * node + (offset > 0), np.abs(offset) <= reach[point]
+                offset = self._beyond_cut(points, point, node)
+                near, crosses = 2 * node + (offset > 0), np.flatnonzero(np.abs(offset) <= reach.take(point))
                 pending.append((np.append(point, point[crosses]), np.append(near, near[crosses] ^ 1), level + 1))
 
-    def _in_reach(self, points, reach, point, node, prune: Prune | None) -> tuple[np.ndarray, np.ndarray]:
+    def _boxes(self, vectors: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ordered = vectors[:, self.order]
+        return np.minimum.reduceat(ordered, starts, axis=1), np.maximum.reduceat(ordered, starts, axis=1)
+
+    def _beyond_cut(self, points: np.ndarray, point: np.ndarray, node: np.ndarray) -> np.ndarray:
+        return points.take(self._axis.take(node) * points.shape[1] + point) - self._cut.take(node)
+
+    def _in_reach(
+        self, points: np.ndarray, reach: np.ndarray, point: np.ndarray, node: np.ndarray, prune: Prune | None
+    ) -> tuple[np.ndarray, np.ndarray]:
         here = points.take(point, axis=1)
         below, above = self._low.take(node, axis=1) - here, here - self._high.take(node, axis=1)
         settled = prune(point, node, _length(np.minimum(below, above))) if prune else None
-        keep = _length(np.maximum(np.maximum(below, above), 0)) <= reach[point]
-        if settled is not None:
-            keep &= ~settled
-        return point[keep], node[keep]
-
-
-def _length(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("i...,i...->...", vectors, vectors))
+        in_reach = _length(np.maximum(np.maximum(below, above), 0)) <= reach.take(point)
+        kept = np.flatnonzero(in_reach if settled is None else in_reach & ~settled)
+        return point[kept], node[kept]
 
 
 class SiteTree:
-    """Sites indexed for their `k` nearest and for counts. They are given, and win ties, in id order.
-
-    Of the sites at one position only the first `k` can ever be nearest; the others merely add their weight.
-    """
+    """Sites indexed for their `k` nearest and for counts. They are given, and win ties, in id order."""
 
     def __init__(self, lat: np.ndarray, lon: np.ndarray, weight: np.ndarray, k: int):
-        by_position = np.lexsort((lon, lat))
-        opens = np.append(True, (np.diff(lat[by_position]) != 0) | (np.diff(lon[by_position]) != 0))
-        starts = np.flatnonzero(opens)
-        pooled = np.zeros(len(lat), np.int64)
-        pooled[starts] = np.add.reduceat(weight[by_position], starts)
-        kept = np.arange(len(lat)) - starts[np.cumsum(opens) - 1] < k
-        rows = by_position[kept]
-
-        self.k = min(k, len(rows))
-        self._lat, self._lon = lat, lon
+        rows, weight = _pool_shared_positions(lat, lon, weight, k)
         vectors = unit_vectors(lat[rows], lon[rows])
+        self.k, self._lat, self._lon = min(k, len(rows)), lat, lon
+        # Every leaf gets at least k sites, so any one of them limits how far away the nearest k can be.
         self._tree = tree = KdTree(vectors, max(len(rows) // max(k, _LEAF_SITES), 1).bit_length() - 1)
 
-        # One line of equal width per leaf; unused places are infinitely far away and weigh nothing.
-        places = tree.bounds[:-1, None] + np.arange(np.diff(tree.bounds).max())
-        used = places < tree.bounds[1:, None]
+        # A column of equal height per leaf; unused places are infinitely far away and weigh nothing.
+        places = tree.bounds[:-1] + np.arange(np.diff(tree.bounds).max())[:, None]
+        used = places < tree.bounds[1:]
         members = tree.order[np.where(used, places, 0)]
         self._rows = rows[members]
-        self._vectors = np.where(used, vectors[:, members], np.inf)
-        self._weight = np.where(used, pooled[kept][members], 0)
-        self._node_weight = np.tile(self._weight.sum(axis=1), 2)
-        for level in reversed(range(tree.depth)):
-            children = self._node_weight[2 << level : 4 << level]
-            self._node_weight[1 << level : 2 << level] = children[::2] + children[1::2]
-
-    def _chords(self, points: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-        return _length(self._vectors.take(leaf, axis=1) - points[:, :, None])
-
-    def _distance_m(self, lat: np.ndarray, lon: np.ndarray, row: np.ndarray) -> np.ndarray:
-        return _haversine_m(lat, lon, self._lat[row], self._lon[row])
+        self._vectors = np.ascontiguousarray(np.where(used, vectors[:, members], np.inf))
+        self._weight = np.where(used, weight[members], 0)
+        self._node_weight = tree.per_node(self._weight.sum(axis=0), np.add)
 
     def nearest(self, lat: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row numbers of each point's nearest sites and their distances, as two points x k arrays."""
         points = unit_vectors(lat, lon)
-        reach = np.sort(self._chords(points, self._tree.leaf_of(points)), axis=1)[:, self.k - 1] + SLACK
+        reach = self._kth_least(self._chords(points, self._tree.leaf_of(points))) + SLACK
 
-        def tighten(point: np.ndarray, _: np.ndarray, farthest: np.ndarray) -> None:
-            np.minimum.at(reach, point, farthest + SLACK)
+        def tighten(point: np.ndarray, _: np.ndarray, at_most: np.ndarray) -> None:
+            np.minimum.at(reach, point, at_most + SLACK)
 
         best = np.empty(0, np.intp), np.empty(0), np.empty(0, np.intp)
         for point, leaf in self._tree.leaves_within(points, reach, tighten):
             chords = self._chords(points.take(point, axis=1), leaf)
-            pair, place = np.nonzero(chords <= reach[point, None])
-            point, row = point[pair], self._rows[leaf[pair], place]
+            tighten(point, leaf, self._kth_least(chords))
+            place, pair = np.nonzero(chords <= reach[point])
+            point, row = point[pair], self._rows[place, leaf[pair]]
             found = row, self._distance_m(lat[point], lon[point], row), point
-            row, distance, point = (np.append(old, new) for old, new in zip(best, found))
-            order = np.lexsort((row, distance, point))
-            in_first_k = np.ones(len(order), bool)
-            in_first_k[self.k :] = point[order[self.k :]] != point[order[: -self.k]]
-            best = tuple(values[order[in_first_k]] for values in (row, distance, point))
+            best = self._first_k(*map(np.append, best, found))
         return best[0].reshape(-1, self.k), best[1].reshape(-1, self.k)
 
     def count_within(self, lat: np.ndarray, lon: np.ndarray, radius_m: float) -> np.ndarray:
@@ -174,14 +158,47 @@ class SiteTree:
 
         def take_whole(point: np.ndarray, node: np.ndarray, farthest: np.ndarray) -> np.ndarray:
             inside = farthest < chord - SLACK
-            np.add.at(total, point[inside], self._node_weight[node[inside]])
+            np.add.at(total, point, self._node_weight[node] * inside)
             return inside
 
         for point, leaf in self._tree.leaves_within(points, np.full(len(lat), chord + SLACK), take_whole):
             chords = self._chords(points.take(point, axis=1), leaf)
             inside = chords < chord - SLACK
-            pair, place = np.nonzero(~inside & (chords <= chord + SLACK))
-            on_edge = self._distance_m(lat[point[pair]], lon[point[pair]], self._rows[leaf[pair], place])
-            inside[pair, place] = on_edge <= radius_m
-            np.add.at(total, point, np.einsum("ij,ij->i", self._weight.take(leaf, axis=0), inside))
+            place, pair = np.nonzero(~inside & (chords <= chord + SLACK))
+            on_edge = self._distance_m(lat[point[pair]], lon[point[pair]], self._rows[place, leaf[pair]])
+            inside[place, pair] = on_edge <= radius_m
+            np.add.at(total, point, (self._weight.take(leaf, axis=1) * inside).sum(axis=0))
         return total
+
+    def _chords(self, points: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+        """From each point to every place of its leaf, as places x points."""
+        offsets = self._vectors.take(leaf, axis=2)
+        offsets -= points[:, None]
+        return _length(offsets)
+
+    def _kth_least(self, chords: np.ndarray) -> np.ndarray:
+        return chords.min(axis=0) if self.k == 1 else np.sort(chords, axis=0)[self.k - 1]
+
+    def _first_k(self, row: np.ndarray, distance: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each point's best `k` candidates, ordered by point, distance and row."""
+        order = np.lexsort((row, distance, point))
+        among_first = np.ones(len(order), bool)
+        among_first[self.k :] = point[order[self.k :]] != point[order[: -self.k]]
+        return tuple(values[order[among_first]] for values in (row, distance, point))
+
+    def _distance_m(self, lat: np.ndarray, lon: np.ndarray, row: np.ndarray) -> np.ndarray:
+        site_lat, site_lon = self._lat[row], self._lon[row]
+        north, east = np.sin(np.radians(site_lat - lat) / 2), np.sin(np.radians(site_lon - lon) / 2)
+        half_chord = np.sqrt(north * north + np.cos(np.radians(lat)) * np.cos(np.radians(site_lat)) * (east * east))
+        return np.arcsin(np.minimum(half_chord, 1)) * (2 * EARTH_RADIUS_M)
+
+
+def _pool_shared_positions(lat: np.ndarray, lon: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The rows of the first `k` sites at each position, which alone can be nearest. The first weighs for all."""
+    by_position = np.lexsort((lon, lat))
+    opens = np.append(True, (np.diff(lat[by_position]) != 0) | (np.diff(lon[by_position]) != 0))
+    starts = np.flatnonzero(opens)
+    pooled = np.zeros(len(lat), np.int64)
+    pooled[starts] = np.add.reduceat(weight[by_position], starts)
+    kept = np.arange(len(lat)) - starts[np.cumsum(opens) - 1] < k
+    return by_position[kept], pooled[kept]

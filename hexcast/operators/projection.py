@@ -15,3 +15,13 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.withColumns(dict(columns)).select(*others, F.inline_outer(F.array(F.struct(*columns))))
+
+
+def end_step(rows: DataFrame) -> DataFrame:
+    """The same rows, with the arithmetic so far set apart from that which follows.
+
+    Spark compiles a chain of projections into one method, and the JVM only interprets a method of more than 8 kB,
+    which is ten times slower. A generator over all columns starts a new method. It also keeps unused columns from
+    being pruned, so select the needed ones first.
+    """
+    return rows.select(F.inline_outer(F.array(F.struct("*"))))

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, NEARBY_M
 from hexcast.functions import hexgrid
-from hexcast.functions.geodesy import EARTH_RADIUS_M, haversine_m, unit_chord, unit_vector
+from hexcast.functions.geodesy import EARTH_RADIUS_M, SLACK, haversine_m, unit_chord, unit_vector
 from hexcast.functions.numbers import clamp
 from hexcast.operators.joins import join_skewed
-from hexcast.operators.kdtree import SLACK
 from hexcast.operators.projection import compute_once
 from hexcast.operators.site_index import SiteIndex, placed_towers
 

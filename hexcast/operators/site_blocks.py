@@ -22,8 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from hexcast.domain import SEED
-from hexcast.functions.geodesy import unit_chord, unit_vector
-from hexcast.operators.kdtree import SLACK, KdTree, SiteTree, unit_vectors
+from hexcast.functions.geodesy import SLACK, unit_chord, unit_vector
+from hexcast.operators.kdtree import KdTree, SiteTree, unit_vectors
 from hexcast.sources.scratch import materialize
 
 POSITION = ["tower_lat", "tower_lon"]
@@ -44,12 +44,14 @@ class TowerBlock:
 
     def search(self, latitudes: pa.Array, longitudes: pa.Array, radius_m: float | None) -> pa.StructArray:
         """The `neighbours` and the `tower_count` of each position, among these towers."""
-        lat, lon = latitudes.to_numpy(), longitudes.to_numpy()
+        # A crowded position is searched once per batch.
+        positions, place = np.unique(latitudes.to_numpy() + 1j * longitudes.to_numpy(), return_inverse=True)
+        lat, lon = positions.real, positions.imag
         rows, distances = self._tree.nearest(lat, lon)
         nearest = self._details.take(rows.ravel()).add_column(0, "distance_m", pa.array(distances.ravel()))
         neighbours = pa.ListArray.from_arrays(np.arange(len(lat) + 1) * self._tree.k, nearest.to_struct_array())
         counts = np.zeros(len(lat), np.int64) if radius_m is None else self._tree.count_within(lat, lon, radius_m)
-        return pa.StructArray.from_arrays([neighbours, pa.array(counts)], ["neighbours", "tower_count"])
+        return pa.StructArray.from_arrays([neighbours, pa.array(counts)], ["neighbours", "tower_count"]).take(place)
 
 
 class Shared:

@@ -57,7 +57,7 @@ def cell_boundaries(
 ) -> DataFrame:
     """Write each stored cell as a GeoJSON polygon to `cell_polygons`, and return the corners as read back."""
     tables = Namespace(spark, source)
-    cells = outline_cells(tables.read("stored_features"), grid=stored_grid(tables, grid))
+    cells = outline_cells(tables.read("stored_features").select(CELL_KEY), grid=stored_grid(tables, grid))
     polygons = cells.select(CELL_KEY, geojson.polygon(F.col("boundary")).alias("polygon"))
     written = Namespace.for_output(spark, output).table("cell_polygons").replace(polygons).read()
     corners = written.select(CELL_KEY, F.posexplode(geojson.outer_ring("polygon")).alias("vertex", "corner"))

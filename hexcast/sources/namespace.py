@@ -2,6 +2,7 @@
 
 import json
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,8 @@ class Namespace:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        # Each plain table is listed once, so that all steps of a job see the same files even while more arrive.
+        self._scan = cache(lambda name: spark.read.parquet(self._parquet_path(name)))
 
     @classmethod
     def for_output(cls, spark: SparkSession, path: str | None) -> "Namespace":
@@ -54,7 +57,7 @@ class Namespace:
         elif self.table(name).exists():
             rows = self.table(name).read()
         else:
-            rows = self.spark.read.parquet(self._parquet_path(name))
+            rows = self._scan(name)
         return schemas.conform(rows, name) if name in schemas.TABLES else rows
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,7 +70,7 @@ class Namespace:
         path = self._parquet_path(name)
         if files.has_content(self.spark, path):
             # Under a given schema Spark would read a missing column as nulls.
-            schemas.conform(self.spark.read.parquet(path), name)
+            schemas.conform(self._scan(name), name)
         if not files.is_folder(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is given as a pattern.
             path = f"{self.path}/{{{name}.parquet}}"

@@ -26,8 +26,9 @@ def _arriving(tables: Namespace, pace: Pace) -> DataFrame:
 
 def _new_readings(tables: Namespace, pace: Pace, grid: Grid, *columns: str) -> DataFrame:
     """Each arriving reading once, with its id, `rsrp`, cell and the given columns."""
-    indexed = assign_cells(_arriving(tables, pace), grid=grid)
-    return first_deliveries(indexed.select("signal_id", *columns, "rsrp", CELL_KEY), "signal_id")
+    kept = "signal_id", *columns, "rsrp"
+    needed = _arriving(tables, pace).select(*dict.fromkeys([*kept, "latitude", "longitude"]))
+    return first_deliveries(assign_cells(needed, grid=grid).select(*kept, CELL_KEY), "signal_id")
 
 
 def stream_enrich_readings(

@@ -10,7 +10,7 @@ from pathlib import Path
 
 import duckdb
 
-from hexcast.domain import FEATURES
+from hexcast.domain import FEATURES, HOLDOUT, TRAIN
 from hexcast.plans.inputs_sql import with_cell
 from tests.models import random_tree
 from tests.support import raw_reading, write_table
@@ -32,7 +32,7 @@ def write(folder: Path) -> None:
         "signal_points": _readings(draw),
         "cell_towers": _towers(draw),
         "stored_features": features,
-        "stored_observations": [(cell, _signal(draw), draw.choice(["train", "holdout"])) for cell in [1, 2, *cells[9:]]],
+        "stored_observations": [(cell, _signal(draw), draw.choice([TRAIN, HOLDOUT])) for cell in [1, 2, *cells[9:]]],
         "stored_predictions": [(cell, _signal(draw), _signal(draw)) for cell in [2, 3, *cells[::3]]],
         "feature_change_log": _changes(draw, features),
         "model_versions": versions,
@@ -88,7 +88,8 @@ def _readings(draw: random.Random) -> list[tuple]:
 def _towers(draw: random.Random) -> list[tuple]:
     positions = [_position(draw, 0.006) for _ in range(24)] + [CROWDED] * 5 + [(-16.5, 180.0), (-16.499, -180.0)]
     positions += [(None, 3.0), (3.0, None), (91.0, 0.0), (0.0, 181.0), (45.0, 45.0)]
-    types, bands = ["macro", "macro", "small_cell", "Macro", "", 'mäst "x"', None], ["n71", "B66", "n41", "B2", "b2", None]
+    types = ["macro", "macro", "small_cell", "Macro", "", 'mäst "x"', None]
+    bands = ["n71", "B66", "n41", "B2", "b2", None]
     ids = draw.sample(range(-5, 500), len(positions))
     return [(number, *position, draw.choice(types), draw.choice(bands)) for number, position in zip(ids, positions)]
 
@@ -134,7 +135,8 @@ def _changes(draw: random.Random, features: list[tuple]) -> list[tuple]:
 
 def _models(draw: random.Random, features: list[tuple]) -> tuple[list[tuple], list[tuple]]:
     """Among them a model without trees, trees without a model, a bare leaf and a tree of a hundred leaves."""
-    seen = {name: [value for value in values if value is not None] for name, values in zip(FEATURES, list(zip(*features))[1:])}
+    _, *columns = zip(*features)
+    seen = {name: [value for value in values if value is not None] for name, values in zip(FEATURES, columns)}
     models = [
         (1, "cell_rsrp", "9", FEATURES[:3], [4, 4]),
         (2, "cell_rsrp", "10", FEATURES[::-1], [31, 1, 100, 8, 32, 33]),
@@ -153,7 +155,8 @@ def _models(draw: random.Random, features: list[tuple]) -> tuple[list[tuple], li
 
 def _requests(draw: random.Random, cells: list[int]) -> list[tuple]:
     def key() -> str:
-        return draw.choice(["{:x}", "{:X}", " 0x{:x} ", "{:040x}"]).format(draw.choice([cells[1], 1, draw.choice(cells)]))
+        spelling = draw.choice(["{:x}", "{:X}", " 0x{:x} ", "{:040x}"])
+        return spelling.format(draw.choice([cells[1], 1, draw.choice(cells)]))
 
     malformed = [None, "", "0x", "8azz", "-1", "1 2", "8000000000000000", "f" * 300, "１"]
     lists = [None, [], ["7fffffffffffffff"], ["0"], [None, "zz"], [key() for _ in range(400)]]
@@ -175,13 +178,15 @@ def _replies(draw: random.Random, requests: list[tuple]) -> list[tuple]:
 
 def _calls(draw: random.Random, cells: list[int]) -> list[tuple]:
     def payload(data, columns=("cell_id",)) -> str:
-        return json.dumps({"note": "[[1]]", "dataframe_split": {"data": data, "columns": columns}}, indent=draw.choice([None, 1]))
+        document = {"note": "[[1]]", "dataframe_split": {"data": data, "columns": columns}}
+        return json.dumps(document, indent=draw.choice([None, 1]))
 
     sizes = [400, *draw.choices([1, 2, 5], k=40)]
     payloads = [payload([[draw.choice([cells[1], 5, draw.choice(cells)])] for _ in range(size)]) for size in sizes]
     payloads += [payload([[-(2**63)], [2**63 - 1]]), payload([[1]], ["Cell_ID"]), payload([[1]], ["cell_id", "x"])]
-    payloads += map(payload, [[], [[]], [1], [[1, 2]], [[1], [None]], [["1"]], [[1.0]], [[1e30]], [[2**63]], None, "[[1]]"])
+    payloads += map(payload, [[], [[]], [1], [[1, 2]], [[1], [None]], [["1"]], [[1.0]], [[1e30]], [[2**63]], [[True]]])
+    payloads += map(payload, [None, "[[1]]", [[[1]]]])
     payloads += [None, "", "null", "[]", "{}", payload([[1]])[:-1], payload([[1]]) + "x", f"[{payload([[1]])}]"]
-    payloads += [payload([[1]], '["cell_id"]'), payload([[1]]).replace('"', "'"), payload([[True]]), payload([[[1]]])]
+    payloads += [payload([[1]], '["cell_id"]'), payload([[1]]).replace('"', "'")]
     calls = [(number, _moment(draw), text) for number, text in enumerate(payloads)]
     return calls + calls[::3]

@@ -28,7 +28,7 @@ AS_IF_LARGE = {
 }
 
 
-def raw_reading(signal_id, lat, lon, time="2025-03-10T12:00:00Z", rsrp=-90, wifi=None, network="LTE", received=RECEIVED):
+def raw_reading(signal_id, lat, lon, time=RECEIVED, rsrp=-90, wifi=None, network="LTE", received=RECEIVED):
     """A row of `signal_points`. Values that are not text yet are written out."""
     texts = [None if value is None else str(value) for value in (lat, lon, time, rsrp, wifi)]
     return signal_id, received, *texts, network and f"NETWORK_TYPE_{network}", "MOBILE", "LTE", "IN_SERVICE"

@@ -22,7 +22,8 @@ def test_codes_match_text_exactly(spark):
 
 
 def test_disused_and_missing_codes_are_unknown(spark):
-    assert evaluate(spark, NETWORKS.decode("value"), [1, 4, 5, -1, None], "int") == ["NR (5G)", "HSPA", *["Unknown"] * 3]
+    labels = evaluate(spark, NETWORKS.decode("value"), [1, 4, 5, -1, None], "int")
+    assert labels == ["NR (5G)", "HSPA", "Unknown", "Unknown", "Unknown"]
 
 
 def test_the_lowest_code_wins_a_tie_and_the_unknown_one_comes_last(spark):
@@ -57,8 +58,8 @@ def test_calendar_parts_are_in_utc_also_before_1970(spark):
 
 def test_the_two_rounding_rules_differ_on_halves(spark):
     values = [-95.125, -95.375, 95.125, 1e300, None]
-    assert evaluate(spark, numbers.round_half_even("value"), values, "double") == [-95.12, -95.38, 95.12, 1e300, None]
-    half_up = numbers.round_half_up(F.col("value"))
+    half_even, half_up = numbers.round_half_even("value"), numbers.round_half_up(F.col("value"))
+    assert evaluate(spark, half_even, values, "double") == [-95.12, -95.38, 95.12, 1e300, None]
     assert evaluate(spark, half_up, values, "double") == [-95.12, -95.37, 95.13, 1e300, None]
 
 
@@ -81,12 +82,14 @@ def test_colour_ramps(spark):
 
     assert colours(colors.stepped_ramp, [0, 0.25, 0.5, 0.75, 1]) == list(colors.RELATIVE_RAMP)
     assert colours(colors.stepped_ramp, [0.625]) == [(249, 128, 19)]
-    assert colours(colors.blended_ramp, [0, 0.25, 0.5, 1]) == [(239, 68, 68), (239, 113, 40), (245, 158, 11), (34, 197, 94)]
+    assert colours(colors.blended_ramp, [0, 0.5, 1]) == [(239, 68, 68), (245, 158, 11), (34, 197, 94)]
+    assert colours(colors.blended_ramp, [0.25]) == [(239, 113, 40)]
 
 
 def test_polygons_give_their_outer_ring_back(spark):
     ring = [[0.1, 0.2], [1.0, 0.0], [1e-9, 1.0], [0.1, 0.2]]
-    assert evaluate(spark, geojson.outer_ring(geojson.polygon(F.col("value"))), [ring], "array<array<double>>") == [ring]
+    there_and_back = geojson.outer_ring(geojson.polygon(F.col("value")))
+    assert evaluate(spark, there_and_back, [ring], "array<array<double>>") == [ring]
     assert evaluate(spark, geojson.outer_ring("value"), ['{"coordinates": []}', "no polygon", None]) == [None] * 3
 
 

@@ -118,8 +118,8 @@ def test_an_h3_outline_is_the_published_one(spark):
 
 
 def test_h3_cells_tile_the_sphere(spark):
-    cells = assign_cells(as_positions(spark, anywhere(150_000)), grid=Grid.H3, resolution=2).select("cell_id").distinct()
-    rings = dict(outline_cells(cells, grid=Grid.H3, resolution=2).collect())
+    cells = assign_cells(as_positions(spark, anywhere(150_000)), grid=Grid.H3, resolution=2)
+    rings = dict(outline_cells(cells.select("cell_id").distinct(), grid=Grid.H3, resolution=2).collect())
     pentagons = sorted(cell >> 45 & 127 for cell, ring in rings.items() if len(ring) == 6)
     corners = Counter((round(lon, 5), round(lat, 5)) for ring in rings.values() for lon, lat in ring[:-1])
     assert len(rings) == 2 + 120 * 7**2

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,8 +47,8 @@ def test_quantiles_are_exact_across_partitions(spark):
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     rows += [("one", 5.0), (None, None)]
     expected = [
-        (name, len(v), len(v) + 1, *map(float, (np.mean(v), np.std(v, ddof=1), *np.percentile(v, [0, 25, 50, 75, 100]))))
-        for name, v in groups.items()
+        (name, len(values), len(values) + 1, *pd.Series(values).describe().tolist()[1:])
+        for name, values in groups.items()
     ]
     expected += [("one", 1, 1, 5.0, None, *[5.0] * 5), (None, 0, 1, *[None] * 7)]
     with settings(spark, MANY_PARTITIONS):
@@ -110,7 +111,7 @@ def test_the_features_of_one_cell_by_hand(spark, wifi_fill, mean_wifi):
         raw_reading(3, *here, "2025-03-08T01:10:00Z", rsrp=-80, network="NR"),
         raw_reading(4, *here, None, rsrp=-70, network=None),
     ]
-    towers = [(3, 33.3045, -111.8740, "small_cell", "n41"), (4, 33.3078, -111.875, "macro", "B2"), (5, 34, -111, "", "")]
+    towers = [(3, 33.3045, -111.874, "small_cell", "n41"), (4, 33.3078, -111.875, "macro", "B2"), (5, 34, -111, "", "")]
     distinct = distinct_readings(usable_readings(literal_rows(spark, raw, TABLES["signal_points"])), FEATURE_INPUTS)
     readings = reading_features(distinct, coded_towers(literal_rows(spark, towers, TABLES["cell_towers"])), wifi_fill)
     cell = cell_features(assign_cells(readings)).drop("cell_id").first()

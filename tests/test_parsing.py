@@ -86,8 +86,8 @@ def test_one_flaw_makes_a_whole_call_invalid(spark):
     good = call("[[1], [-2]]")
     reordered = json.dumps({"x": {"data": 1}, "dataframe_split": {"data": [[3]], "i": [], "columns": ["cell_id"]}})
     accepted = {good: [1, -2], f"\n {good}\t": [1, -2], reordered: [3], call("[[4]]", r'["cell_id"]'): [4]}
-    bad_entries = ["[]", "2", "null", "[null]", '["2"]', "[2.0]", "[2e0]", "[02]", "[true]", "[2, 3]", f"[{2**63}]", "{}"]
-    refused = [call(f"[[1], {entry}, [3]]") for entry in bad_entries]
+    bad_entries = ["[]", "2", "null", "[null]", '["2"]', "[2.0]", "[2e0]", "[02]", "[true]", "[2, 3]", "{}"]
+    refused = [call(f"[[1], {entry}, [3]]") for entry in [*bad_entries, [2**63]]]
     refused += [call("[]"), call('"[[1]]"'), call("[[1]]", '["Cell_ID"]'), call("[[1]]", r'"[\"cell_id\"]"')]
     refused += [None, "", good[:-1], f"[{good}]", good.replace('"', "'"), good.replace("dataframe", "Dataframe")]
     refused += [good + tail for tail in ("x", "}", "]}", good, "," + good, ',{"seal":0}]}')]

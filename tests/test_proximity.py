@@ -70,7 +70,8 @@ def test_a_few_towers_are_found_from_the_other_side_of_the_earth(spark, either_w
 
 
 def test_without_towers_every_point_is_kept(spark):
-    found = proximity.site_features(literal_rows(spark, [(0, 1, 2)], POINTS), SiteIndex(literal_rows(spark, [], TOWERS)))
+    no_towers = SiteIndex(literal_rows(spark, [], TOWERS))
+    found = proximity.site_features(literal_rows(spark, [(0, 1, 2)], POINTS), no_towers)
     assert as_tuples(found.select("point", "tower_id", "distance_m", "tower_count")) == [(0, None, None, 0)]
 
 
