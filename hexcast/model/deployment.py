@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from hexcast.domain import CELL_KEY, CELL_MODEL
 from hexcast.model.registry import ModelRegistry, RegisteredModel
 from hexcast.operators.changes import before_any_change
+from hexcast.operators.joins import narrow_to
 from hexcast.sources import Namespace
 
 
@@ -21,6 +22,10 @@ class Deployment:
         by_key = before_any_change(features).repartitionByRange(CELL_KEY).sortWithinPartitions(CELL_KEY)
         self.features.replace(by_key, [CELL_KEY], "Cell features laid out for lookups by key.")
 
+    def features_for(self, keys: DataFrame) -> DataFrame:
+        """The part of the online features that is needed to look up the `cell_id` of each of `keys`."""
+        return narrow_to(self.features.read(), keys, CELL_KEY)
+
     def serve_champion(self) -> None:
         """Pin the current Champion, unless it is being served already."""
         entry = self._registry.champion_entry(self._model_name)

@@ -7,7 +7,7 @@ from hexcast.domain import CELL_KEY
 from hexcast.functions import utc
 from hexcast.operators.features import features_from_totals, reading_features, total_aggregates
 from hexcast.operators.grids import Grid, assign_cells
-from hexcast.operators.history import DAY, rows_of_same_days
+from hexcast.operators.joins import narrow_to
 from hexcast.operators.readings import MEASUREMENT, precedence
 from hexcast.operators.site_index import SiteIndex
 from hexcast.sources.scratch import materialize
@@ -40,7 +40,7 @@ class IncrementalFeatures:
     def take_in(self, readings: DataFrame, increment: str) -> None:
         """Take in usable readings. The write to `cells` comes last and is the one that counts."""
         arrivals = _best_per_measurement(readings.select(*MEASUREMENT, precedence().alias("reading")))
-        arrivals = arrivals.withColumn(DAY, F.coalesce(utc.epoch_day("reading_time"), F.lit(_NO_TIME)))
+        arrivals = arrivals.withColumn("day", F.coalesce(utc.epoch_day("reading_time"), F.lit(_NO_TIME)))
         if self._cells.exists():
             self._update(materialize(arrivals), increment)
         else:
@@ -78,7 +78,7 @@ class IncrementalFeatures:
     def _beside_held_readings(self, arrivals: DataFrame) -> DataFrame:
         """Add the reading that is `held` for each arriving measurement; null for a new one."""
         same = [F.col(f"arrival.{name}").eqNullSafe(F.col(f"entry.{name}")) for name in MEASUREMENT]
-        entries = rows_of_same_days(self._ledger.read(), arrivals).alias("entry")
+        entries = narrow_to(self._ledger.read(), arrivals, "day").alias("entry")
         held = _best_per_measurement(entries.join(arrivals.alias("arrival"), same, "left_semi"))
         paired = arrivals.alias("arrival").join(held.alias("entry"), same, "left")
         return paired.select("arrival.*", F.col("entry.reading").alias("held"))

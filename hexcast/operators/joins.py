@@ -1,4 +1,4 @@
-"""Equi-joins that hold up when a few keys own most of the rows."""
+"""Equi-joins that hold up when a few keys own most of the rows, or when a small batch meets a huge table."""
 
 from collections.abc import Sequence
 
@@ -11,40 +11,42 @@ from hexcast.functions.keys import any_null
 # A key with more rows than this is split. The setting `spark.hexcast.join.rows_per_salt` replaces the figure.
 _ROWS_PER_SALT = 250_000
 
+# Where both sides repeat a key their rows multiply, so the second side is split this many times finer.
+_FINER_FOR_PARTNERS = 250
+
 # This bounds the list that is broadcast. A key that misses the list holds under 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
 
-
-def _below_broadcast_threshold(rows: DataFrame) -> bool:
-    """Whether Spark, going by its own size estimate, will broadcast `rows` in a join."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+# Up to this many values are handed to a scan as a filter; more are joined.
+_MAX_LISTED_VALUES = 1_000
 
 
 def join_skewed(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
+    facts: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    spread_partners_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner or left join in which any one key may hold a large share of `facts`.
 
-    A small dimension needs no shuffle. Otherwise each hot key is split into salts by the `spread_by` columns,
-    which should identify a fact, and only the dimension rows of hot keys are copied.
+    If `partners` is small, there is no shuffle. Otherwise each hot key is split into salts by the `spread_by`
+    columns, which should identify a fact, and only the partners of hot keys are copied. In an inner join, keys may
+    be hot among the partners too; `spread_partners_by` then names the columns that identify one of those.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a {how} join cannot be salted")
-    on = list(on)
-    if _below_broadcast_threshold(dimension):
-        return facts.join(dimension, on, how)
-
-    rows_per_salt = int(facts.sparkSession.conf.get("spark.hexcast.join.rows_per_salt", str(_ROWS_PER_SALT)))
-    needed = facts.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    hot = F.broadcast(needed.filter(F.col("_salts") > 1).orderBy(F.desc("_salts"), *on).limit(_MAX_HOT_KEYS))
-    salts = F.coalesce("_salts", F.lit(1))
-    # A fact with a null key has no partner, so it may go anywhere.
-    scatter = F.xxhash64(*spread_by)
-    salt = F.when(any_null(on), scatter).otherwise(F.pmod(scatter, salts))
-    spread = facts.join(hot, on, "left").withColumn("_salt", salt)
-    copied = dimension.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    if how != "inner" and (how != "left" or spread_partners_by):
+        raise ValueError(f"this {how} join cannot be salted")
+    keys = list(on)
+    if not _is_small(partners):
+        limit = int(facts.sparkSession.conf.get("spark.hexcast.join.rows_per_salt", str(_ROWS_PER_SALT)))
+        if spread_partners_by:
+            finer = max(limit // _FINER_FOR_PARTNERS, 1)
+            partners, facts = _split_hot_keys(partners, facts, keys, spread_partners_by, finer, "_share")
+            keys.append("_share")
+        facts, partners = _split_hot_keys(facts, partners, keys, spread_by, limit, "_salt")
+        keys.append("_salt")
+    return facts.join(partners, keys, how).drop("_share", "_salt")
 
 
 def lookup_features(
@@ -57,3 +59,40 @@ def lookup_features(
     marked = features.withColumn("has_features", F.lit(True))
     joined = join_skewed(keys, marked, [key], "left", spread_by) if spread_by else keys.join(marked, key, "left")
     return joined.withColumn("has_features", F.isnotnull("has_features"))
+
+
+def narrow_to(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Before a join, leave out the rows of a large table whose value of `column` does not occur in `batch`.
+
+    Otherwise every small batch would shuffle the whole table. A few values also reach the Parquet scan, which then
+    skips most of a table that is sorted by them. A small table is returned whole.
+    """
+    if _is_small(table):
+        return table
+    wanted = batch.select(column).distinct()
+    listed = [value for (value,) in wanted.take(_MAX_LISTED_VALUES + 1)]
+    if len(listed) > _MAX_LISTED_VALUES:
+        return table.join(wanted, column, "left_semi")
+    return table.filter(F.col(column).isin(listed))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark, going by its own size estimate, will broadcast `rows` in a join."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
+def _split_hot_keys(
+    split: DataFrame, copied: DataFrame, on: list[str], spread_by: Sequence[str], limit: int, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column `salt` to both sides: one of its key's salts to each row of `split`, and all to `copied`."""
+    needed = split.groupBy(*on).agg(F.ceil(F.count("*") / limit).alias("_salts"))
+    hot = F.broadcast(needed.filter(F.col("_salts") > 1).orderBy(F.desc("_salts"), *on).limit(_MAX_HOT_KEYS))
+    salts, scatter = F.coalesce("_salts", F.lit(1)), F.xxhash64(*spread_by)
+    # A row with a null key has no partner, so it may go anywhere.
+    one = F.when(any_null(on), scatter).otherwise(F.pmod(scatter, salts))
+    each = F.explode(F.sequence(F.lit(0), salts - 1))
+    return (
+        split.join(hot, on, "left").withColumn(salt, one).drop("_salts"),
+        copied.join(hot, on, "left").withColumn(salt, each).drop("_salts"),
+    )

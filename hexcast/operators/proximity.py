@@ -66,7 +66,7 @@ def site_distances(points: DataFrame, towers: DataFrame, radius_m: float = NEARB
     for name, coordinate in zip(cube, there):
         listed = listed.withColumn(name, _each_between(cube_of(coordinate - reach), cube_of(coordinate + reach)))
 
-    candidates = join_skewed(located, listed, cube, "inner", spread_by=points.columns)
+    candidates = join_skewed(located, listed, cube, "inner", spread_by=points.columns, spread_partners_by=["tower_id"])
     close = candidates.filter(sum((a - b) * (a - b) for a, b in zip(here, there)) <= reach * reach)
     distance = haversine_m(*map(F.col, ("latitude", "longitude", "tower_lat", "tower_lon")))
     measured = compute_once(close, {"distance_m": distance}).filter(F.col("distance_m") <= radius_m)

@@ -59,12 +59,13 @@ def first_answers(requests: DataFrame, replies: DataFrame, skip_null: bool) -> D
 
     A reply names no cells: each of its values belongs to the key at the same place of its request.
     """
-    asked = keys_in_order(parse_requests(requests), "request_id").dropna(subset=CELL_KEY)
-    values = replies.select("request_id", "reply_id", "replied_at", F.posexplode("predictions").alias("pos", "answer"))
-    if skip_null:
-        values = values.dropna(subset="answer")
-    paired = join_skewed(values, asked, ["request_id", "pos"], "inner", spread_by=["reply_id"])
-    first = paired.groupBy(CELL_KEY).agg(F.min(F.struct("replied_at", "reply_id", "pos", "answer")).alias("first"))
+    asked = parse_requests(requests).select("request_id", "cells")
+    paired = join_skewed(replies.dropDuplicates(["reply_id"]), asked, ["request_id"], "inner", spread_by=["reply_id"])
+    answered_keys = F.slice("cells", 1, F.array_size("predictions"))
+    places = F.arrays_zip(answered_keys.alias(CELL_KEY), F.col("predictions").alias("answer"))
+    values = paired.select("replied_at", "reply_id", F.posexplode(places)).select("*", "col.*")
+    values = values.dropna(subset=[CELL_KEY, "answer"] if skip_null else CELL_KEY)
+    first = values.groupBy(CELL_KEY).agg(F.min(F.struct("replied_at", "reply_id", "pos", "answer")).alias("first"))
     return first.select(CELL_KEY, "first.answer", "first.reply_id")
 
 

@@ -41,9 +41,9 @@ def current_deployment(tables: Namespace, out: Namespace) -> Deployment:
     return deployment if deployment.served_version() is not None else deploy_champion(tables, out)
 
 
-def _answer(messages: DataFrame, message_id: str, model: RegisteredModel, features: DataFrame) -> DataFrame:
-    """`predictions`, `unknown_keys` and the JSON `response` for each message that lists `cells`."""
-    scored = score_batch(model, keys_in_order(messages, message_id), features, spread_by=[message_id, "pos"])
+def _answer(keys: DataFrame, message_id: str, model: RegisteredModel, features: DataFrame) -> DataFrame:
+    """`predictions`, `unknown_keys` and the JSON `response` of each message, from its `keys_in_order`."""
+    scored = score_batch(model, keys, features, spread_by=[message_id, "pos"])
     return answers_in_order(scored, message_id).withColumn("response", payloads.pack_answer(F.col("predictions")))
 
 
@@ -74,7 +74,8 @@ def probe_served_model(spark: SparkSession, source: str, output: str | None = No
     asked = probes.agg(F.lit(0).alias("call_id"), F.sort_array(F.collect_list(F.struct("*"))).alias("probes"))
 
     call = asked.select("call_id", payloads.pack_call(f"probes.{CELL_KEY}").alias("payload"))
-    answer = _answer(parse_calls(call), "call_id", deployment.served_model(), deployment.features.read())
+    sent = keys_in_order(parse_calls(call), "call_id")
+    answer = _answer(sent, "call_id", deployment.served_model(), deployment.features_for(sent))
     values = answer.select(F.posexplode(payloads.unpack_answer("response")).alias("pos", "prediction"))
     return asked.select(F.posexplode("probes")).select("pos", "col.*").join(values, "pos", "left")
 
@@ -90,7 +91,8 @@ def score_app_requests(spark: SparkSession, source: str, output: str | None = No
     requests = materialize(requests.withColumn("cell_hexes", F.when(~accepted, F.col("cell_hexes"))))
     refused = out.table("refused_requests").replace(requests.filter(~accepted).drop("cells")).read()
 
-    answers = _answer(requests.filter(accepted), "request_id", champion, tables.read(champion.lookup.table_name))
+    keys = keys_in_order(requests.filter(accepted), "request_id")
+    answers = _answer(keys, "request_id", champion, tables.read(champion.lookup.table_name))
     responses = out.table("app_responses").replace(answers, model_version=champion.version).read()
     per_key = responses.select("request_id", F.posexplode(F.arrays_zip("cells", "predictions"))).select(
         "request_id",
@@ -106,7 +108,8 @@ def answer_endpoint_calls(spark: SparkSession, source: str, output: str | None =
     """Answer raw JSON scoring calls with the Champion. Writes `endpoint_responses` and `invalid_calls`."""
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
     champion = ModelRegistry(tables).champion()
-    answers = _answer(_valid_calls(tables, out), "call_id", champion, tables.read(champion.lookup.table_name))
+    keys = keys_in_order(_valid_calls(tables, out), "call_id")
+    answers = _answer(keys, "call_id", champion, tables.read(champion.lookup.table_name))
     responses = out.table("endpoint_responses").replace(answers, model_version=champion.version).read()
     answered = responses.select("call_id", F.lit(True).alias("is_valid"), "predictions", "unknown_keys")
     invalid = out.table("invalid_calls").read().select("call_id", F.lit(False).alias("is_valid"))

@@ -15,3 +15,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session, or return the running one. Without `master`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName("hexcast").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, without separate executors."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -42,10 +43,15 @@ class Journal:
         self.path = path
 
     def last_number(self) -> int:
-        """The number of the newest document, or 0 if there is none."""
-        storage, pattern = locate(self._spark, f"{self.path}/*.json")
-        in_name_order = storage.globStatus(pattern)
-        return int(in_name_order[-1].getPath().getName().removesuffix(".json")) if in_name_order else 0
+        """The number of the newest document, or 0 if there is none. Bisecting spares listing a long journal."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self._spark, self._file(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def read(self, number: int | None = None) -> dict | None:
         """The document with this number, by default the newest. An empty journal gives None."""

@@ -116,7 +116,7 @@ class Table:
     def upsert(self, rows: DataFrame, delete_where: Column | None = None, **properties) -> "Table":
         """Insert or overwrite `rows` by key, and remove the keys of those that meet `delete_where`.
 
-        Only these rows are written. Every so often the table is rewritten whole, which keeps reads cheap.
+        Only these rows are written. Every so often the table is compacted, which keeps reads cheap.
         """
         version = self._successor(properties)
         if not version.key:
@@ -132,10 +132,15 @@ class Table:
             version = dataclasses.replace(version, upserts=[*version.upserts, folder])
         elif not properties:
             return self
-        if len(version.upserts) > self._max_upserts:
-            merged = self._write(self._rows_of(version), version)
-            version = dataclasses.replace(version, folders=[merged], upserts=[])
-        return self._commit(version)
+        self._commit(version)
+        return self.compact() if len(version.upserts) > self._max_upserts else self
+
+    def compact(self) -> "Table":
+        """Write the same rows anew, into a single folder."""
+        version = self._successor({})
+        rows = self._rows_of(version)
+        folder = self._write(rows.sortWithinPartitions(version.key) if version.key else rows, version)
+        return self._commit(dataclasses.replace(version, folders=[folder], upserts=[]))
 
     def restore(self, number: int) -> "Table":
         """Make an earlier version the current one again."""

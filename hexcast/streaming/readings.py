@@ -11,7 +11,7 @@ from hexcast.model.scoring import predict
 from hexcast.operators.features import coded_towers
 from hexcast.operators.grids import Grid, assign_cells
 from hexcast.operators.increments import IncrementalFeatures
-from hexcast.operators.joins import join_skewed
+from hexcast.operators.joins import join_skewed, narrow_to
 from hexcast.operators.proximity import site_features
 from hexcast.operators.readings import FEATURE_INPUTS, MEASUREMENT, usable_readings
 from hexcast.operators.site_index import SiteIndex
@@ -111,7 +111,8 @@ def stream_prediction_error(
 
     def add_errors(batch: Batch) -> None:
         with batch.cached() as arrived:
-            scored = join_skewed(arrived, expected, [CELL_KEY], "left", spread_by=["signal_id"]).withColumns(segments)
+            needed = narrow_to(expected, arrived, CELL_KEY)
+            scored = join_skewed(arrived, needed, [CELL_KEY], "left", spread_by=["signal_id"]).withColumns(segments)
             totals = scored.groupBy(key).agg(*(value.alias(name) for name, value in sums.items()))
             if table.exists():
                 both = totals.unionByName(table.read().select(totals.columns))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from hexcast.session import on_one_machine
 from hexcast.sources import Table
 from hexcast.sources.schemas import no_rows
 from hexcast.sources.scratch import temporary_steps
@@ -97,7 +98,7 @@ def keep_current(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _default_settings(spark, _STATE_SETTINGS):
+    with _state_settings(spark):
         query = writer.start(checkpointLocation=f"{table.path}/_checkpoint")
     try:
         query.awaitTermination()
@@ -110,8 +111,12 @@ def keep_current(
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only until then."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as a query takes to start and copy them."""
+    settings = dict(_STATE_SETTINGS)
+    if on_one_machine(spark):
+        # Every partition opens a store of its own, and one machine has no use for Spark's default of 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
         spark.conf.set(name, settings[name])

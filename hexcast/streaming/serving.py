@@ -9,10 +9,10 @@ from hexcast.model.deployment import Deployment
 from hexcast.model.registry import ModelRegistry
 from hexcast.model.scoring import score_batch
 from hexcast.operators.changes import last_changes
-from hexcast.operators.history import DAY, rows_of_same_days
+from hexcast.operators.joins import narrow_to
 from hexcast.operators.requests import keys_in_order, parse_calls, reply_outcomes
 from hexcast.plans.serving import current_deployment
-from hexcast.sources import Namespace
+from hexcast.sources import Namespace, materialize
 from hexcast.streaming.runner import Batch, Pace, first_deliveries, keep_current
 
 
@@ -28,7 +28,7 @@ def stream_score_calls(spark: SparkSession, source: str, output: str | None = No
     def answer(batch: Batch) -> None:
         with batch.cached() as parsed:
             keys = keys_in_order(parsed, "call_id")
-            scored = score_batch(model, keys, deployment.features.read(), spread_by=["call_id", "pos"])
+            scored = score_batch(model, keys, deployment.features_for(keys), spread_by=["call_id", "pos"])
             batch.append(answers, scored.select(*keys.columns, "prediction"))
             batch.append(out.table("unreadable_calls"), parsed.filter(F.isnull("cells")).drop("cells"))
 
@@ -66,16 +66,19 @@ def stream_match_replies(spark: SparkSession, source: str, output: str | None =
 
     def messages(table: str, time: str, values: str) -> DataFrame:
         stream = tables.read_stream(table, pace.files_per_batch).withColumnRenamed(time, "at")
-        return stream.withColumns({"length": F.array_size(values), DAY: utc.epoch_day("at")}).drop(values)
+        return stream.withColumns({"length": F.array_size(values), "day": utc.epoch_day("at")}).drop(values)
+
+    def days_of(rows: DataFrame, and_shifted_by: int) -> DataFrame:
+        return rows.select(F.explode(F.array("day", F.col("day") + and_shifted_by)).alias("day"))
 
     def settle(batch: Batch) -> None:
         with batch.cached() as arrived:
-            batch.append(log, arrived.distinct().sortWithinPartitions(DAY))
+            batch.append(log, arrived.distinct().sortWithinPartitions("day"))
             # A reply just after midnight belongs to a request of the day before.
-            requests = rows_of_same_days(log.read().filter(~is_reply), arrived, shifts=(-1, 0))
-            replies = rows_of_same_days(log.read().filter(is_reply), arrived, shifts=(-1, 0, 1))
-            concerned = requests.join(arrived.select("request_id").distinct(), "request_id").distinct()
-            batch.upsert(outcomes, reply_outcomes(concerned, replies), ["request_id"])
+            recent = narrow_to(log.read(), days_of(arrived, -1), "day").filter(~is_reply)
+            concerned = materialize(recent.join(arrived.select("request_id").distinct(), "request_id").distinct())
+            candidates = narrow_to(log.read(), days_of(concerned, 1), "day").filter(is_reply)
+            batch.upsert(outcomes, reply_outcomes(concerned, candidates), ["request_id"])
 
     requests = messages("app_requests", "received_at", "cell_hexes")
     replies = messages("app_replies", "replied_at", "predictions")

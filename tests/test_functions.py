@@ -65,8 +65,9 @@ def test_the_two_rounding_rules_differ_on_halves(spark):
 
 def test_scaling_clamps_and_keeps_null(spark):
     values = [-130.0, -105.0, -10.0, None]
-    assert evaluate(spark, numbers.scale_to_range(F.col("value"), -120.0, -60.0), values, "double") == [0, 0.25, 1, None]
-    assert evaluate(spark, numbers.scale_to_range(F.col("value"), -90.0, -90.0), values, "double") == [None] * 4
+    usual, empty = (numbers.scale_to_range(F.col("value"), -120.0, high) for high in (-60.0, -120.0))
+    assert evaluate(spark, usual, values, "double") == [0, 0.25, 1, None]
+    assert evaluate(spark, empty, values, "double") == [None] * 4
 
 
 def test_error_bands_and_texts(spark):

@@ -23,6 +23,8 @@ _SIZE_DEPENDENT = [
     "build_cell_features",
     "feature_changes",
     "weak_signal_zones",
+    "refresh_cell_features",
+    "probe_served_model",
     "score_app_requests",
     "answer_endpoint_calls",
     "merge_reply_predictions",

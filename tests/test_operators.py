@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 from hexcast.operators import changes
 from hexcast.operators.features import cell_features, coded_towers, reading_features
 from hexcast.operators.grids import assign_cells
-from hexcast.operators.history import rows_of_same_days
-from hexcast.operators.joins import join_skewed
+from hexcast.operators.joins import join_skewed, narrow_to
 from hexcast.operators.readings import FEATURE_INPUTS, distinct_readings, usable_readings
 from hexcast.operators.statistics import describe
 from hexcast.operators.zones import label_zones
+from hexcast.sources import materialize
 from hexcast.sources.schemas import TABLES, literal_rows
-from tests.support import AS_IF_LARGE, as_tuples, assert_same_rows, raw_reading, settings
+from tests.support import AS_IF_LARGE, as_tuples, assert_same_rows, physical_plan, raw_reading, settings
 
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
 
 
+def rows_of_largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_skewed_join_spreads_the_hot_key_and_loses_nothing(spark, how):
     key = F.when(F.col("id") < 3_000, 7).when(F.col("id") < 4_000, None).otherwise(F.col("id") % 500)
@@ -29,7 +33,16 @@ def test_a_skewed_join_spreads_the_hot_key_and_loses_nothing(spark, how):
     with settings(spark, AS_IF_LARGE | MANY_PARTITIONS):
         joined = join_skewed(facts, dimension, ["key"], how, spread_by=["id"])
         assert_same_rows(joined, facts.join(dimension, "key", how))
-        assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 900
+        assert rows_of_largest_task(joined) < 900
+
+
+def test_a_key_that_is_hot_among_the_partners_is_spread_too(spark):
+    facts = spark.range(40).selectExpr("id", "id % 4 AS key")
+    partners = spark.range(300).selectExpr("id AS partner", "if(id < 280, 1, id % 5) AS key")
+    with settings(spark, AS_IF_LARGE | MANY_PARTITIONS):
+        joined = join_skewed(facts, partners, ["key"], "inner", spread_by=["id"], spread_partners_by=["partner"])
+        assert_same_rows(joined, facts.join(partners, "key"))
+        assert rows_of_largest_task(joined) < 500
 
 
 def test_a_join_that_would_repeat_unmatched_rows_is_not_salted(spark):
@@ -95,11 +108,13 @@ def test_a_change_feed_turns_the_old_table_into_the_new(spark):
     assert_same_rows(old.join(last, "key", "left_anti").union(last.filter("NOT deleted").select(old.columns)), new)
 
 
-@pytest.mark.parametrize("days", [3, 1_500])
-def test_history_is_narrowed_to_the_days_of_a_batch_however_many(spark, days):
-    history, batch = spark.range(10_000).toDF("day"), spark.range(0, days * 5, 5).toDF("day")
-    expected = [(day + shift,) for day in range(0, days * 5, 5) for shift in (0, 1)]
-    assert_same_rows(rows_of_same_days(history, batch, shifts=(0, 1)), expected)
+@pytest.mark.parametrize("values", [0, 3, 1_500])
+def test_a_large_table_is_narrowed_to_the_values_of_a_batch_however_many(spark, values):
+    table, batch = materialize(spark.range(10_000)), spark.range(0, values * 5, 5)
+    with settings(spark, AS_IF_LARGE):
+        narrowed = narrow_to(table, batch.union(batch), "id")
+        assert_same_rows(narrowed, batch)
+        assert ("PushedFilters: [In(id" in physical_plan(narrowed)) == (values == 3)
 
 
 @pytest.mark.parametrize(("wifi_fill", "mean_wifi"), [(0.0, -20.0), (None, -60.0)])

@@ -72,6 +72,14 @@ def test_a_second_writer_cannot_take_the_same_number(spark, tmp_path):
     assert journal.read() == {"writer": 1}
 
 
+def test_a_journal_finds_its_newest_document(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    assert journal.read() is None
+    for number in range(1, 20):
+        journal.add({"number": number})
+        assert journal.read() == {"number": journal.last_number()} == {"number": number}
+
+
 def test_a_missing_column_fails_clearly_in_batch_and_stream(spark, odd, tmp_path):
     write_table(tmp_path, "signal_points", read_table(odd, "signal_points").drop_columns("ed_timestamp"))
     tables = Namespace(spark, str(tmp_path))

@@ -10,6 +10,7 @@ from tests.support import (
     copy_tables,
     read_table,
     run_sql,
+    settings,
     shuffled_parts,
     stopped_before_commit,
     write_table,
@@ -51,7 +52,8 @@ def test_a_stream_ends_like_a_batch_whatever_happens_on_the_way(spark, odd, tmp_
     deliver_and_run()
     with stopped_before_commit(f"output/{last_table}"):
         deliver_and_run(1)
-    assert_same_rows(deliver_and_run(2), run_sql(STREAMING[job], odd))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(deliver_and_run(2), run_sql(STREAMING[job], odd))
 
 
 @pytest.mark.parametrize("job", ["stream_enrich_readings", "stream_cell_features", "stream_match_replies"])
