@@ -82,7 +82,7 @@ class Pass:
 
     def _width(self, feature: int) -> int:
         """A feature has a bin up to each border, one beyond the last, and one for missing values."""
-        return len(self.finished.cuts[feature]) + 2
+        return len(self.finished.borders[feature]) + 2
 
     def _histogram(self, tree: int, leaves: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         """Row counts and residual sums, as 2 x leaves x the bins of all allowed features side by side."""

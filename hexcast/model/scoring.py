@@ -14,7 +14,7 @@ from hexcast.operators.joins import lookup_features
 
 def binned(columns: Iterable[pa.Array], scorer: Scorer) -> np.ndarray:
     """A batch of numeric feature columns in the form that `scorer` takes."""
-    return to_bins([column.to_numpy(zero_copy_only=False) for column in columns], scorer.cuts)
+    return to_bins([column.to_numpy(zero_copy_only=False) for column in columns], scorer.borders)
 
 
 def predict(model: BoostedTrees | None, within: str | None = None) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hexcast.domain import CELL_KEY, FEATURES, TARGET
 from hexcast.functions import utc
 from hexcast.functions.codes import BANDS, NETWORKS, TOWER_TYPES, UNKNOWN_CODE
-from hexcast.operators.grids import assign_cells
+from hexcast.operators.grids import Grid, assign_cells
 from hexcast.operators.proximity import site_features
 from hexcast.operators.readings import MEASUREMENT, precedence
 from hexcast.operators.site_index import SiteIndex
@@ -123,7 +123,9 @@ def cell_features(readings: DataFrame, **also: Column) -> DataFrame:
     return totals.select(CELL_KEY, *features_from_totals(), *also)
 
 
-def cell_features_by_build(readings: DataFrame, towers: SiteIndex, builds: Mapping[str, Column]) -> DataFrame:
+def cell_features_by_build(
+    readings: DataFrame, towers: SiteIndex, builds: Mapping[str, Column], grid: Grid = Grid.EQUAL_AREA
+) -> DataFrame:
     """The cell features of several overlapping selections of usable readings, told apart by `build`.
 
     Each build picks its own distinct readings, but a measurement is shuffled and located only once for all.
@@ -133,7 +135,7 @@ def cell_features_by_build(readings: DataFrame, towers: SiteIndex, builds: Mappi
         for name, selected in builds.items()
     ]
     measurements = readings.groupBy(*MEASUREMENT).agg(F.array(*survivors).alias("survivors"))
-    located = tower_features(assign_cells(measurements), towers)
+    located = tower_features(assign_cells(measurements, grid=grid), towers)
     chosen = located.select("*", F.inline("survivors")).dropna(subset="survivor").select("*", "survivor.*")
     totals = handset_features(chosen).groupBy("build", CELL_KEY).agg(*total_aggregates())
     return totals.select("build", CELL_KEY, *features_from_totals())

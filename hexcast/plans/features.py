@@ -19,7 +19,7 @@ from hexcast.operators.grids import Grid
 from hexcast.operators.increments import IncrementalFeatures
 from hexcast.operators.readings import usable_readings
 from hexcast.plans.inputs import current_features, featured_readings
-from hexcast.sources import Namespace, materialize
+from hexcast.sources import Namespace, Table, materialize
 
 FEATURE_TABLE_DESCRIPTION = "Position, tower, network and time features per hexagonal cell, for predicting RSRP."
 
@@ -30,6 +30,21 @@ def _instant(text: str) -> Column:
     return F.lit(parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC))
 
 
+def write_training_tables(out: Namespace, cells: DataFrame, grid: Grid = Grid.EQUAL_AREA) -> None:
+    """Store cells with features and target as `stored_features` and `stored_observations`, which training reads.
+
+    The target is kept apart from the features, so that no lookup by key can leak it into a model.
+    """
+    observations = cells.select(CELL_KEY, TARGET, assign_split(F.col(CELL_KEY)).alias("split"))
+    _write_features(out, cells, grid)
+    out.table("stored_observations").replace(observations.sortWithinPartitions("split"))
+
+
+def _write_features(out: Namespace, cells: DataFrame, grid: Grid) -> Table:
+    features = cells.select(CELL_KEY, *FEATURES)
+    return out.table("stored_features").replace(features, [CELL_KEY], FEATURE_TABLE_DESCRIPTION, grid=grid)
+
+
 def build_cell_features(
     spark: SparkSession,
     source: str,
@@ -39,9 +54,8 @@ def build_cell_features(
 ) -> DataFrame:
     """Turn raw readings and towers into eleven features per cell, and targets split into train and holdout.
 
-    Writes `cell_towers`, `stored_features` and `stored_observations`. The target is kept apart from the features,
-    so that no lookup by key can leak it into a model. With `legacy_density`, nearby towers are counted as legacy
-    feature tables count them.
+    Writes `cell_towers`, `stored_features` and `stored_observations`, and reports the counts of rows and cells.
+    With `legacy_density`, nearby towers are counted as legacy feature tables count them.
     """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
     readings = featured_readings(tables, grid)
@@ -50,10 +64,8 @@ def build_cell_features(
     cells = cell_features(readings, usable_rows=F.sum("copies"))
     cells = materialize(cells.withColumn("split", assign_split(F.col(CELL_KEY))))
 
-    features, observations = cells.select(CELL_KEY, *FEATURES), cells.select(CELL_KEY, TARGET, "split")
     out.table("cell_towers").replace(tables.read("cell_towers"))
-    out.table("stored_features").replace(features, [CELL_KEY], FEATURE_TABLE_DESCRIPTION, grid=grid)
-    out.table("stored_observations").replace(observations.sortWithinPartitions("split"))
+    write_training_tables(out, cells, grid)
 
     counts = cells.agg(
         F.coalesce(F.sum("usable_rows"), F.lit(0)).alias("usable_rows"),
@@ -77,21 +89,25 @@ def build_reading_features(spark: SparkSession, source: str, output: str | None
 
 
 def refresh_cell_features(
-    spark: SparkSession, source: str, output: str | None = None, since: str = "2025-03-27"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    since: str = "2025-03-27",
+    grid: Grid = Grid.EQUAL_AREA,
 ) -> DataFrame:
-    """Take the readings received since a day into `cell_features`, upserting only the cells that they touch.
+    """Take the readings received since a date or time into `cell_features`, upserting only the cells they touch.
 
-    If the table is not there yet, it is first built from the earlier readings. The result equals a full rebuild,
-    and `refresh_action` tells what this increment did to each cell.
+    If the table is not there yet, it is first built from the earlier readings. Increments may overlap. The result
+    equals a full rebuild, and `refresh_action` tells what this increment did to each cell.
     """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    cells = out.table("cell_features")
-    store = IncrementalFeatures(cells, out.table("measurement_ledger"), coded_towers(tables.read("cell_towers")))
-    readings, is_new = usable_readings(tables.read("signal_points")), F.col("received_at") >= _instant(since)
+    cells, towers = out.table("cell_features"), coded_towers(tables.read("cell_towers"))
+    store = IncrementalFeatures(cells, out.table("measurement_ledger"), towers, grid)
+    raw, is_new = tables.read("signal_points"), F.col("received_at") >= _instant(since)
     increment = f"received since {since}"
     if not cells.exists():
-        store.take_in(readings.filter(~is_new), f"received before {since}")
-    store.take_in(readings.filter(is_new), increment)
+        store.take_in(usable_readings(raw.filter(~is_new)), f"received before {since}")
+    store.take_in(usable_readings(raw.filter(is_new)), increment)
 
     action = F.when(F.col("created_by") == increment, "inserted").when(F.col("touched_by") == increment, "updated")
     return cells.read().select(CELL_KEY, *FEATURES, TARGET, action.otherwise("kept").alias("refresh_action"))
@@ -103,23 +119,24 @@ def feature_changes(
     output: str | None = None,
     old_before: str = "2025-03-28",
     new_since: str = "2025-03-02",
+    grid: Grid = Grid.EQUAL_AREA,
 ) -> DataFrame:
-    """Build the features for an old and a new span of arrival days, and write the change feed between the two.
+    """Build the features for an old and a new span of arrival times, and write the change feed between the two.
 
-    Both builds stay readable as successive versions of `stored_features`; the feed goes to `feature_changes`.
+    Both builds stay readable as successive versions of `stored_features`. The feed goes to `feature_change_log`,
+    as the commit of the newer version.
     """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
     received = F.col("received_at")
     spans = {"old": received < _instant(old_before), "new": received >= _instant(new_since)}
-    readings = usable_readings(tables.read("signal_points"))
-    builds = materialize(cell_features_by_build(readings, coded_towers(tables.read("cell_towers")), spans))
-
-    def publish(build: str) -> DataFrame:
-        features = builds.filter(F.col("build") == build).select(CELL_KEY, *FEATURES)
-        return out.table("stored_features").replace(features, [CELL_KEY], FEATURE_TABLE_DESCRIPTION).read()
-
-    feed = changes.feature_changes(publish("old"), publish("new"), CELL_KEY)
-    return out.table("feature_changes").replace(feed).read()
+    readings, towers = usable_readings(tables.read("signal_points")), coded_towers(tables.read("cell_towers"))
+    builds = materialize(cell_features_by_build(readings, towers, spans, grid))
+    old, new = (_write_features(out, builds.filter(F.col("build") == name), grid).read() for name in spans)
+
+    feed = changes.feature_changes(old, new, CELL_KEY)
+    version = F.lit(out.table("stored_features").version().number).cast("long")
+    committed = feed.withColumns({"commit_version": version, "committed_at": F.current_timestamp()})
+    return out.table("feature_change_log").replace(committed).read().select(feed.columns)
 
 
 def apply_feature_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -47,3 +47,17 @@ def labelled_cells(tables: Namespace, split: str) -> DataFrame:
 def stored_view(tables: Namespace) -> DataFrame:
     """The `map_view` of the stored features, observations and predictions."""
     return map_view(*map(tables.read, ("stored_features", "stored_observations", "stored_predictions")))
+
+
+def has_map_predictions(tables: Namespace, out: Namespace) -> bool:
+    """Whether `out` has `map_predictions` that go with the stored predictions, and not with an earlier model's."""
+    model_version = tables.get_property("stored_predictions", "model_version")
+    return out.has("map_predictions") and out.get_property("map_predictions", "model_version") == model_version
+
+
+def shown_view(tables: Namespace) -> DataFrame:
+    """The `stored_view`, including the predictions that have since been merged into `map_predictions`."""
+    if not has_map_predictions(tables, tables):
+        return stored_view(tables)
+    predictions = tables.read("map_predictions").withColumnRenamed("predicted_rsrp", "prediction")
+    return map_view(tables.read("stored_features"), tables.read("stored_observations"), predictions)

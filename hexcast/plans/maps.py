@@ -12,7 +12,7 @@ from hexcast.model.scoring import predict
 from hexcast.operators import maps
 from hexcast.operators.grids import Grid, outline_cells
 from hexcast.operators.projection import compute_once
-from hexcast.plans.inputs import stored_grid, stored_view
+from hexcast.plans.inputs import shown_view, stored_grid, stored_view
 from hexcast.sources import Namespace
 
 # Opacity on the fixed scale, of a cell with and without a measured value.
@@ -39,7 +39,7 @@ def export_map_view(
 ) -> DataFrame:
     """Export every cell with its outline, signal, prediction and labels to `map_view`, as JSON in key order."""
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    view = stored_view(tables)
+    view = shown_view(tables)
     records = maps.map_records(view.orderBy(CELL_KEY), stored_grid(tables, grid))
     exported = out.table("map_view").replace(records, file_format="json")
     out.report("export_map_view", view.agg(*maps.coverage_counts()).first().asDict())
@@ -66,7 +66,7 @@ def cell_boundaries(
 
 def map_layer(spark: SparkSession, source: str) -> DataFrame:
     """Give every cell its colour, opacity and height from its predicted or actual signal, scaled to the data."""
-    return maps.map_layer(stored_view(Namespace(spark, source)))
+    return maps.map_layer(shown_view(Namespace(spark, source)))
 
 
 def fixed_scale_colors(spark: SparkSession, source: str) -> DataFrame:
@@ -82,7 +82,7 @@ def fixed_scale_colors(spark: SparkSession, source: str) -> DataFrame:
 def map_summary(spark: SparkSession, source: str) -> DataFrame:
     """Give the map's figures in one row: cell, split and tower counts, error metrics and the signal range."""
     tables = Namespace(spark, source)
-    summary = stored_view(tables).agg(
+    summary = shown_view(tables).agg(
         F.struct(*maps.coverage_counts()).alias("cells"),
         F.struct(*maps.map_metrics(), *maps.value_range()).alias("signal"),
     )
@@ -132,7 +132,7 @@ def clicked_cell_details(spark: SparkSession, source: str) -> DataFrame:
 
 def cell_tooltips(spark: SparkSession, source: str) -> DataFrame:
     """Give every cell the text of its tooltip: whether it is scored, its signal, error and features with units."""
-    records = maps.map_records(stored_view(Namespace(spark, source))).withColumn("error", _signed_error())
+    records = maps.map_records(shown_view(Namespace(spark, source))).withColumn("error", _signed_error())
 
     def text(column: str, unit: str, places: int = 1) -> Column:
         return display.format_measure(F.col(column), places, unit)

@@ -12,7 +12,7 @@ from hexcast.operators.changes import net_changes
 from hexcast.operators.features import TOWER_FEATURES, coded_towers, tower_features
 from hexcast.operators.grids import Grid
 from hexcast.operators.proximity import cells_around
-from hexcast.plans.inputs import current_features, select_split, stored_grid
+from hexcast.plans.inputs import current_features, has_map_predictions, select_split, stored_grid
 from hexcast.sources import Namespace, Table
 
 
@@ -35,13 +35,18 @@ def score_fresh_cells(spark: SparkSession, source: str, grid: Grid | None = None
 
 
 def map_predictions(tables: Namespace, out: Namespace) -> Table:
-    """The table of the values that the map shows. It starts from the stored predictions of cells with features."""
+    """The table of the values that the map shows. It starts anew from the stored predictions of each new model."""
     shown = out.table("map_predictions")
-    if not shown.exists():
+    if not has_map_predictions(tables, out):
         stored = tables.read("stored_predictions").filter(F.isnotnull("prediction"))
         on_map = stored.join(tables.read("stored_features"), CELL_KEY, "left_semi")
-        rounded = on_map.select(CELL_KEY, round_half_even("prediction").alias("predicted_rsrp"))
-        shown.replace(rounded.withColumn("origin", F.lit("stored")), [CELL_KEY], "The predictions on the map.")
+        rounded = round_half_even("prediction").alias("predicted_rsrp")
+        shown.replace(
+            on_map.select(CELL_KEY, rounded, F.lit("stored").alias("origin")),
+            key=[CELL_KEY],
+            description="The predictions on the map.",
+            model_version=tables.get_property("stored_predictions", "model_version"),
+        )
     return shown
 
 

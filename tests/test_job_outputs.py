@@ -93,10 +93,17 @@ def test_running_a_merge_again_changes_nothing(spark, odd, out, job):
     assert_same_rows(JOBS[job](spark, str(odd), out.path), run_sql(STATEMENTS[job], odd))
 
 
-def test_the_backlog_is_scored_once(spark, odd, out):
+def test_the_backlog_is_scored_once_and_shown_until_there_are_new_predictions(spark, odd, out):
+    def unpredicted_cells() -> int:
+        return maps.map_summary(spark, out.path).first().unpredicted_cells
+
+    copy_tables(odd, Path(out.path))
     for _ in range(2):
-        scoring.score_remaining_cells(spark, str(odd), out.path)
+        scoring.score_remaining_cells(spark, out.path, out.path)
         assert out.table("map_predictions").version().number == 2
+    assert unpredicted_cells() == 0
+    scoring.score_holdout_cells(spark, out.path, out.path)
+    assert unpredicted_cells() > 0
 
 
 def test_a_refresh_writes_only_touched_cells_and_refuses_other_towers(spark, odd, out, tmp_path):
@@ -123,11 +130,11 @@ def test_a_huge_value_that_is_displaced_leaves_no_trace(spark, odd, tmp_path):
     assert_same_rows(refreshed, run_sql(features_sql.REFRESH_CELL_FEATURES, source))
 
 
-def test_the_change_feed_leads_from_one_stored_build_to_the_next(spark, odd, out):
-    feed = features.feature_changes(spark, str(odd), out.path)
-    old, new = (out.table("stored_features").read(version) for version in (1, 2))
-    arriving = feed.filter("change_type IN ('insert', 'update_postimage')").drop("change_type")
-    assert_same_rows(old.join(feed, "cell_id", "left_anti").union(arriving), new)
+def test_the_written_change_feed_leads_from_one_stored_build_to_the_next(spark, odd, out):
+    features.feature_changes(spark, str(odd), out.path)
+    new = out.table("stored_features").read()
+    out.table("stored_features").restore(1)
+    assert_same_rows(features.apply_feature_changes(spark, out.path).drop("last_version"), new)
 
 
 def test_a_new_snapshot_replaces_the_old_one_entirely(spark, odd, tiny, out):
