@@ -66,6 +66,11 @@ def unpack(cell: Column) -> tuple[Column, Column]:
     return F.shiftright(cell, AXIS_BITS).bitwiseAND(mask) - AXIS_OFFSET, cell.bitwiseAND(mask) - AXIS_OFFSET
 
 
+def neighbours(cell: Column) -> Column:
+    """The array of the six cells around a cell."""
+    return F.array(*(cell + step * sign for step in NEIGHBOUR_STEPS for sign in (1, -1)))
+
+
 def nearest_hexagon(exact_q: Column, exact_r: Column) -> tuple[Column, Column]:
     """Round axial coordinates. With a third one they must add up to 0, so the one that moved most gives way."""
     exact = (exact_q, exact_r, -exact_q - exact_r)

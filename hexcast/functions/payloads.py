@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hexcast.domain import CELL_KEY
 
 _ENVELOPE = """
-    documents array<struct<dataframe_split: struct<columns: array<string>, data: array<array<bigint>>>, seal: bigint>>,
+    documents array<struct<dataframe_split: struct<columns: array<string>, data: array<array<bigint>>>, seal: string>>,
     unreadable string
 """
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
@@ -30,8 +30,8 @@ def unpack_call(payload: Column | str) -> Column:
     """
     # `from_json` ignores whatever follows a document. Only if the payload is exactly one value does a second
     # document, which the payload cannot forge, turn up right behind it.
-    seal = F.xxhash64(payload)
-    sealed = F.concat(F.lit('{"documents":['), payload, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit('{"documents":['), payload, F.lit(',{"seal":'), seal, F.lit("}]}"))
 
     def keys_in(envelope: Column) -> Column:
         table = F.get(envelope["documents"], 0)["dataframe_split"]

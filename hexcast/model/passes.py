@@ -59,7 +59,8 @@ class Pass:
         while tasks > _FAN_IN:
             tasks = math.ceil(tasks / _FAN_IN)
             sums = sums.groupBy("tree", F.pmod(F.spark_partition_id(), F.lit(tasks))).applyInArrow(_merge, sums.schema)
-        by_tree = sums.repartition(min(tasks, len(self.leaf_counts)), "tree").groupBy("tree")
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        by_tree = sums.repartition(min(cores, len(self.leaf_counts)), "tree").groupBy("tree")
         return by_tree.applyInArrow(lambda parts: self._decide(parts), from_arrow_schema(_DECISIONS))
 
     def _sum_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

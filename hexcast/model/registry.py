@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, CELL_MODEL
 from hexcast.model.trees import BoostedTrees, Node
-from hexcast.sources import Namespace
+from hexcast.sources import Namespace, in_few_files
 from hexcast.sources.schemas import TABLES, literal_rows
 
 CHAMPION = "Champion"
@@ -114,7 +114,7 @@ class ModelRegistry:
         for table, rows in additions.items():
             if self._home_of(table):
                 rows = self._read(table).filter(F.col("model_id") != model_id).unionByName(rows)
-            self._namespace.table(table).replace(rows.hint("rebalance"))
+            self._namespace.table(table).replace(in_few_files(rows))
         return version
 
     def promote_highest(self) -> DataFrame:

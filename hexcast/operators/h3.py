@@ -70,6 +70,7 @@ def outline_cells(cells: DataFrame, cell: str, resolution: int) -> DataFrame:
     """Add `boundary` to cells of one resolution: [longitude, latitude] corners, anticlockwise, in a closed ring.
 
     The digits lead down from the base cell to the cell's centre on a nearby face, and the corners lie around it.
+    At odd resolutions H3 adds a vertex where a side crosses from one face to the next; those are left out.
     """
     levels = range(1, check_resolution(resolution) + 1)
     digits = {level: f"shiftright(`{cell}`, {_digit_shift(level)}) & 7" for level in levels}
@@ -101,7 +102,7 @@ def _digit_shift(level: int) -> int:
 
 def _look_up(values: Sequence, element: str, place: str) -> Column:
     """An element of a constant array. As JSON text, the array is one node of the plan however long it is."""
-    return F.expr(f"get(from_json('{json.dumps(values)}', 'array<{element}>'), int({place}))")
+    return F.get(F.from_json(F.lit(json.dumps(values)), f"array<{element}>"), F.expr(f"int({place})"))
 
 
 def _weighted_sum(factors: Sequence[float], columns: Sequence[str]) -> str:

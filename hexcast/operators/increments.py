@@ -7,7 +7,7 @@ from hexcast.domain import CELL_KEY
 from hexcast.functions import utc
 from hexcast.operators.features import features_from_totals, reading_features, total_aggregates
 from hexcast.operators.grids import Grid, assign_cells
-from hexcast.operators.joins import narrow_to
+from hexcast.operators.joins import join_skewed, narrow_to
 from hexcast.operators.readings import MEASUREMENT, precedence
 from hexcast.operators.site_index import SiteIndex
 from hexcast.sources.scratch import materialize
@@ -88,7 +88,8 @@ class IncrementalFeatures:
         if measurements.isEmpty():
             return parts
         cells = self._cells_of(measurements).withColumn("cancelled", F.lit(0))
-        entries = assign_cells(self._ledger.read(), grid=self._grid).join(cells, CELL_KEY, "left_semi")
+        entries = assign_cells(self._ledger.read(), grid=self._grid)
+        entries = join_skewed(entries, cells, [CELL_KEY], "inner", spread_by=MEASUREMENT)
         afresh = self._totals(_best_per_measurement(entries).withColumn("sign", F.lit(1)))
         kept = parts.join(cells, CELL_KEY, "left").withColumn("sign", F.coalesce("cancelled", "sign"))
         return kept.drop("cancelled").unionByName(afresh, allowMissingColumns=True)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hexcast.domain import CELL_KEY, HOLDOUT, TARGET
-from hexcast.functions import display, metrics
+from hexcast.domain import CELL_KEY, HOLDOUT, TARGET, TRAIN
+from hexcast.functions import display, hexgrid, metrics
 from hexcast.model.inspection import error_by_round
 from hexcast.model.registry import ModelRegistry, version_number
 from hexcast.model.scoring import predict
 from hexcast.operators.joins import lookup_features
 from hexcast.operators.maps import dominant_labels
-from hexcast.plans.inputs import labelled_cells
+from hexcast.plans.inputs import labelled_cells, require_equal_area, select_split
 from hexcast.sources import Namespace
 
 
@@ -71,6 +71,25 @@ def error_by_segment(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def error_by_train_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """Break the Champion's holdout error down by how many train cells adjoin a cell, beside a no-model baseline.
+
+    Cells are split at random, so most holdout cells lie next to ones that the model has seen. The error of those
+    with no such neighbour tells better what to expect in a new area. The baseline is the neighbours' mean signal.
+    """
+    tables = Namespace(spark, source)
+    require_equal_area(tables)
+    train = select_split(tables, TRAIN).filter(F.isnotnull(TARGET))
+    around = train.select(F.explode(hexgrid.neighbours(F.col(CELL_KEY))).alias(CELL_KEY), TARGET).groupBy(CELL_KEY)
+    baseline = around.agg(F.count("*").alias("train_neighbours"), F.avg(TARGET).alias("baseline"))
+    cells = _champion_errors(tables).join(baseline, CELL_KEY, "left").fillna(0, ["train_neighbours"])
+    return cells.groupBy("train_neighbours").agg(
+        F.count("*").alias("cell_count"),
+        metrics.rmse(F.col("error")).alias("model_rmse"),
+        metrics.rmse(F.col("baseline") - F.col(TARGET)).alias("baseline_rmse"),
+    )
+
+
 def worst_predicted_cells(spark: SparkSession, source: str, per_network: int = 20) -> DataFrame:
     """Find the holdout cells of each network that the Champion predicts worst."""
     errors = _champion_errors(Namespace(spark, source)).withColumn("abs_error", F.abs("error"))

@@ -34,6 +34,16 @@ SELECT network_type, tower_type, freq_band, count(*) AS cell_count, avg(miss) AS
     count(*) FILTER (abs(miss) >= 3 AND abs(miss) < 6) AS warn_cells, count(*) FILTER (abs(miss) >= 6) AS bad_cells
 FROM errors GROUP BY ALL"""
 
+ERROR_BY_TRAIN_NEIGHBOURS = f"""{with_steps(HOLDOUT_CELLS, scored("holdout"), _ERRORS)},
+train AS (SELECT cell_id AS other, avg_rsrp AS target FROM stored_observations WHERE split = 'train'),
+around AS (
+    SELECT cell_id, miss, count(target) AS train_neighbours, avg(target - avg_rsrp) AS baseline_miss
+    FROM errors LEFT JOIN train ON abs(other - cell_id) IN (1, 536870911, 536870912) GROUP BY ALL
+)
+SELECT train_neighbours, count(*) AS cell_count, sqrt(avg(miss * miss)) AS model_rmse,
+    sqrt(avg(baseline_miss * baseline_miss)) AS baseline_rmse
+FROM around GROUP BY ALL"""
+
 WORST_PREDICTED_CELLS = f"""{with_steps(HOLDOUT_CELLS, scored("holdout"), _ERRORS)}
 SELECT network_type,
     (row_number() OVER (PARTITION BY network_type ORDER BY abs(miss) DESC, cell_id))::INT AS error_rank,

@@ -18,6 +18,12 @@ def stored_grid(tables: Namespace, stated: Grid | None = None) -> Grid:
     return Grid(stated or tables.get_property("stored_features", "grid") or Grid.EQUAL_AREA)
 
 
+def require_equal_area(tables: Namespace) -> None:
+    """Refuse stored cells of another grid, for jobs that work out cells from their neighbours or from an area."""
+    if stored_grid(tables) is not Grid.EQUAL_AREA:
+        raise ValueError(f"this job needs cells of the equal-area grid, and {tables.path} has {stored_grid(tables)}")
+
+
 def measurements(tables: Namespace, carry: Sequence[str] = ()) -> DataFrame:
     """The distinct readings, with their position, time, `rsrp`, `copies` and the `carry` columns."""
     return distinct_readings(usable_readings(tables.read("signal_points")), carry)

@@ -8,7 +8,7 @@ from hexcast.functions.hexgrid import RESOLUTION
 from hexcast.functions.keys import cell_to_string
 from hexcast.operators import grids, readings
 from hexcast.operators.grids import Grid
-from hexcast.sources import Namespace
+from hexcast.sources import Namespace, in_few_files
 
 
 def clean_readings(spark: SparkSession, source: str) -> DataFrame:
@@ -23,7 +23,7 @@ def rejected_readings(spark: SparkSession, source: str, output: str | None = Non
     The table `rejected_readings` keeps every such row whole, so that it can be repaired and sent in again.
     """
     rejected = readings.unusable_rows(Namespace(spark, source).read("signal_points"))
-    quarantine = Namespace.for_output(spark, output).table("rejected_readings").replace(rejected)
+    quarantine = Namespace.for_output(spark, output).table("rejected_readings").replace(in_few_files(rejected))
     return quarantine.read().groupBy("signal_id", "bad_field", "reason", "raw_value").agg(F.count("*").alias("copies"))
 
 

@@ -12,7 +12,7 @@ from hexcast.operators.changes import net_changes
 from hexcast.operators.features import TOWER_FEATURES, coded_towers, tower_features
 from hexcast.operators.grids import Grid
 from hexcast.operators.proximity import cells_around
-from hexcast.plans.inputs import current_features, has_map_predictions, select_split, stored_grid
+from hexcast.plans.inputs import current_features, has_map_predictions, require_equal_area, select_split
 from hexcast.sources import Namespace, Table
 
 
@@ -80,8 +80,7 @@ def rescore_changed_cells(spark: SparkSession, source: str) -> DataFrame:
 def predict_unmeasured_cells(spark: SparkSession, source: str) -> DataFrame:
     """Predict signal for the unmeasured cells within 500 m of a tower, from their place among the towers alone."""
     tables = Namespace(spark, source)
-    if stored_grid(tables) is not Grid.EQUAL_AREA:
-        raise ValueError("unmeasured cells can be listed only in the equal-area grid")
+    require_equal_area(tables)
     towers = tables.read("cell_towers")
     unmeasured = cells_around(towers).join(tables.read("stored_features"), CELL_KEY, "left_anti")
     cells = tower_features(unmeasured, coded_towers(towers)).filter(F.col("tower_count_within_500m") > 0)

@@ -21,7 +21,7 @@ from hexcast.operators.requests import (
 )
 from hexcast.plans.inputs import select_split
 from hexcast.plans.scoring import map_predictions, unscored_cells
-from hexcast.sources import Namespace, materialize
+from hexcast.sources import Namespace, in_few_files, materialize
 
 # Map libraries expect keys of at least this many digits.
 _CLIENT_KEY_DIGITS = 15
@@ -52,7 +52,7 @@ def _valid_calls(tables: Namespace, out: Namespace) -> DataFrame:
     invalid = F.isnull("cells")
     calls = parse_calls(tables.read("endpoint_calls").dropDuplicates(["call_id"]))
     calls = materialize(calls.withColumn("payload", F.when(invalid, F.col("payload"))))
-    out.table("invalid_calls").replace(calls.filter(invalid).drop("cells"))
+    out.table("invalid_calls").replace(in_few_files(calls.filter(invalid).drop("cells")))
     return calls.filter(~invalid).drop("payload")
 
 
@@ -89,7 +89,7 @@ def score_app_requests(spark: SparkSession, source: str, output: str | None = No
     champion, accepted = ModelRegistry(tables).champion(), F.col("status") == ACCEPTED
     requests = parse_requests(tables.read("app_requests"))
     requests = materialize(requests.withColumn("cell_hexes", F.when(~accepted, F.col("cell_hexes"))))
-    refused = out.table("refused_requests").replace(requests.filter(~accepted).drop("cells")).read()
+    refused = out.table("refused_requests").replace(in_few_files(requests.filter(~accepted).drop("cells"))).read()
 
     keys = keys_in_order(requests.filter(accepted), "request_id")
     answers = _answer(keys, "request_id", champion, tables.read(champion.lookup.table_name))

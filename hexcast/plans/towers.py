@@ -75,6 +75,25 @@ def tower_service_summary(spark: SparkSession, source: str) -> DataFrame:
     return with_idle.fillna(0, ["measurement_count", "cell_count", "near_count"])
 
 
+def tower_outage_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Show what each tower's failure would mean for the readings that it is nearest to, to rank towers for backup.
+
+    Those readings would fall back on their second nearest tower. A reading is stranded if it then has none left
+    within 500 m. Towers that are nearest to no reading are left out.
+    """
+    tables = Namespace(spark, source)
+    found = SiteIndex(tables.read("cell_towers"), k=2).search(assign_cells(measurements(tables)))
+    nearest, fallback = F.get("neighbours", 0), F.get("neighbours", 1)
+    is_stranded = (nearest["distance_m"] <= NEARBY_M) & F.coalesce(fallback["distance_m"] > NEARBY_M, F.lit(True))
+    impact = found.groupBy(nearest["tower_id"].alias("tower_id")).agg(
+        F.count("*").alias("measurement_count"),
+        F.count_if(is_stranded).alias("stranded_readings"),
+        F.count_distinct(F.when(is_stranded, F.col(CELL_KEY))).alias("stranded_cells"),
+        F.avg(fallback["distance_m"] - nearest["distance_m"]).alias("avg_extra_distance_m"),
+    )
+    return impact.filter(F.isnotnull("tower_id"))
+
+
 def signal_by_distance(spark: SparkSession, source: str, step_m: int = 100, last_step_m: int = 2_000) -> DataFrame:
     """Show how signal falls with the distance to the nearest tower, for each tower type and band."""
     from_m = F.least(F.floor(F.col("distance_m") / step_m) * step_m, F.lit(last_step_m)).cast("int")

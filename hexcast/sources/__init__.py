@@ -3,6 +3,6 @@
 from hexcast.sources.namespace import Namespace
 from hexcast.sources.schemas import SchemaError
 from hexcast.sources.scratch import materialize
-from hexcast.sources.table import KeyViolation, Table
+from hexcast.sources.table import KeyViolation, Table, in_few_files
 
-__all__ = ["KeyViolation", "Namespace", "SchemaError", "Table", "materialize"]
+__all__ = ["KeyViolation", "Namespace", "SchemaError", "Table", "in_few_files", "materialize"]

@@ -34,7 +34,9 @@ class Namespace:
         """The namespace at `path`, or a new and empty one in the shared scratch folder."""
         if str(path).startswith(CATALOG_PREFIX):
             raise ValueError(f"{path} can only be read; give a folder for the output")
-        return cls(spark, path or scratch_path(spark, "output"))
+        namespace = cls(spark, path or scratch_path(spark, "output"))
+        log.info("writing to %s", namespace.path)
+        return namespace
 
     def table(self, name: str) -> Table:
         """The versioned table with this name, whether or not it has been written yet."""

@@ -4,9 +4,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hexcast.functions.parsing import parse_time
+
 FEATURE_COLUMNS = """
     latitude double, longitude double, avg_distance_to_nearest_tower double,
     dominant_tower_type_enc int, dominant_freq_band_enc int, avg_tower_count_within_500m double,
@@ -61,10 +64,16 @@ def declared(table: str) -> StructType:
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Exactly the declared columns of `table`, matched without regard to case and cast to their types."""
     schema = declared(table)
-    present = {name.lower() for name in rows.columns}
+    present = {name.lower(): kind for name, kind in rows.dtypes}
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise SchemaError(f"table {table} lacks the columns {', '.join(missing)}")
+    # A plain cast would make these two conversions in the session's time zone.
+    for name, wanted in ((column.name, column.dataType.simpleString()) for column in schema):
+        if (present[name], wanted) == ("timestamp", "string"):
+            rows = rows.withColumn(name, F.date_format(name, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+        elif (present[name], wanted) == ("timestamp_ntz", "timestamp"):
+            rows = rows.withColumn(name, parse_time(F.col(name).cast("string")))
     return rows.to(schema)
 
 

@@ -49,6 +49,11 @@ def count_keyed_rows(rows: DataFrame, key: Sequence[str]) -> int:
     return total
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather thinly spread rows before a write, which would otherwise leave a tiny file per task."""
+    return rows.hint("rebalance")
+
+
 class Table:
     """A versioned table in a folder, with one writer at a time.
 

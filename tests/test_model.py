@@ -1,10 +1,13 @@
 """Scoring, training and the registry."""
 
 import random
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from hexcast.functions.metrics import rmse
@@ -101,6 +104,27 @@ def test_the_model_is_the_same_for_any_order_and_any_number_of_tasks(spark, exam
     assert train_regressor(as_frame(spark, [unlabelled, *examples[1_999::-1]]), INPUTS, "label", PARAMS) == trained
 
 
+def test_losing_cached_blocks_and_shuffle_files_between_passes_changes_nothing(spark, examples, trained, monkeypatch):
+    engine = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_the_executor_first(**work) -> passes.Pass:
+        engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            engine.blockManager().master().removeRdd(cached, True)
+        return passes.Pass(**work)
+
+    monkeypatch.setattr(boosting, "Pass", lose_the_executor_first)
+    assert train_regressor(as_frame(spark, examples[:2_000]), INPUTS, "label", PARAMS) == trained
+
+
+def test_a_model_can_be_used_where_the_package_is_not_installed():
+    without_package = "import pickle, sys; sys.modules['hexcast'] = None; print(pickle.load(sys.stdin.buffer)())"
+    scorer = random_model(1, [1]).scorer
+    task = cloudpickle.dumps(lambda: scorer.total(np.zeros((3, 1), int)).item())
+    printed = subprocess.run([sys.executable, "-c", without_package], input=task, capture_output=True, check=True)
+    assert float(printed.stdout) == random_model(1, [1]).trees[0][0].leaf_value
+
+
 def test_one_row_gives_a_constant_and_no_row_is_refused(spark, examples):
     params = BoostingParams(rounds=2, max_leaves=2)
     model = train_regressor(as_frame(spark, examples[:1]), INPUTS, "label", params)

@@ -84,7 +84,7 @@ def test_one_flaw_makes_a_whole_call_invalid(spark):
         return f'{{"dataframe_split": {{"columns": {columns}, "data": {data}}}}}'
 
     good = call("[[1], [-2]]")
-    reordered = json.dumps({"x": {"data": 1}, "dataframe_split": {"data": [[3]], "i": [], "columns": ["cell_id"]}})
+    reordered = json.dumps({"seal": {"data": 1}, "dataframe_split": {"data": [[3]], "i": [], "columns": ["cell_id"]}})
     accepted = {good: [1, -2], f"\n {good}\t": [1, -2], reordered: [3], call("[[4]]", r'["cell_id"]'): [4]}
     bad_entries = ["[]", "2", "null", "[null]", '["2"]', "[2.0]", "[2e0]", "[02]", "[true]", "[2, 3]", "{}"]
     refused = [call(f"[[1], {entry}, [3]]") for entry in [*bad_entries, [2**63]]]

@@ -3,14 +3,24 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hexcast.plans.readings import clean_readings
 from hexcast.sources import KeyViolation, Namespace, SchemaError, Table, materialize
 from hexcast.sources.files import Journal
 from hexcast.sources.schemas import literal_rows
 from hexcast.sources.scratch import scratch_path, temporary_steps
-from tests.support import as_tuples, assert_same_rows, read_table, stopped_before_commit, write_table
+from tests.support import (
+    RECEIVED,
+    as_tuples,
+    assert_same_rows,
+    raw_reading,
+    read_table,
+    stopped_before_commit,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -95,6 +105,16 @@ def test_columns_match_in_any_case_and_order(spark, odd, tmp_path):
     assert_same_rows(Namespace(spark, str(tmp_path)).read("cell_towers"), towers)
 
 
+def test_raw_values_may_be_typed_already(spark, tmp_path):
+    write_table(tmp_path, "signal_points", [raw_reading(1, 1e-7, -111.87)])
+    expected = clean_readings(spark, str(tmp_path)).toArrow()
+    typed = {"received_at": [RECEIVED.replace(tzinfo=None)], "latitude": [1e-7], "ed_timestamp": [RECEIVED]}
+    write_table(tmp_path, "signal_points", pa.table(read_table(tmp_path, "signal_points").to_pydict() | typed))
+    assert_same_rows(clean_readings(spark, str(tmp_path)), expected)
+    arrivals = Namespace(spark, str(tmp_path)).read("signal_points").select("received_at")
+    assert as_tuples(arrivals) == [(RECEIVED.replace(tzinfo=None),)]
+
+
 def test_catalog_tables_can_be_read_but_not_written(spark, odd):
     towers = Namespace(spark, str(odd)).read("cell_towers")
     spark.sql("CREATE SCHEMA radio")

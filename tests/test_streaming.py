@@ -1,8 +1,12 @@
 """Streams get their rows in random order and several batches, and are stopped on the way."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hexcast.jobs import JOBS
+from hexcast.sources import Namespace
 from hexcast.streaming.runner import Pace
 from tests.statements import STREAMING
 from tests.support import (
@@ -66,3 +70,30 @@ def test_a_stream_may_start_before_anything_has_arrived(spark, odd, tmp_path, jo
     for name in followed:
         write_table(source, name, read_table(odd, name), part="all")
     assert_same_rows(JOBS[job](spark, str(source), output), run_sql(STREAMING[job], odd))
+
+
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, odd, tmp_path):
+    job, feed = "stream_sync_online_features", "feature_change_log"
+    source, output = copy_tables(odd, tmp_path / "source", leave_out=[feed]), str(tmp_path / "output")
+    online, arrivals = Namespace(spark, output).table("online_features"), source / f"{feed}.parquet"
+    arrivals.mkdir()
+
+    def wait_until(condition) -> None:
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS[job], spark, str(source), output, Pace(every="100 milliseconds"))
+        try:
+            wait_until(lambda: spark.streams.active)
+            for number, part in enumerate(shuffled_parts(read_table(odd, feed), 2)):
+                # Spark ignores a file whose name begins with an underscore, so it never sees half of one.
+                write_table(source, feed, part, part="_upload")
+                (arrivals / "_upload.parquet").rename(arrivals / f"part-{number}.parquet")
+                wait_until(lambda: online.get_property("batch_id") == number)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), run_sql(STREAMING[job], odd))
