@@ -30,9 +30,6 @@ from hexcast.model.trees import BoostedTrees, Node, Scorer, flatten
 _MIN_TASK_ROWS = 8_000
 _MAX_TASK_ROWS = 4_000_000
 
-# Residuals are kept to this many binary digits of the label's range.
-_RESIDUAL_BITS = 22
-
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -72,7 +69,7 @@ def train_regressor(
     count, mean, spread = rows.agg(F.count("*"), F.avg(label), F.max(label) - F.min(label)).first()
     if not count:
         raise ValueError(f"there is no row with a value of {label} to learn from")
-    unit = 2.0 ** (math.frexp(spread)[1] - _RESIDUAL_BITS)
+    unit = _residual_unit(spread, count)
     base_score = round(mean / unit) * unit
     borders = bin_borders(rows, features, params.max_bins)
 
@@ -87,6 +84,12 @@ def train_regressor(
     return BoostedTrees(tuple(features), base_score, trees, range(1, len(trees) + 1))
 
 
+def _residual_unit(spread: float, count: int) -> float:
+    """The finest step at which a block's residuals add up exactly in a double, and all rows' in 64 bits."""
+    digits = min(36, 60 - count.bit_length())
+    return 2.0 ** (math.frexp(spread)[1] - digits)
+
+
 def _boost(
     blocks: DataFrame,
     tasks: int,

@@ -46,24 +46,10 @@ def assign_cells(rows: DataFrame, *, lat: str, lon: str, into: str, resolution:
     The position is projected onto the nearest face and rounded to a cell. From there it climbs from parent to
     parent up to a base cell, and the steps of that climb, turned into the base cell's directions, are the digits.
     """
-    levels = range(1, check_resolution(resolution) + 1)
-    work = _on_nearest_face(rows, lat, lon, resolution)
-    for level in reversed(levels):
+    work = _on_nearest_face(rows, lat, lon, check_resolution(resolution))
+    for level in range(resolution, 0, -1):
         work = (work if level % _LEVELS_PER_STEP else end_step(work)).withColumns(_to_parent(level))
-
-    places = product(range(len(icosahedron.frames())), _SEEN, _SEEN)
-    numbers, turns = zip(*(icosahedron.sightings().get(place, (None, None)) for place in places))
-    place = f"(_face * {len(_SEEN)} + _q - {_SEEN.start}) * {len(_SEEN)} + _r - {_SEEN.start}"
-    first_step = F.coalesce(*(f"_step_{level}" for level in levels), F.lit(0))
-    work = end_step(work).withColumn("_turns", F.get(_look_up(turns, "array<int>", place), first_step))
-
-    unused_digits = (1 << _digit_shift(resolution)) - 1
-    index = F.shiftleft(_look_up(numbers, "bigint", place), _BASE_CELL_SHIFT)
-    index += _CELL_MARK | resolution << _RESOLUTION_SHIFT | unused_digits
-    for level in levels:
-        digit = _look_up(DIGITS * 2, "bigint", f"_step_{level} + _turns")
-        index += F.shiftleft(F.coalesce(digit, F.lit(0)), _digit_shift(level))
-    return end_step(work.select(*rows.drop(into).columns, index.alias(into)))
+    return end_step(_with_id(end_step(work), into, resolution).select(*rows.drop(into).columns, into))
 
 
 def outline_cells(cells: DataFrame, cell: str, resolution: int) -> DataFrame:
@@ -72,28 +58,14 @@ def outline_cells(cells: DataFrame, cell: str, resolution: int) -> DataFrame:
     The digits lead down from the base cell to the cell's centre on a nearby face, and the corners lie around it.
     At odd resolutions H3 adds a vertex where a side crosses from one face to the next; those are left out.
     """
-    levels = range(1, check_resolution(resolution) + 1)
-    digits = {level: f"shiftright(`{cell}`, {_digit_shift(level)}) & 7" for level in levels}
-    base_cell = f"(shiftright(`{cell}`, {_BASE_CELL_SHIFT}) & 127)"
-    first_digit = F.coalesce(*(F.expr(f"nullif({digit}, 0)") for digit in digits.values()), F.lit(0))
-    work = end_step(cells.withColumn("_first_digit", first_digit))
-    work = work.withColumn("_anchor", _look_up(_anchor_table(), "array<double>", f"{base_cell} * 7 + _first_digit"))
-
-    # Columns that cannot be null need far less generated code.
-    anchor = {name: F.expr(f"coalesce(get(_anchor, {place}), 0D)") for place, name in enumerate(_ANCHOR_COLUMNS)}
-    east, north = anchor.pop("_east"), anchor.pop("_north")
-    for level, digit in digits.items():
-        steps = np.array([0, *(cell_step(level) * toward(DIGITS.index(value)) for value in range(1, 7))])
-        east += F.coalesce(_look_up(steps.real.tolist(), "double", digit), F.lit(0.0))
-        north += F.coalesce(_look_up(steps.imag.tolist(), "double", digit), F.lit(0.0))
-    work = end_step(work.withColumns({"_east": east, "_north": north}))
-
+    work = _with_centre(cells, cell, check_resolution(resolution))
     corners = [_corner(cell_step(resolution) * toward(direction + 0.5) / math.sqrt(3)) for direction in range(6)]
     rings = icosahedron.pentagon_rings(resolution)
-    pentagon = _look_up([rings.get(number) for number in range(BASE_CELLS)], "array<array<double>>", base_cell)
-    outlines = F.array(F.array(*corners, corners[0]), pentagon)
-    is_pentagon = (F.col("_first_digit") == 0) & F.expr(base_cell).isin(*rings)
-    return work.withColumns(anchor).select(*cells.columns, F.get(outlines, is_pentagon.cast("int")).alias("boundary"))
+    pentagon = _look_up([rings.get(number) for number in range(BASE_CELLS)], "array<array<double>>", "_base_cell")
+    is_pentagon = (F.col("_first_digit") == 0) & F.col("_base_cell").isin(*rings)
+    # Inside a `when`, Spark would not share the parts that the corners have in common.
+    boundary = F.get(F.array(F.array(*corners, corners[0]), pentagon), is_pentagon.cast("int"))
+    return work.select(*cells.columns, boundary.alias("boundary"))
 
 
 def _digit_shift(level: int) -> int:
@@ -143,6 +115,44 @@ def _to_parent(level: int) -> dict[str, Column]:
     }
 
 
+def _with_id(climbed: DataFrame, into: str, resolution: int) -> DataFrame:
+    """Put the id together from the base cell that `_face` sees at `_q` and `_r`, and from the steps below it."""
+    levels = range(1, resolution + 1)
+    places = product(range(len(icosahedron.frames())), _SEEN, _SEEN)
+    numbers, turns = zip(*(icosahedron.sightings().get(place, (None, None)) for place in places))
+    place = f"(_face * {len(_SEEN)} + _q - {_SEEN.start}) * {len(_SEEN)} + _r - {_SEEN.start}"
+    first_step = F.coalesce(*(f"_step_{level}" for level in levels), F.lit(0))
+    turned = climbed.withColumn("_turns", F.get(_look_up(turns, "array<int>", place), first_step))
+
+    unused_digits = (1 << _digit_shift(resolution)) - 1
+    index = F.shiftleft(_look_up(numbers, "bigint", place), _BASE_CELL_SHIFT)
+    index += _CELL_MARK | resolution << _RESOLUTION_SHIFT | unused_digits
+    for level in levels:
+        digit = _look_up(DIGITS * 2, "bigint", f"_step_{level} + _turns")
+        index += F.shiftleft(F.coalesce(digit, F.lit(0)), _digit_shift(level))
+    return turned.withColumn(into, index)
+
+
+def _with_centre(cells: DataFrame, cell: str, resolution: int) -> DataFrame:
+    """Add `_base_cell`, `_first_digit` and the `_ANCHOR_COLUMNS`, with `_east` and `_north` moved to the centre."""
+    digits = {level: f"shiftright(`{cell}`, {_digit_shift(level)}) & 7" for level in range(1, resolution + 1)}
+    fields = {
+        "_base_cell": F.shiftright(cell, _BASE_CELL_SHIFT).bitwiseAND(127),
+        "_first_digit": F.coalesce(*(F.expr(f"nullif({digit}, 0)") for digit in digits.values()), F.lit(0)),
+    }
+    work = end_step(cells.withColumns(fields))
+    work = work.withColumn("_anchor", _look_up(_anchor_table(), "array<double>", "_base_cell * 7 + _first_digit"))
+
+    # Columns that cannot be null need far less generated code.
+    anchor = {name: F.expr(f"coalesce(get(_anchor, {place}), 0D)") for place, name in enumerate(_ANCHOR_COLUMNS)}
+    east, north = anchor.pop("_east"), anchor.pop("_north")
+    for level, digit in digits.items():
+        steps = np.array([0, *(cell_step(level) * toward(DIGITS.index(value)) for value in range(1, 7))])
+        east += F.coalesce(_look_up(steps.real.tolist(), "double", digit), F.lit(0.0))
+        north += F.coalesce(_look_up(steps.imag.tolist(), "double", digit), F.lit(0.0))
+    return end_step(work.withColumns({"_east": east, "_north": north})).withColumns(anchor)
+
+
 def _anchor_table() -> list[list[float]]:
     """The `_ANCHOR_COLUMNS` per base cell and first digit: a nearby face, seen in the base cell's own directions.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, HOLDOUT, TARGET, TRAIN, USUAL_RSRP_RANGE
-from hexcast.functions import colors, metrics
+from hexcast.functions import colors, display, metrics
 from hexcast.functions.codes import BANDS, NETWORKS, TOWER_TYPES
 from hexcast.functions.keys import cell_to_string
 from hexcast.functions.numbers import clamp, position_in_range, round_half_even, scale_to_range
@@ -38,6 +38,28 @@ def map_view(features: DataFrame, observations: DataFrame, predictions: DataFram
     return features.join(actual, CELL_KEY, "left").join(predicted, CELL_KEY, "left")
 
 
+def _display_columns() -> list[Column | str]:
+    return [
+        "latitude",
+        "longitude",
+        *(round_half_even(name, 1).alias(name) for name in _ONE_PLACE),
+        "measurement_count",
+        "actual_rsrp",
+        "split",
+        "predicted_rsrp",
+        *(label.alias(name) for name, label in dominant_labels().items()),
+    ]
+
+
+def _with_error(view: DataFrame) -> DataFrame:
+    """Add `signed_error`, with its `error_band` and `error_text`."""
+    error = F.col("signed_error")
+    compared = view.withColumn("signed_error", display.signed_error(F.col("predicted_rsrp"), F.col("actual_rsrp")))
+    return compared.withColumns(
+        {"error_band": display.error_band(error), "error_text": display.format_measure(error, 2, "dBm", signed=True)}
+    )
+
+
 def map_records(view: DataFrame, grid: Grid = Grid.EQUAL_AREA) -> DataFrame:
     """The records that a map client loads.
 
@@ -45,17 +67,48 @@ def map_records(view: DataFrame, grid: Grid = Grid.EQUAL_AREA) -> DataFrame:
     holds the row's position, so that a wrongly keyed row is still drawn in the right place.
     """
     outlined = outline_cells(assign_cells(view, into="_true_cell", grid=grid), "_true_cell", grid)
-    return outlined.select(
+    return outlined.select(cell_to_string(CELL_KEY).alias("cell_hex"), "boundary", *_display_columns())
+
+
+def tooltips(view: DataFrame) -> DataFrame:
+    """The texts of each cell's tooltip, made from the same rounded values as its map record."""
+
+    def text(column: str, unit: str, places: int = 1) -> Column:
+        return display.format_measure(F.col(column), places, unit)
+
+    return _with_error(view.select(CELL_KEY, *_display_columns())).select(
         cell_to_string(CELL_KEY).alias("cell_hex"),
-        "boundary",
-        "latitude",
-        "longitude",
-        *(round_half_even(name, 1).alias(name) for name in _ONE_PLACE),
-        "measurement_count",
-        "actual_rsrp",
+        F.when(F.isnull("predicted_rsrp"), "Unpredicted").otherwise("Predicted").alias("status"),
+        text("actual_rsrp", "dBm").alias("actual_text"),
+        text("predicted_rsrp", "dBm").alias("predicted_text"),
+        "error_text",
+        "error_band",
+        text("avg_distance_to_nearest_tower", "m").alias("distance_text"),
+        text("avg_tower_count_within_500m", "/ 500m").alias("density_text"),
+        text("avg_wifi_rssi", "dBm").alias("wifi_text"),
+        text("measurement_count", "", places=0).alias("measurements_text"),
+        "network_type",
+        "tower_type",
+        "freq_band",
         "split",
+    )
+
+
+def detail_panels(view: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, each cell's signal and error, and the lengths of the two bars that compare them."""
+
+    def bar(value: str) -> Column:
+        return F.when(F.isnotnull("signed_error"), scale_to_range(F.col(value), *USUAL_RSRP_RANGE) * 100)
+
+    return _with_error(view).select(
+        *columns,
+        "actual_rsrp",
         "predicted_rsrp",
-        *(label.alias(name) for name, label in dominant_labels().items()),
+        "signed_error",
+        "error_band",
+        "error_text",
+        bar("actual_rsrp").alias("actual_pct"),
+        bar("predicted_rsrp").alias("predicted_pct"),
     )
 
 

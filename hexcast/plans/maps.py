@@ -1,10 +1,10 @@
 """The data behind the coverage map."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, TARGET, USUAL_RSRP_RANGE
-from hexcast.functions import colors, display, geojson
+from hexcast.functions import colors, geojson
 from hexcast.functions.keys import string_to_cell
 from hexcast.functions.numbers import round_half_up, scale_to_range
 from hexcast.model.registry import ModelRegistry
@@ -30,10 +30,6 @@ def _with_gaps_scored(view: DataFrame, tables: Namespace) -> DataFrame:
     )
 
 
-def _signed_error() -> Column:
-    return display.signed_error(F.col("predicted_rsrp"), F.col("actual_rsrp"))
-
-
 def export_map_view(
     spark: SparkSession, source: str, output: str | None = None, grid: Grid | None = None
 ) -> DataFrame:
@@ -111,45 +107,9 @@ def clicked_cell_details(spark: SparkSession, source: str) -> DataFrame:
     clicked = clicks.groupBy(CELL_KEY).agg(F.count_distinct("request_id").alias("click_count"))
     cells = clicked.join(tables.read("stored_features"), CELL_KEY)
     view = maps.map_view(cells, tables.read("stored_observations"), tables.read("stored_predictions"))
-
-    error = F.col("signed_error")
-
-    def bar(value: str) -> Column:
-        return F.when(error.isNotNull(), scale_to_range(F.col(value), *USUAL_RSRP_RANGE) * 100)
-
-    return _with_gaps_scored(view, tables).withColumn("signed_error", _signed_error()).select(
-        CELL_KEY,
-        "click_count",
-        "actual_rsrp",
-        "predicted_rsrp",
-        error,
-        display.error_band(error).alias("error_band"),
-        display.format_measure(error, 2, "dBm", signed=True).alias("error_text"),
-        bar("actual_rsrp").alias("actual_pct"),
-        bar("predicted_rsrp").alias("predicted_pct"),
-    )
+    return maps.detail_panels(_with_gaps_scored(view, tables), CELL_KEY, "click_count")
 
 
 def cell_tooltips(spark: SparkSession, source: str) -> DataFrame:
     """Give every cell the text of its tooltip: whether it is scored, its signal, error and features with units."""
-    records = maps.map_records(shown_view(Namespace(spark, source))).withColumn("error", _signed_error())
-
-    def text(column: str, unit: str, places: int = 1) -> Column:
-        return display.format_measure(F.col(column), places, unit)
-
-    return records.select(
-        "cell_hex",
-        F.when(F.isnull("predicted_rsrp"), "Unpredicted").otherwise("Predicted").alias("status"),
-        text("actual_rsrp", "dBm").alias("actual_text"),
-        text("predicted_rsrp", "dBm").alias("predicted_text"),
-        display.format_measure(F.col("error"), 2, "dBm", signed=True).alias("error_text"),
-        display.error_band("error").alias("error_band"),
-        text("avg_distance_to_nearest_tower", "m").alias("distance_text"),
-        text("avg_tower_count_within_500m", "/ 500m").alias("density_text"),
-        text("avg_wifi_rssi", "dBm").alias("wifi_text"),
-        text("measurement_count", "", places=0).alias("measurements_text"),
-        "network_type",
-        "tower_type",
-        "freq_band",
-        "split",
-    )
+    return maps.tooltips(shown_view(Namespace(spark, source)))

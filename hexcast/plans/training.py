@@ -2,7 +2,7 @@
 
 import dataclasses
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, CELL_MODEL, FEATURES, FIT, HOLDOUT, READING_MODEL, TARGET, TRAIN, VALIDATION
@@ -56,9 +56,12 @@ def _fit_cell_model(tables: Namespace, params: BoostingParams) -> tuple[BoostedT
     return train_regressor(_in_role(cells, FIT), FEATURES, TARGET, params), cells
 
 
-def _validate(model: BoostedTrees, rows: DataFrame, label: str) -> dict:
-    measured = rows.withColumn("prediction", predict(model)).agg(*regression_metrics(label)).first()
-    return {f"val_{name}": value for name, value in measured.asDict().items()}
+def _measure(model: BoostedTrees, rows: DataFrame, label: str) -> Row:
+    return rows.withColumn("prediction", predict(model)).agg(*regression_metrics(label)).first()
+
+
+def _named(measured: Row, prefix: str) -> dict[str, float]:
+    return {f"{prefix}_{name}": measured[name] for name in ("rmse", "mae", "r2")}
 
 
 def train_rsrp_model(
@@ -71,11 +74,11 @@ def train_rsrp_model(
     """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
     model, cells = _fit_cell_model(tables, params)
-    metrics = _validate(model, _in_role(cells, VALIDATION), TARGET)
+    validation = _measure(model, _in_role(cells, VALIDATION), TARGET)
     target = describe(cells.withColumn("split", F.lit(TRAIN)), ["split"], TARGET).drop("rows").first().asDict()
 
     registry = ModelRegistry(out, starts_from=tables)
-    version = registry.register(CELL_MODEL, model, FeatureLookup(), metrics)
+    version = registry.register(CELL_MODEL, model, FeatureLookup(), _named(validation, "val"))
     registry.promote_highest()
     out.report(
         "train_rsrp_model",
@@ -83,9 +86,9 @@ def train_rsrp_model(
             "model_version": version,
             "params": dataclasses.asdict(params),
             "target": target,
-            "fit_cells": target["count"] - metrics["val_n_scored"],
-            "validation_cells": metrics.pop("val_n_scored"),
-            **metrics,
+            "fit_cells": target["count"] - validation.n_scored,
+            "validation_cells": validation.n_scored,
+            **_named(validation, "val"),
             "split_counts": model.split_counts(),
         },
     )
@@ -116,7 +119,11 @@ def trained_feature_importance(spark: SparkSession, source: str, params: Boostin
 def train_reading_model(
     spark: SparkSession, source: str, output: str | None = None, params: BoostingParams = READING_BOOSTING
 ) -> DataFrame:
-    """Train on single readings instead of cell means, and score the readings of the cells that were held out."""
+    """Train on single readings instead of cell means, and score the readings of the cells that were held out.
+
+    Writes `training_readings` and registers the model as `reading_rsrp`. Whole cells are held out, since readings
+    of one cell are too alike to test each other.
+    """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
     features, lookup = ("latitude", "longitude", *READING_FEATURES), FeatureLookup("training_readings", "signal_id")
     readings = featured_readings(tables).withColumn("split", assign_split(F.col(CELL_KEY)))
@@ -125,12 +132,11 @@ def train_reading_model(
     train, holdout = (readings.filter(F.col("split") == split) for split in (TRAIN, HOLDOUT))
 
     model = train_regressor(train, features, "rsrp", params)
-    metrics = _validate(model, holdout, "rsrp")
+    measured = _measure(model, holdout, "rsrp")
     registry = ModelRegistry(out)
-    version = registry.register(READING_MODEL, model, lookup, metrics)
+    version = registry.register(READING_MODEL, model, lookup, _named(measured, "val"))
     registry.promote_highest()
-    holdout_metrics = {name.replace("val_", "holdout_"): value for name, value in metrics.items()}
-    out.report("train_reading_model", {"model_version": version, **holdout_metrics})
+    out.report("train_reading_model", {"model_version": version, **_named(measured, "holdout")})
 
     scored = holdout.withColumn("prediction", predict(model))
     return train.unionByName(scored, allowMissingColumns=True).drop(*features)

@@ -13,8 +13,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Jobs this short are over before the optimizing compiler could help them.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -34,7 +32,7 @@ def tiny() -> Path:
 
 @pytest.fixture(scope="session")
 def small() -> Path:
-    """A namespace with enough cells to judge a model by."""
+    """A namespace with enough cells to measure a model on."""
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

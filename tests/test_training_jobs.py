@@ -1,4 +1,4 @@
-"""The jobs that fit a model, judged by their accuracy on held-out cells and by what they leave behind."""
+"""The jobs that fit a model, tested for their accuracy on held-out cells and for what they leave behind."""
 
 import numpy as np
 import pyarrow.compute as pc
