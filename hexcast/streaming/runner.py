@@ -1,12 +1,13 @@
 """What all streaming jobs share: dropping repeated deliveries, running a query, and writing each batch once."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexcast.session import on_one_machine
 from hexcast.sources import Table
@@ -75,12 +76,14 @@ class Batch:
 def first_deliveries(stream: DataFrame, message_id: str) -> DataFrame:
     """Each message once, however often and however far apart it is delivered."""
 
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[message_id].to_numpy(), return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def first_in_chunk(ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(ids), bool)
+        first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(first)
 
     # On a stream, `dropDuplicates` removes nothing before its shuffle: all copies of an id would go to one task.
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([message_id])
+    return stream.filter(first_in_chunk.asNondeterministic()(message_id)).dropDuplicates([message_id])
 
 
 def keep_current(

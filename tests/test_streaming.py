@@ -7,7 +7,7 @@ import pytest
 
 from hexcast.jobs import JOBS
 from hexcast.sources import Namespace
-from hexcast.streaming.runner import Pace
+from hexcast.streaming.runner import Pace, first_deliveries
 from tests.statements import STREAMING
 from tests.support import (
     assert_same_rows,
@@ -97,3 +97,13 @@ def test_a_running_stream_takes_in_files_as_they_arrive(spark, odd, tmp_path):
             for query in spark.streams.active:
                 query.stop()
     assert_same_rows(running.result(), run_sql(STREAMING[job], odd))
+
+
+def test_copies_of_a_message_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, id, -1) AS id").write.parquet(str(tmp_path / "in"))
+    once = first_deliveries(spark.readStream.schema("id long").parquet(str(tmp_path / "in")), "id")
+    query = once.writeStream.format("noop").trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state"))
+    query.awaitTermination()
+    progress = query.recentProgress[0]
+    assert progress.sink.numOutputRows == 20_001
+    assert progress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
