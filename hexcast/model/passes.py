@@ -63,6 +63,7 @@ class Pass:
         return by_tree.applyInArrow(lambda parts: self._decide(parts), from_arrow_schema(_DECISIONS))
 
     def _sum_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row of sums per growing tree, and one for all shaped trees together under the number of the first."""
         sums = defaultdict(int)
         for bins, labels in read_blocks(batches):
             residuals = np.rint((labels - self.finished.total(bins)) / self.unit)
@@ -75,6 +76,7 @@ class Pass:
             yield pa.record_batch({"tree": [tree], "sums": [values.tobytes()]})
 
     def _decide(self, parts: pa.Table) -> pa.Table:
+        """Add up the tasks' sums for one tree, and draw the conclusions."""
         tree = parts["tree"][0].as_py()
         decided = self._leaf_values(_total(parts)) if tree < self.shaped else self._best_splits(tree, _total(parts))
         nothing = pa.nulls(len(decided["leaf"]))
