@@ -16,6 +16,15 @@ _BLOCKS = _LAYOUT | frozenset(
     "p h1 h2 h3 h4 h5 h6 hr pre blockquote ul ol li dl dt dd table caption tr th figure figcaption details summary "
     "address fieldset nav menu header footer aside form dialog".split()
 )
+# Elements whose end tag may be left out, and the start tags that then end them. Any block ends a `p`.
+_ENDED_BY = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th", "tr"),
+    "th": ("td", "th", "tr"),
+    "tr": ("tr",),
+}
 # Words by which the class, id or role of an element says that it is not the article.
 _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination header masthead banner footer contentinfo "
@@ -121,8 +130,7 @@ class _LineReader:
             self._break_line()
         elif name in _BLOCKS:
             self._end_line()
-            block = self._open[-1].block
-            if block == "p" or (block == name and name in ("li", "dt", "dd", "td", "th")):
+            while (block := self._open[-1].block) == "p" or name in _ENDED_BY.get(block, ()):
                 self.close(block)
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
             self._open.append(self._child(name, attributes))
