@@ -23,6 +23,8 @@ _FILLER = (
     "This program is distributed under the GNU GPL (version 2.1) or CC BY-SA 3.0.",
     "internationalization Donaudampfschifffahrt WARNING!! README && configuration ### documentation",
 )
+# The first code points of some alphabets that the corpus sample may lack: Greek, Cyrillic, Arabic and Han.
+_OTHER_ALPHABETS = (0x3B1, 0x430, 0x627, 0x4E00)
 
 Example = tuple[str, list[tuple[int, int]]]
 
@@ -33,6 +35,7 @@ class ExampleWriter:
     def __init__(self, background: Sequence[str], seed: int):
         self._lines = [words for line in (*background, *_FILLER) if (words := line.split())]
         self._chance = random.Random(seed)
+        self._alphabets = ["".join(map(chr, range(first, first + 20))) for first in (ord("a"), *_OTHER_ALPHABETS)]
 
     def files(self, count: int) -> Iterator[Example]:
         """Texts with the spans of their secrets: prose, and settings files with one value a line."""
@@ -110,6 +113,10 @@ class ExampleWriter:
         return "".join(filter(str.isalpha, word)).lower() or "item"
 
     def _words(self, most: int) -> str:
+        """A stretch of the corpus, or now and then of random words, so that being unknown makes no word suspect."""
         line = self._chance.choice(self._lines)
+        if self._chance.random() < 0.25:
+            alphabet = self._chance.choice(self._alphabets) + self._chance.choice(("", string.ascii_lowercase * 4))
+            line = [self._random(alphabet, 1, 24) + self._chance.choice(["", "", "", "", ".", ","]) for _ in range(20)]
         first = self._chance.randrange(len(line))
         return " ".join(line[first : first + self._chance.randint(0, most)])
