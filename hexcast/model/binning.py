@@ -4,50 +4,54 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexcast.model.trees import to_bins
-
-# Values that differ by less than one part in this many may be counted as one.
-_PRECISION = 2**15
+from hexcast.model.trees import Scorer, to_bins
+from hexcast.operators.statistics import rank_values
 
 
 def bin_borders(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[np.ndarray]:
     """For each feature, the upper ends of at most `max_bins` bins that hold about equally many rows.
 
-    Values are counted in narrow logarithmic buckets, whose number depends on their range and not on the rows.
-    Unlike a quantile sketch, that gives the same borders for any order and partitioning.
+    Bins follow from exact ranks, so neither a feature's scale and offset nor the order of the rows affect them.
     """
-    value = F.col("value")
     values = rows.select(F.posexplode(F.array(*features)).alias("feature", "value")).dropna()
-    bucket = F.signum(value), F.floor(F.log(F.abs(value)) * _PRECISION)
-    buckets = values.groupBy("feature", *bucket).agg(F.count("*").alias("rows"), F.max(value).alias("top"))
-
-    # Going by the middle of each bucket gives a very common value a bin of its own.
-    feature = Window.partitionBy("feature")
-    middle = F.sum("rows").over(feature.orderBy("top")) - F.col("rows") / 2
-    binned = buckets.withColumn("bin", F.floor(middle / F.sum("rows").over(feature) * max_bins))
-    borders = binned.groupBy("feature", "bin").agg(F.max("top").alias("border"))
+    # Going by the middle of its ranks gives a very common value a bin of its own.
+    middle = F.col("up_to_here") - F.col("times") / 2
+    binned = rank_values(values, ["feature"], "value").select(
+        "group.feature", "value", F.floor(middle / F.col("count") * max_bins).alias("bin")
+    )
+    borders = binned.groupBy("feature", "bin").agg(F.max("value").alias("border"))
     found = dict(borders.groupBy("feature").agg(F.collect_list("border")).collect())
     return [np.sort(found.get(place, [0.0])) for place in range(len(features))]
 
 
 def to_blocks(rows: DataFrame, borders: Sequence[np.ndarray]) -> DataFrame:
-    """One compact row per Arrow batch of `rows`, whose columns are the label and then the features."""
+    """One compact row per Arrow batch of `rows`, whose columns are the residual and then the features."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            residuals, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
             bins = to_bins(columns, borders).astype(np.uint8)
-            yield pa.record_batch({"bins": [bins.tobytes()], "labels": [labels.tobytes()]})
+            yield pa.record_batch({"bins": [bins.tobytes()], "residuals": [residuals.tobytes()]})
+
+    return rows.mapInArrow(pack, "bins binary, residuals binary")
+
 
-    return rows.mapInArrow(pack, "bins binary, labels binary")
+def read_block(bins: bytes, residuals: bytes, trees: Scorer) -> tuple[np.ndarray, np.ndarray]:
+    """The bins of a block, as features x rows, and what `trees` leave of its residuals."""
+    values = np.frombuffer(residuals)
+    matrix = np.frombuffer(bins, np.uint8).reshape(-1, len(values))
+    return matrix, values - trees.total(matrix)
 
 
-def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The bins of each block, as features x rows, and its labels."""
-    for batch in batches:
-        for bins, labels in zip(batch["bins"], batch["labels"]):
-            values = np.frombuffer(labels.as_buffer())
-            yield np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(values)), values
+def subtract_trees(blocks: DataFrame, trees: Scorer) -> DataFrame:
+    """The blocks with the predictions of `trees` taken out of their residuals."""
+
+    def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left = [read_block(**block, trees=trees)[1].tobytes() for block in batch.to_pylist()]
+            yield pa.record_batch({"bins": batch["bins"], "residuals": left})
+
+    return blocks.mapInArrow(subtract, blocks.schema)

@@ -1,18 +1,14 @@
 """Distributed gradient boosting with squared error (Friedman, 2001).
 
-The rows stay on the executors, binned to one byte per feature, and every pass over them is one Spark job.
+The rows stay on the executors, binned to one byte per feature. Every level of every tree is one pass over them, and
+every split is chosen from the residuals that all earlier trees leave. Unlike MLlib's `GBTRegressor`, this learns where
+null features go, shrinks the first tree like the others, and takes its bins from all rows rather than a sample.
 
-MLlib's `GBTRegressor` makes a pass per level of every tree, a thousand for 200 trees, and cannot route null
-features. Here trees grow in overlapping waves instead: each pass starts a few trees, deepens those under way and
-finishes the oldest, so 200 trees take two dozen. Only the shape of a tree is chosen from residuals that lag
-behind. Its leaf values are fitted to the exact residuals of all earlier trees, as in ordinary boosting.
-
-Tasks keep nothing between passes, so lineage does not grow and a lost executor costs only its cached blocks. The
-model is the same for any order and partitioning of the rows.
+The residuals are written to shared storage every few trees. So a pass scores only the trees since then, lineage does
+not grow, and a lost executor costs one read of its blocks.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,19 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.domain import SEED
-from hexcast.model.binning import bin_borders, to_blocks
-from hexcast.model.growing import GrowingTree
+from hexcast.model.binning import bin_borders, subtract_trees, to_blocks
+from hexcast.model.growing import GrowingTree, settled
 from hexcast.model.passes import Pass
-from hexcast.model.trees import BoostedTrees, Node, Scorer, flatten
+from hexcast.model.trees import BoostedTrees, Scorer, flatten
+from hexcast.sources.scratch import materialize, temporary_steps
 
 # A task's histograms are as large for few rows as for many, so tasks should be neither tiny nor more than needed.
-_MIN_TASK_ROWS = 8_000
+_MIN_TASK_ROWS = 16_000
 _MAX_TASK_ROWS = 4_000_000
 
+_TREES_PER_WRITE = 25
+
+
+class NothingToLearn(ValueError):
+    """There is no labelled row to fit a model to."""
+
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Size and pace of a model. Fewer `trees_per_pass` take more passes and fit a little better."""
+    """Size and pace of a model."""
 
     rounds: int = 200
     learning_rate: float = 0.05
@@ -41,7 +44,6 @@ class BoostingParams:
     feature_fraction: float = 0.8
     min_leaf_rows: int = 20
     max_bins: int = 254
-    trees_per_pass: int = 12
     seed: int = SEED
 
     def __post_init__(self):
@@ -49,13 +51,8 @@ class BoostingParams:
             raise ValueError("max_bins must be from 2 to 254")
         if not (0 < self.learning_rate <= 1 and 0 < self.feature_fraction <= 1):
             raise ValueError("learning_rate and feature_fraction must be above 0 and at most 1")
-        if min(self.rounds, self.max_leaves - 1, self.min_leaf_rows, self.trees_per_pass) < 1:
-            raise ValueError("rounds, min_leaf_rows and trees_per_pass must be at least 1, max_leaves at least 2")
-
-    def leaves_by_step(self, growth: float = 1.8) -> list[int]:
-        """The leaves that a tree may have after each pass. As they less than double, only the best are split."""
-        steps = min(math.ceil(math.log(self.max_leaves, growth)), self.max_leaves - 1)
-        return [math.ceil(self.max_leaves ** (step / steps)) for step in range(1, steps + 1)]
+        if min(self.rounds, self.max_leaves - 1, self.min_leaf_rows) < 1:
+            raise ValueError("rounds and min_leaf_rows must be at least 1, max_leaves at least 2")
 
 
 def train_regressor(
@@ -65,68 +62,43 @@ def train_regressor(
 
     `rows` is read three times, so pass a stored table rather than a long computation.
     """
+    spark = rows.sparkSession
     rows = rows.dropna(subset=label).select(*(F.col(name).cast("double") for name in (label, *features)))
-    count, mean, spread = rows.agg(F.count("*"), F.avg(label), F.max(label) - F.min(label)).first()
+    count, mean = rows.agg(F.count("*"), F.avg(label)).first()
     if not count:
-        raise ValueError(f"there is no row with a value of {label} to learn from")
-    unit = _residual_unit(spread, count)
-    base_score = round(mean / unit) * unit
-    borders = bin_borders(rows, features, params.max_bins)
-
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+        raise NothingToLearn(f"there is no row with a value of {label} to learn from")
+    base_score, cores = float(settled(mean)), spark.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(count / _MIN_TASK_ROWS)), math.ceil(count / _MAX_TASK_ROWS))
-    centred = rows.withColumn(label, F.col(label) - base_score)
-    blocks = to_blocks(centred.repartition(tasks), borders).persist()
+
+    with temporary_steps(spark):
+        borders = bin_borders(rows, features, params.max_bins)
+        trees = _seedlings(features, borders, params)
+        blocks = to_blocks(rows.withColumn(label, F.col(label) - base_score).repartition(tasks), borders)
+        for first in range(0, len(trees), _TREES_PER_WRITE):
+            written = materialize(blocks)
+            grown = _grow(trees[first : first + _TREES_PER_WRITE], written, borders, params.learning_rate)
+            blocks = subtract_trees(written, grown)
+    nodes = [tree.nodes(params.learning_rate) for tree in trees]
+    return BoostedTrees(tuple(features), base_score, nodes, range(1, len(trees) + 1))
+
+
+def _seedlings(features: Sequence[str], borders: list[np.ndarray], params: BoostingParams) -> list[GrowingTree]:
+    """A tree of one leaf for every round, each with its own draw of the features."""
+    random, drawn = np.random.default_rng(params.seed), max(1, round(params.feature_fraction * len(features)))
+    draws = (np.sort(random.choice(len(features), drawn, replace=False)).tolist() for _ in range(params.rounds))
+    return [GrowingTree(features, borders, allowed, params.max_leaves, params.min_leaf_rows) for allowed in draws]
+
+
+def _grow(trees: list[GrowingTree], blocks: DataFrame, borders: list[np.ndarray], learning_rate: float) -> Scorer:
+    """Grow the trees one after the other, and return what they predict together."""
+    cached, finished = blocks.rdd.map(tuple).persist(), []
     try:
-        trees = _boost(blocks, tasks, features, borders, unit, params)
+        for tree in trees:
+            recent = Scorer(finished, borders)
+            while tree.wanted:
+                growing = Scorer([tree.numbered()], borders)
+                tree.grow(Pass(recent=recent, growing=growing, wanted=tree.wanted, allowed=tree.allowed).run(cached))
+            finished.append(flatten(tree.nodes(learning_rate), tree.features))
     finally:
-        blocks.unpersist()
-    return BoostedTrees(tuple(features), base_score, trees, range(1, len(trees) + 1))
-
-
-def _residual_unit(spread: float, count: int) -> float:
-    """The finest step at which a block's residuals add up exactly in a double, and all rows' in 64 bits."""
-    digits = min(36, 60 - count.bit_length())
-    return 2.0 ** (math.frexp(spread)[1] - digits)
-
-
-def _boost(
-    blocks: DataFrame,
-    tasks: int,
-    features: Sequence[str],
-    borders: list[np.ndarray],
-    unit: float,
-    params: BoostingParams,
-) -> list[list[Node]]:
-    random = np.random.default_rng(params.seed)
-    features_per_tree = max(1, round(params.feature_fraction * len(features)))
-    leaves_by_step = params.leaves_by_step()
-    finished, flat, under_way = [], [], []
-
-    while len(finished) < params.rounds:
-        for _ in range(min(params.trees_per_pass, params.rounds - len(finished) - len(under_way))):
-            allowed = np.sort(random.choice(len(features), features_per_tree, replace=False))
-            under_way.append(GrowingTree(features, borders, allowed.tolist()))
-        work = Pass(
-            finished=Scorer(flat, borders),
-            under_way=Scorer([tree.numbered() for tree in under_way], borders),
-            leaf_counts=[tree.leaf_count for tree in under_way],
-            allowed=[tree.allowed for tree in under_way],
-            shaped=sum(tree.steps == len(leaves_by_step) for tree in under_way),
-            unit=unit,
-            learning_rate=params.learning_rate,
-            min_leaf_rows=params.min_leaf_rows,
-        )
-        # One row per leaf of the trees under way: a few hundred, however many rows there are to learn from.
-        leaves = defaultdict(list)
-        for leaf in sorted(work.run(blocks, tasks).collect()):
-            leaves[leaf.tree].append(leaf)
-
-        for place, tree in enumerate(under_way):
-            if place < work.shaped:
-                finished.append(tree.with_leaf_values([leaf.value for leaf in leaves[place]]))
-                flat.append(flatten(finished[-1], features))
-            else:
-                tree.grow(leaves[place], leaves_by_step[tree.steps])
-        under_way = under_way[work.shaped :]
-    return finished
+        cached.unpersist()
+    return Scorer(finished, borders)

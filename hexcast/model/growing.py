@@ -1,47 +1,96 @@
-"""A regression tree under construction. It sees no rows, only the splits that a pass over them proposes."""
+"""A regression tree under construction. It sees no rows, only the histograms that passes over them bring."""
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Row
 
 from hexcast.model.trees import FlatTree, Node, flatten
 
+_SIGNIFICANT_BITS = 30
+
+
+def settled(values: np.ndarray | float) -> np.ndarray:
+    """Values without their last few digits, which depend on the order in which a sum's terms were added."""
+    fraction, exponent = np.frexp(values)
+    return np.ldexp(np.rint(np.ldexp(fraction, _SIGNIFICANT_BITS)), exponent - _SIGNIFICANT_BITS)
+
 
 class GrowingTree:
-    """Starts as one leaf, and splits only on the `allowed` places of `features`, at their bin `borders`."""
+    """Starts as one leaf, and splits only on the `allowed` places of `features`, at their bin `borders`.
+
+    It grows a level per pass, to any depth, until it has `max_leaves` or no split gains anything. `wanted` lists the
+    leaves whose histograms it needs next, and is empty once it is complete.
+    """
 
-    def __init__(self, features: Sequence[str], borders: Sequence[np.ndarray], allowed: Sequence[int]):
-        self._features, self._borders = features, borders
+    def __init__(
+        self,
+        features: Sequence[str],
+        borders: Sequence[np.ndarray],
+        allowed: Sequence[int],
+        max_leaves: int,
+        min_leaf_rows: int,
+    ):
+        self.features, self._borders = features, borders
+        self._max_leaves, self._min_leaf_rows = max_leaves, min_leaf_rows
         self.allowed = list(allowed)
-        self.steps = 0
+        self.wanted = [0]
         self._nodes = [Node()]
         self._leaves = [0]
+        self._means = [0.0]
+        self._before_split: dict[int, np.ndarray] = {}
+
+    def nodes(self, learning_rate: float) -> list[Node]:
+        """The tree, each leaf predicting that share of the mean residual of its rows."""
+        return self._with_leaf_values(learning_rate * settled(np.array(self._means)))
+
+    def numbered(self) -> FlatTree:
+        """The tree with each leaf's number as its value, so that scoring a row tells its leaf."""
+        return flatten(self._with_leaf_values(range(len(self._leaves))), self.features)
 
-    @property
-    def leaf_count(self) -> int:
-        """How many leaves the tree has now."""
-        return len(self._leaves)
+    def grow(self, histograms: np.ndarray) -> None:
+        """Given the histograms of the `wanted` leaves, split these and their siblings, best first."""
+        siblings = [whole - half for whole, half in zip(self._before_split.values(), histograms)]
+        leaves, histograms = [*self._before_split, *self.wanted], np.stack([*siblings, *histograms])
+        proposals = sorted(zip(self._best_splits(histograms), leaves, histograms), key=lambda found: -found[0][0].gain)
 
-    def with_leaf_values(self, values: Sequence[float]) -> list[Node]:
-        """The nodes of the tree, with one value for each leaf in turn."""
+        self.wanted, self._before_split = [], {}
+        for (split, left_mean, right_mean), leaf, histogram in proposals[: self._max_leaves - len(self._leaves)]:
+            if split.gain > 0:
+                left, right = len(self._nodes), len(self._nodes) + 1
+                self._nodes[self._leaves[leaf]] = split._replace(left_child=left, right_child=right)
+                self._nodes += [Node(), Node()]
+                self.wanted.append(len(self._leaves))
+                self._leaves[leaf], self._means[leaf], self._before_split[leaf] = left, left_mean, histogram
+                self._leaves.append(right)
+                self._means.append(right_mean)
+        if len(self._leaves) == self._max_leaves:
+            self.wanted = []
+
+    def _best_splits(self, histograms: np.ndarray) -> list[tuple[Node, float, float]]:
+        """For each leaf, the split with the greatest fall in squared error, and the mean residual on either side."""
+        border_counts = np.array([len(self._borders[feature]) for feature in self.allowed])
+        # A feature has a bin up to each border, one beyond the last, and one for missing values.
+        missing = histograms[:, :, np.arange(len(self.allowed)), border_counts + 1]
+        is_border = np.arange(histograms.shape[-1]) < border_counts[:, None]
+        takes_missing, place, border = np.nonzero([is_border, is_border & missing[:, 0].any(axis=0)[:, None]])
+
+        left = histograms.cumsum(axis=3)[:, :, place, border] + missing[:, :, place] * takes_missing
+        right = histograms[:, :, 0].sum(axis=2, keepdims=True) - left
+        left_mean, right_mean = (side[:, 1] / np.maximum(side[:, 0], 1) for side in (left, right))
+        gains = (left_mean - right_mean) ** 2 * left[:, 0] * right[:, 0] / (left[:, 0] + right[:, 0])
+        gains = settled(np.where(np.minimum(left[:, 0], right[:, 0]) >= self._min_leaf_rows, gains, 0))
+
+        splits = []
+        for leaf, best in enumerate(gains.argmax(axis=1)):
+            feature, saw_missing = self.allowed[place[best]], missing[leaf, 0, place[best]] > 0
+            # A leaf that saw no missing value sends future ones the way most of its rows go.
+            missing_left = takes_missing[best] if saw_missing else left[leaf, 0, best] >= right[leaf, 0, best]
+            test = self.features[feature], float(self._borders[feature][border[best]]), bool(missing_left)
+            splits.append((Node(*test, gain=float(gains[leaf, best])), left_mean[leaf, best], right_mean[leaf, best]))
+        return splits
+
+    def _with_leaf_values(self, values: Sequence[float]) -> list[Node]:
         nodes = list(self._nodes)
         for place, value in zip(self._leaves, values, strict=True):
             nodes[place] = Node(leaf_value=float(value))
         return nodes
-
-    def numbered(self) -> FlatTree:
-        """The tree with each leaf's number as its value, so that scoring a row tells its leaf."""
-        return flatten(self.with_leaf_values(range(self.leaf_count)), self._features)
-
-    def grow(self, proposals: Sequence[Row], max_leaves: int) -> None:
-        """Carry out the proposed splits that gain most, until the tree has `max_leaves`."""
-        useful = sorted((split for split in proposals if split.gain > 0), key=lambda split: (-split.gain, split.leaf))
-        for split in useful[: max_leaves - self.leaf_count]:
-            left, right = len(self._nodes), len(self._nodes) + 1
-            test = self._features[split.feature], float(self._borders[split.feature][split.bin]), split.missing_left
-            self._nodes[self._leaves[split.leaf]] = Node(*test, left, right, split.gain)
-            self._nodes += [Node(), Node()]
-            self._leaves[split.leaf] = left
-            self._leaves.append(right)
-        self.steps += 1

@@ -1,161 +1,53 @@
 """One pass of training over all rows, as one Spark job.
 
-Each task sums the residuals of its rows into a histogram per tree. These are shuffled by tree and added up, and
-the receiving task finds the best split of every leaf. What comes back is one short row per leaf.
-
-Residuals are summed as whole multiples of a small `unit`, so no sum depends on the order of its terms.
+Each task sums the residuals of its rows per leaf, feature and bin. What it sends on has the same size for any number
+of rows. A pass works on an RDD because a model takes a thousand, and planning a query for each would double their time.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark import RDD
 
-from hexcast.model.binning import read_blocks
+from hexcast.model.binning import read_block
 from hexcast.model.trees import Scorer
 
-# No task adds up more than this many histograms of one tree; more are first added up in groups.
-_FAN_IN = 64
+BINS = 256
 
-_DECISIONS = pa.schema(
-    {
-        "tree": pa.int64(),
-        "leaf": pa.int64(),
-        "feature": pa.int64(),
-        "bin": pa.int64(),
-        "missing_left": pa.bool_(),
-        "gain": pa.float64(),
-        "value": pa.float64(),
-    }
-)
+# No process adds up more than about this many histograms; more are first added up in groups on the executors.
+_FAN_IN = 64
 
 
 @dataclass(frozen=True)
 class Pass:
-    """The work of one pass.
+    """The work of one pass: the histograms of the `allowed` features in the `wanted` leaves of the tree `growing`.
 
-    Of the trees `under_way`, the first `shaped` have all their splits and now get their leaf values. The others
-    get a proposal for the next split of each leaf, on one of their `allowed` features.
+    `recent` holds the finished trees that the residuals in the blocks do not take in yet.
     """
 
-    finished: Scorer
-    under_way: Scorer
-    leaf_counts: list[int]
-    allowed: list[list[int]]
-    shaped: int
-    unit: float
-    learning_rate: float
-    min_leaf_rows: int
-
-    def run(self, blocks: DataFrame, tasks: int) -> DataFrame:
-        """One row per `tree` and `leaf`: its `value`, or its best split's `feature`, `bin`, side and `gain`."""
-        sums = blocks.mapInArrow(self._sum_blocks, "tree long, sums binary")
-        while tasks > _FAN_IN:
-            tasks = math.ceil(tasks / _FAN_IN)
-            sums = sums.groupBy("tree", F.pmod(F.spark_partition_id(), F.lit(tasks))).applyInArrow(_merge, sums.schema)
-        by_tree = sums.repartition(min(tasks, len(self.leaf_counts)), "tree").groupBy("tree")
-        return by_tree.applyInArrow(lambda parts: self._decide(parts), from_arrow_schema(_DECISIONS))
-
-    def _sum_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row of sums per growing tree, and one for all shaped trees together under the number of the first."""
-        sums = defaultdict(int)
-        for bins, labels in read_blocks(batches):
-            residuals = np.rint((labels - self.finished.total(bins)) / self.unit)
-            leaves = self.under_way.leaf_values(bins).T.astype(np.intp, order="C")
-            if self.shaped:
-                sums[0] += self._overlaps(leaves[: self.shaped], residuals)
-            for tree in range(self.shaped, len(leaves)):
-                sums[tree] += self._histogram(tree, leaves[tree], bins, residuals)
-        for tree, values in sums.items():
-            yield pa.record_batch({"tree": [tree], "sums": [values.tobytes()]})
-
-    def _decide(self, parts: pa.Table) -> pa.Table:
-        """Add up the tasks' sums for one tree, and draw the conclusions."""
-        tree = parts["tree"][0].as_py()
-        decided = self._leaf_values(_total(parts)) if tree < self.shaped else self._best_splits(tree, _total(parts))
-        nothing = pa.nulls(len(decided["leaf"]))
-        return pa.table([decided.get(name, nothing) for name in _DECISIONS.names], schema=_DECISIONS)
-
-    def _width(self, feature: int) -> int:
-        """A feature has a bin up to each border, one beyond the last, and one for missing values."""
-        return len(self.finished.borders[feature]) + 2
-
-    def _histogram(self, tree: int, leaves: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """Row counts and residual sums, as 2 x leaves x the bins of all allowed features side by side."""
-        leaf_count, per_feature = self.leaf_counts[tree], []
-        for feature in self.allowed[tree]:
-            width = self._width(feature)
-            slots = leaves * width + bins[feature]
-            both = [np.bincount(slots, weights, leaf_count * width) for weights in (None, residuals)]
-            per_feature.append(np.array(both, np.int64).reshape(2, leaf_count, width))
-        return np.concatenate(per_feature, axis=2)
-
-    def _best_splits(self, tree: int, histogram: np.ndarray) -> dict[str, np.ndarray]:
-        features, leaves = np.array(self.allowed[tree]), np.arange(self.leaf_counts[tree])
-        in_label_units = histogram.reshape(2, len(leaves), -1) * np.array([1, self.unit]).reshape(2, 1, 1)
-        per_feature = np.split(in_label_units, np.cumsum([self._width(feature) for feature in features])[:-1], axis=2)
-        options = (_best_border(part, self.min_leaf_rows) for part in per_feature)
-        gain, border, missing_left = (np.stack(values) for values in zip(*options))
-        best = gain.argmax(axis=0)
-        return {
-            "tree": np.full_like(leaves, tree),
-            "leaf": leaves,
-            "feature": features[best],
-            "bin": border[best, leaves],
-            "missing_left": missing_left[best, leaves],
-            "gain": gain[best, leaves],
-        }
-
-    def _overlaps(self, leaves: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """A line for each leaf of the shaped trees: the rows that it shares with each leaf up to itself, and in
-        the last column its residual sum."""
-        starts = np.cumsum([0, *self.leaf_counts[: self.shaped]])
-        overlaps = np.zeros((starts[-1], starts[-1] + 1), np.int64)
-        for tree, own in enumerate(leaves):
-            lines = overlaps[starts[tree] : starts[tree + 1]]
-            slots = own * lines.shape[1] + leaves[: tree + 1] + starts[: tree + 1, None]
-            lines += np.bincount(slots.ravel(), minlength=lines.size).reshape(lines.shape)
-            lines[:, -1] = np.bincount(own, residuals, len(lines))
-        return overlaps
-
-    def _leaf_values(self, overlaps: np.ndarray) -> dict[str, np.ndarray]:
-        """Fit the leaves in order. The rows that two share tell how much the earlier has already explained."""
-        counts = self.leaf_counts[: self.shaped]
-        values = np.zeros(sum(counts))
-        for leaf, line in enumerate(overlaps.reshape(len(values), -1)):
-            values[leaf] = self.learning_rate * (line[-1] * self.unit - (line[:-1] * values).sum()) / line[leaf]
-        leaves = np.concatenate([np.arange(count) for count in counts])
-        return {"tree": np.repeat(np.arange(self.shaped), counts), "leaf": leaves, "value": values}
-
-
-def _total(parts: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(part.as_buffer(), np.int64) for part in parts["sums"])
-
-
-def _merge(parts: pa.Table) -> pa.Table:
-    return pa.table({"tree": parts["tree"][:1], "sums": [_total(parts).tobytes()]})
-
-
-def _best_border(histogram: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each leaf: the greatest fall in squared error, its border, and whether missing values then go left."""
-    missing = histogram[:, :, -1:]
-    below = histogram[:, :, :-2].cumsum(axis=2)
-    rows, total = histogram.sum(axis=2, keepdims=True)
-    left_rows, left_total = np.concatenate([below, below + missing], axis=2) if missing.any() else below
-
-    right_rows = rows - left_rows
-    large_enough = np.minimum(left_rows, right_rows) >= min_leaf_rows
-    gain = np.zeros_like(left_total)
-    np.divide((left_total * rows - total * left_rows) ** 2, rows * left_rows * right_rows, gain, where=large_enough)
-
-    best = np.arange(len(gain)), gain.argmax(axis=1)
-    took_missing, border = np.divmod(best[1], below.shape[2])
-    # A leaf that saw no missing value sends future ones the way most of its rows go.
-    missing_left = np.where(missing[0, :, 0] > 0, took_missing > 0, left_rows[best] >= right_rows[best])
-    return gain[best], border, missing_left
+    recent: Scorer
+    growing: Scorer
+    wanted: list[int]
+    allowed: list[int]
+
+    def run(self, blocks: RDD) -> np.ndarray:
+        """Row counts and residual sums, as leaves x 2 x features x bins."""
+        depth = max(math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)), 1)
+        sums = blocks.mapPartitions(self._sum_blocks)
+        return sums.treeReduce(add, depth) if depth > 1 else sum(sums.collect())
+
+    def _sum_blocks(self, blocks: Iterable[tuple[bytes, bytes]]) -> Iterator[np.ndarray]:
+        sums = np.zeros((len(self.wanted), 2, len(self.allowed), BINS))
+        for block in blocks:
+            bins, residuals = read_block(*block, self.recent)
+            leaves = self.growing.total(bins).astype(np.intp)
+            rows = np.flatnonzero(np.isin(leaves, self.wanted))
+            firsts, residuals = np.searchsorted(self.wanted, leaves[rows]) * BINS, residuals[rows]
+            for place, feature in enumerate(self.allowed):
+                slots = firsts + bins[feature, rows]
+                for measure, weights in enumerate((None, residuals)):
+                    sums[:, measure, place] += np.bincount(slots, weights, len(sums) * BINS).reshape(-1, BINS)
+        yield sums

@@ -10,16 +10,14 @@ from hexcast.sources.scratch import materialize
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def describe(
-    rows: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, float] = QUARTILES
-) -> DataFrame:
-    """Per group: `rows`, and over the non-null values `count`, `mean`, `stddev`, `min`, `max` and the quantiles.
+def rank_values(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """Each different `value` of each `group`: how many `times` it occurs and how many values lie `up_to_here`, with
+    the group's `count` and `mean`. Null has a row but no rank.
 
-    Quantiles are exact and interpolate linearly. Spark's `percentile` would gather all distinct values of a
-    group in one task. Here they are sorted into slices across the cluster, and a value's rank is its rank within
-    its slice plus the size of the slices before it.
+    A window over a group would sort it in one task. Here the values are sorted into slices across the cluster, and a
+    value's rank is its rank within its slice plus the size of the slices before it.
     """
-    value, times, count = F.col("value"), F.col("times"), F.col("count")
+    value, times = F.col("value"), F.col("times")
     weight = F.when(value.isNotNull(), times).otherwise(0)
     tallies = rows.groupBy(F.struct(*by).alias("group"), F.col(column).alias("value")).agg(F.count("*").alias("times"))
     # Two branches read the slices and must agree on their borders, so the slices are written first.
@@ -35,7 +33,19 @@ def describe(
         F.try_divide(F.sum("total").over(whole_group), F.sum("size").over(whole_group)).alias("mean"),
     )
     in_slice = F.sum(weight).over(Window.partitionBy("group", "slice").orderBy("value"))
-    ranked = sliced.join(slices, ["group", "slice"]).withColumn("up_to_here", F.col("before") + in_slice)
+    return sliced.join(slices, ["group", "slice"]).withColumn("up_to_here", F.col("before") + in_slice)
+
+
+def describe(
+    rows: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, float] = QUARTILES
+) -> DataFrame:
+    """Per group: `rows`, and over the non-null values `count`, `mean`, `stddev`, `min`, `max` and the quantiles.
+
+    Quantiles are exact and interpolate linearly. Spark's `percentile` would gather all distinct values of a
+    group in one task.
+    """
+    value, times, count = F.col("value"), F.col("times"), F.col("count")
+    ranked = rank_values(rows, by, column)
 
     def quantile(fraction: float) -> Column:
         place = (count - 1) * fraction

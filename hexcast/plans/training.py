@@ -1,6 +1,7 @@
 """Preparing training data, training models and keeping the registry."""
 
 import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from hexcast.domain import CELL_KEY, CELL_MODEL, FEATURES, FIT, HOLDOUT, READING
 from hexcast.functions.metrics import regression_metrics
 from hexcast.functions.splits import assign_split, validation_split
 from hexcast.model import inspection
-from hexcast.model.boosting import BoostingParams, train_regressor
+from hexcast.model.boosting import BoostingParams, NothingToLearn, train_regressor
 from hexcast.model.registry import FeatureLookup, ModelRegistry, tree_rows
 from hexcast.model.scoring import predict
 from hexcast.model.trees import BoostedTrees
@@ -18,12 +19,13 @@ from hexcast.operators.joins import lookup_features
 from hexcast.operators.statistics import describe
 from hexcast.plans.inputs import featured_readings, labelled_cells, select_split
 from hexcast.sources import Namespace, materialize
+from hexcast.sources.namespace import log
 from hexcast.sources.schemas import literal_rows
 
 CELL_BOOSTING = BoostingParams()
 
 # There are many readings to a cell and each is noisy, so a small model learns what there is to learn.
-READING_BOOSTING = BoostingParams(rounds=40, learning_rate=0.15, trees_per_pass=5)
+READING_BOOSTING = BoostingParams(rounds=40, learning_rate=0.15)
 
 
 def split_cells(spark: SparkSession, source: str) -> DataFrame:
@@ -50,10 +52,18 @@ def _in_role(cells: DataFrame, role: str) -> DataFrame:
     return cells.filter(F.col("cell_role") == role)
 
 
-def _fit_cell_model(tables: Namespace, params: BoostingParams) -> tuple[BoostedTrees, DataFrame]:
+def _fit(rows: DataFrame, features: Sequence[str], label: str, params: BoostingParams) -> BoostedTrees | None:
+    try:
+        return train_regressor(rows, features, label, params)
+    except NothingToLearn as reason:
+        log.warning("no model was trained: %s", reason)
+        return None
+
+
+def _fit_cell_model(tables: Namespace, params: BoostingParams) -> tuple[BoostedTrees | None, DataFrame]:
     """A model of the cells that are there to be fitted, and all training cells with their `cell_role`."""
     cells = materialize(labelled_cells(tables, TRAIN).withColumn("cell_role", validation_split(F.col(CELL_KEY))))
-    return train_regressor(_in_role(cells, FIT), FEATURES, TARGET, params), cells
+    return _fit(_in_role(cells, FIT), FEATURES, TARGET, params), cells
 
 
 def _measure(model: BoostedTrees, rows: DataFrame, label: str) -> Row:
@@ -70,10 +80,12 @@ def train_rsrp_model(
     """Train the model of a cell's mean RSRP, validate it, and register it as the new Champion.
 
     The output's registry starts from the models of the source. Returns the training cells with their role and
-    the prediction of the model as loaded back.
+    the prediction of the model as loaded back. Without a cell to fit, it registers nothing and returns no row.
     """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
     model, cells = _fit_cell_model(tables, params)
+    if model is None:
+        return _with_predictions(cells, None, None).limit(0)
     validation = _measure(model, _in_role(cells, VALIDATION), TARGET)
     target = describe(cells.withColumn("split", F.lit(TRAIN)), ["split"], TARGET).drop("rows").first().asDict()
 
@@ -92,8 +104,12 @@ def train_rsrp_model(
             "split_counts": model.split_counts(),
         },
     )
-    prediction = predict(registry.load(CELL_MODEL, version).trees).alias("prediction")
-    return cells.select(CELL_KEY, TARGET, "cell_role", prediction, F.lit(version).alias("model_version"))
+    return _with_predictions(cells, registry.load(CELL_MODEL, version).trees, version)
+
+
+def _with_predictions(cells: DataFrame, model: BoostedTrees | None, version: int | None) -> DataFrame:
+    predicted = predict(model).alias("prediction"), F.lit(version).cast("int").alias("model_version")
+    return cells.select(CELL_KEY, TARGET, "cell_role", *predicted)
 
 
 def validation_curve(spark: SparkSession, source: str, params: BoostingParams = CELL_BOOSTING) -> DataFrame:
@@ -108,7 +124,7 @@ def validation_curve(spark: SparkSession, source: str, params: BoostingParams =
 
 def trained_feature_importance(spark: SparkSession, source: str, params: BoostingParams = CELL_BOOSTING) -> DataFrame:
     """Train the cell model and rank its features by their number of splits, with their share of the gain."""
-    model, _ = _fit_cell_model(Namespace(spark, source), params)
+    model = _fit_cell_model(Namespace(spark, source), params)[0] or BoostedTrees(FEATURES, 0.0, [], [])
     share = F.try_divide("total_gain", F.sum("total_gain").over(Window.partitionBy("model_id")))
     entry = literal_rows(spark, [(0, list(model.features))], "model_id bigint, feature_names array<string>")
     return inspection.feature_importance(entry, tree_rows(spark, model, model_id=0)).select(
@@ -122,7 +138,7 @@ def train_reading_model(
     """Train on single readings instead of cell means, and score the readings of the cells that were held out.
 
     Writes `training_readings` and registers the model as `reading_rsrp`. Whole cells are held out, since readings
-    of one cell are too alike to test each other.
+    of one cell are too alike to test each other. Without a reading to fit, it registers nothing and returns no row.
     """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
     features, lookup = ("latitude", "longitude", *READING_FEATURES), FeatureLookup("training_readings", "signal_id")
@@ -131,15 +147,17 @@ def train_reading_model(
     readings = out.table(lookup.table_name).replace(readings).read()
     train, holdout = (readings.filter(F.col("split") == split) for split in (TRAIN, HOLDOUT))
 
-    model = train_regressor(train, features, "rsrp", params)
+    model = _fit(train, features, "rsrp", params)
+    predicted = holdout.withColumn("prediction", predict(model))
+    scored = train.unionByName(predicted, allowMissingColumns=True).drop(*features)
+    if model is None:
+        return scored.limit(0)
     measured = _measure(model, holdout, "rsrp")
-    registry = ModelRegistry(out)
+    registry = ModelRegistry(out, starts_from=tables)
     version = registry.register(READING_MODEL, model, lookup, _named(measured, "val"))
     registry.promote_highest()
     out.report("train_reading_model", {"model_version": version, **_named(measured, "holdout")})
-
-    scored = holdout.withColumn("prediction", predict(model))
-    return train.unionByName(scored, allowMissingColumns=True).drop(*features)
+    return scored
 
 
 def champion_versions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

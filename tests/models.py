@@ -1,8 +1,11 @@
-"""Random boosted trees, and the plainest way to evaluate them."""
+"""Random boosted trees, and the plainest ways to evaluate and to train them."""
 
 import random
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+
+from hexcast.model.boosting import BoostingParams
 from hexcast.model.trees import BoostedTrees, Node
 
 
@@ -31,3 +34,33 @@ def leaf_of(tree: Sequence[Node], row: Mapping[str, float | None]) -> int:
 def walk(model: BoostedTrees, row: Mapping[str, float | None]) -> float:
     """A model's prediction for a row."""
     return model.base_score + sum(tree[leaf_of(tree, row)].leaf_value for tree in model.trees)
+
+
+def plain_boosting(values: np.ndarray, labels: np.ndarray, params: BoostingParams) -> tuple[np.ndarray, np.ndarray]:
+    """The fitted values and each feature's total gain, from trying every threshold on the rows of every leaf."""
+    fitted, gains = np.full(len(labels), labels.mean()), np.zeros(values.shape[1])
+
+    def squared_error(rows: np.ndarray) -> float:
+        return (labels - fitted)[rows].var() * len(rows)
+
+    def best_split(rows: np.ndarray) -> tuple:
+        options = [(0, 0, [rows])]
+        for feature, column in enumerate(values[rows].T):
+            for threshold in np.unique(column):
+                sides = [rows[column <= threshold], rows[column > threshold]]
+                if min(map(len, sides)) >= params.min_leaf_rows:
+                    options.append((squared_error(rows) - sum(map(squared_error, sides)), feature, sides))
+        return max(options, key=lambda option: option[0])
+
+    for _ in range(params.rounds):
+        leaves = [np.arange(len(labels))]
+        while len(leaves) < params.max_leaves:
+            ranked = sorted(((best_split(rows), rows) for rows in leaves), key=lambda found: -found[0][0])
+            room = params.max_leaves - len(leaves)
+            leaves = [rows for _, rows in ranked[room:]]
+            for (gain, feature, sides), _ in ranked[:room]:
+                gains[feature] += gain
+                leaves += sides
+        for rows in leaves:
+            fitted[rows] += params.learning_rate * (labels - fitted)[rows].mean()
+    return fitted, gains

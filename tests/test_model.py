@@ -20,11 +20,11 @@ from hexcast.model.scoring import predict
 from hexcast.model.trees import BoostedTrees, Node
 from hexcast.sources import Namespace
 from hexcast.sources.schemas import literal_rows
-from tests.models import leaf_of, random_tree, walk
+from tests.models import leaf_of, plain_boosting, random_tree, walk
 from tests.support import assert_same_rows, stopped_before_commit
 
 INPUTS = ("a", "b", "constant", "absent")
-PARAMS = BoostingParams(rounds=20, learning_rate=0.3, max_leaves=8, min_leaf_rows=10, trees_per_pass=4)
+PARAMS = BoostingParams(rounds=20, learning_rate=0.3, max_leaves=8, min_leaf_rows=10)
 
 
 def random_model(seed: int, sizes: list[int]) -> BoostedTrees:
@@ -84,6 +84,53 @@ def test_every_leaf_is_fitted_to_the_exact_residuals_of_the_trees_before_it(exam
             residuals[numbers] -= tree[leaf].leaf_value
 
 
+def test_the_gains_add_up_to_the_fall_in_squared_error(examples, trained):
+    rows, rate = examples[:2_000], PARAMS.learning_rate
+    before = sum((row["label"] - trained.base_score) ** 2 for row in rows)
+    after = sum((row["label"] - walk(trained, row)) ** 2 for row in rows)
+    gains = sum(node.gain or 0 for tree in trained.trees for node in tree)
+    assert gains * rate * (2 - rate) == pytest.approx(before - after)
+
+
+def test_training_equals_a_plain_booster_across_writes_of_the_residuals(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    values = random.integers(60, size=(1_500, 3)).astype(float)
+    labels = np.sin(values[:, 0] / 6) * 9 + values[:, 1] * values[:, 2] / 300 + random.normal(size=len(values))
+    params = BoostingParams(rounds=12, learning_rate=0.2, max_leaves=11, feature_fraction=1)
+    monkeypatch.setattr(boosting, "_TREES_PER_WRITE", 5)
+    rows = literal_rows(spark, np.column_stack([values, labels]), "a double, b double, c double, label double")
+    model = train_regressor(rows, "abc", "label", params)
+
+    fitted, gains = plain_boosting(values, labels, params)
+    assert [walk(model, dict(zip("abc", row))) for row in values] == pytest.approx(fitted, abs=1e-6)
+    claimed = [sum(node.gain for tree in model.trees for node in tree if node.feature == name) for name in "abc"]
+    assert claimed == pytest.approx(gains)
+
+
+def test_a_tree_grows_as_deep_as_it_must_to_get_its_leaves(spark):
+    steep = spark.range(12).selectExpr("id AS a", "pow(10, id) AS label")
+    (tree,) = train_regressor(steep, ["a"], "label", BoostingParams(rounds=1, max_leaves=12, min_leaf_rows=1)).trees
+    assert sum(node.feature is None for node in tree) == 12
+
+
+def test_position_within_a_town_is_learnt_wherever_the_town_lies(spark):
+    town = spark.range(4_000).selectExpr("id * 0.011d / 4000 AS near_zero", "sin(id / 200) * 12 AS label")
+    town = town.withColumn("far_west", F.col("near_zero") - 111.877)
+    params = BoostingParams(rounds=3, learning_rate=1)
+    assert len(bin_borders(town, ["far_west"], params.max_bins)[0]) == 254
+    errors = [
+        town.agg(rmse(predict(train_regressor(town, [name], "label", params)) - F.col("label"))).first()[0]
+        for name in ("near_zero", "far_west")
+    ]
+    assert errors[0] == pytest.approx(errors[1]) and errors[0] < 1
+
+
+def test_one_huge_label_costs_the_others_no_precision(spark):
+    rows = spark.range(201).selectExpr("id DIV 100 AS a", "CASE WHEN id = 200 THEN 1e12 ELSE id DIV 100 END AS label")
+    model = train_regressor(rows, ["a"], "label", BoostingParams(rounds=3, learning_rate=1, min_leaf_rows=1))
+    assert [walk(model, {"a": a}) for a in (0, 1)] == pytest.approx([0, 1], abs=1e-3)
+
+
 def test_a_stump_takes_the_best_of_all_splits(spark, examples):
     def squared_error(labels: list[float]) -> float:
         return np.var(labels) * len(labels) if labels else 0
