@@ -35,7 +35,7 @@ def nearest_site(points: DataFrame, sites: SiteIndex) -> DataFrame:
 
 def count_sites_within(points: DataFrame, sites: SiteIndex, radius_m: float = NEARBY_M) -> DataFrame:
     """Add `tower_count`, the number of towers at `radius_m` or less."""
-    return sites.search(points, radius_m).drop("neighbours")
+    return sites.search(points, radius_m, nearest=False).drop("neighbours")
 
 
 def rank_sites(points: DataFrame, sites: SiteIndex) -> DataFrame:

@@ -12,6 +12,7 @@
 import math
 import pickle
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,13 @@ _MAX_LANDMARKS = 500_000
 _POINTS_PER_SEARCH = 10_000
 
 
+class Wanted(NamedTuple):
+    """What a search is to find: the nearest towers, the number within a radius, or both."""
+
+    nearest: bool
+    radius_m: float | None
+
+
 class TowerBlock:
     """A bounded set of towers inside a task. Each row has a position, an id, a `weight` and carried columns."""
 
@@ -42,14 +50,15 @@ class TowerBlock:
         self._tree = SiteTree(*(towers[name].to_numpy() for name in (*POSITION, "weight")), k)
         self._details = towers.drop_columns([*POSITION, "weight"]).combine_chunks().to_batches()[0]
 
-    def search(self, latitudes: pa.Array, longitudes: pa.Array, radius_m: float | None) -> pa.StructArray:
+    def search(self, latitudes: pa.Array, longitudes: pa.Array, wanted: Wanted) -> pa.StructArray:
         """The `neighbours` and the `tower_count` of each position, among these towers."""
         # A crowded position is searched once per batch.
         positions, place = np.unique(latitudes.to_numpy() + 1j * longitudes.to_numpy(), return_inverse=True)
         lat, lon = positions.real, positions.imag
-        rows, distances = self._tree.nearest(lat, lon)
+        nothing = np.empty((len(lat), 0), np.intp), np.empty((len(lat), 0))
+        (rows, distances), radius_m = self._tree.nearest(lat, lon) if wanted.nearest else nothing, wanted.radius_m
         nearest = self._details.take(rows.ravel()).add_column(0, "distance_m", pa.array(distances.ravel()))
-        neighbours = pa.ListArray.from_arrays(np.arange(len(lat) + 1) * self._tree.k, nearest.to_struct_array())
+        neighbours = pa.ListArray.from_arrays(np.arange(len(lat) + 1) * rows.shape[1], nearest.to_struct_array())
         counts = np.zeros(len(lat), np.int64) if radius_m is None else self._tree.count_within(lat, lon, radius_m)
         return pa.StructArray.from_arrays([neighbours, pa.array(counts)], ["neighbours", "tower_count"]).take(place)
 
@@ -84,26 +93,30 @@ class BlockSearch:
         blocks.set_leaf_boxes(*_block_boxes(self._sites, blocks.leaves))
         self._router = Shared(towers.sparkSession, (landmarks, blocks))
 
-    def search(self, points: DataFrame, radius_m: float | None, found: StructType) -> DataFrame:
+    def search(self, points: DataFrame, wanted: Wanted, found: StructType) -> DataFrame:
         """Add the fields of `found` to `points`, as `SiteIndex.search` describes."""
-        # Once written, the row numbers are fixed, whatever task runs again later.
-        routes = {"_blocks": _blocks_in_reach(self._router, radius_m), "_row": F.monotonically_increasing_id()}
-        routed = materialize(points.withColumns(routes))
-        settled = self._visit(routed.filter(F.size("_blocks") == 1), radius_m, found)
-        partial = self._visit(routed.filter(F.size("_blocks") > 1), radius_m, found)
-        merged = partial.groupBy("_row").agg(
+        # Once written, the row numbers are fixed, whatever task runs again later. Points that reach no, one and
+        # several blocks are filed apart, so that each is read back once.
+        routes = {"_blocks": _blocks_in_reach(self._router, wanted), "_row": F.monotonically_increasing_id()}
+        reached = F.least(F.size("_blocks"), F.lit(2))
+        routed = materialize(points.withColumns(routes).withColumn("_reached", reached), "_reached")
+        # One row per block, and there are no more blocks than landmarks.
+        loads = routed.select(F.explode("_blocks").alias("_block")).groupBy("_block").agg(F.count("*").alias("_load"))
+        loads = F.broadcast(materialize(loads))
+        none, one, several = (routed.filter(F.col("_reached") == count).drop("_reached") for count in range(3))
+
+        merged = self._visit(several, loads, wanted, found).groupBy("_row").agg(
             *(F.first(name).alias(name) for name in points.columns),
             F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self._k).alias("neighbours"),
             F.sum("tower_count").alias("tower_count"),
         )
-        return settled.unionByName(merged).drop("_row")
+        visited = self._visit(one, loads, wanted, found).unionByName(merged).drop("_row")
+        return visited.unionByName(nothing_found(none.select(points.columns), found))
 
-    def _visit(self, routed: DataFrame, radius_m: float | None, found: StructType) -> DataFrame:
+    def _visit(self, routed: DataFrame, loads: DataFrame, wanted: Wanted, found: StructType) -> DataFrame:
         """One row per point and block that it is routed to, with what the point finds there."""
         k, group = self._k, ["_block", "_salt"]
         visits = routed.withColumn("_block", F.explode("_blocks")).drop("_blocks")
-        # One row per block, and there are no more blocks than landmarks.
-        loads = F.broadcast(visits.groupBy("_block").agg(F.count("*").alias("_load")))
         salts = F.ceil(F.col("_load") / self._block_points)
         visits = visits.join(loads, "_block").withColumn("_salt", F.pmod(F.xxhash64("_row"), salts)).drop("_load")
         sites = self._sites.join(loads, "_block").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -117,13 +130,18 @@ class BlockSearch:
                 return arrow_schema.empty_table()
             block = TowerBlock(towers.drop_columns([*group, "_load"]), k)
             batches = points.to_batches(_POINTS_PER_SEARCH)
-            answers = [block.search(batch["latitude"], batch["longitude"], radius_m) for batch in batches]
+            answers = [block.search(batch["latitude"], batch["longitude"], wanted) for batch in batches]
             return points.drop_columns(group).append_column("_found", pa.chunked_array(answers)).cast(arrow_schema)
 
         searched = visits.groupBy(group).cogroup(sites.groupBy(group)).applyInArrow(search_block, schema)
         return searched.select(*carried.names, "_found.*")
 
 
+def nothing_found(points: DataFrame, found: StructType) -> DataFrame:
+    """The result of a search for points that have no tower in reach."""
+    return points.withColumn("_found", F.struct(F.array(), F.lit(0)).cast(found)).select(*points.columns, "_found.*")
+
+
 def _pool_shared_positions(towers: DataFrame, k: int) -> DataFrame:
     """At most `k` towers per position, the first weighing as much as all. No cut could split such a crowd."""
     # With the limit on the rank, Spark keeps only each task's first towers before the shuffle.
@@ -152,14 +170,14 @@ def _block_boxes(sites: DataFrame, block_count: int) -> tuple[np.ndarray, np.nda
     return low, high
 
 
-def _blocks_in_reach(router: Shared, radius_m: float | None) -> Column:
+def _blocks_in_reach(router: Shared, wanted: Wanted) -> Column:
     @F.arrow_udf("array<long>")
     def blocks_in_reach(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         landmarks, blocks = router.get()
         for batch in batches:
             lat, lon = (column.to_numpy() for column in batch)
-            _, distances = landmarks.nearest(lat, lon)
-            reach = unit_chord(np.maximum(distances[:, -1], radius_m or 0)) + SLACK
+            farthest = landmarks.nearest(lat, lon)[1][:, -1] if wanted.nearest else np.zeros(len(lat))
+            reach = unit_chord(np.maximum(farthest, wanted.radius_m or 0)) + SLACK
             chunks = blocks.leaves_within(unit_vectors(lat, lon), reach)
             point, block = (np.concatenate(parts) for parts in zip(*chunks))
             order = np.argsort(point, kind="stable")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from hexcast.functions.geodesy import is_position
-from hexcast.operators.site_blocks import POSITION, BlockSearch, Shared, TowerBlock
+from hexcast.operators.site_blocks import POSITION, BlockSearch, Shared, TowerBlock, Wanted, nothing_found
 
 _INDEX_BYTES_PER_TOWER = 160
 
@@ -62,33 +62,33 @@ class SiteIndex:
         else:
             self._strategy = BlockSearch(towers, k, limits.block_towers, limits.block_points)
 
-    def search(self, points: DataFrame, radius_m: float | None = None) -> DataFrame:
+    def search(self, points: DataFrame, radius_m: float | None = None, nearest: bool = True) -> DataFrame:
         """Add two columns to `points`, all of which must have a valid `latitude` and `longitude`.
 
         `neighbours` lists `distance_m`, `tower_id` and the carried columns of the nearest towers, by distance and
-        then by id. `tower_count` counts the towers at `radius_m` or less, and is 0 without a radius.
+        then by id; it is empty unless the `nearest` are wanted. `tower_count` counts the towers at `radius_m` or less,
+        and is 0 without a radius.
         """
-        return self._strategy.search(points, radius_m, self._found)
+        return self._strategy.search(points, Wanted(nearest, radius_m), self._found)
 
 
 class _NoTowers:
-    def search(self, points: DataFrame, radius_m: float | None, found: StructType) -> DataFrame:
-        nothing = F.struct(F.array(), F.lit(0)).cast(found)
-        return points.withColumn("_found", nothing).select(*points.columns, "_found.*")
+    def search(self, points: DataFrame, wanted: Wanted, found: StructType) -> DataFrame:
+        return nothing_found(points, found)
 
 
 class _BroadcastSearch:
     def __init__(self, towers: DataFrame, k: int):
         self._block = Shared(towers.sparkSession, TowerBlock(towers.withColumn("weight", F.lit(1)).toArrow(), k))
 
-    def search(self, points: DataFrame, radius_m: float | None, found: StructType) -> DataFrame:
+    def search(self, points: DataFrame, wanted: Wanted, found: StructType) -> DataFrame:
         shared = self._block
 
         @F.arrow_udf(found)
         def search_towers(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             block = shared.get()
             for lat, lon in batches:
-                yield block.search(lat, lon, radius_m)
+                yield block.search(lat, lon, wanted)
 
         # The mark keeps the optimizer from copying the search into a later filter on its result.
         searched = points.withColumn("_found", search_towers.asNondeterministic()("latitude", "longitude"))

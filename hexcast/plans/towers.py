@@ -79,10 +79,11 @@ def tower_outage_impact(spark: SparkSession, source: str) -> DataFrame:
     """Show what each tower's failure would mean for the readings that it is nearest to, to rank towers for backup.
 
     Those readings would fall back on their second nearest tower. A reading is stranded if it then has none left
-    within 500 m. Towers that are nearest to no reading are left out.
+    within 500 m. A tower that is nearest to no reading has counts of 0.
     """
     tables = Namespace(spark, source)
-    found = SiteIndex(tables.read("cell_towers"), k=2).search(assign_cells(measurements(tables)))
+    towers = tables.read("cell_towers")
+    found = SiteIndex(towers, k=2).search(assign_cells(measurements(tables)))
     nearest, fallback = F.get("neighbours", 0), F.get("neighbours", 1)
     is_stranded = (nearest["distance_m"] <= NEARBY_M) & F.coalesce(fallback["distance_m"] > NEARBY_M, F.lit(True))
     impact = found.groupBy(nearest["tower_id"].alias("tower_id")).agg(
@@ -91,7 +92,8 @@ def tower_outage_impact(spark: SparkSession, source: str) -> DataFrame:
         F.count_distinct(F.when(is_stranded, F.col(CELL_KEY))).alias("stranded_cells"),
         F.avg(fallback["distance_m"] - nearest["distance_m"]).alias("avg_extra_distance_m"),
     )
-    return impact.filter(F.isnotnull("tower_id"))
+    with_idle = placed_towers(towers).select("tower_id").join(impact, "tower_id", "left")
+    return with_idle.fillna(0, ["measurement_count", "stranded_readings", "stranded_cells"])
 
 
 def signal_by_distance(spark: SparkSession, source: str, step_m: int = 100, last_step_m: int = 2_000) -> DataFrame:

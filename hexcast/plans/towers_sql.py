@@ -35,11 +35,12 @@ SELECT tower_id, count(rsrp) AS measurement_count, count(DISTINCT cell_id) AS ce
 FROM placed LEFT JOIN served USING (tower_id) GROUP BY tower_id"""
 
 TOWER_OUTAGE_IMPACT = f"""{with_steps(*LOCATED, _PAIRS)},
-fallbacks AS (SELECT signal_id, min(distance_m, 2)[2] AS fallback_m FROM pairs GROUP BY signal_id)
-SELECT tower_id, count(*) AS measurement_count, count(*) FILTER (tower_count = 1) AS stranded_readings,
+fallbacks AS (SELECT signal_id, min(distance_m, 2)[2] AS fallback_m FROM pairs GROUP BY signal_id),
+served AS (FROM measurements JOIN nearest USING (latitude, longitude) JOIN fallbacks USING (signal_id))
+SELECT tower_id, count(signal_id) AS measurement_count, count(*) FILTER (tower_count = 1) AS stranded_readings,
     count(DISTINCT cell_id) FILTER (tower_count = 1) AS stranded_cells,
     avg(fallback_m - distance_m) AS avg_extra_distance_m
-FROM measurements JOIN nearest USING (latitude, longitude) JOIN fallbacks USING (signal_id) GROUP BY tower_id"""
+FROM placed LEFT JOIN served USING (tower_id) GROUP BY tower_id"""
 
 SIGNAL_BY_DISTANCE = f"""{with_steps(*LOCATED, _SERVED)}
 SELECT tower_type, freq_band, least(floor(distance_m / 100) * 100, 2000)::INT AS from_m,

@@ -35,11 +35,11 @@ def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="hexcast-")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into a scratch table and read it back, which cuts their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     _temporary.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
