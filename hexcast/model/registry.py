@@ -6,7 +6,7 @@ from the cell feature table and the highest version is the Champion.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from hexcast.domain import CELL_KEY, CELL_MODEL
 from hexcast.model.trees import BoostedTrees, Node
 from hexcast.sources import Namespace, in_few_files
-from hexcast.sources.schemas import TABLES, literal_rows
+from hexcast.sources.schemas import TABLES, declared, literal_rows, no_rows
 
 CHAMPION = "Champion"
 LOGGED_METRICS = ("val_rmse", "val_mae", "val_r2")
 
-# Loaded models are sent to every task, so loading more trees than this at once is refused.
-MAX_LOADED_TREES = 20_000
+# Loaded models are sent to every task, so a large registry is loaded in groups of about this many trees and models.
+TREES_PER_GROUP = 5_000
+MODELS_PER_GROUP = 32
 
 
 @dataclass(frozen=True)
@@ -88,9 +89,19 @@ class ModelRegistry:
         wanted = (F.col("model_name") == name) & (version_number() == version)
         return self._load(self._read("model_versions").filter(wanted).first())
 
-    def load_all(self) -> dict[int, BoostedTrees]:
-        """Every registered model by its id."""
-        return self._trees_of(_bounded(self._read("model_versions")))
+    def load_in_groups(self) -> Iterator[dict[int, BoostedTrees]]:
+        """Every registered model by its id, a bounded group at a time."""
+        sizes = self._read("model_trees").groupBy("model_id").count()
+        entries = self._read("model_versions").join(sizes, "model_id", "left").fillna(0, ["count"])
+        group, trees = [], 0
+        for entry in entries.toLocalIterator():
+            if group and (trees + entry["count"] > TREES_PER_GROUP or len(group) == MODELS_PER_GROUP):
+                yield self._trees_of(group)
+                group, trees = [], 0
+            group.append(entry.asDict())
+            trees += entry["count"]
+        if group:
+            yield self._trees_of(group)
 
     def next_version(self, name: str) -> int:
         """The version that the next model of this name will get."""
@@ -112,11 +123,17 @@ class ModelRegistry:
             "model_versions": literal_rows(spark, [entry + logged], TABLES["model_versions"]),
         }
         for table, rows in additions.items():
-            if self._home_of(table):
-                rows = self._read(table).filter(F.col("model_id") != model_id).unionByName(rows)
-            self._namespace.table(table).replace(in_few_files(rows))
+            others = self._read(table).filter(F.col("model_id") != model_id)
+            self._namespace.table(table).replace(in_few_files(others.unionByName(rows)))
         return version
 
+    def adopt(self) -> None:
+        """Copy the tables that it still takes from the namespace it starts from, so that its own suffices for jobs."""
+        if self._home_of("model_versions") is not self._namespace:
+            for table in ("model_trees", "model_lookups", "model_aliases", "model_versions"):
+                if self._home_of(table):
+                    self._namespace.table(table).replace(self._read(table))
+
     def promote_highest(self) -> DataFrame:
         """Point each name's Champion alias at its highest version, whatever its metrics. Returns the aliases."""
         aliases = champion_version(self._read("model_versions")).withColumn("alias", F.lit(CHAMPION))
@@ -126,11 +143,11 @@ class ModelRegistry:
         return next((home for home in self._homes if home.has(table)), None)
 
     def _read(self, table: str) -> DataFrame:
-        return (self._home_of(table) or self._namespace).read(table)
+        home = self._home_of(table)
+        return home.read(table) if home else no_rows(self._namespace.spark, declared(table))
 
     def _next(self, table: str, number: Column) -> int:
-        highest = self._read(table).agg(F.max(number)).first()[0] if self._home_of(table) else None
-        return (highest or 0) + 1
+        return (self._read(table).agg(F.max(number)).first()[0] or 0) + 1
 
     def _load(self, entry: Row | None) -> RegisteredModel:
         if entry is None:
@@ -144,7 +161,7 @@ class ModelRegistry:
 
     def _trees_of(self, entries: Sequence[dict]) -> dict[int, BoostedTrees]:
         wanted = F.col("model_id").isin([entry["model_id"] for entry in entries])
-        stored = _bounded(self._read("model_trees").filter(wanted))
+        stored = self._read("model_trees").filter(wanted).toArrow().to_pylist()
         rounds, trees = defaultdict(list), defaultdict(list)
         for row in sorted(stored, key=lambda row: (row["round_no"], row["tree_id"])):
             rounds[row["model_id"]].append(row["round_no"])
@@ -155,10 +172,3 @@ class ModelRegistry:
             )
             for entry in entries
         }
-
-
-def _bounded(rows: DataFrame) -> list[dict]:
-    loaded = rows.limit(MAX_LOADED_TREES + 1).toArrow()
-    if loaded.num_rows > MAX_LOADED_TREES:
-        raise ValueError(f"cannot load more than {MAX_LOADED_TREES} models or trees at once")
-    return loaded.to_pylist()

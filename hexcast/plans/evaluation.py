@@ -1,5 +1,7 @@
 """How well predictions match the holdout cells."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,10 +10,11 @@ from hexcast.functions import display, hexgrid, metrics
 from hexcast.model.inspection import error_by_round
 from hexcast.model.registry import ModelRegistry, version_number
 from hexcast.model.scoring import predict
+from hexcast.model.trees import BoostedTrees
 from hexcast.operators.joins import lookup_features
 from hexcast.operators.maps import dominant_labels
 from hexcast.plans.inputs import labelled_cells, require_equal_area, select_split
-from hexcast.sources import Namespace
+from hexcast.sources import Namespace, materialize
 
 
 def _champion_errors(tables: Namespace) -> DataFrame:
@@ -40,16 +43,22 @@ def actual_vs_predicted(spark: SparkSession, source: str) -> DataFrame:
     return compared.withColumn("error_band", display.error_band("signed_error"))
 
 
-def compare_model_versions(spark: SparkSession, source: str) -> DataFrame:
-    """Score the same holdout cells with every registered model, in one pass, to see if the newest is the best."""
-    tables = Namespace(spark, source)
-    models = ModelRegistry(tables).load_all()
+def _measured_by_model(cells: DataFrame, models: dict[int, BoostedTrees]) -> DataFrame:
     by_model = F.array(*(F.struct(F.lit(model_id), predict(model)) for model_id, model in models.items()))
-    scored = labelled_cells(tables, HOLDOUT).select(
-        TARGET, by_model.cast("array<struct<model_id: bigint, prediction: double>>").alias("by_model")
-    )
+    scored = cells.withColumn("by_model", by_model.cast("array<struct<model_id: bigint, prediction: double>>"))
     per_model = scored.select(TARGET, F.inline_outer("by_model")).groupBy("model_id")
-    measured = per_model.agg(*metrics.regression_metrics(TARGET))
+    return per_model.agg(*metrics.regression_metrics(TARGET))
+
+
+def compare_model_versions(spark: SparkSession, source: str) -> DataFrame:
+    """Score the same holdout cells with every registered model, to see if the newest is the best.
+
+    One pass serves a group of models, so a registry of any size can be compared.
+    """
+    tables = Namespace(spark, source)
+    cells = labelled_cells(tables, HOLDOUT)
+    groups = [materialize(_measured_by_model(cells, models)) for models in ModelRegistry(tables).load_in_groups()]
+    measured = reduce(DataFrame.union, groups) if groups else _measured_by_model(cells, {})
     versions = tables.read("model_versions").select(
         "model_id",
         "model_name",
