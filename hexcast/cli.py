@@ -10,12 +10,12 @@ from enum import Enum
 
 import hexcast
 from hexcast.jobs import JOBS
-from hexcast.session import build_session
+from hexcast.session import OUTSIDE_KEY_SETTING, build_session
 from hexcast.sources.scratch import temporary_steps
 
 _HELP = {
     "source": "the namespace to read: a folder of tables, or catalog:<catalog>.<schema>",
-    "output": "the folder to write tables to",
+    "output": "the namespace to write tables to: a folder, or catalog:<catalog>.<schema>",
 }
 
 
@@ -57,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_options(command, job)
         command.add_argument("--save", metavar="FOLDER", help="write the job's result to this new folder as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="print this many rows of the result")
+        command.add_argument("--cell-key", help="what input tables and calls name the cell key, if not cell_id")
         command.add_argument("--master", help="the Spark master, if the job is not started by spark-submit")
     return parser
 
@@ -68,6 +69,8 @@ def main(command_line: Sequence[str] | None = None) -> None:
     logging.getLogger("hexcast").setLevel(logging.INFO)
 
     spark, job = build_session(options.master), JOBS[options.job]
+    if options.cell_key:
+        spark.conf.set(OUTSIDE_KEY_SETTING, options.cell_key)
     with temporary_steps(spark):
         result = job(spark, **_arguments(job, vars(options)))
         if options.save:

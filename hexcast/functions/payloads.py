@@ -16,16 +16,16 @@ _ENVELOPE = """
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 
-def pack_call(cells: Column | str) -> Column:
+def pack_call(cells: Column | str, key: str = CELL_KEY) -> Column:
     """The payload that asks for an array of cell ids."""
-    table = F.struct(F.lit([CELL_KEY]).alias("columns"), F.transform(cells, lambda c: F.array(c)).alias("data"))
+    table = F.struct(F.lit([key]).alias("columns"), F.transform(cells, lambda c: F.array(c)).alias("data"))
     return F.to_json(F.struct(table.alias("dataframe_split")))
 
 
-def unpack_call(payload: Column | str) -> Column:
+def unpack_call(payload: Column | str, key: str = CELL_KEY) -> Column:
     """The array of cell ids in a payload, or null if anything about the payload is wrong.
 
-    It must be one JSON object that names exactly the key column and has one or more entries, each a list of one
+    It must be one JSON object that names exactly the column `key` and has one or more entries, each a list of one
     plain 64-bit integer.
     """
     # `from_json` ignores whatever follows a document. Only if the payload is exactly one value does a second
@@ -38,7 +38,7 @@ def unpack_call(payload: Column | str) -> Column:
         is_valid = (
             envelope["unreadable"].isNull()
             & (F.get(envelope["documents"], 1)["seal"] == seal)
-            & (table["columns"] == F.lit([CELL_KEY]))
+            & (table["columns"] == F.lit([key]))
             & (F.size(table["data"]) > 0)
             & F.forall(table["data"], lambda entry: (F.size(entry) == 1) & F.get(entry, 0).isNotNull())
         )

@@ -7,6 +7,7 @@ from hexcast.model.registry import ModelRegistry, RegisteredModel
 from hexcast.operators.changes import before_any_change
 from hexcast.operators.joins import narrow_to
 from hexcast.sources import Namespace
+from hexcast.sources.table import in_key_ranges
 
 
 class Deployment:
@@ -18,8 +19,8 @@ class Deployment:
         self._registry, self._model_name = registry, model_name
 
     def publish_snapshot(self, features: DataFrame) -> None:
-        """Replace the online features. Files hold disjoint, sorted key ranges, so a lookup reads one page."""
-        by_key = before_any_change(features).repartitionByRange(CELL_KEY).sortWithinPartitions(CELL_KEY)
+        """Replace the online features, laid out for lookups."""
+        by_key = in_key_ranges(before_any_change(features), [CELL_KEY])
         self.features.replace(by_key, [CELL_KEY], "Cell features laid out for lookups by key.")
 
     def features_for(self, keys: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from hexcast.functions.keys import string_to_cell
 from hexcast.functions.payloads import unpack_call
 from hexcast.operators.joins import join_skewed
 from hexcast.operators.projection import compute_once
+from hexcast.session import outside_key
 
 ACCEPTED = HTTPStatus.OK.value
 REPLY_TIMEOUT_S = 60
@@ -33,7 +34,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def parse_calls(calls: DataFrame) -> DataFrame:
     """Add the `cells` that each call asks for; null if its payload is invalid."""
-    return compute_once(calls, {"cells": unpack_call("payload")})
+    return compute_once(calls, {"cells": unpack_call("payload", outside_key(calls.sparkSession))})
 
 
 def keys_in_order(messages: DataFrame, *columns: str) -> DataFrame:

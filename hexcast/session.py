@@ -1,7 +1,13 @@
 """A Spark session with settings that suit the jobs. They run on any other session as well."""
 
+import socket
+
 from pyspark.sql import SparkSession
 
+from hexcast.domain import CELL_KEY
+
+OUTSIDE_KEY_SETTING = "spark.hexcast.cell_key"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -16,10 +22,23 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("hexcast").config(map=SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("hexcast")
+    if _is_local(master or "") and hasattr(socket, "AF_UNIX"):
+        # Loopback TCP adds about 40 ms to every task that talks to a Python worker.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
+    builder = builder.config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode, without separate executors."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local(spark.sparkContext.master)
+
+
+def outside_key(spark: SparkSession) -> str:
+    """What tables from elsewhere and endpoint calls name the cell key, such as `h3_index`. Jobs call it `cell_id`."""
+    return spark.conf.get(OUTSIDE_KEY_SETTING, CELL_KEY)
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

@@ -3,6 +3,7 @@
 import json
 import uuid
 from bisect import bisect_left
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,6 +27,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.getFileStatus(location).isDirectory()
 
 
+def modified_at(spark: SparkSession, uri: str) -> int:
+    """When a file, named as `DataFrame.inputFiles` names it, was last written, in milliseconds."""
+    storage, location = locate(spark, unquote(uri))
+    return storage.getFileStatus(location).getModificationTime()
+
+
 def has_content(spark: SparkSession, path: str) -> bool:
     """Whether the existing `path` is a file, or a folder with something in it."""
     storage, location = locate(spark, path)

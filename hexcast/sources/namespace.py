@@ -1,12 +1,16 @@
-"""A namespace is a folder of named tables. Jobs read one namespace and write to another, or to the same."""
+"""A namespace is a folder or a schema of named tables. Jobs read one namespace and write to another, or to the same."""
 
+import hashlib
 import json
 import logging
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hexcast.domain import CELL_KEY
+from hexcast.session import outside_key
 from hexcast.sources import files, schemas
+from hexcast.sources.catalog import CatalogTable
 from hexcast.sources.files import Journal
 from hexcast.sources.scratch import scratch_path
 from hexcast.sources.table import Table
@@ -19,79 +23,111 @@ log = logging.getLogger("hexcast")
 class Namespace:
     """The tables under `path`.
 
-    The table `name` is either the versioned `Table` in `<path>/<name>`, as jobs write it, or plain Parquet at
-    `<path>/<name>.parquet`. A path such as `catalog:prod.radio` reads tables of the session's catalog instead.
+    The table `name` is the versioned `Table` in `<path>/<name>`, as jobs write it; or else plain Parquet, at
+    `<path>/<name>.feed` if jobs append to it and at `<path>/<name>.parquet` if it comes from elsewhere. A path such as
+    `catalog:prod.radio` stands for the named tables in that schema of the session's catalog.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._schema = self.path.removeprefix(CATALOG_PREFIX) if self.path.startswith(CATALOG_PREFIX) else None
         # Each plain table is listed once, so that all steps of a job see the same files even while more arrive.
         self._scan = cache(lambda name: spark.read.parquet(self._parquet_path(name)))
 
     @classmethod
     def for_output(cls, spark: SparkSession, path: str | None) -> "Namespace":
         """The namespace at `path`, or a new and empty one in the shared scratch folder."""
-        if str(path).startswith(CATALOG_PREFIX):
-            raise ValueError(f"{path} can only be read; give a folder for the output")
         namespace = cls(spark, path or scratch_path(spark, "output"))
+        if namespace._schema:
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace._schema}")
         log.info("writing to %s", namespace.path)
         return namespace
 
     def table(self, name: str) -> Table:
         """The versioned table with this name, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.path}/{name}")
+        if self._schema:
+            return CatalogTable(self.spark, f"{self._folder}/{name}", f"{self._schema}.{name}")
+        return self.working_table(name)
+
+    def working_table(self, name: str) -> Table:
+        """A table in which a job keeps its own state. It gets no name in a catalog."""
+        return Table(self.spark, f"{self._folder}/{name}")
+
+    def append_to_feed(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that streams can follow. A stopped write may leave a part of them."""
+        if self._schema:
+            rows.write.saveAsTable(f"{self._schema}.{name}", mode="append")
+        else:
+            rows.write.parquet(f"{self.path}/{name}.feed", mode="append")
+            self._scan.cache_clear()
 
     def has(self, name: str) -> bool:
         """Whether the table can be read."""
-        if self._in_catalog():
-            return self.spark.catalog.tableExists(self._catalog_name(name))
+        if self._schema:
+            return self.spark.catalog.tableExists(f"{self._schema}.{name}")
         return self.table(name).exists() or files.exists(self.spark, self._parquet_path(name))
 
     def get_property(self, table: str, name: str):
         """What the job that wrote a table stored with it under `name`; None for a table from elsewhere."""
-        return None if self._in_catalog() else self.table(table).get_property(name)
+        return self.table(table).get_property(name)
+
+    def state_of(self, name: str) -> str | None:
+        """A text that changes whenever the table is written; None if there is no such table."""
+        if version := self.table(name).version():
+            return f"{version.folder}:{version.last_write}"
+        if not self.has(name):
+            return None
+        paths = sorted(self.read(name).inputFiles())
+        # A table of one file is rewritten under the same name.
+        written = [str(files.modified_at(self.spark, path)) for path in paths[:1]]
+        return hashlib.sha256("\n".join(paths + written).encode()).hexdigest()
 
     def read(self, name: str) -> DataFrame:
         """Scan a table. One that has a declared schema is held to it, and a missing column fails here."""
-        if self._in_catalog():
-            rows = self.spark.table(self._catalog_name(name))
+        if self._schema:
+            rows = self.spark.table(f"{self._schema}.{name}")
         elif self.table(name).exists():
             rows = self.table(name).read()
         else:
             rows = self._scan(name)
-        return schemas.conform(rows, name) if name in schemas.TABLES else rows
+        return self._conformed(rows, name)
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the files that arrive in a plain Parquet table, under its declared schema."""
+        """Follow the files that arrive in a plain Parquet table or a feed, under its declared schema."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._in_catalog():
-            return schemas.conform(reader.table(self._catalog_name(name)), name)
-        path = self._parquet_path(name)
+        if self._schema:
+            return self._conformed(reader.table(f"{self._schema}.{name}"), name)
+        path, key = self._parquet_path(name), outside_key(self.spark)
         if files.has_content(self.spark, path):
             # Under a given schema Spark would read a missing column as nulls.
-            schemas.conform(self._scan(name), name)
+            self._conformed(self._scan(name), name)
+            key = CELL_KEY if CELL_KEY in self._scan(name).columns else key
         if not files.is_folder(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is given as a pattern.
             path = f"{self.path}/{{{name}.parquet}}"
-        return reader.schema(schemas.declared(name)).parquet(path)
+        return reader.schema(schemas.declared(name, key)).parquet(path).withColumnRenamed(key, CELL_KEY)
 
     def journal(self, name: str) -> Journal:
         """A series of small documents that is kept beside the tables."""
-        return Journal(self.spark, f"{self.path}/_journals/{name}")
+        return Journal(self.spark, f"{self._folder}/_journals/{name}")
 
     def report(self, job: str, figures: dict) -> None:
         """Log the figures of a job and keep them in the journal with the job's name."""
         log.info("%s: %s", job, json.dumps(figures))
         self.journal(job).add(figures)
 
-    def _in_catalog(self) -> bool:
-        return self.path.startswith(CATALOG_PREFIX)
+    @cached_property
+    def _folder(self) -> str:
+        return f"{self.spark.catalog.getDatabase(self._schema).locationUri}/hexcast" if self._schema else self.path
 
-    def _catalog_name(self, name: str) -> str:
-        return f"{self.path.removeprefix(CATALOG_PREFIX)}.{name}"
+    def _conformed(self, rows: DataFrame, name: str) -> DataFrame:
+        if CELL_KEY not in rows.columns:
+            rows = rows.withColumnRenamed(outside_key(self.spark), CELL_KEY)
+        return schemas.conform(rows, name) if name in schemas.TABLES else rows
 
     def _parquet_path(self, name: str) -> str:
-        return f"{self.path}/{name}.parquet"
+        feed = f"{self.path}/{name}.feed"
+        return feed if files.exists(self.spark, feed) else f"{self.path}/{name}.parquet"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hexcast.domain import CELL_KEY
 from hexcast.functions.parsing import parse_time
 
 FEATURE_COLUMNS = """
@@ -56,9 +57,9 @@ class SchemaError(ValueError):
     """A table lacks a column that its declared schema requires."""
 
 
-def declared(table: str) -> StructType:
-    """The schema that jobs expect of the input table with this name."""
-    return StructType.fromDDL(TABLES[table])
+def declared(table: str, key: str = CELL_KEY) -> StructType:
+    """The schema that jobs expect of the input table with this name, if it calls its cells `key`."""
+    return StructType.fromDDL(TABLES[table].replace(CELL_KEY, key))
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Output tables that stay readable while they are rewritten.
+"""Output tables that stay readable while they are written.
 
-Overwriting a Parquet folder deletes it first, so a stopped job loses the table. Here every write goes to a
-new folder, and counts only once a short version note lists that folder. Nothing is ever deleted.
+Overwriting a Parquet folder deletes it first, so a stopped job loses the table. Here a table is partitioned Parquet
+in which every write is a partition of its own, `_write=N`, and counts only once a short version note says so. The note
+does not grow with the table's history, and nothing is ever deleted.
 """
 
 import dataclasses
@@ -9,18 +10,22 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from hexcast.functions.keys import any_null
+from hexcast.sources import files
 from hexcast.sources.files import Journal
 from hexcast.sources.schemas import no_rows
 
-_DELETED = "_deleted"
-_WRITTEN_IN = "_written_in"
+_ROWS, _UPSERTS = "rows", "upserts"
+_WRITE, _DELETED, _RANK = "_write", "_deleted", "_rank"
 _WRITE_OPTIONS = {"json": {"ignoreNullFields": "false"}}
 
+# Up to this many partitions are looked up by name; for more, the whole table is listed.
+_MAX_NAMED_PARTITIONS = 1_000
+
 
 class KeyViolation(ValueError):
     """Rows meant for a keyed table have a null or repeated key."""
@@ -28,25 +33,31 @@ class KeyViolation(ValueError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the rows in `folders`, with the rows in `upserts` laid over them by key."""
+    """One state of a table: the writes in `folder` up to `last_write`, except the `abandoned` ranges of them.
+
+    `upserts` counts the writes that are laid over the other rows by key, and `upserted_rows` their rows.
+    """
 
     number: int
     schema: dict
     key: list[str] = field(default_factory=list)
     description: str = ""
     file_format: str = "parquet"
-    folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    partition_by: str | None = None
     properties: dict = field(default_factory=dict)
+    folder: str = field(default_factory=lambda: uuid.uuid4().hex)
+    last_write: int = 0
+    abandoned: list[list[int]] = field(default_factory=list)
+    base_rows: int = 0
+    upserts: int = 0
+    upserted_rows: int = 0
 
 
-def count_keyed_rows(rows: DataFrame, key: Sequence[str]) -> int:
-    """Count `rows`, refusing them if a key is null or occurs twice."""
-    counts = F.count("*"), F.count_if(any_null(key)), F.count_if(F.col("count") > 1)
-    total, null, repeated = rows.groupBy(*key).count().agg(*counts).first()
+def require_key(rows: DataFrame, key: Sequence[str]) -> None:
+    """Refuse `rows` if a key is null or occurs twice."""
+    null, repeated = rows.groupBy(*key).count().agg(F.count_if(any_null(key)), F.count_if(F.col("count") > 1)).first()
     if null or repeated:
         raise KeyViolation(f"key ({', '.join(key)}) has {null} null and {repeated} repeated values")
-    return total
 
 
 def in_few_files(rows: DataFrame) -> DataFrame:
@@ -54,11 +65,19 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def in_key_ranges(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Arrange rows so that files hold disjoint, sorted key ranges, and a lookup reads one page."""
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
 class Table:
     """A versioned table in a folder, with one writer at a time.
 
     Keyword `properties` of a write are stored in the same note as its rows. A job can thus record how far it
     has come, such as the id of a streaming batch, without a gap between the two.
+
+    A keyed table refuses null and repeated keys. Rows that were just `grouped` by the key are spared the shuffle that
+    looks for repeats.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_upserts: int = 16):
@@ -85,10 +104,16 @@ class Table:
         """The rows of a version, by default the current one. Later writes do not affect the result."""
         return self._rows_of(self._existing(number))
 
-    def create_if_absent(self, schema: StructType, key: Sequence[str] = (), description: str = "") -> "Table":
+    def read_partitions(self, batch: DataFrame) -> DataFrame:
+        """At least the current rows of the partitions that occur in `batch`. Others are neither listed nor opened."""
+        version = self._existing()
+        named = [value for (value,) in batch.select(version.partition_by).distinct().take(_MAX_NAMED_PARTITIONS + 1)]
+        return self._rows_of(version, named if len(named) <= _MAX_NAMED_PARTITIONS else None)
+
+    def create_if_absent(self, schema: StructType, key: Sequence[str] = (), partition_by: str | None = None) -> "Table":
         """Start the table without rows, unless it is there already."""
         if not self.exists():
-            self._commit(Version(1, schema.jsonValue(), list(key), description))
+            self._commit(Version(1, schema.jsonValue(), list(key), partition_by=partition_by))
         return self
 
     def replace(
@@ -97,55 +122,60 @@ class Table:
         key: Sequence[str] = (),
         description: str = "",
         file_format: str = "parquet",
+        partition_by: str | None = None,
+        grouped: bool = False,
         **properties,
     ) -> "Table":
-        """Replace the table's data and schema. With a `key`, null and repeated keys are refused."""
-        number = self._versions.last_number() + 1
-        version = Version(number, rows.schema.jsonValue(), list(key), description, file_format)
-        version = dataclasses.replace(version, folders=[self._write(rows, version)], properties=properties)
-        if key:
-            count_keyed_rows(self._rows_of(version), key)
+        """Replace the table's data and schema. `partition_by` is a non-null integer column that the key determines."""
+        number, schema = self._versions.last_number() + 1, rows.schema.jsonValue()
+        version = Version(number, schema, list(key), description, file_format, partition_by, properties)
+        version = dataclasses.replace(version, base_rows=self._write(rows, version, _ROWS))
+        if key and not grouped:
+            require_key(self._rows_of(version), key)
         return self._commit(version)
 
     def append(self, rows: DataFrame, **properties) -> "Table":
         """Add rows. In a keyed table their keys must be new."""
         version = self._successor(properties)
-        folder = self._write(rows.select(StructType.fromJson(version.schema).names), version)
-        version = dataclasses.replace(version, folders=[*version.folders, folder])
+        if version.upserts:
+            raise ValueError(f"{self.path} has taken upserts, so new keys must be upserted too")
+        added = self._write(rows.select(StructType.fromJson(version.schema).names), version, _ROWS)
         if version.key:
-            if version.upserts:
-                raise ValueError(f"{self.path} has taken upserts, so new keys must be upserted too")
-            count_keyed_rows(self._rows_of(version), version.key)
-        return self._commit(version)
+            require_key(self._rows_of(version), version.key)
+        return self._commit(dataclasses.replace(version, base_rows=version.base_rows + added))
 
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None, **properties) -> "Table":
+    def upsert(
+        self,
+        rows: DataFrame,
+        delete_where: Column | None = None,
+        rank_by: Sequence[str] = (),
+        grouped: bool = False,
+        **properties,
+    ) -> "Table":
         """Insert or overwrite `rows` by key, and remove the keys of those that meet `delete_where`.
 
-        Only these rows are written. Every so often the table is compacted, which keeps reads cheap.
+        Of a key's upserts the latest holds, or with `rank_by` the one that is highest in these integer columns,
+        whenever it was written. Only the given rows are read and written. The table is compacted once the upserts hold
+        as many rows as the rest, so that compaction never rewrites more than twice what was upserted.
         """
         version = self._successor(properties)
         if not version.key:
             raise ValueError(f"{self.path} has no key to upsert by")
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
-        marked = rows.select(
-            *StructType.fromJson(version.schema).names,
-            deleted.alias(_DELETED),
-            F.lit(version.number).alias(_WRITTEN_IN),
-        )
-        folder = self._write(marked, version)
-        if count_keyed_rows(self._scan(version, [folder]), version.key):
-            version = dataclasses.replace(version, upserts=[*version.upserts, folder])
-        elif not properties:
+        marks = deleted.alias(_DELETED), F.array(*rank_by).cast("array<long>").alias(_RANK)
+        count = self._write(rows.select(*StructType.fromJson(version.schema).names, *marks), version, _UPSERTS)
+        if not count and not properties:
             return self
-        self._commit(version)
-        return self.compact() if len(version.upserts) > self._max_upserts else self
+        if not grouped:
+            require_key(self._scan(version, _UPSERTS, last_only=True), version.key)
+        version = dataclasses.replace(version, upserts=version.upserts + 1, upserted_rows=version.upserted_rows + count)
+        is_due = version.upserts > self._max_upserts and version.upserted_rows >= version.base_rows
+        return self._commit(self._compacted(version) if is_due else version)
 
     def compact(self) -> "Table":
-        """Write the same rows anew, into a single folder."""
-        version = self._successor({})
-        rows = self._rows_of(version)
-        folder = self._write(rows.sortWithinPartitions(version.key) if version.key else rows, version)
-        return self._commit(dataclasses.replace(version, folders=[folder], upserts=[]))
+        """Write the same rows anew, as a single write. A keyed table is laid out in key ranges."""
+        current = self._existing()
+        return self._commit(self._compacted(dataclasses.replace(current, number=current.number + 1)))
 
     def restore(self, number: int) -> "Table":
         """Make an earlier version the current one again."""
@@ -161,35 +191,81 @@ class Table:
         return version
 
     def _successor(self, properties: dict) -> Version:
+        """The next version, with a write number that no attempt has had. The numbers passed over never count."""
         current = self._existing()
-        return dataclasses.replace(current, number=current.number + 1, properties=current.properties | properties)
+        attempts = Journal(self.spark, f"{self.path}/{current.folder}/_attempts")
+        write = attempts.last_number() + 1
+        attempts.add({}, write)
+        passed_over = [[current.last_write + 1, write - 1]] if write > current.last_write + 1 else []
+        return dataclasses.replace(
+            current,
+            number=current.number + 1,
+            last_write=write,
+            abandoned=current.abandoned + passed_over,
+            properties=current.properties | properties,
+        )
 
-    def _write(self, rows: DataFrame, version: Version) -> str:
-        folder = f"v{version.number}-{uuid.uuid4().hex}"
-        options = _WRITE_OPTIONS.get(version.file_format, {})
-        rows.write.save(f"{self.path}/{folder}", version.file_format, **options)
-        return folder
+    def _compacted(self, old: Version) -> Version:
+        described = old.schema, old.key, old.description, old.file_format, old.partition_by, old.properties
+        new = Version(old.number, *described)
+        rows = in_key_ranges(self._rows_of(old), old.key) if old.key and not old.partition_by else self._rows_of(old)
+        # Ranks are kept, also of deleted keys, so that a lower one that comes later still loses.
+        ranks = old.upserts and self._write(self._winners(old).filter(F.size(_RANK) > 0).drop(_WRITE), new, _UPSERTS)
+        return dataclasses.replace(new, base_rows=self._write(rows, new, _ROWS) + ranks, upserts=min(ranks, 1))
 
     def _commit(self, version: Version) -> "Table":
         self._versions.add(dataclasses.asdict(version), version.number)
         return self
 
-    def _scan(self, version: Version, folders: list[str], with_marks: bool = False) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        if with_marks:
-            schema = schema.add(_DELETED, "boolean").add(_WRITTEN_IN, "integer")
-        if not folders:
+    def _location(self, version: Version, part: str = _ROWS) -> str:
+        """Where the last write of an unpartitioned table lies."""
+        return f"{self.path}/{version.folder}/{part}/{_WRITE}={version.last_write}"
+
+    def _write(self, rows: DataFrame, version: Version, part: str) -> int:
+        """Store rows as the last write of `version`, and count them."""
+        if version.partition_by:
+            rows = rows.hint("rebalance", version.partition_by).withColumn(_WRITE, F.lit(version.last_write))
+        counts, null_key = Observation(), any_null(version.key) if version.key else F.lit(False)
+        writer = rows.observe(counts, F.count("*").alias("rows"), F.count_if(null_key).alias("null")).write
+        writer = writer.format(version.file_format).options(**_WRITE_OPTIONS.get(version.file_format, {}))
+        if version.partition_by:
+            writer.mode("append").partitionBy(version.partition_by, _WRITE).save(f"{self.path}/{version.folder}/{part}")
+        else:
+            writer.save(self._location(version, part))
+        if counts.get["null"]:
+            raise KeyViolation(f"key ({', '.join(version.key)}) is null in {counts.get['null']} rows")
+        return counts.get["rows"]
+
+    def _scan(self, version: Version, part: str, partitions: list | None = None, last_only: bool = False) -> DataFrame:
+        root, schema = f"{self.path}/{version.folder}/{part}", StructType.fromJson(version.schema)
+        if part == _UPSERTS:
+            schema = schema.add(_DELETED, "boolean").add(_RANK, ArrayType(LongType()))
+        schema = schema.add(_WRITE, "long")
+        paths = [root] if partitions is None else [f"{root}/{version.partition_by}={value}" for value in partitions]
+        if last_only and not version.partition_by:
+            paths = [self._location(version, part)]
+        paths = [path for path in paths if files.exists(self.spark, path)]
+        if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.load([f"{self.path}/{name}" for name in folders], version.file_format, schema)
-
-    def _rows_of(self, version: Version) -> DataFrame:
-        base = self._scan(version, version.folders)
+        counts = F.col(_WRITE).between(version.last_write if last_only else 0, version.last_write)
+        for first, last in version.abandoned:
+            counts &= ~F.col(_WRITE).between(first, last)
+        stored = self.spark.read.load(paths, version.file_format, schema, basePath=root)
+        return stored.filter(counts).select(schema.names)
+
+    def _winners(self, version: Version, partitions: list | None = None) -> DataFrame:
+        """The upsert that holds for each key."""
+        upserted = self._scan(version, _UPSERTS, partitions)
+        if version.upserts == 1:
+            return upserted
+        values = F.struct(*(name for name in upserted.columns if name not in version.key))
+        winners = upserted.groupBy(*version.key).agg(F.max_by(values, F.struct(_RANK, _WRITE)).alias("values"))
+        return winners.select(*version.key, "values.*")
+
+    def _rows_of(self, version: Version, partitions: list | None = None) -> DataFrame:
+        base = self._scan(version, _ROWS, partitions).drop(_WRITE)
         if not version.upserts:
             return base
-        newest = self._scan(version, version.upserts, with_marks=True)
-        if len(version.upserts) > 1:
-            values = F.struct(*(name for name in newest.columns if name not in version.key))
-            newest = newest.groupBy(*version.key).agg(F.max_by(values, _WRITTEN_IN).alias("values"))
-            newest = newest.select(*version.key, "values.*")
-        untouched = base.join(newest.select(*version.key), version.key, "left_anti")
-        return newest.filter(~F.col(_DELETED)).select(base.columns).unionByName(untouched)
+        winners = self._winners(version, partitions)
+        untouched = base.join(winners.select(*version.key), version.key, "left_anti")
+        return winners.filter(~F.col(_DELETED)).select(base.columns).unionByName(untouched)

@@ -24,16 +24,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample namespace {name}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def tiny() -> Path:
     """A namespace with a few thousand readings."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small() -> Path:
     """A namespace with enough cells to measure a model on."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -146,7 +146,7 @@ def stopped_before_commit(journal_path: str, after: int = 0) -> Iterator[None]:
 
     def add_or_stop(journal: Journal, *arguments) -> None:
         nonlocal commits
-        commits += journal_path in journal.path
+        commits += journal_path in journal.path and not journal.path.endswith("_attempts")
         if commits > after:
             raise Stopped(Stopped.__doc__)
         add(journal, *arguments)

@@ -64,7 +64,7 @@ def test_upserts_and_deletes_hold_before_and_after_compaction(table, pairs):
         table.upsert(pairs(*change.items()), delete_where=F.col("value") == "drop")
         expected = {key: value for key, value in (expected | change).items() if value != "drop"}
         assert_same_rows(table.read(), list(expected.items()))
-        assert len(table.version().upserts) <= 2
+        assert table.version().upserts <= 2
 
 
 def test_a_stopped_write_leaves_the_table_as_it_was(table, pairs):
@@ -72,6 +72,36 @@ def test_a_stopped_write_leaves_the_table_as_it_was(table, pairs):
         with stopped_before_commit(table.path):
             write(pairs((5, "lost")))
     assert as_tuples(table.read()) == [(1, "a"), (2, "b")]
+    table.append(pairs((3, "c"))).upsert(pairs((4, "d")))
+    assert as_tuples(table.read()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+
+
+def test_a_ranked_upsert_loses_to_an_earlier_higher_one_even_after_compaction(table, pairs):
+    def change(rank: int, *rows: tuple) -> None:
+        table.upsert(pairs(*rows).withColumn("rank", F.lit(rank)), F.col("value") == "drop", rank_by=["rank"])
+
+    change(5, (1, "drop"), (2, "new"))
+    table.compact()
+    change(4, (1, "old"), (2, "old"), (3, "old"))
+    assert as_tuples(table.read()) == [(2, "new"), (3, "old")]
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(table, pairs):
+    folder = table.replace(pairs(*((key, "old") for key in range(100))), ["key"]).version().folder
+    for key in range(5):
+        table.upsert(pairs((key, "new")))
+    assert table.version().folder == folder
+    assert table.upsert(pairs(*((key, "last") for key in range(95)))).version().folder != folder
+
+
+def test_the_note_and_the_files_read_for_a_partition_do_not_grow_with_the_appends(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path)).create_if_absent(pairs().schema, partition_by="key")
+    for day in range(12):
+        table.append(pairs((day, "first"), (day - 1, "late")))
+        assert len(table.read_partitions(pairs((day, None), (99, None))).inputFiles()) == 1
+    assert as_tuples(table.read_partitions(pairs((3, None)))) == [(3, "first"), (3, "late")]
+    notes = [note.stat().st_size for note in tmp_path.glob("_versions/*.json")]
+    assert max(notes) - min(notes) < 5
 
 
 def test_a_second_writer_cannot_take_the_same_number(spark, tmp_path):
@@ -115,15 +145,26 @@ def test_raw_values_may_be_typed_already(spark, tmp_path):
     assert as_tuples(arrivals) == [(RECEIVED.replace(tzinfo=None),)]
 
 
-def test_catalog_tables_can_be_read_but_not_written(spark, odd):
+def test_catalog_tables_can_be_read(spark, odd):
     towers = Namespace(spark, str(odd)).read("cell_towers")
     spark.sql("CREATE SCHEMA radio")
     towers.write.saveAsTable("radio.cell_towers")
     catalog = Namespace(spark, "catalog:spark_catalog.radio")
     assert catalog.has("cell_towers") and not catalog.has("signal_points")
     assert_same_rows(catalog.read("cell_towers"), towers)
-    with pytest.raises(ValueError, match="can only be read"):
-        Namespace.for_output(spark, catalog.path)
+
+
+def test_plain_sql_sees_the_current_rows_of_a_catalog_output(spark, pairs):
+    table = Namespace.for_output(spark, "catalog:written").table("pairs")
+    table.replace(pairs((1, "a"), (2, "b")), ["key"], "It's pairs.").append(pairs((3, "c")))
+    table.upsert(pairs((1, "drop"), (2, "new")), F.col("value") == "drop")
+    with pytest.raises(KeyViolation):
+        table.replace(pairs((9, "x"), (9, "y")), ["key"])
+    assert as_tuples(spark.sql("SELECT * FROM written.pairs")) == [(2, "new"), (3, "c")]
+    assert spark.catalog.getTable("written.pairs").description == "It's pairs."
+    assert spark.sql("SHOW TBLPROPERTIES written.pairs ('primary_key')").first().value == "key"
+    table.replace(pairs((4, "d")).select("value"))
+    assert as_tuples(spark.table("written.pairs")) == [("d",)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_temporary_ones_are_removed(spark):
