@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,30 +18,41 @@ def binned(columns: Iterable[pa.Array], scorer: Scorer) -> np.ndarray:
     return to_bins([column.to_numpy(zero_copy_only=False) for column in columns], scorer.borders)
 
 
-def predict(model: BoostedTrees | None, within: str | None = None) -> Column:
+def predict(model: BoostedTrees | None, within: str | None = None, where: Column | None = None) -> Column:
     """The model's prediction from the columns named after its features, or from such fields of a struct.
 
-    Null features follow the branch that each split keeps for them. Without a model the prediction is null.
+    Null features follow the branch that each split keeps for them. The prediction is null without a model, for a null
+    struct, and for rows that do not meet `where`; no tree is evaluated for those.
     """
     if model is None:
         return F.lit(None).cast("double")
     scorer, base_score = model.scorer, model.base_score
 
     @F.arrow_udf("double")
-    def boosted_trees(*features: pa.Array) -> pa.Array:
-        return pa.array(base_score + scorer.total(binned(features, scorer)))
+    def boosted_trees(*columns: pa.Array) -> pa.Array:
+        wanted, *features = columns
+        scores = base_score + scorer.total(binned((feature.filter(wanted) for feature in features), scorer))
+        return pc.replace_with_mask(pa.nulls(len(wanted), pa.float64()), wanted, pa.array(scores))
 
+    wanted = F.lit(True) if where is None else where
     if within is None:
-        return boosted_trees(*model.features)
-    return F.when(F.isnotnull(within), boosted_trees(*(f"{within}.{name}" for name in model.features)))
+        return boosted_trees(wanted, *model.features)
+    return boosted_trees(wanted & F.isnotnull(within), *(f"{within}.{name}" for name in model.features))
 
 
-def score_batch(
-    model: RegisteredModel, keys: DataFrame, features: DataFrame, spread_by: Sequence[str] = ()
+def score_batch(model: RegisteredModel, keys: DataFrame, features: DataFrame) -> DataFrame:
+    """Add the features, `has_features` and `prediction` to each row of `keys`. An unknown key predicts null."""
+    found = lookup_features(keys, features, model.lookup.lookup_key)
+    return found.withColumn("prediction", predict(model.trees, where=F.col("has_features")))
+
+
+def score_repeated_keys(
+    model: RegisteredModel, keys: DataFrame, features: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Add the features, `has_features` and `prediction` to each row of `keys`. An unknown key predicts null.
+    """Add `has_features` and `prediction` to rows whose keys repeat. Each different key is scored once.
 
-    `spread_by` is as for `lookup_features`.
+    `keys` is read twice, and `spread_by` is as for `lookup_features`.
     """
-    found = lookup_features(keys, features, model.lookup.lookup_key, spread_by)
-    return found.withColumn("prediction", F.when(F.col("has_features"), predict(model.trees)))
+    key = model.lookup.lookup_key
+    asked = features.join(keys.select(key).distinct(), key, "left_semi")
+    return lookup_features(keys, asked.select(key, predict(model.trees).alias("prediction")), key, spread_by)

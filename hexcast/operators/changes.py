@@ -18,6 +18,9 @@ POSTIMAGE = "update_postimage"
 # An overwrite deletes and inserts a key in one commit, so within a commit the later of these has the last word.
 _ORDER_IN_COMMIT = [DELETE, INSERT, POSTIMAGE]
 
+# The columns of `last_changes` that tell which of two changes is the later.
+CHANGE_ORDER = ("last_version", "step")
+
 
 def _as_image(rows: DataFrame, key: str, values: Sequence[str], name: str) -> DataFrame:
     return rows.select(key, F.struct(*values).alias(name))
@@ -55,21 +58,29 @@ def before_any_change(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumn("last_version", F.lit(0).cast("long"))
 
 
+def counting_changes(feed: DataFrame) -> DataFrame:
+    """The rows of a feed that set or remove a key, with their `CHANGE_ORDER` and whether the key is then `deleted`."""
+    kind = F.col("change_type")
+    step = F.array_position(F.lit(_ORDER_IN_COMMIT), kind)
+    described = {"last_version": F.col("commit_version"), "step": step, "deleted": kind == DELETE}
+    return feed.filter(kind.isin(_ORDER_IN_COMMIT)).withColumns(described)
+
+
 def last_changes(feed: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Each key's final `values`, their `last_version`, and whether it ends up `deleted`.
+    """Each key's last of the `counting_changes`. Neither the order of delivery nor repeated rows matter."""
+    last = F.max(F.struct(*CHANGE_ORDER, "deleted", *values)).alias("last")
+    return counting_changes(feed).groupBy(key).agg(last).select(key, "last.*")
 
-    Neither the order of delivery nor repeated rows matter. On a stream, this is the state that keeps a late,
-    older change from undoing a newer one.
-    """
-    step = F.array_position(F.lit(_ORDER_IN_COMMIT), F.col("change_type"))
-    change = F.struct(
-        F.col("commit_version").alias("last_version"),
-        step.alias("step"),
-        (F.col("change_type") == DELETE).alias("deleted"),
-        *values,
-    )
-    last = feed.filter(F.col("change_type").isin(_ORDER_IN_COMMIT)).groupBy(key).agg(F.max(change).alias("last"))
-    return last.select(key, *(f"last.{name}" for name in (*values, "last_version", "deleted")))
+
+def histories(changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Each key's `history`: its different `counting_changes` with the given values, at most three to a commit."""
+    entry = F.struct(*CHANGE_ORDER, "committed_at", *values)
+    return changes.groupBy(key).agg(F.collect_set(entry).alias("history"))
+
+
+def in_force(history: Column | str, at: Column) -> Column:
+    """The last entry of a history among those committed at or before a time; null if there is none."""
+    return F.array_max(F.filter(history, lambda entry: entry["committed_at"] <= at))
 
 
 def net_changes(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:

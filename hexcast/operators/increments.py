@@ -1,4 +1,6 @@
-"""A cell feature table that takes in new readings without being rebuilt."""
+"""Cell features that take in new readings without being rebuilt."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,6 @@ from hexcast.domain import CELL_KEY
 from hexcast.functions import utc
 from hexcast.operators.features import features_from_totals, reading_features, total_aggregates
 from hexcast.operators.grids import Grid, assign_cells
-from hexcast.operators.joins import join_skewed, narrow_to
 from hexcast.operators.readings import MEASUREMENT, precedence
 from hexcast.operators.site_index import SiteIndex
 from hexcast.sources.scratch import materialize
@@ -16,106 +17,112 @@ from hexcast.sources.table import Table
 # The day under which readings without a time are filed.
 _NO_TIME = -(2**31)
 
-# Subtracting a value larger than this from a sum would leave too few digits of the other terms.
-_LARGEST_TO_SUBTRACT = 1e4
+# Ids that agree above these bits are a region: a strip 1,024 equal-area cells wide, or an H3 cell of resolution 2.
+_BITS_WITHIN_REGION = 39
 
+# Values are summed apart by magnitude, in steps of this many digits, so that taking out a huge one leaves no trace.
+_DIGITS_PER_MAGNITUDE = 4
 
-class IncrementalFeatures:
-    """Keeps `cells` equal to a full build from all readings taken in so far, in any order and any number of times.
+_TOTALS_KEY = [CELL_KEY, "rsrp_magnitude", "wifi_rssi_magnitude"]
+_NOT_SUMMED = [*_TOTALS_KEY, "region", "sign", "created_by", "touched_by"]
 
-    `ledger` remembers which reading stands for each measurement. An arriving reading is compared only with the
-    ledger rows of its own day. It then adds to its cell's totals, trades places with the reading that it beats,
-    or changes nothing. So the work follows the size of the increment and not the length of the history.
 
-    Besides features and target, a cell's row holds its `totals` and the names of the increments that it was
-    `created_by` and last `touched_by`. The towers and the grid must stay the same for the life of the table.
+class IncrementalFeatures:
+    """Keeps cell features equal to a full build from all readings taken in, in any order and any number of times.
+
+    `ledger`, partitioned by day, remembers which reading stands for each measurement. An arriving reading is compared
+    only with the ledger of its own day. It then adds to its cell's row of `totals`, which is partitioned by region,
+    trades places with the reading that it beats, or changes nothing. So an increment reads only its own days and
+    regions and writes only its own cells. The towers and the grid must stay the same for the life of the tables.
     """
 
-    def __init__(self, cells: Table, ledger: Table, towers: SiteIndex, grid: Grid = Grid.EQUAL_AREA):
-        self._cells, self._ledger, self._towers, self._grid = cells, ledger, towers, grid
+    def __init__(self, totals: Table, ledger: Table, towers: SiteIndex, grid: Grid = Grid.EQUAL_AREA):
+        self.totals, self._ledger, self._towers, self._grid = totals, ledger, towers, grid
         self._basis = {"grid": grid, "towers": towers.fingerprint}
-        if cells.get_property("basis", self._basis) != self._basis:
-            raise ValueError(f"{cells.path} was built with other towers or another grid; build it anew elsewhere")
-
-    def take_in(self, readings: DataFrame, increment: str) -> None:
-        """Take in usable readings. The write to `cells` comes last and is the one that counts."""
-        arrivals = _best_per_measurement(readings.select(*MEASUREMENT, precedence().alias("reading")))
-        arrivals = arrivals.withColumn("day", F.coalesce(utc.epoch_day("reading_time"), F.lit(_NO_TIME)))
-        if self._cells.exists():
-            self._update(materialize(arrivals), increment)
-        else:
-            self._build(arrivals, increment)
-
-    def _build(self, arrivals: DataFrame, increment: str) -> None:
-        ledger = self._ledger.replace(_in_time_order(arrivals))
-        totals = self._totals(ledger.read().withColumn("sign", F.lit(1))).drop("sign")
-        rows = _cell_rows(totals.withColumn("created_by", F.lit(increment)), increment)
-        description = "Features and mean RSRP per cell, kept up to date by increments."
-        self._cells.replace(rows, [CELL_KEY], description, basis=self._basis, ledger_version=ledger.version().number)
-
-    def _update(self, arrivals: DataFrame, increment: str) -> None:
+
+    def build(self, readings: DataFrame, increment: str, publish: Callable[[DataFrame], None]) -> None:
+        """Start anew from usable readings, and hand the features and target of all cells to `publish`."""
+        ledger = self._ledger.replace(_arrivals(readings), partition_by="day")
+        rows = materialize(_added_up(self._totals_of(ledger.read().withColumn("sign", F.lit(1))), increment))
+        publish(_cell_features(rows))
+        state = {"basis": self._basis, "ledger_version": ledger.version().number}
+        self.totals.replace(rows, _TOTALS_KEY, "Totals per cell.", partition_by="region", grouped=True, **state)
+
+    def take_in(self, readings: DataFrame, increment: str, publish: Callable[[DataFrame], None]) -> None:
+        """Add usable readings, and hand the features and target of the cells that they touch to `publish`.
+
+        The write to `totals` comes last and is the one that counts. After a stop, the same cells are handed over again.
+        """
+        if self.totals.get_property("basis") != self._basis:
+            raise ValueError(f"{self.totals.path} was built with other towers or another grid; build it anew")
         # This forgets whatever a run wrote to the ledger before it was stopped.
-        self._ledger.restore(self._cells.get_property("ledger_version"))
-        compared = materialize(self._beside_held_readings(arrivals))
+        self._ledger.restore(self.totals.get_property("ledger_version"))
+        compared = materialize(self._beside_held_readings(materialize(_arrivals(readings))))
         displaces = F.col("reading") < F.col("held")
         wins = F.isnull("held") | displaces
-        self._ledger.append(_in_time_order(compared.filter(wins)))
+        self._ledger.append(compared.filter(wins))
 
         # A reading that loses still marks its cell as touched, with a sign of 0.
         moves = F.array(_move("reading", wins.cast("int")), F.when(displaces, _move("held", F.lit(-1))))
-        steps = self._totals(compared.select(*MEASUREMENT, F.inline(F.array_compact(moves))))
-        standing = self._cells.read().join(self._cells_of(compared), CELL_KEY)
-        standing = standing.select(CELL_KEY, "created_by", F.lit(1).alias("sign"), "totals.*")
-        parts = standing.unionByName(steps, allowMissingColumns=True)
-        too_large = F.greatest(F.abs("held.rsrp"), F.abs("held.wifi_rssi")) > _LARGEST_TO_SUBTRACT
-        parts = self._recount(parts, compared.filter(displaces & too_large))
-
-        sums = [F.expr(f"sum({name} * sign) AS {name}") for name in steps.drop(CELL_KEY, "sign").columns]
-        created_by = F.coalesce(F.max("created_by"), F.lit(increment)).alias("created_by")
-        rows = _cell_rows(parts.groupBy(CELL_KEY).agg(*sums, created_by), increment)
-        self._cells.upsert(rows, ledger_version=self._ledger.version().number)
+        steps = materialize(self._totals_of(compared.select(*MEASUREMENT, F.inline(F.array_compact(moves)))))
+        standing = self.totals.read_partitions(steps).join(steps, CELL_KEY, "left_semi").withColumn("sign", F.lit(1))
+        rows = materialize(_added_up(standing.unionByName(steps, allowMissingColumns=True), increment))
+        publish(_cell_features(rows))
+        self.totals.upsert(rows, grouped=True, ledger_version=self._ledger.version().number)
+
+    def cells(self) -> DataFrame:
+        """The features and target of all cells."""
+        return _cell_features(self.totals.read())
+
+    def actions(self, increment: str) -> DataFrame:
+        """For every cell, whether its `refresh_action` in that increment was `inserted`, `updated` or `kept`."""
+        created, touched = F.every(F.col("created_by") == increment), F.some(F.col("touched_by") == increment)
+        action = F.when(created, "inserted").when(touched, "updated").otherwise("kept")
+        return self.totals.read().groupBy(CELL_KEY).agg(action.alias("refresh_action"))
 
     def _beside_held_readings(self, arrivals: DataFrame) -> DataFrame:
         """Add the reading that is `held` for each arriving measurement; null for a new one."""
         same = [F.col(f"arrival.{name}").eqNullSafe(F.col(f"entry.{name}")) for name in MEASUREMENT]
-        entries = narrow_to(self._ledger.read(), arrivals, "day").alias("entry")
+        entries = self._ledger.read_partitions(arrivals).alias("entry")
         held = _best_per_measurement(entries.join(arrivals.alias("arrival"), same, "left_semi"))
         paired = arrivals.alias("arrival").join(held.alias("entry"), same, "left")
         return paired.select("arrival.*", F.col("entry.reading").alias("held"))
 
-    def _recount(self, parts: DataFrame, measurements: DataFrame) -> DataFrame:
-        """For the cells of `measurements`, cancel all `parts` and add the totals up from the whole ledger."""
-        if measurements.isEmpty():
-            return parts
-        cells = self._cells_of(measurements).withColumn("cancelled", F.lit(0))
-        entries = assign_cells(self._ledger.read(), grid=self._grid)
-        entries = join_skewed(entries, cells, [CELL_KEY], "inner", spread_by=MEASUREMENT)
-        afresh = self._totals(_best_per_measurement(entries).withColumn("sign", F.lit(1)))
-        kept = parts.join(cells, CELL_KEY, "left").withColumn("sign", F.coalesce("cancelled", "sign"))
-        return kept.drop("cancelled").unionByName(afresh, allowMissingColumns=True)
-
-    def _cells_of(self, measurements: DataFrame) -> DataFrame:
-        return assign_cells(measurements, grid=self._grid).select(CELL_KEY).distinct()
-
-    def _totals(self, signed: DataFrame) -> DataFrame:
-        """The totals of ledger rows, per cell and `sign`."""
+    def _totals_of(self, signed: DataFrame) -> DataFrame:
+        """The totals of ledger rows, per cell, magnitude and `sign`."""
         readings = reading_features(signed.select(*MEASUREMENT, "reading.*", "sign"), self._towers)
-        return assign_cells(readings, grid=self._grid).groupBy(CELL_KEY, "sign").agg(*total_aggregates())
+        magnitudes = _magnitude("rsrp"), _magnitude("wifi_rssi")
+        keyed = assign_cells(readings, grid=self._grid).groupBy(CELL_KEY, *magnitudes, "sign")
+        region = F.shiftright(CELL_KEY, _BITS_WITHIN_REGION)
+        return keyed.agg(*total_aggregates()).withColumns({"region": region, "created_by": F.lit(None).cast("string")})
+
+
+def _arrivals(readings: DataFrame) -> DataFrame:
+    best = _best_per_measurement(readings.select(*MEASUREMENT, precedence().alias("reading")))
+    return best.withColumn("day", F.coalesce(utc.epoch_day("reading_time"), F.lit(_NO_TIME)))
 
 
 def _best_per_measurement(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*MEASUREMENT).agg(F.min("reading").alias("reading"))
 
 
-def _in_time_order(rows: DataFrame) -> DataFrame:
-    """Sorted files let a scan skip the days that it does not need."""
-    return rows.sortWithinPartitions("reading_time")
+def _magnitude(column: str) -> Column:
+    digits = F.log10(F.greatest(F.abs(column), F.lit(1.0)))
+    return F.floor(digits / _DIGITS_PER_MAGNITUDE).alias(f"{column}_magnitude")
 
 
 def _move(reading: str, sign: Column) -> Column:
     return F.struct(F.col(reading).alias("reading"), sign.alias("sign"))
 
 
-def _cell_rows(totals: DataFrame, increment: str) -> DataFrame:
-    packed = F.struct(*totals.drop(CELL_KEY, "created_by").columns).alias("totals")
-    return totals.select(CELL_KEY, *features_from_totals(), packed, "created_by", F.lit(increment).alias("touched_by"))
+def _added_up(parts: DataFrame, increment: str) -> DataFrame:
+    """One row of totals per key from signed ones. Where no reading is left, neither is any rounding error."""
+    names = parts.drop(*_NOT_SUMMED).columns
+    sums = [F.expr(f"if(sum(readings * sign) = 0, 0, sum({name} * sign)) AS {name}") for name in names]
+    created_by = F.coalesce(F.max("created_by"), F.lit(increment)).alias("created_by")
+    return parts.groupBy(*_TOTALS_KEY, "region").agg(*sums, created_by, F.lit(increment).alias("touched_by"))
+
+
+def _cell_features(totals: DataFrame) -> DataFrame:
+    sums = [F.expr(f"sum({name}) AS {name}") for name in totals.drop(*_NOT_SUMMED).columns]
+    return totals.groupBy(CELL_KEY).agg(*sums).select(CELL_KEY, *features_from_totals())

@@ -1,11 +1,12 @@
 """Building the feature tables and keeping them current."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hexcast.domain import CELL_KEY, FEATURES, HOLDOUT, TARGET, TRAIN
+from hexcast.domain import CELL_KEY, FEATURES, HOLDOUT, TRAIN
 from hexcast.functions.splits import assign_split
 from hexcast.operators import changes
 from hexcast.operators.features import (
@@ -16,33 +17,39 @@ from hexcast.operators.features import (
     legacy_pair_count,
 )
 from hexcast.operators.grids import Grid
-from hexcast.operators.increments import IncrementalFeatures
 from hexcast.operators.readings import usable_readings
-from hexcast.plans.inputs import current_features, featured_readings
-from hexcast.sources import Namespace, Table, materialize
+from hexcast.plans.feature_store import (
+    FEATURE_TABLE_DESCRIPTION,
+    FeatureFeed,
+    LiveFeatures,
+    merge_changes,
+    write_training_tables,
+)
+from hexcast.plans.inputs import current_features, featured_readings, stored_grid
+from hexcast.sources import Namespace, materialize
 
-FEATURE_TABLE_DESCRIPTION = "Position, tower, network and time features per hexagonal cell, for predicting RSRP."
 
+def received_in(span: str) -> Column:
+    """Whether a row arrived in `<from>/<before>`. The ends are ISO dates or times, UTC by default, and may be empty."""
 
-def _instant(text: str) -> Column:
-    """An ISO date or time as a constant, in UTC unless it names an offset."""
-    parsed = datetime.fromisoformat(text)
-    return F.lit(parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC))
+    def instant(text: str) -> Column:
+        parsed = datetime.fromisoformat(text)
+        return F.lit(parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC))
 
+    (start, end), received, always = span.split("/"), F.col("received_at"), F.lit(True)
+    return (received >= instant(start) if start else always) & (received < instant(end) if end else always)
 
-def write_training_tables(out: Namespace, cells: DataFrame, grid: Grid = Grid.EQUAL_AREA) -> None:
-    """Store cells with features and target as `stored_features` and `stored_observations`, which training reads.
 
-    The target is kept apart from the features, so that no lookup by key can leak it into a model.
-    """
-    observations = cells.select(CELL_KEY, TARGET, assign_split(F.col(CELL_KEY)).alias("split"))
-    _write_features(out, cells, grid)
-    out.table("stored_observations").replace(observations.sortWithinPartitions("split"))
+def readings_in(tables: Namespace, span: str) -> DataFrame:
+    """The usable readings that were `received_in` a span."""
+    return usable_readings(tables.read("signal_points").filter(received_in(span)))
 
 
-def _write_features(out: Namespace, cells: DataFrame, grid: Grid) -> Table:
-    features = cells.select(CELL_KEY, *FEATURES)
-    return out.table("stored_features").replace(features, [CELL_KEY], FEATURE_TABLE_DESCRIPTION, grid=grid)
+def builds_of(tables: Namespace, spans: Sequence[str], grid: Grid) -> dict[str, DataFrame]:
+    """The cell features of the readings `received_in` each span, from one pass over the readings."""
+    readings, towers = usable_readings(tables.read("signal_points")), coded_towers(tables.read("cell_towers"))
+    builds = materialize(cell_features_by_build(readings, towers, {span: received_in(span) for span in spans}, grid))
+    return {span: builds.filter(F.col("build") == span) for span in spans}
 
 
 def build_cell_features(
@@ -62,17 +69,18 @@ def build_cell_features(
     if legacy_density:
         readings = readings.withColumn("tower_count_within_500m", legacy_pair_count("tower_count_within_500m"))
     cells = cell_features(readings, usable_rows=F.sum("copies"))
-    cells = materialize(cells.withColumn("split", assign_split(F.col(CELL_KEY))))
-
-    out.table("cell_towers").replace(tables.read("cell_towers"))
-    write_training_tables(out, cells, grid)
-
-    counts = cells.agg(
+    counts = Observation()
+    counted = cells.withColumn("split", assign_split(F.col(CELL_KEY))).observe(
+        counts,
         F.coalesce(F.sum("usable_rows"), F.lit(0)).alias("usable_rows"),
         F.count("*").alias("cells"),
         *(F.count_if(F.col("split") == split).alias(f"{split}_cells") for split in (TRAIN, HOLDOUT)),
     )
-    out.report("build_cell_features", {"raw_rows": tables.read("signal_points").count(), **counts.first().asDict()})
+    cells = materialize(counted)
+
+    out.table("cell_towers").replace(tables.read("cell_towers"))
+    write_training_tables(out, cells, grid, grouped=True)
+    out.report("build_cell_features", {"raw_rows": tables.read("signal_points").count(), **counts.get})
     return cells.drop("usable_rows")
 
 
@@ -95,22 +103,18 @@ def refresh_cell_features(
     since: str = "2025-03-27",
     grid: Grid = Grid.EQUAL_AREA,
 ) -> DataFrame:
-    """Take the readings received since a date or time into `cell_features`, upserting only the cells they touch.
+    """Take the readings received since a date or time into `stored_features` and `stored_observations`.
 
-    If the table is not there yet, it is first built from the earlier readings. Increments may overlap. The result
-    equals a full rebuild, and `refresh_action` tells what this increment did to each cell.
+    Only the cells that they touch are upserted, and increments may overlap. If the tables were not made by an earlier
+    refresh, they are first built from the earlier readings. The result equals a full rebuild, and `refresh_action`
+    tells what this increment did to each cell.
     """
-    tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    cells, towers = out.table("cell_features"), coded_towers(tables.read("cell_towers"))
-    store = IncrementalFeatures(cells, out.table("measurement_ledger"), towers, grid)
-    raw, is_new = tables.read("signal_points"), F.col("received_at") >= _instant(since)
-    increment = f"received since {since}"
-    if not cells.exists():
-        store.take_in(usable_readings(raw.filter(~is_new)), f"received before {since}")
-    store.take_in(usable_readings(raw.filter(is_new)), increment)
-
-    action = F.when(F.col("created_by") == increment, "inserted").when(F.col("touched_by") == increment, "updated")
-    return cells.read().select(CELL_KEY, *FEATURES, TARGET, action.otherwise("kept").alias("refresh_action"))
+    tables = Namespace(spark, source)
+    live, earlier, new = LiveFeatures(tables, Namespace.for_output(spark, output), grid), f"/{since}", f"{since}/"
+    if not live.is_live():
+        live.build(readings_in(tables, earlier), earlier)
+    live.take_in(readings_in(tables, new), new)
+    return live.read().join(live.increments.actions(new), CELL_KEY)
 
 
 def feature_changes(
@@ -123,30 +127,28 @@ def feature_changes(
 ) -> DataFrame:
     """Build the features for an old and a new span of arrival times, and write the change feed between the two.
 
-    Both builds stay readable as successive versions of `stored_features`. The feed goes to `feature_change_log`,
-    as the commit of the newer version.
+    Both builds stay readable as successive versions of `stored_features`. The changes are appended to the feed
+    `feature_change_log`, which `stream_sync_online_features` can follow.
     """
-    tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    received = F.col("received_at")
-    spans = {"old": received < _instant(old_before), "new": received >= _instant(new_since)}
-    readings, towers = usable_readings(tables.read("signal_points")), coded_towers(tables.read("cell_towers"))
-    builds = materialize(cell_features_by_build(readings, towers, spans, grid))
-    old, new = (_write_features(out, builds.filter(F.col("build") == name), grid).read() for name in spans)
-
-    feed = changes.feature_changes(old, new, CELL_KEY)
-    version = F.lit(out.table("stored_features").version().number).cast("long")
-    committed = feed.withColumns({"commit_version": version, "committed_at": F.current_timestamp()})
-    return out.table("feature_change_log").replace(committed).read().select(feed.columns)
+    out = Namespace.for_output(spark, output)
+    feed, spans = FeatureFeed(out), (f"/{old_before}", f"{new_since}/")
+    builds = builds_of(Namespace(spark, source), spans, grid)
+    commits = [feed.add_build(cells, span, grid) for span, cells in builds.items()]
+    written = out.read("feature_change_log").filter(F.col("commit_version") == commits[-1])
+    return written.select(CELL_KEY, "change_type", *FEATURES)
 
 
 def apply_feature_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge the change feed into a copy of the feature table, `merged_features`, in whatever order it arrived."""
+    """Merge the change feed into the output's `stored_features`, which starts as that of the source.
+
+    The result is the same for any order of the feed, and however it is split over runs.
+    """
     tables = Namespace(spark, source)
-    target = Namespace.for_output(spark, output).table("merged_features")
-    if not target.exists():
-        target.replace(changes.before_any_change(tables.read("stored_features")), [CELL_KEY], FEATURE_TABLE_DESCRIPTION)
-    last = changes.last_changes(tables.read("feature_change_log"), CELL_KEY, FEATURES)
-    return target.upsert(last, delete_where=F.col("deleted")).read()
+    target = Namespace.for_output(spark, output).table("stored_features")
+    if not target.get_property("follows_feed"):
+        snapshot = changes.before_any_change(tables.read("stored_features"))
+        target.replace(snapshot, [CELL_KEY], FEATURE_TABLE_DESCRIPTION, grid=stored_grid(tables), follows_feed=True)
+    return merge_changes(target, tables.read("feature_change_log")).read()
 
 
 def feature_drift(spark: SparkSession, source: str, grid: Grid | None = None) -> DataFrame:

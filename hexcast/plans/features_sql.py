@@ -36,14 +36,14 @@ _BUILDS = (
     cell_features("old_readings", "old_build"),
     cell_features("new_readings", "new_build"),
 )
-_ANY_DIFFERS = " OR ".join(
+ANY_DIFFERS = " OR ".join(
     f"(a.{name} IS NULL) <> (b.{name} IS NULL)"
     f" OR abs(a.{name} - b.{name}) > 1e-12 * greatest(abs(a.{name}), abs(b.{name}))"
     for name in FEATURES
 )
 
 FEATURE_CHANGES = f"""{with_steps(*LOCATED, *_BUILDS)},
-updated AS (SELECT cell_id FROM old_build AS a JOIN new_build AS b USING (cell_id) WHERE {_ANY_DIFFERS})
+updated AS (SELECT cell_id FROM old_build AS a JOIN new_build AS b USING (cell_id) WHERE {ANY_DIFFERS})
 SELECT cell_id, 'insert' AS change_type, {FEATURE_LIST} FROM new_build ANTI JOIN old_build USING (cell_id)
 UNION ALL SELECT cell_id, 'delete', {FEATURE_LIST} FROM old_build ANTI JOIN new_build USING (cell_id)
 UNION ALL SELECT cell_id, 'update_preimage', {FEATURE_LIST} FROM old_build SEMI JOIN updated USING (cell_id)

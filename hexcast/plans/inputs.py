@@ -55,15 +55,20 @@ def stored_view(tables: Namespace) -> DataFrame:
     return map_view(*map(tables.read, ("stored_features", "stored_observations", "stored_predictions")))
 
 
+def map_basis(tables: Namespace) -> dict[str, str | None]:
+    """The state of the tables that `map_predictions` is derived from."""
+    return {name: tables.state_of(name) for name in ("stored_features", "stored_predictions", "model_versions")}
+
+
 def has_map_predictions(tables: Namespace, out: Namespace) -> bool:
-    """Whether `out` has `map_predictions` that go with the stored predictions, and not with an earlier model's."""
-    model_version = tables.get_property("stored_predictions", "model_version")
-    return out.has("map_predictions") and out.get_property("map_predictions", "model_version") == model_version
+    """Whether `out` has `map_predictions` that were made from the current features, predictions and models."""
+    return out.has("map_predictions") and out.get_property("map_predictions", "basis") == map_basis(tables)
 
 
 def shown_view(tables: Namespace) -> DataFrame:
-    """The `stored_view`, including the predictions that have since been merged into `map_predictions`."""
+    """The `stored_view`, with its gaps filled from `map_predictions` as long as those are current."""
     if not has_map_predictions(tables, tables):
         return stored_view(tables)
-    predictions = tables.read("map_predictions").withColumnRenamed("predicted_rsrp", "prediction")
-    return map_view(tables.read("stored_features"), tables.read("stored_observations"), predictions)
+    merged = tables.read("map_predictions").select(CELL_KEY, F.col("predicted_rsrp").alias("merged"))
+    view = stored_view(tables).join(merged, CELL_KEY, "left")
+    return view.withColumn("predicted_rsrp", F.coalesce("predicted_rsrp", "merged")).drop("merged")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from hexcast.domain import CELL_KEY, HOLDOUT, TARGET
 from hexcast.operators import rekeying
 from hexcast.operators.grids import Grid, assign_cells
+from hexcast.plans.feature_store import write_training_tables
 from hexcast.plans.inputs import stored_grid
-from hexcast.sources import Namespace
+from hexcast.sources import Namespace, materialize
 
 
 def audit_store_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -45,16 +46,17 @@ def repair_swapped_keys(
 ) -> DataFrame:
     """Move every feature row and its target to the cell that holds its position, merging rows that meet there.
 
-    Writes `repaired_features`, and `key_mapping` for migrating whatever else uses the old keys. Naming another
-    `grid` than the table's own moves the table to that grid.
+    Writes `stored_features` and `stored_observations`, and `key_mapping` for migrating whatever else uses the old
+    keys. Naming another `grid` than the table's own moves the table to that grid.
     """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
     grid = stored_grid(tables, grid)
     located = assign_cells(tables.read("stored_features"), into="true_cell_id", grid=grid)
     out.table("key_mapping").replace(located.select(CELL_KEY, "true_cell_id").toDF("old_cell_id", "new_cell_id"))
-    repaired = rekeying.merge_into_true_cells(located.join(tables.read("stored_observations"), CELL_KEY, "left"))
-    description = "Features and targets under their true keys."
-    return out.table("repaired_features").replace(repaired, [CELL_KEY], description, grid=grid).read()
+    with_targets = located.join(tables.read("stored_observations"), CELL_KEY, "left")
+    repaired = materialize(rekeying.merge_into_true_cells(with_targets))
+    write_training_tables(out, repaired, grid)
+    return repaired
 
 
 def preview_features(spark: SparkSession, source: str, rows: int = 10) -> DataFrame:

@@ -1,6 +1,6 @@
 """The data behind the coverage map."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hexcast.domain import CELL_KEY, TARGET, USUAL_RSRP_RANGE
@@ -21,7 +21,7 @@ _FIXED_SCALE_ALPHA = (180, 100)
 
 def _with_gaps_scored(view: DataFrame, tables: Namespace) -> DataFrame:
     """A view in which the Champion fills the missing predictions; `origin` tells the two kinds apart."""
-    scored = view.withColumn("fresh", predict(ModelRegistry(tables).champion().trees))
+    scored = view.withColumn("fresh", predict(ModelRegistry(tables).champion().trees, where=F.isnull("predicted_rsrp")))
     return scored.withColumns(
         {
             "origin": F.when(F.isnull("predicted_rsrp"), "fresh").otherwise("stored"),
@@ -35,10 +35,9 @@ def export_map_view(
 ) -> DataFrame:
     """Export every cell with its outline, signal, prediction and labels to `map_view`, as JSON in key order."""
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    view = shown_view(tables)
-    records = maps.map_records(view.orderBy(CELL_KEY), stored_grid(tables, grid))
-    exported = out.table("map_view").replace(records, file_format="json")
-    out.report("export_map_view", view.agg(*maps.coverage_counts()).first().asDict())
+    records, counts = maps.map_records(shown_view(tables).orderBy(CELL_KEY), stored_grid(tables, grid)), Observation()
+    exported = out.table("map_view").replace(records.observe(counts, *maps.coverage_counts()), file_format="json")
+    out.report("export_map_view", counts.get)
     return exported.read()
 
 

@@ -12,7 +12,7 @@ from hexcast.operators.changes import net_changes
 from hexcast.operators.features import TOWER_FEATURES, coded_towers, tower_features
 from hexcast.operators.grids import Grid
 from hexcast.operators.proximity import cells_around
-from hexcast.plans.inputs import current_features, has_map_predictions, require_equal_area, select_split
+from hexcast.plans.inputs import current_features, has_map_predictions, map_basis, require_equal_area, select_split
 from hexcast.sources import Namespace, Table
 
 
@@ -35,7 +35,7 @@ def score_fresh_cells(spark: SparkSession, source: str, grid: Grid | None = None
 
 
 def map_predictions(tables: Namespace, out: Namespace) -> Table:
-    """The table of the values that the map shows. It starts anew from the stored predictions of each new model."""
+    """The table of the values that the map shows. It starts anew whenever features, predictions or models change."""
     shown = out.table("map_predictions")
     if not has_map_predictions(tables, out):
         stored = tables.read("stored_predictions").filter(F.isnotnull("prediction"))
@@ -45,7 +45,7 @@ def map_predictions(tables: Namespace, out: Namespace) -> Table:
             on_map.select(CELL_KEY, rounded, F.lit("stored").alias("origin")),
             key=[CELL_KEY],
             description="The predictions on the map.",
-            model_version=tables.get_property("stored_predictions", "model_version"),
+            basis=map_basis(tables),
         )
     return shown
 

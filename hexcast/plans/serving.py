@@ -9,8 +9,9 @@ from hexcast.functions.keys import cell_to_string, string_to_cell
 from hexcast.functions.numbers import round_half_up
 from hexcast.model.deployment import Deployment
 from hexcast.model.registry import ModelRegistry, RegisteredModel
-from hexcast.model.scoring import score_batch
-from hexcast.operators.joins import lookup_features
+from hexcast.model.scoring import predict, score_repeated_keys
+from hexcast.operators import changes
+from hexcast.operators.joins import join_skewed, lookup_features
 from hexcast.operators.requests import (
     ACCEPTED,
     answers_in_order,
@@ -21,6 +22,7 @@ from hexcast.operators.requests import (
 )
 from hexcast.plans.inputs import select_split
 from hexcast.plans.scoring import map_predictions, unscored_cells
+from hexcast.session import outside_key
 from hexcast.sources import Namespace, in_few_files, materialize
 
 # Map libraries expect keys of at least this many digits.
@@ -43,7 +45,7 @@ def current_deployment(tables: Namespace, out: Namespace) -> Deployment:
 
 def _answer(keys: DataFrame, message_id: str, model: RegisteredModel, features: DataFrame) -> DataFrame:
     """`predictions`, `unknown_keys` and the JSON `response` of each message, from its `keys_in_order`."""
-    scored = score_batch(model, keys, features, spread_by=[message_id, "pos"])
+    scored = score_repeated_keys(model, keys, features, spread_by=[message_id, "pos"])
     return answers_in_order(scored, message_id).withColumn("response", payloads.pack_answer(F.col("predictions")))
 
 
@@ -73,7 +75,7 @@ def probe_served_model(spark: SparkSession, source: str, output: str | None = No
     probes = select_split(tables, HOLDOUT).orderBy(CELL_KEY).limit(keys)
     asked = probes.agg(F.lit(0).alias("call_id"), F.sort_array(F.collect_list(F.struct("*"))).alias("probes"))
 
-    call = asked.select("call_id", payloads.pack_call(f"probes.{CELL_KEY}").alias("payload"))
+    call = asked.select("call_id", payloads.pack_call(f"probes.{CELL_KEY}", outside_key(spark)).alias("payload"))
     sent = keys_in_order(parse_calls(call), "call_id")
     answer = _answer(sent, "call_id", deployment.served_model(), deployment.features_for(sent))
     values = answer.select(F.posexplode(payloads.unpack_answer("response")).alias("pos", "prediction"))
@@ -116,6 +118,35 @@ def answer_endpoint_calls(spark: SparkSession, source: str, output: str | None =
     return answered.unionByName(invalid, allowMissingColumns=True)
 
 
+def replay_calls_as_of(spark: SparkSession, source: str) -> DataFrame:
+    """Score every logged call with the features in force when it arrived, beside the answer from the stored snapshot.
+
+    `feature_version` is the commit that gave those features, or 0 for the snapshot. Each version of each cell that was
+    asked about is scored once, and a key picks its own from the cell's history, so no call meets more than one row.
+    """
+    tables = Namespace(spark, source)
+    model = ModelRegistry(tables).champion().trees
+    calls = parse_calls(tables.read("endpoint_calls").dropDuplicates(["call_id"]))
+    keys = materialize(keys_in_order(calls, "call_id", "received_at"))
+    snapshot, feed = (
+        tables.read(name).join(keys.select(CELL_KEY).distinct(), CELL_KEY, "left_semi")
+        for name in ("stored_features", "feature_change_log")
+    )
+    versions = changes.counting_changes(feed).withColumn("prediction", predict(model, where=~F.col("deleted")))
+    cells = snapshot.select(CELL_KEY, predict(model).alias("snapshot_prediction"))
+    cells = cells.join(changes.histories(versions, CELL_KEY, ["prediction"]), CELL_KEY, "full")
+
+    paired = join_skewed(keys, cells, [CELL_KEY], "left", spread_by=["call_id", "pos"])
+    return paired.withColumn("change", changes.in_force("history", F.col("received_at"))).select(
+        "call_id",
+        "pos",
+        CELL_KEY,
+        F.coalesce("change.last_version", F.lit(0)).alias("feature_version"),
+        F.nvl2("change", "change.prediction", "snapshot_prediction").alias("prediction"),
+        "snapshot_prediction",
+    )
+
+
 def parse_request_keys(spark: SparkSession, source: str) -> DataFrame:
     """Convert the text keys of all requests to exact 64-bit ids and back, leaving malformed ones null."""
     requests = Namespace(spark, source).read("app_requests").dropDuplicates(["request_id"])
@@ -127,9 +158,8 @@ def parse_request_keys(spark: SparkSession, source: str) -> DataFrame:
 def pack_endpoint_payloads(spark: SparkSession, source: str) -> DataFrame:
     """Translate each acceptable request of the map client into the JSON payload that the model endpoint takes."""
     requests = parse_requests(Namespace(spark, source).read("app_requests")).filter(F.col("status") == ACCEPTED)
-    return requests.select(
-        "request_id", F.size("cells").alias("key_count"), payloads.pack_call("cells").alias("payload")
-    )
+    payload = payloads.pack_call("cells", outside_key(spark)).alias("payload")
+    return requests.select("request_id", F.size("cells").alias("key_count"), payload)
 
 
 def unpack_endpoint_calls(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the serving jobs, as DuckDB SQL."""
 
-from hexcast.plans.inputs_sql import VIEW, champion, half_up, key_value, scored, utc, with_steps
+from hexcast.plans.inputs_sql import FEATURE_LIST, VIEW, champion, half_up, key_value, scored, utc, with_steps
 
 _REQUEST_KEYS = f"""requests AS (SELECT DISTINCT * FROM app_requests),
 request_keys AS (
@@ -59,6 +59,27 @@ answered AS (
 SELECT call_id, predictions IS NOT NULL AS is_valid, predictions, unknown_keys
 FROM calls LEFT JOIN answered USING (call_id)"""
 
+# Every change is scored as if it were a cell of its own, under its row number.
+_IMAGES = f"""images AS MATERIALIZED (
+    SELECT row_number() OVER () AS cell_id, cell_id AS changed_cell, commit_version, change_type,
+        {utc("committed_at")} AS committed_at, {FEATURE_LIST}
+    FROM feature_change_log WHERE change_type IN ('insert', 'update_postimage', 'delete')
+)"""
+
+REPLAY_CALLS_AS_OF = f"""{with_steps(CALL_KEYS, _IMAGES, scored(), scored("images", "rescored"))}
+SELECT call_id, pos, call_keys.cell_id, coalesce(commit_version, 0) AS feature_version,
+    CASE WHEN change_type IS NULL THEN scored.prediction WHEN change_type <> 'delete' THEN rescored.prediction END
+        AS prediction,
+    scored.prediction AS snapshot_prediction
+FROM call_keys
+LEFT JOIN scored ON scored.cell_id = call_keys.cell_id
+LEFT JOIN images ON changed_cell = call_keys.cell_id AND committed_at <= received_at
+LEFT JOIN rescored ON rescored.cell_id = images.cell_id
+QUALIFY row_number() OVER (
+    PARTITION BY call_id, pos
+    ORDER BY commit_version DESC, change_type = 'update_postimage' DESC, change_type = 'insert' DESC
+) = 1"""
+
 PARSE_REQUEST_KEYS = f"""{with_steps(_REQUEST_KEYS)}
 SELECT request_id, pos, key_text, cell_id, printf('%015x', cell_id) AS cell_hex FROM request_keys"""
 

@@ -1,15 +1,24 @@
-"""The whole way from raw readings to stored predictions."""
+"""Jobs that run several others in turn, each from the tables of the last."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hexcast.domain import CELL_KEY, CELL_MODEL
+from hexcast.domain import CELL_KEY, CELL_MODEL, HOLDOUT, TARGET
 from hexcast.model.boosting import BoostingParams
 from hexcast.model.registry import ModelRegistry
+from hexcast.model.scoring import predict, score_batch
 from hexcast.operators.grids import Grid
-from hexcast.plans.features import build_cell_features
+from hexcast.plans.feature_store import FEATURE_TABLE_DESCRIPTION, LiveFeatures, merge_changes
+from hexcast.plans.features import build_cell_features, readings_in
+from hexcast.plans.maps import export_map_view
 from hexcast.plans.scoring import score_holdout_cells
 from hexcast.plans.training import CELL_BOOSTING, train_rsrp_model
 from hexcast.sources import Namespace
+from hexcast.sources.catalog import sql_text
+from hexcast.sources.namespace import CATALOG_PREFIX
+from hexcast.sources.scratch import scratch_path
 
 
 def run_features_train_score(
@@ -40,8 +49,82 @@ def run_features_train_score(
             # The run was stopped just after registering its model, which must not become two versions.
             registry.promote_highest()
         progress.add({"next_stage": "scoring"})
-    predictions = score_holdout_cells(spark, out.path, out.path).select(CELL_KEY, "prediction")
+    score_holdout_cells(spark, out.path, out.path)
     progress.add({"next_stage": "features"})
+    return _scored_cells(out)
+
+
+def run_refresh_train_export(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    since: str = "2025-03-27",
+    grid: Grid = Grid.EQUAL_AREA,
+    params: BoostingParams = CELL_BOOSTING,
+) -> DataFrame:
+    """Take the readings received since a date or time into the feature table, retrain, score and export the map.
+
+    The first run builds the table from the earlier readings, takes over the source's models, and stores the Champion's
+    predictions for all cells. A stage that fails stops the run; running again is safe. Returns every cell with the
+    `old_prediction` from before the run and, for holdout cells, that of the new model.
+    """
+    tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
+    live, registry = LiveFeatures(tables, out, grid), ModelRegistry(out, starts_from=tables)
+    registry.adopt()
+    if not live.is_live():
+        live.build(readings_in(tables, f"/{since}"), f"/{since}")
+    starts, features = out.journal("run_refresh_train_export"), out.table("stored_features")
+    if (starts.read() or {}).get("since") != since:
+        starts.add({"since": since, "features": features.version().number, "model": registry.champion().version})
+    start = starts.read()
+    old_model = registry.load(CELL_MODEL, start["model"])
+    before = features.read(start["features"]).select(CELL_KEY, predict(old_model.trees).alias("prediction"))
+    if not out.has("stored_predictions"):
+        shown = out.read("stored_observations").drop("split").join(before, CELL_KEY)
+        before = out.table("stored_predictions").replace(shown, model_version=old_model.version).read()
+
+    live.take_in(readings_in(tables, f"{since}/"), f"{since}/")
+    train_rsrp_model(spark, out.path, out.path, params)
+    score_holdout_cells(spark, out.path, out.path)
+    export_map_view(spark, out.path, out.path)
+
+    old = before.select(CELL_KEY, F.col("prediction").alias("old_prediction"))
+    version = F.lit(out.get_property("stored_predictions", "model_version")).cast("int").alias("model_version")
+    cells = _scored_cells(out).join(old, CELL_KEY, "left")
+    return cells.select(CELL_KEY, "measurement_count", TARGET, "split", "old_prediction", "prediction", version)
+
+
+def maintain_catalog_tables(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
+    """Keep towers, features, targets and predictions as named tables in a `schema` of the session's catalog.
+
+    Saves `cell_towers`, `signal_features`, `signal_observations` and `signal_predictions`, merges the change feed
+    into the features, and scores the holdout cells anew from them. Plain SQL on those names then gives the current
+    rows, which are returned joined by cell. Without a `schema`, a new one is made in the shared scratch folder.
+    """
+    if schema is None:
+        schema = f"hexcast_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE SCHEMA {schema} LOCATION {sql_text(scratch_path(spark, 'schema'))}")
+    tables, out = Namespace(spark, source), Namespace.for_output(spark, CATALOG_PREFIX + schema)
+    for name, stored, key, description in (
+        ("cell_towers", "cell_towers", "tower_id", "Position, type and band of each tower."),
+        ("signal_features", "stored_features", CELL_KEY, FEATURE_TABLE_DESCRIPTION),
+        ("signal_observations", "stored_observations", CELL_KEY, "Mean RSRP and split per cell."),
+        ("signal_predictions", "stored_predictions", CELL_KEY, "Predicted RSRP per holdout cell."),
+    ):
+        out.table(name).replace(tables.read(stored), [key], description)
+    merge_changes(out.table("signal_features"), tables.read("feature_change_log"))
+
+    features, observations = out.read("signal_features"), out.read("signal_observations")
+    champion, predictions = ModelRegistry(tables).champion(), out.table("signal_predictions")
+    scored = score_batch(champion, observations.filter(F.col("split") == HOLDOUT), features)
+    predictions.replace(scored.select(CELL_KEY, TARGET, "prediction"), [CELL_KEY], predictions.version().description)
+
+    actual = observations.select(CELL_KEY, F.col(TARGET).alias("actual_rsrp"), "split")
+    predicted = out.read("signal_predictions").select(CELL_KEY, F.col("prediction").alias("predicted_rsrp"))
+    return features.join(actual, CELL_KEY, "left").join(predicted, CELL_KEY, "left")
+
 
+def _scored_cells(out: Namespace) -> DataFrame:
     counts = out.read("stored_features").select(CELL_KEY, "measurement_count")
+    predictions = out.read("stored_predictions").drop(TARGET)
     return counts.join(out.read("stored_observations"), CELL_KEY).join(predictions, CELL_KEY, "left")

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexcast.domain import CELL_KEY, FEATURES, TARGET
+from hexcast.domain import CELL_KEY
 from hexcast.functions import utc
 from hexcast.functions.codes import NETWORKS
 from hexcast.model.registry import ModelRegistry
 from hexcast.model.scoring import predict
-from hexcast.operators.features import coded_towers
 from hexcast.operators.grids import Grid, assign_cells
-from hexcast.operators.increments import IncrementalFeatures
 from hexcast.operators.joins import join_skewed, narrow_to
 from hexcast.operators.proximity import site_features
 from hexcast.operators.readings import FEATURE_INPUTS, MEASUREMENT, usable_readings
 from hexcast.operators.site_index import SiteIndex
+from hexcast.plans.feature_store import LiveFeatures
 from hexcast.plans.inputs import stored_grid
 from hexcast.sources import Namespace, materialize
 from hexcast.streaming.runner import Batch, Pace, first_deliveries, keep_current
@@ -50,16 +49,16 @@ def stream_enrich_readings(
 def stream_cell_features(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace(), grid: Grid = Grid.EQUAL_AREA
 ) -> DataFrame:
-    """Keep the features and target of every cell current in `cell_features`, equal to a batch build at all times."""
-    tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    cells, towers = out.table("cell_features"), coded_towers(tables.read("cell_towers"))
-    store = IncrementalFeatures(cells, out.table("measurement_ledger"), towers, grid)
+    """Keep `stored_features` and `stored_observations` current, equal to a batch build at all times."""
+    tables = Namespace(spark, source)
+    live = LiveFeatures(tables, Namespace.for_output(spark, output), grid)
 
     def take_in(batch: Batch) -> None:
-        store.take_in(batch.rows, f"batch {batch.id}")
+        live.take_in(batch.rows, f"batch {batch.id}")
 
     readings = _arriving(tables, pace).select(*MEASUREMENT, "rsrp", *FEATURE_INPUTS)
-    return keep_current(cells, readings, take_in, pace).select(CELL_KEY, *FEATURES, TARGET)
+    keep_current(live.increments.totals, readings, take_in, pace)
+    return live.read()
 
 
 def stream_hourly_cell_signal(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexcast.session import on_one_machine
@@ -46,15 +46,15 @@ class Batch:
     rows: DataFrame
     id: int
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> None:
         """Append what was made of this batch to a table, unless the table has it."""
-        if self._is_new_to(table.create_if_absent(rows.schema)):
+        if self._is_new_to(table.create_if_absent(rows.schema, partition_by=partition_by)):
             table.append(rows, batch_id=self.id)
 
-    def upsert(self, table: Table, rows: DataFrame, key: list[str], delete_where: Column | None = None) -> None:
-        """Upsert what was made of this batch into a table, unless the table has it."""
+    def upsert(self, table: Table, rows: DataFrame, key: list[str]) -> None:
+        """Upsert what was made of this batch, one row per key, into a table, unless the table has it."""
         if self._is_new_to(table.create_if_absent(rows.schema, key)):
-            table.upsert(rows, delete_where, batch_id=self.id)
+            table.upsert(rows, grouped=True, batch_id=self.id)
 
     @contextmanager
     def cached(self) -> Iterator[DataFrame]:

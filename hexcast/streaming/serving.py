@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexcast.domain import CELL_KEY, FEATURES
 from hexcast.functions import utc
 from hexcast.model.deployment import Deployment
 from hexcast.model.registry import ModelRegistry
-from hexcast.model.scoring import score_batch
-from hexcast.operators.changes import last_changes
-from hexcast.operators.joins import narrow_to
+from hexcast.model.scoring import score_repeated_keys
+from hexcast.operators.grids import Grid
 from hexcast.operators.requests import keys_in_order, parse_calls, reply_outcomes
+from hexcast.plans.feature_store import FeatureFeed, merge_changes
+from hexcast.plans.features import builds_of
 from hexcast.plans.serving import current_deployment
 from hexcast.sources import Namespace, materialize
 from hexcast.streaming.runner import Batch, Pace, first_deliveries, keep_current
@@ -28,7 +28,7 @@ def stream_score_calls(spark: SparkSession, source: str, output: str | None = No
     def answer(batch: Batch) -> None:
         with batch.cached() as parsed:
             keys = keys_in_order(parsed, "call_id")
-            scored = score_batch(model, keys, deployment.features_for(keys), spread_by=["call_id", "pos"])
+            scored = score_repeated_keys(model, keys, deployment.features_for(keys), spread_by=["call_id", "pos"])
             batch.append(answers, scored.select(*keys.columns, "prediction"))
             batch.append(out.table("unreadable_calls"), parsed.filter(F.isnull("cells")).drop("cells"))
 
@@ -42,15 +42,43 @@ def stream_sync_online_features(
     """Keep `online_features` in step with the change feed. An old change that comes late undoes no newer one."""
     tables = Namespace(spark, source)
     deployment = Deployment(Namespace.for_output(spark, output), ModelRegistry(tables))
-    online = deployment.features
-    if not online.exists():
+    if not deployment.features.exists():
         deployment.publish_snapshot(tables.read("stored_features"))
 
     def sync(batch: Batch) -> None:
-        batch.upsert(online, batch.rows, [CELL_KEY], delete_where=F.col("deleted"))
+        merge_changes(deployment.features, batch.rows, batch_id=batch.id)
 
-    feed = tables.read_stream("feature_change_log", pace.files_per_batch)
-    return keep_current(online, last_changes(feed, CELL_KEY, FEATURES), sync, pace, mode="update")
+    return keep_current(deployment.features, tables.read_stream("feature_change_log", pace.files_per_batch), sync, pace)
+
+
+def stream_rebuilds_to_online(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    spans: str = "/2025-03-22,2025-03-04/2025-03-25,2025-03-07/",
+    grid: Grid = Grid.EQUAL_AREA,
+) -> DataFrame:
+    """Rebuild the features for successive spans of arrival times, while `online_features` follows their change feed.
+
+    `spans` lists `<from>/<before>` for each build. The first is published as a snapshot. Each later one appends its
+    changes to the feed, and the stream catches up. Started again, the job goes on after the last build that it made.
+    """
+    out, planned = Namespace.for_output(spark, output), spans.split(",")
+    feed, deployment = FeatureFeed(out), Deployment(out, ModelRegistry(out))
+
+    def catch_up() -> None:
+        if not deployment.features.exists():
+            deployment.publish_snapshot(out.read("stored_features"))
+        if out.has("feature_change_log"):
+            stream_sync_online_features(spark, out.path, out.path)
+
+    if feed.last_build() in planned:
+        planned = planned[planned.index(feed.last_build()) + 1 :]
+        catch_up()
+    for span, cells in builds_of(Namespace(spark, source), planned, grid).items() if planned else ():
+        feed.add_build(cells, span, grid)
+        catch_up()
+    return deployment.features.read()
 
 
 def stream_match_replies(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -58,10 +86,10 @@ def stream_match_replies(spark: SparkSession, source: str, output: str | None =
 
     A request counts as unanswered until a reply in time turns up, however late that is delivered. A stream-stream
     outer join would need a watermark to say so, and would hold all replies to one request in one task. Instead
-    both streams feed a slim log, and each batch settles the requests that it concerns from their days of that log.
+    both streams feed a slim log, partitioned by day, and each batch settles its requests from their days alone.
     """
     tables, out = Namespace(spark, source), Namespace.for_output(spark, output)
-    log, outcomes = out.table("traffic_log"), out.table("request_outcomes")
+    log, outcomes = out.working_table("traffic_log"), out.table("request_outcomes")
     is_reply = F.isnotnull("reply_id")
 
     def messages(table: str, time: str, values: str) -> DataFrame:
@@ -73,11 +101,11 @@ def stream_match_replies(spark: SparkSession, source: str, output: str | None =
 
     def settle(batch: Batch) -> None:
         with batch.cached() as arrived:
-            batch.append(log, arrived.distinct().sortWithinPartitions("day"))
+            batch.append(log, arrived.distinct(), partition_by="day")
             # A reply just after midnight belongs to a request of the day before.
-            recent = narrow_to(log.read(), days_of(arrived, -1), "day").filter(~is_reply)
+            recent = log.read_partitions(days_of(arrived, -1)).filter(~is_reply)
             concerned = materialize(recent.join(arrived.select("request_id").distinct(), "request_id").distinct())
-            candidates = narrow_to(log.read(), days_of(concerned, 1), "day").filter(is_reply)
+            candidates = log.read_partitions(days_of(concerned, 1)).filter(is_reply)
             batch.upsert(outcomes, reply_outcomes(concerned, candidates), ["request_id"])
 
     requests = messages("app_requests", "received_at", "cell_hexes")

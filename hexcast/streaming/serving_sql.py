@@ -1,7 +1,7 @@
 """The final results of the jobs that follow endpoint traffic and the change feed, as DuckDB SQL."""
 
-from hexcast.plans.features_sql import APPLY_FEATURE_CHANGES
-from hexcast.plans.inputs_sql import scored, with_steps
+from hexcast.plans.features_sql import ANY_DIFFERS, APPLY_FEATURE_CHANGES
+from hexcast.plans.inputs_sql import FEATURE_LIST, LOCATED, cell_features, distinct_readings, scored, with_steps
 from hexcast.plans.serving_sql import CALL_KEYS
 
 CALL_ANSWERS = f"""{with_steps(CALL_KEYS, scored())}
@@ -9,6 +9,26 @@ SELECT call_id, pos, cell_id, prediction FROM call_keys LEFT JOIN scored USING (
 
 ONLINE_FEATURES = APPLY_FEATURE_CHANGES
 
+_REBUILDS = (
+    distinct_readings("readings_0", "received_at < TIMESTAMP '2025-03-22'"),
+    distinct_readings("readings_1", "received_at >= TIMESTAMP '2025-03-04' AND received_at < TIMESTAMP '2025-03-25'"),
+    distinct_readings("readings_2", "received_at >= TIMESTAMP '2025-03-07'"),
+    *(cell_features(f"readings_{version}", f"build_{version}") for version in range(3)),
+    *(
+        f"""changed_{version} AS (
+            SELECT cell_id FROM build_{version} AS b LEFT JOIN build_{version - 1} AS a USING (cell_id)
+            WHERE {ANY_DIFFERS}
+        )"""
+        for version in (1, 2)
+    ),
+)
+
+REBUILT_ONLINE_FEATURES = f"""{with_steps(*LOCATED, *_REBUILDS)}
+SELECT cell_id, {FEATURE_LIST},
+    CASE WHEN cell_id IN (FROM changed_2) THEN 2 WHEN cell_id IN (FROM changed_1) THEN 1 ELSE 0 END::BIGINT
+        AS last_version
+FROM build_2"""
+
 REQUEST_OUTCOMES = """
 SELECT request.request_id,
     CASE WHEN reply_id IS NULL THEN 'unanswered' WHEN len(cell_hexes) = len(predictions) THEN 'answered'

@@ -20,6 +20,7 @@ STREAMING = {
     "stream_prediction_error": readings_sql.PREDICTION_ERROR,
     "stream_score_calls": serving_sql.CALL_ANSWERS,
     "stream_sync_online_features": serving_sql.ONLINE_FEATURES,
+    "stream_rebuilds_to_online": serving_sql.REBUILT_ONLINE_FEATURES,
     "stream_match_replies": serving_sql.REQUEST_OUTCOMES,
 }
 STATEMENTS = BATCH | STREAMING

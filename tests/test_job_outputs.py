@@ -5,14 +5,15 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from hexcast.jobs import JOBS
 from hexcast.operators.grids import Grid, assign_cells
-from hexcast.plans import coverage, features, features_sql, maintenance, maps, readings, scoring, serving
+from hexcast.plans import coverage, features, features_sql, maintenance, maps, readings, scoring, serving, workflow
 from hexcast.plans.inputs_sql import LOCATED, NETWORK_LABELS, USABLE, cell_features, label, with_steps
 from hexcast.sources import Namespace
-from hexcast.streaming.serving import stream_score_calls
+from hexcast.streaming.serving import stream_score_calls, stream_sync_online_features
 from tests.statements import STATEMENTS
 from tests.support import (
     as_tuples,
@@ -22,6 +23,7 @@ from tests.support import (
     read_table,
     run_sql,
     settings,
+    shuffled_parts,
     write_table,
 )
 
@@ -32,7 +34,7 @@ def out(spark, tmp_path) -> Namespace:
 
 
 def json_records(out: Namespace, table: str) -> list[dict]:
-    files = sorted(Path(out.path, table).glob("v1-*/part-*.json"))
+    files = sorted(Path(out.path, table).rglob("part-*.json"))
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
@@ -106,11 +108,27 @@ def test_the_backlog_is_scored_once_and_shown_until_there_are_new_predictions(sp
     assert unpredicted_cells() > 0
 
 
+def test_the_map_follows_new_features_and_predictions_of_the_same_model(spark, odd, out, tmp_path):
+    copy_tables(odd, Path(out.path))
+    for job in ("score_holdout_cells", "score_remaining_cells", "build_cell_features", "score_holdout_cells"):
+        JOBS[job](spark, out.path, out.path)
+    names = "stored_features", "stored_observations", "stored_predictions"
+    stored = {name: out.read(name).toArrow() for name in names}
+    current = copy_tables(odd, tmp_path / "current", **stored)
+
+    for job in ("export_map_view", "map_layer", "map_summary", "cell_tooltips"):
+        assert_same_rows(JOBS[job](spark, out.path), run_sql(STATEMENTS[job], current))
+    stale = out.table("map_predictions").version().number
+    for job in ("score_remaining_cells", "merge_reply_predictions"):
+        out.table("map_predictions").restore(stale)
+        assert_same_rows(JOBS[job](spark, out.path, out.path), run_sql(STATEMENTS[job], current))
+
+
 def test_a_refresh_writes_only_touched_cells_and_refuses_other_towers(spark, odd, out, tmp_path):
     touched = features.refresh_cell_features(spark, str(odd), out.path).filter("refresh_action != 'kept'")
-    (upserted,) = out.table("cell_features").version().upserts
-    written = spark.read.parquet(f"{out.path}/cell_features/{upserted}")
-    assert_same_rows(written.select("cell_id"), touched.select("cell_id"))
+    for table in ("stored_features", "stored_observations"):
+        written = spark.read.parquet(f"{out.path}/{table}/{out.table(table).version().folder}/upserts")
+        assert_same_rows(written.select("cell_id"), touched.select("cell_id"))
 
     fewer_towers = copy_tables(odd, tmp_path / "source", cell_towers=read_table(odd, "cell_towers")[:20])
     with pytest.raises(ValueError, match="other towers"):
@@ -135,6 +153,34 @@ def test_the_written_change_feed_leads_from_one_stored_build_to_the_next(spark,
     new = out.table("stored_features").read()
     out.table("stored_features").restore(1)
     assert_same_rows(features.apply_feature_changes(spark, out.path).drop("last_version"), new)
+    assert_same_rows(stream_sync_online_features(spark, out.path).drop("last_version"), new)
+
+
+def test_a_feed_gives_one_table_however_it_is_split_over_runs(spark, odd, out, tmp_path):
+    for number, part in enumerate(shuffled_parts(read_table(odd, "feature_change_log"), 3)):
+        source = copy_tables(odd, tmp_path / f"run-{number}", feature_change_log=part)
+        merged = features.apply_feature_changes(spark, str(source), out.path)
+    assert_same_rows(merged, run_sql(STATEMENTS["apply_feature_changes"], odd))
+
+
+def test_the_warehouse_job_replaces_the_named_tables_of_an_earlier_run(spark, odd, tiny):
+    for source in (tiny, odd):
+        cells = workflow.maintain_catalog_tables(spark, str(source), "warehouse")
+    assert_same_rows(cells, run_sql(STATEMENTS["maintain_catalog_tables"], odd))
+    assert_same_rows(spark.sql("SELECT * FROM warehouse.cell_towers"), read_table(odd, "cell_towers"))
+    assert_same_rows(spark.table("warehouse.signal_features"), cells.drop("actual_rsrp", "split", "predicted_rsrp"))
+
+
+def test_tables_and_calls_may_have_another_name_for_the_key(spark, odd, tmp_path):
+    keyed = ("stored_features", "feature_change_log")
+    renamed = {name: read_table(odd, name).rename_columns({"cell_id": "h3_index"}) for name in keyed}
+    calls = read_table(odd, "endpoint_calls")
+    calls = calls.set_column(2, "payload", pc.replace_substring(calls["payload"], "cell_id", "h3_index"))
+    source = str(copy_tables(odd, tmp_path, endpoint_calls=calls, **renamed))
+    with settings(spark, {"spark.hexcast.cell_key": "h3_index"}):
+        for job in ("replay_calls_as_of", "stream_sync_online_features"):
+            assert_same_rows(JOBS[job](spark, source), run_sql(STATEMENTS[job], odd))
+        assert '"columns":["h3_index"]' in serving.pack_endpoint_payloads(spark, source).first().payload
 
 
 def test_a_new_snapshot_replaces_the_old_one_entirely(spark, odd, tiny, out):

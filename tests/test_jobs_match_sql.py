@@ -19,6 +19,7 @@ _SIZE_DEPENDENT = [
     "nearest_tower",
     "rank_nearest_towers",
     "reading_tower_pairs",
+    "count_towers_within_500m",
     "coverage_gaps",
     "build_cell_features",
     "feature_changes",
@@ -28,6 +29,7 @@ _SIZE_DEPENDENT = [
     "score_app_requests",
     "answer_endpoint_calls",
     "merge_reply_predictions",
+    "replay_calls_as_of",
     "stream_enrich_readings",
     "stream_prediction_error",
     "stream_match_replies",

@@ -1,17 +1,22 @@
 """Streams get their rows in random order and several batches, and are stopped on the way."""
 
+import os
 import time
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 
 from hexcast.jobs import JOBS
-from hexcast.sources import Namespace
-from hexcast.streaming.runner import Pace, first_deliveries
+from hexcast.sources import Namespace, Table
+from hexcast.streaming.runner import Batch, Pace, first_deliveries
 from tests.statements import STREAMING
 from tests.support import (
+    RECEIVED,
     assert_same_rows,
     copy_tables,
+    raw_reading,
     read_table,
     run_sql,
     settings,
@@ -23,7 +28,7 @@ from tests.support import (
 # The tables that each job follows, and the one that it commits last in a batch.
 STREAMS = {
     "stream_enrich_readings": (["signal_points"], "enriched_readings"),
-    "stream_cell_features": (["signal_points"], "cell_features"),
+    "stream_cell_features": (["signal_points"], "cell_totals"),
     "stream_hourly_cell_signal": (["signal_points"], "hourly_cell_signal"),
     "stream_prediction_error": (["signal_points"], "prediction_error"),
     "stream_score_calls": (["endpoint_calls"], "unreadable_calls"),
@@ -99,6 +104,50 @@ def test_a_running_stream_takes_in_files_as_they_arrive(spark, odd, tmp_path):
     assert_same_rows(running.result(), run_sql(STREAMING[job], odd))
 
 
+def test_rebuilds_reach_the_online_table_whichever_write_is_stopped(spark, odd, tmp_path):
+    job = "stream_rebuilds_to_online"
+    for journal, after in (("online_features", 0), ("feature_change_log", 1), ("online_features", 0)):
+        with stopped_before_commit(journal, after):
+            JOBS[job](spark, str(odd), str(tmp_path))
+    for _ in range(2):
+        assert_same_rows(JOBS[job](spark, str(odd), str(tmp_path)), run_sql(STREAMING[job], odd))
+
+
+@pytest.mark.parametrize("job", ["stream_cell_features", "stream_match_replies"])
+def test_the_files_that_a_batch_reads_and_writes_do_not_grow_with_the_history(spark, odd, tmp_path, monkeypatch, job):
+    source, output, days = copy_tables(odd, tmp_path / "source", leave_out=STREAMS[job][0]), tmp_path / "output", 7
+    for day in range(days):
+        now = RECEIVED + timedelta(days=day)
+        # Each day brings a new town, and a late row for the day before.
+        arrivals = {
+            "signal_points": [
+                raw_reading(2 * day + late, 10, 5 * (day - late), now - timedelta(hours=25 * late)) for late in (0, 1)
+            ],
+            "app_requests": [(day, now, ["1"])],
+            "app_replies": [(day, day - 1, now - timedelta(days=1), [-90.0])],
+        }
+        for name in STREAMS[job][0]:
+            write_table(source, name, arrivals[name], part=f"day-{day}")
+            os.utime(source / f"{name}.parquet" / f"day-{day}.parquet", (day + 1, day + 1))
+
+    read, written, scan, handle = defaultdict(set), {}, Table._scan, Batch.__init__
+
+    def begin_batch(batch: Batch, rows, batch_id: int) -> None:
+        written[batch_id] = len(list(output.rglob("*.parquet")))
+        handle(batch, rows, batch_id)
+
+    def note_files(table: Table, *arguments, **options):
+        rows = scan(table, *arguments, **options)
+        read[max(written)].update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Batch, "__init__", begin_batch)
+    monkeypatch.setattr(Table, "_scan", note_files)
+    JOBS[job](spark, str(source), str(output), Pace(files_per_batch=1))
+    costs = {(len(read[day]), written[day + 1] - written[day]) for day in range(3, days - 1)}
+    assert len(costs) == 1 and all(costs.pop())
+
+
 def test_copies_of_a_message_are_thinned_out_before_the_shuffle(spark, tmp_path):
     spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, id, -1) AS id").write.parquet(str(tmp_path / "in"))
     once = first_deliveries(spark.readStream.schema("id long").parquet(str(tmp_path / "in")), "id")

@@ -7,12 +7,14 @@ import pytest
 from hexcast.domain import FEATURES
 from hexcast.model.boosting import BoostingParams
 from hexcast.model.registry import ModelRegistry
-from hexcast.plans import features_sql, training
-from hexcast.plans.workflow import run_features_train_score
+from hexcast.model.trees import Node
+from hexcast.plans import evaluation, features_sql, training
+from hexcast.plans.inputs_sql import LOCATED, cell_features, distinct_readings, scored, with_steps
+from hexcast.plans.workflow import run_features_train_score, run_refresh_train_export
 from hexcast.sources import Namespace
-from tests.support import as_tuples, assert_same_rows, copy_tables, read_table, run_sql, stopped_before_commit
+from tests.support import RECEIVED, as_tuples, assert_same_rows, copy_tables, read_table, run_sql, stopped_before_commit
 
-QUICK = BoostingParams(rounds=6, learning_rate=0.5, max_leaves=4, trees_per_pass=3)
+QUICK = BoostingParams(rounds=6, learning_rate=0.5, max_leaves=4)
 
 
 def root_mean_square(values) -> float:
@@ -111,3 +113,46 @@ def test_a_run_that_is_stopped_in_every_stage_ends_like_one_that_is_not(spark, o
 
     assert_same_rows(run(), resumed)
     assert ModelRegistry(out).champion().version == 2
+
+
+def test_the_reading_model_and_then_the_cell_model_add_to_the_registry_of_the_source(spark, tiny, tmp_path):
+    training.train_reading_model(spark, str(tiny), str(tmp_path), QUICK)
+    assert training.train_rsrp_model(spark, str(tiny), str(tmp_path), QUICK).first().model_version == 11
+    assert Namespace(spark, str(tmp_path)).read("model_versions").count() == 11
+
+
+def test_a_registry_of_any_size_can_be_compared(spark, odd, tmp_path):
+    versions = [(n, "cell_rsrp", str(n), RECEIVED, ["latitude"], -100.0 + n, None, None, None) for n in range(1, 102)]
+    trees = [(200 * n + step, n, step + 1, [Node(leaf_value=0.05)]) for n in range(1, 102) for step in range(200)]
+    holdout = [(read_table(odd, "stored_features")["cell_id"][0].as_py(), -90.0, "holdout")]
+    source = copy_tables(odd, tmp_path, model_versions=versions, model_trees=trees, stored_observations=holdout)
+    compared = evaluation.compare_model_versions(spark, str(source)).select("model_id", "mae")
+    assert_same_rows(compared, [(n, float(n)) for n in range(1, 102)])
+
+
+def test_without_a_row_to_fit_no_model_is_registered(spark, odd, tmp_path):
+    source, output = str(copy_tables(odd, tmp_path, stored_observations=[], signal_points=[])), str(tmp_path / "output")
+    assert training.train_rsrp_model(spark, source, output).isEmpty()
+    assert training.train_reading_model(spark, source, output).isEmpty()
+    assert training.validation_curve(spark, source).isEmpty()
+    assert run_features_train_score(spark, source, output).isEmpty()
+    assert not Namespace(spark, output).has("model_versions")
+    unused = [(name, 0, 0.0, rank) for rank, name in enumerate(sorted(FEATURES), 1)]
+    assert as_tuples(training.trained_feature_importance(spark, source)) == unused
+
+
+def test_the_recurring_run_leaves_current_named_tables_and_nothing_stale_on_the_map(spark, odd):
+    with stopped_before_commit("cell_totals", after=1):
+        run_refresh_train_export(spark, str(odd), "catalog:recurring", params=QUICK)
+    assert not spark.catalog.tableExists("recurring.map_view")
+    cells = run_refresh_train_export(spark, str(odd), "catalog:recurring", params=QUICK)
+
+    first_build = distinct_readings("early", "received_at < TIMESTAMP '2025-03-27'"), cell_features("early", "built")
+    expected = f"""{with_steps(*LOCATED, cell_features(), *first_build, scored("built"))}
+        SELECT cell_id, measurement_count, avg_rsrp, prediction AS old_prediction, 11 AS model_version
+        FROM cells LEFT JOIN scored USING (cell_id)"""
+    assert_same_rows(cells.drop("split", "prediction"), run_sql(expected, odd))
+    holdout = cells.filter("split = 'holdout'").select("cell_id", "prediction")
+    assert_same_rows(spark.table("recurring.stored_predictions").select(holdout.columns).dropna(), holdout)
+    on_map = spark.sql("SELECT DISTINCT split, predicted_rsrp IS NULL FROM recurring.map_view")
+    assert as_tuples(on_map) == [("holdout", False), ("train", True)]
