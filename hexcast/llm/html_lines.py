@@ -144,18 +144,18 @@ class _LineReader:
             self._open_names[self._open.pop().name] -= 1
 
     def finish(self) -> list[Line]:
-        """The lines. A layout element that holds nothing but one run of text is a paragraph of the part around it."""
+        """The lines. A layout element that only wraps one block is a paragraph of the part around it."""
         self._end_line()
         sizes = Counter(line.section for line, _ in self._lines)
         return [
-            line._replace(section=line.section.parent) if is_bare and sizes[line.section] == 1 else line
-            for line, is_bare in self._lines
+            line._replace(section=line.section.parent) if may_be_wrapped and sizes[line.section] == 1 else line
+            for line, may_be_wrapped in self._lines
         ]
 
     def _child(self, name: str, attributes: str) -> _Element:
         _, block, section, in_link, hidden_by = self._open[-1]
         # An article ends a menu that was left open, and its own header may hold its title.
-        if name in ("article", "main") and hidden_by in ("nav", "header", "form"):
+        if (name == "main" and hidden_by != "hidden") or (name == "article" and hidden_by in ("nav", "header", "form")):
             hidden_by = None
         elif name == "h1" and hidden_by == "header" and section.is_article:
             hidden_by = None
@@ -177,6 +177,7 @@ class _LineReader:
             _, block, section, _, _ = self._open[-1]
             link_chars = 0 if block == "h1" and section.is_marked else self._link_chars
             own_chars = len(text) - link_chars if link_chars <= _MAX_LINK_SHARE * len(text) else 0
-            is_bare = block in ("div", "td") and not section.is_article
-            self._lines.append((Line(text, own_chars, block == "h1", section), is_bare))
+            nested = self._open_names["div"] + self._open_names["section"] > 1
+            may_be_wrapped = (nested or block in ("div", "td")) and section.parent.is_marked == section.is_marked
+            self._lines.append((Line(text, own_chars, block == "h1", section), may_be_wrapped))
         self._parts, self._link_chars, self._after_break = [], 0, False

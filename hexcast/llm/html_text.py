@@ -6,7 +6,7 @@ to zero where it ends.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from hexcast.llm.frames import text_or_empty
 from hexcast.llm.html_lines import Line, strip_markup
 
-# What a character counts for outside the `article` or `main` element, on pages that have one.
+# What a character counts for outside the `article` or `main` element, and outside the part that the title heads, on
+# pages that have such a thing.
 _UNMARKED_WEIGHT = 0.1
+_UNTITLED_WEIGHT = 0.3
 
 
 def extract_main_text(
@@ -71,11 +73,15 @@ def surge_and_dive(lengths: Sequence[float], window: int, surge_chars: int, min_
 
 def _line_lengths(lines: list[Line], window: int) -> tuple[list[int], list[float]]:
     """The place of each line in the column, and the length that every place counts for."""
-    outside = _UNMARKED_WEIGHT if any(line.section.is_marked and line.own_chars for line in lines) else 1
+    own = [line for line in lines if line.own_chars]
+    marked = {line.section for line in own if line.section.is_marked}
+    titled = {line.section for line, after in pairwise(own) if line.is_title and after.section is line.section}
     places, lengths = [], []
-    for _, section in groupby(lines, key=lambda line: line.section):
-        for line in section:
+    for section, run in groupby(lines, key=lambda line: line.section):
+        weight = _UNMARKED_WEIGHT if marked and section not in marked else 1
+        weight *= _UNTITLED_WEIGHT if titled and section not in titled else 1
+        for line in run:
             places.append(len(lengths))
-            lengths.append(line.own_chars * (1 if line.section.is_marked else outside))
+            lengths.append(line.own_chars * weight)
         lengths += [0] * window
     return places, lengths

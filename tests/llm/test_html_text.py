@@ -22,10 +22,13 @@ LAYOUTS = {
     "named divs": f"""<body class="has-sidebar"><div class="cookie-notice">{FIRST}</div>
         <div class="page with-ads"><div id=story>{ARTICLE}</div><div class='sideBar'>{SECOND}</div></div>""",
     "anonymous divs": f"""<div><ul>{LINKS}</ul></div><div><p>{ASIDE}</p></div><div>{ARTICLE}</div>
-        <div><div><b>Ann</b><p>{ASIDE}</p></div><div><b>Bo</b><p>{ASIDE}</p></div></div><div>All rights reserved</div>""",
+        <div><div><b>Ann</b><p>{ASIDE}</p></div><div><b>Bo</b><p>{ASIDE}</p></div></div><div>Imprint</div>""",
+    "long comments": f"<div>{ARTICLE}</div><div><h4>Ann</h4><p>{FIRST}</div><div><h4>Bo</h4><p>{SECOND}</div>",
+    "wrapped paragraphs": f"<div>Site</div><div><div><p>{'</div><div><p>'.join(BLOCKS)}</div></div><div>Imprint</div>",
+    "misleading wrapper": f'<div class="layout-sidebar"><main>{ARTICLE}</main><div>{SECOND}</div></div>',
     "table": f"<table><tr><td><ul>{LINKS}</ul><p>{ASIDE}<td>{ARTICLE}<tr><td>Imprint</table>",
     "flat": f"<p>Welcome<ul>{LINKS}</ul>{ARTICLE}<ul>{LINKS}</ul><p>Imprint",
-    "div per block": f"<div>Site</div><div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>Imprint</div>",
+    "div per block": f"<div>Site</div><div><div>{'</div><div>'.join(BLOCKS)}</div></div><div>Imprint</div>",
     "advert inside": "<div>" + ARTICLE.replace("<p>End", f'<div class="ad">{ASIDE}</div><p hidden>x<p>End') + "</div>",
     "title in header": ARTICLE.replace("<h1>A title</h1>", "<article><header><h1>A title</h1>By Ann</header>"),
     "unclosed": f"<nav><ul>{LINKS}<article>{ARTICLE.replace('</p>', '').replace('<p>', '<P><b>')}</i><!-- cut",
