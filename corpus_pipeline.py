@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexcast.llm.decontamination import decontaminate
-from hexcast.llm.frames import write_step
 from hexcast.llm.language import identify_languages, train_language_model
 from hexcast.llm.near_duplicates import drop_near_duplicates
 from hexcast.llm.packing import list_pieces, pack_documents
 from hexcast.llm.secret_scan import redact_secrets, train_secret_tagger
 from hexcast.llm.tokenizer import SharedTokenizer
 from hexcast.sources import Namespace
+from hexcast.sources.scratch import temporary_steps
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -69,9 +69,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in `sf_dir`. An empty table gives an empty result."""
-    docs = Namespace(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = write_step(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents` in `sf_dir`. An empty table gives an empty result.
+
+    Each stage leaves a table of its name in the namespace `output`. Started again with the same output and unchanged
+    inputs, the run goes on at the stage that did not finish.
+    """
+    tables, out = Namespace(spark, sf_dir), Namespace.for_output(spark, output)
+    docs, inputs = tables.read("documents"), [tables.state_of(name) for name in ("documents", "benchmark")]
+    for name, stage in STAGES:
+        table = out.table(name)
+        if table.get_property("inputs") != inputs:
+            with temporary_steps(spark):
+                table.replace(stage(spark, docs, sf_dir), inputs=inputs)
+        docs = table.read()
     return docs
