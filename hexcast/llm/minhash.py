@@ -27,6 +27,8 @@ from hexcast.llm.text import (
     window_hashes,
 )
 
+_SHINGLES_PER_PRODUCT = 1 << 14
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -51,23 +53,39 @@ class MinHash:
         schema = "n_shingles long, fingerprint binary, signature array<long>, bands array<long>"
         return block_udf(self._sketches, schema)(text)
 
+    def shingles(self, text: Column) -> Column:
+        """The full set of a text, as an array."""
+        return block_udf(lambda block: (own.view(np.int64) for own in self._shingle_sets(block)), "array<long>")(text)
+
     def similarity(self, left: Column, right: Column) -> Column:
         """The exact Jaccard similarity of the full sets of two texts; 0 if both are empty."""
 
         @F.arrow_udf("double")
         def jaccard(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-                for part in byte_balanced(texts, BLOCK_BYTES):
-                    yield from self._shingle_sets(TextBlock.from_arrow(texts[part]))
-
             similarities = []
-            for one, other in zip(sets(lefts), sets(rights)):
+            for one, other in zip(self._sets_of(lefts), self._sets_of(rights)):
                 common = len(np.intersect1d(one, other, assume_unique=True))
                 similarities.append(common / max(len(one) + len(other) - common, 1))
             return pa.array(similarities, pa.float64())
 
         return jaccard(left, right)
 
+    def similarity_block(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        """`similarity` for each of some texts against each of some others, as a product of incidence matrices."""
+        sets = [*self._sets_of(left), *self._sets_of(right)]
+        sizes = np.array([len(members) for members in sets])
+        shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        on_both_sides = np.isin(shingles, np.intersect1d(*np.split(shingles, [sizes[: len(left)].sum()])))
+        chunks, places = np.divmod(np.unique(shingles[on_both_sides], return_inverse=True)[1], _SHINGLES_PER_PRODUCT)
+
+        common = np.zeros((len(left), len(right)))
+        for chunk in np.unique(chunks):
+            inside = chunks == chunk
+            incidence = np.zeros((len(sets), places[inside].max() + 1), np.float32)
+            incidence[owners[on_both_sides][inside], places[inside]] = 1
+            common += incidence[: len(left)] @ incidence[len(left) :].T
+        return common / np.maximum(np.add.outer(sizes[: len(left)], sizes[len(left) :]) - common, 1)
+
     def estimate(self, left: Column, right: Column) -> Column:
         """The similarity that two signatures suggest, by counting the minima in which some kept bit differs."""
         words = self.permutations // 64
@@ -96,6 +114,10 @@ class MinHash:
         """Different minima agree in their kept bits once in 2^bits times, which the share of agreements includes."""
         return 1 - differing / (self.permutations * (1 - 0.5**self.bits))
 
+    def _sets_of(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for part in byte_balanced(texts, BLOCK_BYTES):
+            yield from self._shingle_sets(TextBlock.from_arrow(texts[part]))
+
     def _shingle_sets(self, block: TextBlock) -> Iterator[np.ndarray]:
         words = block.words(block.fold(lambda char: "" if char in string.whitespace else ascii_lower(char)))
         shingles = window_hashes(words.hashes, self.shingle_words)

@@ -4,24 +4,19 @@ Documents that share a band key form a *bucket*. Their signatures decide which p
 shingle sets confirm every link. Only connectivity matters, so no pair inside a known group is ever listed:
 
 1. Equal sets collapse into one representative.
-2. Each member of a bucket is compared with the bucket's first, which joins a group of near copies in linear work.
-3. Where a bucket still spans several groups, those outside its largest try their most promising partners.
-4. Where that left candidates untried, and they are still in different groups, all of them are tried.
+2. Each member of a bucket is compared with its most typical one, which joins a crowd of near copies in linear work.
+3. Where a bucket still spans several groups, documents with too many shingles of their own to have any link are set
+   aside. That clears a bucket made by a common passage, again in linear work.
+4. The rest are compared across groups in tiles, first by signature and then on their full sets.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.llm.components import connected_components
 from hexcast.llm.frames import spare_name, text_or_empty, write_step
 from hexcast.llm.minhash import MinHash
-
-_PROMISING_PARTNERS = 2
+from hexcast.llm.tiles import confirmed_links, promising_seats, seat_in_tiles
 
 
 def near_duplicate_groups(
@@ -74,110 +69,65 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that span several groups, with the bucket's `size` and its `largest` group."""
+    groups = members.groupBy("bucket", "component").count()
+    buckets = groups.groupBy("bucket").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest")
+    )
+    return members.join(buckets.where(F.col("size") > F.col("largest.count")), "bucket")
+
+
 class _Linker:
     """Finds the links among different shingle sets."""
 
     def __init__(self, sets: DataFrame, texts: DataFrame, minhash: MinHash, threshold: float, tile_rows: int):
         self._minhash, self._threshold, self._tile_rows = minhash, threshold, tile_rows
         entries = sets.select(F.explode("bands").alias("bucket"), "id")
-        shared = entries.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-        self._members = write_step(entries.join(shared.drop("size"), "bucket"))
-        self._suspects = write_step(sets.join(self._members.select("id").distinct(), "id").join(texts, "id"))
+        self._members = write_step(entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket"))
+        # The document whose bands the most others share is the likeliest original of its crowd.
+        typicality = self._members.groupBy("id").agg(F.sum("count").alias("typicality"))
+        self._suspects = write_step(sets.join(typicality, "id").join(texts, "id"))
 
     def groups(self) -> DataFrame:
         """The `component` of each `id` that is linked to a smaller one."""
-        groups = connected_components(self._confirmed(self._pairs_with_first()))
-        promising = write_step(self._pairs_across(groups, self._members, _PROMISING_PARTNERS))
-        groups = self._extended(groups, promising)
-        unfinished = promising.where("has_more").select("bucket")
-        if unfinished.count():
-            members = self._members.join(unfinished.distinct(), "bucket")
-            groups = self._extended(groups, write_step(self._pairs_across(groups, members, None)))
-        return groups
-
-    def _extended(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = write_step(self._confirmed(pairs.select("id", "partner").distinct()))
+        groups = connected_components(self._links_to_typical())
+        unsettled = _in_mixed_buckets(_with_component(self._members.drop("count"), groups))
+        links = write_step(self._links_across(write_step(unsettled.select("bucket", "id", "component"))))
         return connected_components(groups.union(links)) if links.count() else groups
 
     def _of(self, end: str, column: str) -> DataFrame:
         """A column of the suspects, named and keyed for one end of a pair."""
         return self._suspects.select(F.col("id").alias(end), F.col(column).alias(f"{end}_{column}"))
 
-    def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        both = pairs.join(self._of("id", "text"), "id").join(self._of("partner", "text"), "partner")
-        similarity = self._minhash.similarity(F.col("id_text"), F.col("partner_text"))
-        return both.where(similarity >= self._threshold).select("id", "partner")
-
-    def _pairs_with_first(self) -> DataFrame:
-        pairs = self._members.where("id != first").select("id", F.col("first").alias("partner")).distinct()
-        both = pairs.join(self._of("partner", "signature"), "partner").join(self._of("id", "signature"), "id")
-        estimate = self._minhash.estimate(F.col("id_signature"), F.col("partner_signature"))
-        return both.where(estimate >= self._minhash.lowest_estimate(self._threshold)).select("id", "partner")
-
-    def _pairs_across(self, groups: DataFrame, members: DataFrame, quota: int | None) -> DataFrame:
-        """Candidates between different groups of a bucket: the best `quota` per document and tile, or all."""
-        grouped = _with_component(members.drop("first"), groups)
-        mixed = (
-            grouped.groupBy("bucket", "component")
-            .count()
-            .groupBy("bucket")
-            .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
-            .where(F.col("size") > F.col("largest.count"))
-        )
-        described = grouped.join(mixed, "bucket").join(self._suspects.drop("text"), "id")
+    def _links_to_typical(self) -> DataFrame:
         minhash, threshold = self._minhash, self._threshold
-        return _tiles(described, self._tile_rows).mapInArrow(
-            lambda batches: _compare_tiles(batches, minhash, threshold, quota),
-            "bucket long, id long, partner long, has_more boolean",
+        ranked = self._members.join(self._suspects.select("id", "typicality"), "id")
+        typical = ranked.groupBy("bucket").agg(F.max(F.struct("typicality", "id"))["id"].alias("partner"))
+        pairs = self._members.join(typical, "bucket").where("id != partner").select("id", "partner").distinct()
+        estimate = minhash.estimate(F.col("id_signature"), F.col("partner_signature"))
+        candidates = (
+            pairs.join(self._of("partner", "signature"), "partner")
+            .join(self._of("id", "signature"), "id")
+            .where(estimate >= minhash.lowest_estimate(threshold))
         )
-
-
-def _tiles(members: DataFrame, tile_rows: int) -> DataFrame:
-    """One row per tile: a block of *seekers*, from outside the bucket's largest group, and a block of all members."""
-    seeker_blocks = F.ceil((F.col("size") - F.col("largest.count")) / tile_rows)
-    member_blocks = F.ceil(F.col("size") / tile_rows)
-
-    def own(blocks: Column) -> Column:
-        return F.pmod(F.xxhash64("id"), blocks)
-
-    def seat(row: Column, column: Column, seeks: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(seeks).alias("seeks"))
-
-    sought = F.transform(F.sequence(F.lit(0), seeker_blocks - 1), lambda row: seat(row, own(member_blocks), False))
-    seeking = F.transform(F.sequence(F.lit(0), member_blocks - 1), lambda column: seat(own(seeker_blocks), column, True))
-    seats = F.when(F.col("component") == F.col("largest.component"), sought).otherwise(F.concat(sought, seeking))
-    member = F.struct("seeks", "id", "component", "n_shingles", "signature", "bands")
-    seated = members.select("*", F.inline(seats)).repartition("bucket", "row", "column")
-    return seated.groupBy("bucket", "row", "column").agg(F.collect_list(member).alias("members"))
-
-
-def _compare_tiles(
-    batches: Iterator[pa.RecordBatch], minhash: MinHash, threshold: float, quota: int | None
-) -> Iterator[pa.RecordBatch]:
-    lowest = minhash.lowest_estimate(threshold)
-    for batch in batches:
-        members = batch["members"].flatten()
-        seeks, ids, components, sizes = (field.to_numpy(zero_copy_only=False) for field in members.flatten()[:4])
-        signatures, bands = (field.flatten().to_numpy().reshape(len(ids), -1) for field in members.flatten()[4:])
-        found, n_found = [], 0
-        for bucket, bounds in zip(batch["bucket"].to_pylist(), pairwise(batch["members"].offsets.to_pylist())):
-            tile = np.arange(*bounds)
-            left, right = tile[seeks[tile]], tile[~seeks[tile]]
-            estimates = minhash.estimate_block(signatures[left], signatures[right])
-            size_ratios = np.minimum.outer(sizes[left], sizes[right]) / np.maximum.outer(sizes[left], sizes[right])
-            worthy = (estimates >= lowest) & (size_ratios >= threshold) & (components[left, None] != components[right])
-            has_more = worthy.sum(axis=1) > (quota or len(right))
-            if has_more.any():
-                ranking = np.argsort(np.where(worthy, -estimates, np.inf), axis=1)
-                np.put_along_axis(worthy, ranking[:, quota:], False, axis=1)
-            rows, columns = np.nonzero(worthy)
-            if quota is None:
-                # A pair meets in many buckets, and only the first of them reports it.
-                own = bands[left[rows]]
-                is_first = own[np.arange(len(rows)), (own == bands[right[columns]]).argmax(axis=1)] == bucket
-                rows, columns = rows[is_first], columns[is_first]
-            found.append((np.full(len(rows), bucket), ids[left[rows]], ids[right[columns]], has_more[rows]))
-            n_found += len(rows)
-            if n_found >= 100_000 or bounds[1] == len(ids):
-                yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["bucket", "id", "partner", "has_more"])
-                found, n_found = [], 0
+        both = candidates.join(self._of("id", "text"), "id").join(self._of("partner", "text"), "partner")
+        is_linked = minhash.similarity(F.col("id_text"), F.col("partner_text")) >= threshold
+        return both.where(is_linked).select("id", "partner")
+
+    def _links_across(self, members: DataFrame) -> DataFrame:
+        involved = self._suspects.join(members.select("id", "component").distinct(), "id")
+        hopeful = write_step(involved.join(self._hopeless(involved), "id", "left_anti"))
+        remaining = _in_mixed_buckets(members.join(hopeful.select("id"), "id", "left_semi"))
+        seated = seat_in_tiles(remaining.join(hopeful.drop("text", "component"), "id"), self._tile_rows)
+        promising = promising_seats(seated, self._minhash, self._threshold)
+        return confirmed_links(promising.join(hopeful, "id"), self._minhash, self._threshold)
+
+    def _hopeless(self, docs: DataFrame) -> DataFrame:
+        """The ids that share too few of their shingles with all other `docs` together to be linked with any one."""
+        shingles = docs.withColumn("shingle", F.explode_outer(self._minhash.shingles(F.col("text"))))
+        owners = shingles.groupBy("shingle").agg(
+            F.min("id").alias("id"), F.max("id").alias("last_id"), F.max("n_shingles").alias("n_shingles")
+        )
+        own = owners.where("id = last_id").groupBy("id", "n_shingles").count()
+        return own.where((F.col("n_shingles") - F.col("count")) / F.col("n_shingles") < self._threshold).select("id")
