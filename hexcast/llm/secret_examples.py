@@ -16,7 +16,12 @@ _SECRET_NAMES = (
 )
 _PLAIN_NAMES = ("name", "user", "host", "path", "version", "title", "email", "url", "id", "date", "mode", "class")
 _ASSIGNMENTS = ("{}=\0", "{} = \0", "{}: \0", '{}="\0"', '{} = "\0"', "{} = '\0'", '"{}": "\0",', "--{} \0")
-_CARRIERS = ("Authorization: Bearer \0", "Authorization: Basic \0", "postgres://{}:\0@db.example.com/main")
+_CARRIERS = (
+    "Authorization: Bearer \0",
+    "Authorization: Basic \0",
+    "postgres://{}:\0@db.example.com/main",
+    "the password is \0",
+)
 _FILLER = (
     "the password and the token of a user are kept secret",
     "Please change your password regularly, and never share a key with anyone.",
@@ -56,13 +61,15 @@ class ExampleWriter:
         casing = pick((str.lower, str.lower, str.upper, str.title))
         alone = pick(("\0", "\0", "\0", "\0.", "\0,", "(\0)", '"\0"'))
         if draw < 0.25:
-            frame, secret = pick(_ASSIGNMENTS).format(casing(pick(_SECRET_NAMES))), pick((self._token, self._password))()
+            frame = pick(_ASSIGNMENTS).format(casing(pick(_SECRET_NAMES)))
+            secret = pick((self._token, self._password))()
         elif draw < 0.30:
             frame, secret = pick(_CARRIERS).format(self._word()), pick((self._token, self._password))()
-        elif draw < 0.45:
-            frame, secret = alone, self._token()
+        elif draw < 0.50:
+            frame, secret = pick((alone, pick(_ASSIGNMENTS).format(casing(self._word())))), self._token()
         else:
-            frame = pick(_ASSIGNMENTS).format(casing(pick(_PLAIN_NAMES))) if draw < 0.65 else alone
+            name = pick((pick(_PLAIN_NAMES), self._word()))
+            frame = pick(_ASSIGNMENTS).format(casing(name)) if draw < 0.65 else alone
             return frame.replace("\0", self._harmless()), "", ""
         before, after = frame.split("\0")
         return before, secret, after
@@ -73,7 +80,7 @@ class ExampleWriter:
             lambda: pick(_TOKEN_PREFIXES) + draw(_ALNUM, 20, 48),
             lambda: f"{pick(_TOKEN_PREFIXES)}{draw(string.digits, 10, 13)}-{draw(_ALNUM, 24, 32)}",
             lambda: pick(("AKIA", "ASIA")) + draw(string.ascii_uppercase + "234567", 16, 16),
-            lambda: draw(_HEX, 32, 64),
+            lambda: draw(pick((_HEX, _HEX.upper())), 32, 64),
             lambda: draw(_ALNUM, 24, 64),
             lambda: draw(_ALNUM + "+/", 32, 64) + pick(("", "=", "==")),
             lambda: "eyJ" + ".".join(draw(_ALNUM + "-_", 20, 44) for _ in range(3)),
@@ -94,6 +101,8 @@ class ExampleWriter:
             lambda: pick(_FILLER),
             lambda: pick((str.lower, str.upper, str.title))("".join(word() for _ in range(number(1, 5)))),
             lambda: word() + "".join(word().title() for _ in range(number(1, 4))),
+            lambda: word() + word().title() + str(number(0, 64)) + word().title(),
+            lambda: self._random(_ALNUM, 4, 12),
             lambda: pick("_-.").join(word() for _ in range(number(2, 4))),
             lambda: f"{word()}.{number(1, 99)}@{word()}{number(0, 9)}.example.com",
             lambda: f"https://{word()}.example.org/{word()}/{number(1, 99_999)}?page={number(1, 9)}",
