@@ -11,6 +11,7 @@ import numpy as np
 from hexcast.llm.text import mix, offsets_of, ranges
 
 FEATURE_BITS = 18
+MAX_CHAIN_TOKENS = 4_096
 
 
 def feature_slots(template: int, values: np.ndarray) -> np.ndarray:
@@ -24,10 +25,14 @@ def feature_slots(template: int, values: np.ndarray) -> np.ndarray:
 class Chains:
     """The tokens of consecutive chains, rearranged by position: all first tokens, then all second ones, and so on.
 
-    Longer chains come first, so the tokens at one position continue the leading tokens of the position before.
+    Longer chains come first, so the tokens at one position continue the leading tokens of the position before. A line
+    of more than `MAX_CHAIN_TOKENS` is wrapped into several chains; all of its tokens are labelled.
     """
 
-    def __init__(self, lengths: np.ndarray):
+    def __init__(self, line_lengths: np.ndarray):
+        parts = -(-line_lengths // MAX_CHAIN_TOKENS)
+        remaining = np.repeat(line_lengths, parts) - ranges(np.zeros_like(parts), parts) * MAX_CHAIN_TOKENS
+        lengths = np.minimum(remaining, MAX_CHAIN_TOKENS)
         widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         firsts = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
         self.order = firsts[ranges(np.zeros_like(widths), widths)] + np.repeat(np.arange(len(widths)), widths)

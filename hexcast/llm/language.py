@@ -65,8 +65,9 @@ def train_language_model(
     learns how languages switch. Rows with a null label or text teach nothing; without any other row the model knows
     no language.
     """
+    label = F.col(lang_col)
     sample = sample_excerpts(
-        docs, F.col(lang_col), max_documents=max_documents, excerpt_chars=excerpt_chars, id_col=id_col, text_col=text_col
+        docs, label, max_documents=max_documents, excerpt_chars=excerpt_chars, id_col=id_col, text_col=text_col
     )
     sample = [(language, text) for language, text in sample if any(map(str.isalpha, text))]
     languages = sorted({language for language, _ in sample})

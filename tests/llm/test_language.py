@@ -13,7 +13,8 @@ from tests.llm.corpora import ODD_TEXTS, SYLLABLES, by_id, documents, prose, wit
 def labelled(spark):
     rows = [(prose(seed, 80, language), language) for seed, language in enumerate([*SYLLABLES] * 30 + ["aa"] * 200)]
     rows += [(None, "aa"), ("unlabelled", None), ("123", "digits")]
-    return literal_rows(spark, [(place, *row) for place, row in enumerate(rows)], "doc_id long, text string, lang string")
+    numbered = [(place, *row) for place, row in enumerate(rows)]
+    return literal_rows(spark, numbered, "doc_id long, text string, lang string")
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,7 @@ def test_words_of_a_code_switched_line_are_labelled_and_context_decides_shared_o
 
 
 def test_odd_texts_and_the_end_of_a_long_one(spark, model):
-    long = prose(1, 3_000) + " " + prose(2, 70_000, "cc")
+    long = prose(1, 3_000) + " " + prose(2, 70_000, "cc").replace("\n", " ")
     docs = with_clashing(documents(spark, [*ODD_TEXTS, "\u0301 — 😀", long, long]), "score", "LANG_PRED")
     rows = by_id(identify_languages(docs, model))
     for row in rows:
@@ -46,6 +47,7 @@ def test_odd_texts_and_the_end_of_a_long_one(spark, model):
         assert row["lang_pred"] in (SYLLABLES if has_letter else ["und"])
         assert (0 < row["score"] <= 1) if has_letter else (row["score"], row["lang_spans"]) == (0, [])
     assert rows[-1]["lang_pred"] == "cc" and rows[-1]["score"] == rows[-2]["score"]
+    assert rows[-1]["lang_spans"][-1]["end"] == len(long.rstrip(".,"))
     assert identify_languages(documents(spark, [None]), model).first().lang_pred == "und"
     assert identify_languages(docs.limit(0), model).isEmpty()
 
