@@ -58,7 +58,8 @@ class RobustEstimates:
     ):
         self._points, self._floors, self._axes = points, floors, range(len(floors))
         self._terms = {"n": "1"} | {f"s{i}": f"vector[{i}]" for i in self._axes}
-        self._terms |= {f"s{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in combinations_with_replacement(self._axes, 2)}
+        self._pairs = list(combinations_with_replacement(self._axes, 2))
+        self._terms |= {f"s{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in self._pairs}
 
         estimates = write_step(self._starting_estimates(min_rows))
         self._fits_broadcast = estimates.where("start = 'mean'").count() <= max_broadcast_groups
@@ -82,7 +83,7 @@ class RobustEstimates:
         distance = " + ".join(
             f"{1 + (i != j)} * precision[{i * len(self._axes) + j}]"
             f" * (vector[{i}] - centre[{i}]) * (vector[{j}] - centre[{j}])"
-            for i, j in combinations_with_replacement(self._axes, 2)
+            for i, j in self._pairs
         )
         return joined.withColumn("distance", F.expr(distance)).drop("centre", "precision")
 
@@ -136,7 +137,7 @@ class RobustEstimates:
         return F.expr(f"array({', '.join(cells)})").alias("scatter")
 
     def _inverted(self, rows: DataFrame) -> DataFrame:
-        """Replace `scatter` by `precision` and `log_det`. Sweeping every pivot turns a matrix into minus its inverse."""
+        """Replace `scatter` by `precision` and `log_det`. Sweeping all pivots of a matrix gives minus its inverse."""
         size = len(self._axes)
 
         def sweep(state: Column, k: Column) -> Column:

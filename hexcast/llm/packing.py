@@ -148,8 +148,8 @@ def _cut_at_sequence_ends(placed: DataFrame, capacity: int, sequence_length: int
 
     def stretch(sequence_id: Column, skipped: Column, length: Column) -> Column:
         ids = F.substring("ids", (skipped * id_bytes + 1).cast("int"), (length * id_bytes).cast("int"))
-        start = F.col("start") + skipped
-        return F.struct(sequence_id.alias("sequence_id"), start.alias("start"), length.alias("length"), ids.alias("ids"))
+        fields = {"sequence_id": sequence_id, "start": F.col("start") + skipped, "length": length, "ids": ids}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     stretches = F.array(stretch(sequence, F.lit(0), fitting), stretch(sequence + 1, fitting, F.col("length") - fitting))
     return placed.select("position", "doc_id", "doc_tokens", F.inline(stretches)).where(F.col("length") > 0)

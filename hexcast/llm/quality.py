@@ -72,10 +72,11 @@ def judge_quality(
     table; if even that is too small, the distance is null and only the base rules apply. Null is a group value like
     any other. A null text has no words. Repeated rows each count, and get equal verdicts. Other columns are ignored.
     """
-    keys = [F.col(name).cast("string") for name in by]
+    keys = F.array(*(F.col(name).cast("string") for name in by)).cast("array<string>")
     counts = text_counts(text_or_empty(text_col))
-    measured = docs.select(F.col(id_col).alias("id"), F.array(*keys).cast("array<string>").alias("keys"), counts.alias("c"))
-    failed = (F.col("n_words") < max(min_words, 1)) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    measured = docs.select(F.col(id_col).alias("id"), keys.alias("keys"), counts.alias("c"))
+    n_words = F.col("n_words")
+    failed = (n_words < max(min_words, 1)) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     vector = F.when(~failed, F.array(*map(F.expr, _FLOOR_BY_STATISTIC)))
     rows = write_step(measured.select("id", "keys", "c.*").withColumns({"base_failed": failed, "vector": vector}))
 

@@ -34,7 +34,7 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """How many words of every document lie in 13-word windows of `benchmark`, and a digest of the items they are from."""
+    """How many words of every document lie in 13-word windows of `benchmark`, and a digest of those items' ids."""
     found = find_contamination(_documents(spark, source), Namespace(spark, source).read("benchmark"))
     return found.select(
         "doc_id",

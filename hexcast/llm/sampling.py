@@ -17,7 +17,7 @@ def sample_excerpts(
     Labels get equal shares, and rows with a null label are left out. Hashes choose the rows and the place of each
     excerpt in its text, so the sample does not depend on partitioning.
     """
-    rows = docs.select(label.cast("string").alias("label"), F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    rows = docs.select(label.cast("string"), id_col, text_or_empty(text_col)).toDF("label", "id", "text")
     counts = rows.where(F.col("label").isNotNull()).groupBy("label").count().take(MAX_LABELS + 1)
     if len(counts) > MAX_LABELS:
         raise ValueError(f"a tagger can learn at most {MAX_LABELS} different labels")

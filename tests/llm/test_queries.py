@@ -12,11 +12,12 @@ import pytest
 import corpus_pipeline
 from hexcast.llm import queries, queries_sql
 from hexcast.llm.frames import write_step
+from hexcast.sources import Namespace
 from hexcast.sources.schemas import literal_rows
 from tests.llm.corpora import SYLLABLES, by_id, prose, with_clashing
 from tests.llm.test_near_duplicates import plain_groups
 from tests.llm.test_secret_scan import plain_matches
-from tests.support import as_tuples, assert_same_rows, read_table, write_table
+from tests.support import as_tuples, assert_same_rows, read_table, stopped_before_commit, write_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -80,7 +81,7 @@ def test_each_stage_of_the_pipeline_takes_effect_and_spares_clean_documents(spar
     question, leaky = prose(900, 40), f"{prose(901, 60)} password=0123456789abcdef01 kato"
     clean = [(prose(seed, 150, language), language) for seed, language in enumerate([*SYLLABLES] * 15)]
     clean += [(prose(902, 30_000), None)]
-    planted = {100: None, 101: "", 102: "12 34", 103: clean[0][0], 104: f"{clean[3][0]} kato", 105: question, 106: leaky}
+    planted = dict(enumerate([None, "", "12 34", clean[0][0], f"{clean[3][0]} kato", question, leaky], 100))
     rows = [(place, text, language, None, None) for place, (text, language) in enumerate(clean)]
     rows += [rows[1], *((doc_id, text, "aa", "web", len(text or "")) for doc_id, text in planted.items())]
     write_table(tmp_path, "benchmark", pa.table({"item_id": [1], "text": [question]}))
@@ -103,7 +104,11 @@ def test_without_labels_the_language_stage_keeps_every_text_with_a_letter(spark)
     assert [row.doc_id for row in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()] == [1]
 
 
-def test_the_pipeline_on_empty_tables(spark, tiny, tmp_path):
+def test_the_pipeline_resumes_after_a_stop_and_takes_empty_tables(spark, tiny, tmp_path):
     for name in ("documents", "benchmark"):
         write_table(tmp_path, name, read_table(tiny, name)[:0])
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    out = Namespace(spark, str(tmp_path / "output"))
+    with stopped_before_commit("output/decontamination"):
+        corpus_pipeline.run(spark, str(tmp_path), out.path)
+    assert corpus_pipeline.run(spark, str(tmp_path), out.path).isEmpty()
+    assert [out.table(name).version().number for name, _ in corpus_pipeline.STAGES] == [1] * 5

@@ -53,8 +53,9 @@ def test_counts_of_odd_repeated_and_very_long_texts(spark, tokenizer, encode):
 
 
 @pytest.mark.parametrize(("encoding", "codec"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
-def test_a_store_gives_back_what_was_written_from_the_layout_asked_for(spark, tokenizer, encode, tmp_path, encoding, codec):
-    rows = [(None, "no id"), (-5, "a"), (-5, "a"), (-5, "b"), *enumerate([prose(seed, 200) for seed in range(300)] + ODD_TEXTS)]
+def test_a_store_has_its_layout_and_gives_back_what_was_written(spark, tokenizer, encode, tmp_path, encoding, codec):
+    texts = [prose(seed, 200) for seed in range(300)] + ODD_TEXTS
+    rows = [(None, "no id"), (-5, "a"), (-5, "a"), (-5, "b"), *enumerate(texts)]
     docs = with_clashing(literal_rows(spark, rows[::-1], "doc_id long, text string"), "shard", "start")
     store, layout = TokenStore(spark, str(tmp_path)), ParquetLayout(encoding, row_group_bytes=60_000, page_rows=8)
     store.write(docs, tokenizer, end_id=2, shards=2, layout=layout)
