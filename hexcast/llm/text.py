@@ -35,7 +35,19 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges `start, ..., start + length - 1`, one after the other."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    places = np.arange(offsets[-1])
+    places += np.repeat(starts - offsets[:-1], lengths)
+    return places
+
+
+def hash_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values from each of the ascending `starts` to the next. Trailing zeros do not count."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    lengths = np.diff(starts, append=len(values))
+    factors = (mix(np.arange(lengths.max())) | 1)[ranges(np.zeros_like(lengths), lengths)]
+    factors *= values[starts[0] :]
+    return mix(np.add.reduceat(factors, starts - starts[0]))
 
 
 def byte_balanced(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
@@ -108,12 +120,7 @@ class TextBlock:
 
     def words_at(self, folded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Words:
         """The words at given positions. `folded` must be 0 between them."""
-        sums = np.empty(0, np.uint64)
-        if len(starts):
-            reach = np.diff(starts, append=len(folded))
-            factors = (mix(np.arange(reach.max())) | 1)[ranges(np.zeros_like(reach), reach)]
-            sums = np.add.reduceat(folded[starts[0] :] * factors, starts - starts[0])
-        return Words(starts, ends, mix(sums), np.searchsorted(starts, self.offsets))
+        return Words(starts, ends, hash_runs(folded, starts), np.searchsorted(starts, self.offsets))
 
     def words_per_line(self, words: Words) -> np.ndarray:
         """How many words each line holds, leaving out lines that hold none."""

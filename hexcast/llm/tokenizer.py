@@ -7,7 +7,8 @@ segment once, in batches balanced by bytes, and never a whole long text.
 import json
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from hexcast.llm.text import byte_balanced, offsets_of, ranges
+from hexcast.llm.text import byte_balanced, hash_runs, offsets_of, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BATCH_BYTES = 2 << 20
-MEMO_BYTES = 12 << 20
-_CALL_BYTES = 1 << 16
+MEMO_BYTES = 32 << 20
+_CALL_BYTES = 1 << 15
+_WORDS_PER_RUN = 64
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -40,6 +44,22 @@ def _spaces_before_words(data: np.ndarray) -> np.ndarray:
     return spaces[~_MAY_START_SPACE[data[spaces + 1]]]
 
 
+def _bytes_of(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and the offsets of an array that is no slice of another."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
+
+
+def _cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+
+
+def _in_calls(inputs: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.LargeListArray:
+    calls = (inputs[call].cast(pa.large_string()).to_pylist() for call in byte_balanced(inputs, _CALL_BYTES))
+    return pa.concat_arrays([pa.array(encode(texts), pa.large_list(pa.int32())) for texts in calls])
+
+
 class _JsonTokenizer:
     """A `tokenizers` file. Safe boundaries are known for plain byte-level BPE; other kinds are given whole texts."""
 
@@ -56,6 +76,9 @@ class _JsonTokenizer:
         self._splits = (
             tokenizer.normalizer is None
             and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+            and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+            and isinstance(tokenizer.model, BPE)
+            and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
             and not any(
                 token.lstrip or token.rstrip or token.single_word or set(token.content) & set(" .,")
                 for token in tokenizer.get_added_tokens_decoder().values()
@@ -69,8 +92,29 @@ class _JsonTokenizer:
         stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
         return [_spaces_before_words(data), stops[_ALPHANUMERIC[data[stops - 1]]]]
 
-    def encode(self, segments: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
+    def encode(self, segments: pa.Array) -> pa.LargeListArray:
+        """The ids of each segment. The library spends as long on an input as on a word, so words are sent in runs."""
+        if not self._splits:
+            return self._encode_each(segments)
+        data, offsets = _bytes_of(segments)
+        # A segment that begins with a space and a word is set off from any other by a safe boundary.
+        joins = np.isin(offsets[:-1], _spaces_before_words(data), kind="table") & (np.diff(offsets) > 1)
+        joins[::_WORDS_PER_RUN] = False
+        ids = self._encode_each(_cut_at(data, offsets[np.append(~joins, True)])).values
+        token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
+
+    def _encode_each(self, inputs: pa.Array) -> pa.LargeListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return _in_calls(inputs, lambda texts: [encoding.ids for encoding in encode(texts)])
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for. A byte-level vocabulary spells each byte as one character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
 class _SentencePiece:
@@ -90,14 +134,16 @@ class _SentencePiece:
         spaces = _spaces_before_words(data)
         return [spaces[_ALPHANUMERIC[data[spaces - 1]]]] if self._splits else []
 
-    def encode(self, segments: list[str]) -> list[list[int]]:
-        return self._model.encode([segment[1:] for segment in segments], num_threads=1)
+    def encode(self, segments: pa.Array) -> pa.LargeListArray:
+        """The ids of each segment."""
+        return _in_calls(segments, lambda texts: self._model.encode([text[1:] for text in texts], num_threads=1))
 
 
 class BatchEncoder:
     """Encodes arrays of texts without begin, end or other added tokens. Null is the empty text.
 
-    It remembers the ids of up to `memo_bytes` of segments, and starts afresh beyond that.
+    Bytes that are not UTF-8 count as the replacement character. It remembers the ids of up to `memo_bytes` of segments,
+    and starts afresh beyond that.
     """
 
     def __init__(self, suffix: str, content: bytes, batch_bytes: int = BATCH_BYTES, memo_bytes: int = MEMO_BYTES):
@@ -128,8 +174,12 @@ class BatchEncoder:
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut at every safe boundary, and the first segment of each text."""
-        raw = [self._library.lead + (text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
-        data, offsets = np.frombuffer(b"".join(raw), np.uint8), offsets_of([len(text) for text in raw])
+        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:
+            raw = [text.decode(errors="replace").encode() for text in raw]
+        data, offsets = _bytes_of(pa.array([self._library.lead + text for text in raw], pa.large_binary()))
         is_cut = np.zeros(len(data) + 1, bool)
         for places in self._library.boundaries(data):
             is_cut[places] = True
@@ -137,8 +187,7 @@ class BatchEncoder:
         is_cut[offsets[offsets > 0] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, offsets)
+        return _cut_at(data, cuts), np.searchsorted(cuts, offsets)
 
     def _look_up(self, segments: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batch by batch, where the ids of each segment begin in the memo and how many they are."""
@@ -146,26 +195,34 @@ class BatchEncoder:
             if self._known.nbytes > self._memo_bytes:
                 self._forget()
             coded = segments[batch].dictionary_encode()
-            places = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
-            entries = np.full(len(coded.dictionary), -1)
-            entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-            new = np.flatnonzero(entries < 0)
-            entries[new] = len(self._known) + np.arange(len(new))
-            self._learn(coded.dictionary.take(new))
-            firsts, codes = self._offsets[entries], coded.indices.to_numpy()
+            entries = self._entries(coded.dictionary)
+            firsts, codes = self._offsets[entries], coded.indices.to_numpy().astype(np.intp)
             yield firsts[codes], (self._offsets[entries + 1] - firsts)[codes]
 
-    def _learn(self, segments: pa.Array) -> None:
-        calls = (segments[call].to_pylist() for call in byte_balanced(segments, _CALL_BYTES))
-        encoded = (self._library.encode([raw.decode(errors="replace") for raw in call]) for call in calls)
-        lists = pa.concat_arrays([pa.array(ids, pa.large_list(pa.int32())) for ids in encoded])
-        self._known = pa.concat_arrays([self._known, segments])
+    def _entries(self, segments: pa.Array) -> np.ndarray:
+        """The place in the memo of each of some different segments. Those that it lacks are encoded and added."""
+        data, offsets = _bytes_of(segments)
+        hashes = hash_runs(data, offsets[:-1])
+        order = np.argsort(hashes)
+        slots, entries = np.searchsorted(self._hashes, hashes[order]), np.empty(len(order), np.int32)
+        entries[order] = self._by_hash[slots]
+        is_new = pc.not_equal(self._known.take(entries), segments).to_numpy(zero_copy_only=False)[order]
+        new, slots = order[is_new], slots[is_new]
+
+        entries[new] = len(self._known) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, slots, hashes[new])
+        self._by_hash = np.insert(self._by_hash, slots, entries[new])
+        self._known = pa.concat_arrays([self._known, segments.take(new)])
+        lists = self._library.encode(segments.take(new))
         self._offsets = np.concatenate([self._offsets, len(self._ids) + lists.offsets.to_numpy()[1:]])
         self._ids = np.concatenate([self._ids, lists.values.to_numpy()])
+        return entries
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.large_binary())
-        self._offsets, self._ids = np.zeros(1, np.int64), np.empty(0, np.int32)
+        """Keep only the empty segment, filed under the highest hash so that every search ends at some entry."""
+        self._known = pa.array([b""], pa.large_binary())
+        self._hashes, self._by_hash = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
+        self._offsets, self._ids = np.zeros(2, np.int64), np.empty(0, np.int32)
 
 
 class SharedTokenizer:
