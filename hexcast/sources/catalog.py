@@ -32,10 +32,14 @@ class CatalogTable(Table):
     def _point_at(self, version: Version) -> None:
         spark, name = self.spark, self.name
         schema, location = StructType.fromJson(version.schema).toNullable(), sql_text(self._location(version))
-        if self.exists() and spark.catalog.tableExists(name) and spark.table(name).schema.toDDL() == schema.toDDL():
+        is_listed = spark.catalog.tableExists(name)
+        if is_listed and self.exists() and spark.table(name).schema.toDDL() == schema.toDDL():
             spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            if is_listed:
+                # Dropping a managed table would delete its files, so the name is first pointed away from them.
+                spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(f'{self.path}/{version.folder}/nothing')}")
+                spark.sql(f"DROP TABLE {name}")
             spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING {version.file_format} LOCATION {location}")
         spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (primary_key = {sql_text(','.join(version.key))})")
         spark.sql(f"COMMENT ON TABLE {name} IS {sql_text(version.description)}")

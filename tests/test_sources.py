@@ -145,13 +145,16 @@ def test_raw_values_may_be_typed_already(spark, tmp_path):
     assert as_tuples(arrivals) == [(RECEIVED.replace(tzinfo=None),)]
 
 
-def test_catalog_tables_can_be_read(spark, odd):
+def test_catalog_tables_can_be_read_and_replacing_one_deletes_no_file(spark, odd):
     towers = Namespace(spark, str(odd)).read("cell_towers")
     spark.sql("CREATE SCHEMA radio")
     towers.write.saveAsTable("radio.cell_towers")
     catalog = Namespace(spark, "catalog:spark_catalog.radio")
     assert catalog.has("cell_towers") and not catalog.has("signal_points")
-    assert_same_rows(catalog.read("cell_towers"), towers)
+    before = catalog.read("cell_towers")
+    catalog.table("cell_towers").replace(towers.limit(1))
+    assert catalog.read("cell_towers").count() == 1
+    assert_same_rows(before, towers)
 
 
 def test_plain_sql_sees_the_current_rows_of_a_catalog_output(spark, pairs):
