@@ -104,13 +104,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "tex
 
 
 def _split(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """Parts of the benchmark that each hold at most `max_bytes` of text, or a single item."""
+    """Parts of the benchmark that each hold at most `max_bytes` of text besides their longest item."""
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty("text").alias("text")).distinct()
-    size = F.sum(F.octet_length("text") + 1)
-    count = 1
+    size, count = F.octet_length("text") + 1, 1
     while True:
         part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        sizes = items.groupBy(part).agg(F.when(F.count("*") > 1, size).alias("bytes"))
+        sizes = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("bytes"))
         largest = sizes.agg(F.max("bytes")).first()[0] or 0
         if largest <= max_bytes:
             return [items.where(part == number) for number in range(count)]

@@ -51,7 +51,7 @@ def plain_search(text: str | None) -> tuple:
     return len(words), len(hit), sorted(map(str, items - {None})), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 250], ids=["one part", "several parts"])
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 80], ids=["one part", "several parts"])
 def test_hits_equal_a_plain_search(spark, benchmark, max_broadcast_bytes):
     docs = with_clashing(documents(spark, TEXTS), "n_hit", "digest", "verdict")
     rows = by_id(find_contamination(docs, benchmark, max_broadcast_bytes=max_broadcast_bytes))

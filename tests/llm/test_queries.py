@@ -12,10 +12,12 @@ import pytest
 import corpus_pipeline
 from hexcast.llm import queries, queries_sql
 from hexcast.llm.frames import write_step
+from hexcast.llm.quality import COUNTS
 from hexcast.sources import Namespace
 from hexcast.sources.schemas import literal_rows
 from tests.llm.corpora import SYLLABLES, by_id, prose, with_clashing
 from tests.llm.test_near_duplicates import plain_groups
+from tests.llm.test_quality import plain_counts
 from tests.llm.test_secret_scan import plain_matches
 from tests.support import as_tuples, assert_same_rows, read_table, stopped_before_commit, write_table
 
@@ -40,6 +42,13 @@ def test_main_texts_are_the_articles_of_the_sample_pages(spark, tiny):
     assert as_tuples(queries.page_main_texts(spark, str(tiny))) == [(*page, len(page[2])) for page in pages]
 
 
+def test_quality_counts_equal_plain_python_and_ordinary_documents_are_kept(spark, tiny, texts):
+    rows = by_id(queries.quality_verdicts(spark, str(tiny)))
+    assert [[row[name] for name in COUNTS] for row in rows] == list(map(plain_counts, texts))
+    judged = [row for row in rows if not row["base_failed"]]
+    assert np.mean([row["kept"] == (row["n_symbols"] == 0) for row in judged]) > 0.99
+
+
 def test_benchmark_overlap_equals_its_sql(spark, tiny):
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
@@ -68,8 +77,10 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, small, tmp_path):
     assert np.mean([row["lang_pred"] == language for row, language in zip(rows, languages) if row["held_out"]]) > 0.97
 
 
-def test_checksums_of_packed_and_stored_ids(spark, tiny, texts, encode):
+def test_counts_and_checksums_of_packed_and_stored_ids(spark, tiny, texts, encode):
     ids = list(map(encode, texts))
+    counts = queries.document_token_counts(spark, str(tiny)).select("doc_id", "n_tokens", "over_limit")
+    assert as_tuples(counts) == [(doc_id, len(own), len(own) > 1024) for doc_id, own in enumerate(ids)]
     pieces = queries.packed_pieces(spark, str(tiny)).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids)) + len(ids)
     assert all(p.ids_crc32 == checksum([*ids[p.doc_id], 0][p.start : p.start + p.length]) for p in pieces)
