@@ -10,14 +10,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links given as two columns of ids: each `id` that is linked to a smaller one, and the least as `component`.
 
     Every pass hooks the other neighbours of a node to its least neighbour and moves each node up to its grandparent,
-    until only stars remain. Long chains halve with each pass. Passes use partial aggregates and equi-joins, whose hot
-    keys Spark splits, so a component of any size never meets in one task.
+    until only stars remain. Long chains halve with each pass. Passes use partial aggregates and joins of written
+    tables, whose hot keys Spark splits, so a component of any size never meets in one task.
     """
     one, other = links.columns
     edges = links.where(F.col(one) != F.col(other))
     edges = write_step(edges.select(F.greatest(one, other).alias("id"), F.least(one, other).alias("component")))
     while True:
-        parents = edges.groupBy("id").agg(F.min("component").alias("parent"))
+        parents = write_step(edges.groupBy("id").agg(F.min("component").alias("parent")))
         known = edges.join(parents, "id").join(parents.toDF("component", "above"), "component", "left")
         is_parent = F.col("component") == F.col("parent")
         ends = F.when(is_parent, F.col("id")).otherwise(F.col("parent")), F.coalesce("above", "component")

@@ -45,3 +45,11 @@ def write_step(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate of theirs, where one key may own a large share of them.
+
+    Spark splits a hot key only if both sides come straight from a shuffle, so the aggregate is written first.
+    """
+    return rows.join(write_step(summary), key)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.llm.components import connected_components
-from hexcast.llm.frames import spare_name, text_or_empty, write_step
+from hexcast.llm.frames import join_summary, spare_name, text_or_empty, write_step
 from hexcast.llm.minhash import MinHash
 from hexcast.llm.tiles import confirmed_links, promising_seats, seat_in_tiles
 
@@ -37,32 +37,47 @@ def near_duplicate_groups(
     A text that is null or has no words is linked with nothing. So is a row with a null id, which is kept and has a
     null component. Rows that share an id count as one document. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    sketches = write_step(texts.select("id", minhash.sketch(F.col("text")).alias("sketch")).select("id", "sketch.*"))
-    linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
-    sets = write_step(
-        sketches.where(linkable)
-        .groupBy("fingerprint")
-        .agg(F.min("id").alias("id"), *(F.first(name).alias(name) for name in ("n_shingles", "signature", "bands")))
-    )
-    groups = _Linker(sets, texts, minhash, threshold, tile_rows).groups()
-
+    sketches, sets, groups = _group(docs, threshold, minhash, tile_rows, id_col, text_col)
     by_set = _with_component(sets.select("fingerprint", "id"), groups).drop("id")
-    linked = sketches.where(linkable).join(by_set, "fingerprint").select("id", "n_shingles", "component")
-    alone = sketches.where(~linkable).select("id", "n_shingles", F.col("id").alias("component"))
+    linked = sketches.where("linkable").join(by_set, "fingerprint").select("id", "n_shingles", "component")
+    alone = sketches.where("NOT linkable").select("id", "n_shingles", F.col("id").alias("component"))
     kept = F.col("id").eqNullSafe(F.col("component"))
     return linked.union(alone).withColumn("kept", kept).toDF(id_col, "n_shingles", "component_id", "kept")
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """Keep the document with the least id of each group of `near_duplicate_groups`, with the columns of `docs`.
+def drop_near_duplicates(
+    docs: DataFrame,
+    *,
+    threshold: float = 0.8,
+    minhash: MinHash = MinHash(),
+    tile_rows: int = 256,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows that `near_duplicate_groups` keeps, with the columns of `docs`.
 
-    Of rows with the same id and the same text, one stays.
+    Of rows with the same non-null id and the same text, one stays.
     """
-    groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **options)
+    sketches, sets, groups = _group(docs, threshold, minhash, tile_rows, id_col, text_col)
+    kept = sets.select("id").join(groups, "id", "left_anti").union(sketches.where("NOT linkable").select("id"))
     key = spare_name(docs)
-    copies = groups.where(~F.col("kept")).select(F.col(id_col).alias(key))
-    return docs.join(copies, F.col(id_col) == F.col(key), "left_anti").dropDuplicates([id_col, text_col])
+    rows = docs.join(kept.toDF(key), F.col(id_col) == F.col(key), "left_semi").dropDuplicates([id_col, text_col])
+    return rows.union(docs.where(F.col(id_col).isNull()))
+
+
+def _group(
+    docs: DataFrame, threshold: float, minhash: MinHash, tile_rows: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sketch of every row, that of every different set under its least id, and the components of those ids."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
+    sketches = texts.select("id", minhash.sketch(F.col("text")).alias("sketch")).select("id", "sketch.*")
+    sketches = write_step(sketches.withColumn("linkable", F.col("id").isNotNull() & (F.col("n_shingles") > 0)))
+    sets = write_step(
+        sketches.where("linkable")
+        .groupBy("fingerprint")
+        .agg(F.min("id").alias("id"), *(F.first(name).alias(name) for name in ("n_shingles", "signature", "bands")))
+    )
+    return sketches, sets, _Linker(sets, texts, minhash, threshold, tile_rows).groups()
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -75,7 +90,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     buckets = groups.groupBy("bucket").agg(
         F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest")
     )
-    return members.join(buckets.where(F.col("size") > F.col("largest.count")), "bucket")
+    return join_summary(members, buckets.where(F.col("size") > F.col("largest.count")), "bucket")
 
 
 class _Linker:
@@ -84,7 +99,8 @@ class _Linker:
     def __init__(self, sets: DataFrame, texts: DataFrame, minhash: MinHash, threshold: float, tile_rows: int):
         self._minhash, self._threshold, self._tile_rows = minhash, threshold, tile_rows
         entries = sets.select(F.explode("bands").alias("bucket"), "id")
-        self._members = write_step(entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket"))
+        shared_buckets = entries.groupBy("bucket").count().where("count > 1")
+        self._members = write_step(join_summary(entries, shared_buckets, "bucket"))
         # The document whose bands the most others share is the likeliest original of its crowd.
         typicality = self._members.groupBy("id").agg(F.sum("count").alias("typicality"))
         self._suspects = write_step(sets.join(typicality, "id").join(texts, "id"))
@@ -104,7 +120,7 @@ class _Linker:
         minhash, threshold = self._minhash, self._threshold
         ranked = self._members.join(self._suspects.select("id", "typicality"), "id")
         typical = ranked.groupBy("bucket").agg(F.max(F.struct("typicality", "id"))["id"].alias("partner"))
-        pairs = self._members.join(typical, "bucket").where("id != partner").select("id", "partner").distinct()
+        pairs = join_summary(self._members, typical, "bucket").where("id != partner").select("id", "partner").distinct()
         estimate = minhash.estimate(F.col("id_signature"), F.col("partner_signature"))
         candidates = (
             pairs.join(self._of("partner", "signature"), "partner")
