@@ -71,7 +71,7 @@ class _JsonTokenizer:
         self._tokenizer = tokenizer = Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.vocabulary_size = tokenizer.get_vocab_size()
+        self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
         splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
         self._splits = (
             tokenizer.normalizer is None
@@ -170,7 +170,7 @@ class BatchEncoder:
             parts = [(self._ids[ranges(firsts, counts)], counts) for firsts, counts in self._look_up(segments)]
             ids, counts = map(np.concatenate, zip(*parts))
             offsets = offsets_of(counts)[bounds]
-            yield batch, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            yield batch, np.insert(ids.astype(np.int32), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut at every safe boundary, and the first segment of each text."""
@@ -214,15 +214,17 @@ class BatchEncoder:
         self._by_hash = np.insert(self._by_hash, slots, entries[new])
         self._known = pa.concat_arrays([self._known, segments.take(new)])
         lists = self._library.encode(segments.take(new))
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + lists.offsets.to_numpy()[1:]])
-        self._ids = np.concatenate([self._ids, lists.values.to_numpy()])
+        self._offsets = np.append(self._offsets, len(self._ids) + lists.offsets.to_numpy()[1:].astype(np.int32))
+        self._ids = np.append(self._ids, lists.values.to_numpy().astype(self._ids.dtype))
+        # Arrow would keep the memory of every outgrown copy of the memo.
+        pa.default_memory_pool().release_unused()
         return entries
 
     def _forget(self) -> None:
         """Keep only the empty segment, filed under the highest hash so that every search ends at some entry."""
         self._known = pa.array([b""], pa.large_binary())
         self._hashes, self._by_hash = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
-        self._offsets, self._ids = np.zeros(2, np.int64), np.empty(0, np.int32)
+        self._offsets, self._ids = np.zeros(2, np.int32), np.empty(0, np.min_scalar_type(self.vocabulary_size))
 
 
 class SharedTokenizer:
