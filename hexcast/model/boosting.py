@@ -94,7 +94,7 @@ def _grow(trees: list[GrowingTree], blocks: DataFrame, borders: list[np.ndarray]
     cached, finished = blocks.rdd.map(tuple).persist(), []
     try:
         for tree in trees:
-            recent = Scorer(finished, borders)
+            recent = Scorer(finished, borders).prepared()
             while tree.wanted:
                 growing = Scorer([tree.numbered()], borders)
                 tree.grow(Pass(recent=recent, growing=growing, wanted=tree.wanted, allowed=tree.allowed).run(cached))

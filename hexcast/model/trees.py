@@ -103,9 +103,17 @@ class Scorer:
         """The sum of each row's leaf values."""
         return np.concatenate([values.sum(axis=1) for values in self._leaf_value_chunks(bins)])
 
+    def prepared(self) -> "Scorer":
+        """Build the masks now, so that they travel with the scorer. That pays for a few trees and many short tasks."""
+        self._masks = self._build_masks()
+        return self
+
     @cached_property
     def _masks(self) -> list[np.ndarray]:
-        """Per feature, the reachable leaves as bins x words. They are large, so each task builds its own."""
+        return self._build_masks()
+
+    def _build_masks(self) -> list[np.ndarray]:
+        """Per feature, the reachable leaves as bins x words. They are large, so normally each task builds its own."""
         masks = []
         for feature, borders in enumerate(self.borders):
             splits = self._splits[self._splits["feature"] == feature]
