@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 # HTML elements by the part that they play in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LAYOUT = frozenset("body div main article section td center".split())
 _FURNITURE = frozenset(
     "nav menu header footer aside form dialog button select label svg canvas object audio video template".split()
@@ -47,7 +48,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _MAX_LINK_SHARE = 0.7
+_MIN_WRAPPED_CHARS = 160
 
 
 @dataclass(eq=False)
@@ -68,17 +71,47 @@ class Line(NamedTuple):
     section: Section
 
 
+class _Cover(NamedTuple):
+    """An element that calls itself furniture: the place of its tag, and the `depth` - 1 such elements around it."""
+
+    place: int
+    depth: int
+    outer: "_Cover | None"
+
+
 class _Element(NamedTuple):
     name: str
     block: str
     section: Section
     in_link: bool = False
     hidden_by: str | None = None
+    cover: _Cover | None = None
 
 
 def strip_markup(html: str) -> list[Line]:
-    """The lines of a page, without scripts, styles, comments and the elements that call themselves furniture."""
-    reader, done = _LineReader(), 0
+    """The lines of a page, without scripts, styles, comments and the elements that call themselves furniture.
+
+    Names can mislead, as with a form around the whole page or the class `content-sidebar-wrap`. If no title and no
+    article is left, the elements around the title count as wrappers, provided that they hold most of the text.
+    """
+    lines, cover = _read(html, wrappers=set())
+    if cover is None or any(line.is_title or line.section.is_marked for line in lines if line.own_chars):
+        return lines
+    wrappers = set()
+    while cover:
+        wrappers.add(cover.place)
+        cover = cover.outer
+    unwrapped, _ = _read(html, wrappers)
+    return unwrapped if _body_chars(unwrapped) >= max(2 * _body_chars(lines), _MIN_WRAPPED_CHARS) else lines
+
+
+def _body_chars(lines: list[Line]) -> int:
+    return sum(line.own_chars for line in lines if not line.is_title)
+
+
+def _read(html: str, wrappers: set[int]) -> tuple[list[Line], _Cover | None]:
+    """The lines, and the furniture around the least hidden title. Tags at the places `wrappers` are no furniture."""
+    reader, done = _LineReader(wrappers), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > done:
             reader.add_text(html[done : markup.start()])
@@ -86,20 +119,26 @@ def strip_markup(html: str) -> list[Line]:
         if markup["closing"]:
             reader.close(markup["name"].lower())
         elif markup["name"]:
-            reader.open(markup["name"].lower(), markup["attributes"].lower())
+            reader.open(markup["name"].lower(), markup["attributes"], markup.start())
     reader.add_text(html[done:])
-    return reader.finish()
+    return reader.finish(), reader.title_cover
+
 
+def _furniture_kind(name: str, attributes: str, in_code: bool) -> str | None:
+    """The word that shows an element to be no part of the article, if there is one.
 
-def _furniture_kind(name: str, attributes: str) -> str | None:
-    """The word that shows an element to be no part of the article, if there is one."""
+    The id of a heading only repeats its words, and classes inside code only colour its syntax.
+    """
     if name in ("html", "body", "main"):
         return None
+    naming_keys = () if in_code else ("class", "role") if name in _HEADINGS else ("class", "id", "role")
     for key, value in _ATTRIBUTE.findall(attributes):
-        if key == "hidden" or (key == "style" and _INVISIBLE.search(value)):
+        key = key.lower()
+        if key == "hidden" or (key == "style" and _INVISIBLE.search(value.lower())):
             return "hidden"
-        if key in ("class", "id", "role"):
-            for words in (re.findall("[a-z]+", label) for label in value.split()):
+        if key in naming_keys:
+            for label in value.split():
+                words = re.findall("[a-z]+", f"{_CAMEL_HUMP.sub(' ', label)} {label}".lower())
                 if (telling := _FURNITURE_WORDS.intersection(words)) and words[0] not in _STATE_WORDS:
                     return min(telling)
     return name if name in _FURNITURE else None
@@ -108,7 +147,9 @@ def _furniture_kind(name: str, attributes: str) -> str | None:
 class _LineReader:
     """Follows the open elements, forgiving missing and stray end tags, and gathers text into lines."""
 
-    def __init__(self):
+    def __init__(self, wrappers: set[int]):
+        self.title_cover: _Cover | None = None
+        self._wrappers = wrappers
         self._open = [_Element("", "", Section())]
         self._open_names: Counter[str] = Counter()
         self._lines: list[tuple[Line, bool]] = []
@@ -125,7 +166,7 @@ class _LineReader:
         if self._open[-1].in_link:
             self._link_chars += len(" ".join(text.split())) + 1
 
-    def open(self, name: str, attributes: str) -> None:
+    def open(self, name: str, attributes: str, place: int) -> None:
         if name == "br":
             self._break_line()
         elif name in _BLOCKS:
@@ -133,8 +174,11 @@ class _LineReader:
             while (block := self._open[-1].block) == "p" or name in _ENDED_BY.get(block, ()):
                 self.close(block)
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
-            self._open.append(self._child(name, attributes))
+            self._open.append(self._child(name, attributes, place))
             self._open_names[name] += 1
+        # Of equally hidden titles the later one counts, since the name of the site comes first.
+        if name == "h1" and (cover := self._open[-1].cover) and cover.depth <= (self.title_cover or cover).depth:
+            self.title_cover = cover
 
     def close(self, name: str) -> None:
         still_open = max(self._open_names[name] - 1, 0)
@@ -152,18 +196,20 @@ class _LineReader:
             for line, may_be_wrapped in self._lines
         ]
 
-    def _child(self, name: str, attributes: str) -> _Element:
-        _, block, section, in_link, hidden_by = self._open[-1]
+    def _child(self, name: str, attributes: str, place: int) -> _Element:
+        _, block, section, in_link, hidden_by, cover = self._open[-1]
         # An article ends a menu that was left open, and its own header may hold its title.
         if (name == "main" and hidden_by != "hidden") or (name == "article" and hidden_by in ("nav", "header", "form")):
-            hidden_by = None
+            hidden_by = cover = None
         elif name == "h1" and hidden_by == "header" and section.is_article:
-            hidden_by = None
+            hidden_by = cover = None
         if name in _LAYOUT and not section.is_article:
             section = Section(section, section.is_marked or name in ("article", "main"), name == "article")
-        in_link = in_link or (name == "a" and "href" in attributes)
-        hidden_by = hidden_by or _furniture_kind(name, attributes)
-        return _Element(name, name if name in _BLOCKS else block, section, in_link, hidden_by)
+        in_link = in_link or (name == "a" and "href" in attributes.lower())
+        kind = _furniture_kind(name, attributes, in_code=block == "pre" or self._open_names["code"] > 0)
+        if kind and place not in self._wrappers:
+            hidden_by, cover = hidden_by or kind, _Cover(place, cover.depth + 1 if cover else 1, cover)
+        return _Element(name, name if name in _BLOCKS else block, section, in_link, hidden_by, cover)
 
     def _break_line(self) -> None:
         """One `br` is white space; two in a row end the block."""
@@ -174,7 +220,7 @@ class _LineReader:
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            _, block, section, _, _ = self._open[-1]
+            _, block, section, *_ = self._open[-1]
             link_chars = 0 if block == "h1" and section.is_marked else self._link_chars
             own_chars = len(text) - link_chars if link_chars <= _MAX_LINK_SHARE * len(text) else 0
             nested = self._open_names["div"] + self._open_names["section"] > 1

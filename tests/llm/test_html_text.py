@@ -26,6 +26,11 @@ LAYOUTS = {
     "long comments": f"<div>{ARTICLE}</div><div><h4>Ann</h4><p>{FIRST}</div><div><h4>Bo</h4><p>{SECOND}</div>",
     "wrapped paragraphs": f"<div>Site</div><div><div><p>{'</div><div><p>'.join(BLOCKS)}</div></div><div>Imprint</div>",
     "misleading wrapper": f'<div class="layout-sidebar"><main>{ARTICLE}</main><div>{SECOND}</div></div>',
+    "form around the page": f'<form><div class=header><h1>Site</h1>{ASIDE}</div><div>{ARTICLE}</div></form>',
+    "wrapper named after its sidebar": f"""<div id=masthead><h1>Site</h1></div>
+        <div class="content-sidebar-wrap"><div>{ARTICLE}</div><div class=sidebar>{SECOND}</div></div><p>Imprint""",
+    "article named after its comments": f'<article class="post comments-open">{ARTICLE}</article>',
+    "camel case": f"<div class=hasSidebar>{ARTICLE}<div ID=commentList>{FIRST}</div><p class=cookieBar>{ASIDE}</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><p>{ASIDE}<td>{ARTICLE}<tr><td>Imprint</table>",
     "flat": f"<p>Welcome<ul>{LINKS}</ul>{ARTICLE}<ul>{LINKS}</ul><p>Imprint",
     "div per block": f"<div>Site</div><div><div>{'</div><div>'.join(BLOCKS)}</div></div><div>Imprint</div>",
@@ -50,6 +55,16 @@ def test_references_white_space_and_inline_markup():
     assert text_of(page) == "café &amp; 😀<b> 1 < 2 inline link same block\n\nnext block"
 
 
+def test_anchors_of_headings_and_highlighted_code_are_no_furniture():
+    page = f'<article>{ARTICLE}<h2 id="related-work">Related work</h2><pre>x <span class="comment"># why</span></pre>'
+    assert text_of(page).split("\n\n") == [*BLOCKS, "Related work", "x # why"]
+
+
+def test_a_header_with_the_name_of_the_site_is_no_wrapper():
+    header = "<div class=header><h1>Site</h1><p>All the news of the day</p></div>"
+    assert [text_of(header + body) for body in ("", "<p>Short.", f"<p>{FIRST}")] == ["", "Short.", FIRST]
+
+
 def test_text_is_kept_from_the_first_surge_to_the_last_dive():
     gap = [0, 0, 0]
     lengths = [10, *gap, 5, 200, 0, 100, *gap, 4, *gap, 150, *gap, 90, *gap]
@@ -57,7 +72,9 @@ def test_text_is_kept_from_the_first_surge_to_the_last_dive():
     assert surge_and_dive([7, *gap, 7, *gap], window=3, surge_chars=80, min_share=0.4) == (0, 7)
 
 
-@pytest.mark.parametrize("junk", ["<", "<a ", "<div>", "</p>", '<a b="', "<!--", "<script>", "&#9", "9", "<b><p>x"])
+@pytest.mark.parametrize(
+    "junk", ["<", "<a ", "<div>", "</p>", '<a b="', "<!--", "<script>", "&#9", "9", "<b><p>x", "<form><h1>x"]
+)
 def test_hostile_markup_takes_linear_time(junk):
     start = time.process_time()
     text_of("&#" + junk * 50_000)
