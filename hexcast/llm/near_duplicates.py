@@ -10,7 +10,7 @@ shingle sets confirm every link. Only connectivity matters, so no pair inside a
 4. The rest are compared across groups in tiles, first by signature and then on their full sets.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.llm.components import connected_components
@@ -18,6 +18,9 @@ from hexcast.llm.frames import join_summary, spare_name, text_or_empty, write_st
 from hexcast.llm.minhash import MinHash
 from hexcast.llm.tiles import confirmed_links, promising_seats, seat_in_tiles
 
+# What tells rows apart: their id and, where that repeats, their text.
+_ROW_KEY = ["doc", "text_hash"]
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -35,13 +38,14 @@ def near_duplicate_groups(
     a task, and none is cut short.
 
     A text that is null or has no words is linked with nothing. So is a row with a null id, which is kept and has a
-    null component. Rows that share an id count as one document. Other columns are ignored.
+    null component. Rows that share an id are each grouped by their own text, and repeated rows get equal answers.
+    Other columns are ignored.
     """
-    sketches, sets, groups = _group(docs, threshold, minhash, tile_rows, id_col, text_col)
-    by_set = _with_component(sets.select("fingerprint", "id"), groups).drop("id")
-    linked = sketches.where("linkable").join(by_set, "fingerprint").select("id", "n_shingles", "component")
-    alone = sketches.where("NOT linkable").select("id", "n_shingles", F.col("id").alias("component"))
-    kept = F.col("id").eqNullSafe(F.col("component"))
+    sketches, sets = _group(docs, threshold, minhash, tile_rows, id_col, text_col)
+    by_set = join_summary(sets, _leaders(sets), "component").select("fingerprint", F.col("leader.doc").alias("least"))
+    linked = join_summary(sketches.where("linkable"), by_set, "fingerprint").select("doc", "n_shingles", "least")
+    alone = sketches.where("NOT linkable").select("doc", "n_shingles", F.col("doc").alias("least"))
+    kept = F.col("doc").eqNullSafe(F.col("least"))
     return linked.union(alone).withColumn("kept", kept).toDF(id_col, "n_shingles", "component_id", "kept")
 
 
@@ -54,30 +58,41 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, with the columns of `docs`.
+    """One row of each group of `near_duplicate_groups`, the one with the least id, with the columns of `docs`.
 
-    Of rows with the same non-null id and the same text, one stays.
+    If several rows of a group have that id, a hash of their texts decides. Of rows with the same non-null id and the
+    same text, one stays. All rows with a null id stay.
     """
-    sketches, sets, groups = _group(docs, threshold, minhash, tile_rows, id_col, text_col)
-    kept = sets.select("id").join(groups, "id", "left_anti").union(sketches.where("NOT linkable").select("id"))
-    key = spare_name(docs)
-    rows = docs.join(kept.toDF(key), F.col(id_col) == F.col(key), "left_semi").dropDuplicates([id_col, text_col])
-    return rows.union(docs.where(F.col(id_col).isNull()))
+    sketches, sets = _group(docs, threshold, minhash, tile_rows, id_col, text_col)
+    kept = _leaders(sets).select("leader.*").union(sketches.where("NOT linkable").select(*_ROW_KEY))
+    rows = docs.select(*_row_key(id_col, text_col), F.struct("*").alias("row"))
+    survivors = rows.join(kept, _ROW_KEY, "left_semi").dropDuplicates(_ROW_KEY)
+    return survivors.select("row.*").union(docs.where(F.col(id_col).isNull()))
+
+
+def _row_key(id_col: str, text_col: str) -> list[Column]:
+    return [F.col(id_col).cast("long").alias("doc"), F.xxhash64(F.col(text_col).cast("string")).alias("text_hash")]
 
 
 def _group(
     docs: DataFrame, threshold: float, minhash: MinHash, tile_rows: int, id_col: str, text_col: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The sketch of every row, that of every different set under its least id, and the components of those ids."""
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    sketches = texts.select("id", minhash.sketch(F.col("text")).alias("sketch")).select("id", "sketch.*")
-    sketches = write_step(sketches.withColumn("linkable", F.col("id").isNotNull() & (F.col("n_shingles") > 0)))
-    sets = write_step(
-        sketches.where("linkable")
-        .groupBy("fingerprint")
-        .agg(F.min("id").alias("id"), *(F.first(name).alias(name) for name in ("n_shingles", "signature", "bands")))
-    )
-    return sketches, sets, _Linker(sets, texts, minhash, threshold, tile_rows).groups()
+) -> tuple[DataFrame, DataFrame]:
+    """The sketch of every row, and every different set with its `component` and its least row, the `holder`.
+
+    Sets are linked under an `id` of their own, so ids and rows that repeat in `docs` never multiply in a join.
+    """
+    texts = docs.select(*_row_key(id_col, text_col), text_or_empty(text_col).alias("text"))
+    sketches = texts.select(*_ROW_KEY, minhash.sketch(F.col("text")).alias("sketch")).select(*_ROW_KEY, "sketch.*")
+    sketches = write_step(sketches.withColumn("linkable", F.col("doc").isNotNull() & (F.col("n_shingles") > 0)))
+    shared = (F.first(name).alias(name) for name in ("n_shingles", "signature", "bands"))
+    sets = sketches.where("linkable").groupBy("fingerprint").agg(F.min(F.struct(*_ROW_KEY)).alias("holder"), *shared)
+    sets = write_step(sets.withColumn("id", F.monotonically_increasing_id()))
+    groups = _Linker(sets, texts, minhash, threshold, tile_rows).groups()
+    return sketches, _with_component(sets.select("id", "fingerprint", "holder"), groups)
+
+
+def _leaders(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("component").agg(F.min("holder").alias("leader"))
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -103,7 +118,8 @@ class _Linker:
         self._members = write_step(join_summary(entries, shared_buckets, "bucket"))
         # The document whose bands the most others share is the likeliest original of its crowd.
         typicality = self._members.groupBy("id").agg(F.sum("count").alias("typicality"))
-        self._suspects = write_step(sets.join(typicality, "id").join(texts, "id"))
+        suspects = sets.select("holder.*", "id", "n_shingles", "signature", "bands").join(typicality, "id")
+        self._suspects = write_step(texts.join(suspects, _ROW_KEY).dropDuplicates(_ROW_KEY).drop(*_ROW_KEY))
 
     def groups(self) -> DataFrame:
         """The `component` of each `id` that is linked to a smaller one."""

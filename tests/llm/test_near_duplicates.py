@@ -70,6 +70,20 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert as_tuples(kept.select("doc_id", "kept")) == [(doc_id, "mine") for doc_id in (None, 3, 7, 8, 9)]
 
 
+def test_rows_repeated_a_thousand_times_do_not_multiply(spark):
+    text = prose(1, 200)
+    docs = literal_rows(spark, [(1, text), (2, f"{text} more")] * 1_000, "doc_id long, text string").coalesce(2)
+    counts = near_duplicate_groups(docs).groupBy("doc_id", "component_id").count()
+    assert as_tuples(counts) == [(1, 1, 1_000), (2, 1, 1_000)]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    one, other, third = (prose(seed, 200) for seed in range(3))
+    rows = [(1, one), (5, f"{one} more"), (5, other), (7, f"{other} more"), (8, one), (8, third)]
+    kept = drop_near_duplicates(literal_rows(spark, rows, "doc_id long, text string").coalesce(2))
+    assert as_tuples(kept) == [(1, one), (5, other), (8, third)]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
