@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hexcast.llm.crf import Chains, Crf, Observations, feature_slots, fit_crf, sum_rows
 from hexcast.llm.frames import text_or_empty, with_fields
-from hexcast.llm.sampling import sample_excerpts
+from hexcast.llm.sampling import MAX_LABELS, sample_excerpts
 from hexcast.llm.text import TextBlock, Words, block_udf, offsets_of, ranges
 
 UNDETERMINED = "und"
@@ -53,6 +53,7 @@ def train_language_model(
     *,
     max_documents: int = 1_600,
     excerpt_chars: int = 1_000,
+    max_languages: int = MAX_LABELS,
     epochs: int = 3,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -63,12 +64,10 @@ def train_language_model(
 
     A document has one label, so runs of words from different documents are spliced into lines, from which the field
     learns how languages switch. Rows with a null label or text teach nothing; without any other row the model knows
-    no language.
+    no language. Of more than `max_languages` different labels, the most common are learnt.
     """
-    label = F.col(lang_col)
-    sample = sample_excerpts(
-        docs, label, max_documents=max_documents, excerpt_chars=excerpt_chars, id_col=id_col, text_col=text_col
-    )
+    bounds = {"max_documents": max_documents, "excerpt_chars": excerpt_chars, "max_labels": max_languages}
+    sample = sample_excerpts(docs, F.col(lang_col), id_col=id_col, text_col=text_col, **bounds)
     sample = [(language, text) for language, text in sample if any(map(str.isalpha, text))]
     languages = sorted({language for language, _ in sample})
     labelled = [(languages.index(language), text) for language, text in sample]

@@ -10,17 +10,23 @@ _DRAWS = 1 << 52
 
 
 def sample_excerpts(
-    docs: DataFrame, label: Column, *, max_documents: int, excerpt_chars: int, id_col: str, text_col: str
+    docs: DataFrame,
+    label: Column,
+    *,
+    max_documents: int,
+    excerpt_chars: int,
+    id_col: str,
+    text_col: str,
+    max_labels: int = MAX_LABELS,
 ) -> list[tuple[str, str]]:
     """At most `max_documents` pairs of a label and an excerpt of at most `excerpt_chars` characters.
 
-    Labels get equal shares, and rows with a null label are left out. Hashes choose the rows and the place of each
-    excerpt in its text, so the sample does not depend on partitioning.
+    The `max_labels` most common labels get equal shares, the first by name on a tie. Rows with another or a null label
+    are left out. Hashes choose the rows and the place of each excerpt, so the sample does not depend on partitioning.
     """
     rows = docs.select(label.cast("string"), id_col, text_or_empty(text_col)).toDF("label", "id", "text")
-    counts = rows.where(F.col("label").isNotNull()).groupBy("label").count().take(MAX_LABELS + 1)
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"a tagger can learn at most {MAX_LABELS} different labels")
+    labels = rows.where(F.col("label").isNotNull()).groupBy("label").count()
+    counts = labels.orderBy(F.desc("count"), "label").take(max_labels)
     if not counts:
         return []
 

@@ -57,6 +57,11 @@ def test_a_model_without_examples_determines_nothing(spark, labelled):
     assert (row.lang_pred, row.score) == ("und", 0)
 
 
+def test_hundreds_of_stray_labels_leave_the_common_languages(spark, labelled):
+    strays = literal_rows(spark, [(-at, "word", f"stray {at}") for at in range(1, 300)], "a long, b string, c string")
+    assert train_language_model(labelled.union(strays), max_languages=3).languages == [*SYLLABLES]
+
+
 def test_the_sample_is_bounded_balanced_and_independent_of_partitioning(labelled):
     bounds = {"max_documents": 60, "excerpt_chars": 40, "id_col": "doc_id", "text_col": "text"}
     sample = sample_excerpts(labelled, F.col("lang"), **bounds)
