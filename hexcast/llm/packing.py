@@ -55,7 +55,7 @@ def pack_documents(
     capacity = min(size_classes, sequence_length)
     tails = pieces.where(F.col("length") < sequence_length).drop("serial").withColumns({
         "size": F.ceil(F.col("length") * capacity / sequence_length),
-        "bucket": F.pmod(F.xxhash64("doc_id"), F.lit(rank_buckets)),
+        "bucket": F.pmod(F.xxhash64("doc_id", "ids"), F.lit(rank_buckets)),
     })
     placed, n_shared = _place(tails, capacity, rank_buckets, max_waste)
     shared = _assemble(_cut_at_sequence_ends(placed, capacity, sequence_length, id_type.itemsize))

@@ -17,6 +17,7 @@ from hexcast.llm.tokenizer import SharedTokenizer
 
 _TOKEN_COLUMNS = "doc_id long, shard_start long, n_tokens long, token_ids array<int>"
 _MAX_BROADCAST_SHARDS = 2_000_000
+_RANGE_BORDER_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,9 @@ class TokenStore:
                     written += len(ids)
 
         texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
-        ranged = texts.repartitionByRange(shards, "doc_id") if shards else texts.repartitionByRange("doc_id")
+        # Ranges may also end between the texts of one id, which spreads a common id, such as null, over shards.
+        order = "doc_id", F.substring("text", 1, _RANGE_BORDER_CHARS)
+        ranged = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
         encoded = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(encode_shard, _TOKEN_COLUMNS)
         writer = encoded.withColumn("shard", F.spark_partition_id()).write.options(**layout.writer_options())
         writer.parquet(f"{self.path}/tokens")

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -75,6 +76,14 @@ def test_a_store_has_its_layout_and_gives_back_what_was_written(spark, tokenizer
     assert codec in tokens.encodings and tokens.has_offset_index and tokens.has_column_index
 
 
+def test_texts_under_one_id_are_spread_over_shards_in_order(spark, tokenizer, encode, tmp_path):
+    texts, store = [prose(seed, 20) for seed in range(200)], TokenStore(spark, str(tmp_path))
+    store.write(documents(spark, texts).withColumn("doc_id", F.lit(None)), tokenizer, end_id=2, shards=4)
+    assert store.manifest().agg(F.max("n_docs")).first()[0] < 80
+    stored = [row.token_ids for row in store.read().orderBy("start").collect()]
+    assert stored == [[*encode(text), 2] for text in sorted(texts)]
+
+
 def test_an_empty_store_can_be_read_and_no_store_is_overwritten(spark, tokenizer, tmp_path):
     store = TokenStore(spark, str(tmp_path))
     store.write(documents(spark, []), tokenizer, end_id=2)
