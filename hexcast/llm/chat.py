@@ -9,7 +9,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hexcast.llm.frames import text_or_empty
+from hexcast.llm.frames import text_or_empty, write_step
 
 SETTING_KINDS = ("message", "edit", "regenerate")
 DELTA, DELETE = "delta", "delete"
 
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_PART = "part long, formatted string, loss_spans array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ def fold_events(events: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
     event = F.struct(seq, is_delta.alias("is_delta"), "kind", text_or_empty("text").alias("text"))
     log = events.where(F.col("kind").isin(*SETTING_KINDS, DELTA, DELETE)).select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        _part(turns_per_part),
         "turn",
         "message_id",
         F.col("role").cast("string"),
@@ -134,28 +135,55 @@ def render_messages(messages: DataFrame, template: ChatTemplate = ChatTemplate()
 
 
 def format_chats(events: DataFrame, template: ChatTemplate = ChatTemplate(), *, turns_per_part: int = 256) -> DataFrame:
-    """Fold a log into final messages and render them. An empty log, or a wholly deleted conversation, gives no row."""
-    return render_messages(fold_events(events, turns_per_part=turns_per_part), template)
+    """Fold a log into final messages and render them. An empty log, or a wholly deleted conversation, gives no row.
+
+    Besides the columns of `render_messages`, `is_whole` tells that all events of the conversation lie in this part,
+    so that a reader need not look for others.
+    """
+    # Inside a struct, the null part counts like any other.
+    part = F.struct(_part(turns_per_part))
+    extents = events.groupBy(F.col("conv_id").alias("split_id")).agg((F.min(part) == F.max(part)).alias("is_whole"))
+    split = write_step(extents.where("NOT is_whole"))
+    rendered = render_messages(fold_events(events, turns_per_part=turns_per_part), template)
+    marked = rendered.join(split, F.col("conv_id").eqNullSafe(F.col("split_id")), "left")
+    return marked.drop("split_id").fillna({"is_whole": True})
 
 
 def audit_chats(rendered: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Parse rendered conversations back and digest them, to show that formatting lost and added nothing.
+    """Parse the result of `format_chats` back and digest it, to show that formatting lost and added nothing.
 
     Per conversation: `n_turns`; `turns_sha256` over role, line break, text and line break of each turn; `loss_chars`
-    and `loss_sha256` of the unescaped text under the loss mask; and `formatted_chars`. SHA-256 is sequential, so the
-    parts of a conversation stream through one task, one at a time.
+    and `loss_sha256` of the unescaped text under the loss mask; and `formatted_chars`. A conversation of one part is
+    digested where it lies. SHA-256 is sequential, so the parts of a longer one stream through a task, one at a time.
     """
-    schema = StructType([rendered.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    key = rendered.schema["conv_id"]
+    staged = StructType([key, *StructType.fromDDL(f"{_PART}, digests struct<{_DIGESTS}>")])
+    final = StructType([key, *StructType.fromDDL(_DIGESTS)])
+
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                {"conv_id": part["conv_id"], "digests": _digests([part], template)} if part["is_whole"] else part
+                for part in batch.to_pylist()
+            ]
+            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(staged))
+
+    def conversation(parts: Iterator[dict]) -> dict:
+        first = next(parts)
+        return {"conv_id": first["conv_id"]} | (first["digests"] or _digests(chain([first], parts), template))
+
+    def digest_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
-        rows = ({"conv_id": key} | _digests(own, template) for key, own in groupby(parts, itemgetter("conv_id")))
+        rows = (conversation(own) for _, own in groupby(parts, itemgetter("conv_id")))
         while finished := list(islice(rows, 10_000)):
-            yield pa.RecordBatch.from_pylist(finished, arrow_schema)
+            yield pa.RecordBatch.from_pylist(finished, to_arrow_schema(final))
+
+    gathered = rendered.mapInArrow(digest_whole, staged).repartition("conv_id")
+    return gathered.sortWithinPartitions("conv_id", F.col("part").asc_nulls_last()).mapInArrow(digest_split, final)
+
 
-    ordered = rendered.repartition("conv_id").sortWithinPartitions("conv_id", F.col("part").asc_nulls_last())
-    return ordered.mapInArrow(digest, schema)
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part).cast("long").alias("part")
 
 
 def _digests(parts: Iterable[dict], template: ChatTemplate) -> dict:

@@ -72,6 +72,16 @@ def test_hostile_texts_of_a_long_conversation_survive_the_round_trip_in_bounded_
     assert as_tuples(audit_chats(rendered)) == [(7, len(turns), digests[0], len(answers), digests[1], len(whole))]
 
 
+def test_whole_and_split_conversations_are_told_apart_and_digested_alike(spark):
+    turns = {None: [0, 9], 1: [0, 1], 2: [0, None], 3: [None], 4: [8, 9], 5: [3, 4]}
+    events = [(key, at, 0, 0, "message", "assistant", f"{key} {at}") for key, own in turns.items() for at in own]
+    in_parts = format_chats(log(spark, events), turns_per_part=4)
+    assert as_tuples(in_parts.where("is_whole").select("conv_id")) == [(1,), (3,), (4,)]
+    answers = {key: "".join(f"{key} {at}" for at in own).encode() for key, own in turns.items()}
+    expected = [(key, hashlib.sha256(text).hexdigest()) for key, text in answers.items()]
+    assert as_tuples(audit_chats(in_parts).select("conv_id", "loss_sha256")) == expected
+
+
 def test_an_empty_log(spark):
     assert audit_chats(format_chats(log(spark, []))).isEmpty()
 
