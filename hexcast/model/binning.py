@@ -1,15 +1,21 @@
 """Preparing rows for training: each feature value becomes the one-byte number of its bin."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexcast.model.trees import Scorer, to_bins
+from hexcast.model.trees import BinnedTree, to_bins
 from hexcast.operators.statistics import rank_values
 
+# Enough rows to outweigh the cost of an array call, and few enough to stay in the processor's cache.
+_BLOCKS_AT_ONCE = 6
+
+Block = tuple[np.ndarray, np.ndarray]
+
 
 def bin_borders(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[np.ndarray]:
     """For each feature, the upper ends of at most `max_bins` bins that hold about equally many rows.
@@ -39,19 +45,29 @@ def to_blocks(rows: DataFrame, borders: Sequence[np.ndarray]) -> DataFrame:
     return rows.mapInArrow(pack, "bins binary, residuals binary")
 
 
-def read_block(bins: bytes, residuals: bytes, trees: Scorer) -> tuple[np.ndarray, np.ndarray]:
-    """The bins of a block, as features x rows, and what `trees` leave of its residuals."""
-    values = np.frombuffer(residuals)
-    matrix = np.frombuffer(bins, np.uint8).reshape(-1, len(values))
-    return matrix, values - trees.total(matrix)
+def read_blocks(blocks: Iterable[tuple[bytes, bytes]], trees: Sequence[BinnedTree]) -> Iterator[Block]:
+    """The bins of several blocks at a time, as features x rows, and what `trees` leave of their residuals."""
+    for group in batched(blocks, _BLOCKS_AT_ONCE):
+        residuals = [np.frombuffer(values) for _, values in group]
+        features = len(group[0][0]) // len(residuals[0])
+        bins = np.hstack([np.frombuffer(matrix, np.uint8).reshape(features, -1) for matrix, _ in group])
+        yield bins, subtract_trees(bins, np.concatenate(residuals), trees)
+
+
+def subtract_trees(bins: np.ndarray, residuals: np.ndarray, trees: Sequence[BinnedTree]) -> np.ndarray:
+    """The residuals of binned rows with the predictions of `trees` taken out."""
+    for tree in trees:
+        residuals = residuals - tree.values.take(tree.leaves(bins))
+    return residuals
 
 
-def subtract_trees(blocks: DataFrame, trees: Scorer) -> DataFrame:
+def update_blocks(blocks: DataFrame, trees: Sequence[BinnedTree]) -> DataFrame:
     """The blocks with the predictions of `trees` taken out of their residuals."""
 
     def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left = [read_block(**block, trees=trees)[1].tobytes() for block in batch.to_pylist()]
+            stored = zip(batch["bins"].to_pylist(), batch["residuals"].to_pylist())
+            left = [residuals.tobytes() for block in stored for _, residuals in read_blocks([block], trees)]
             yield pa.record_batch({"bins": batch["bins"], "residuals": left})
 
     return blocks.mapInArrow(subtract, blocks.schema)

@@ -4,23 +4,26 @@ The rows stay on the executors, binned to one byte per feature. Every level of e
 every split is chosen from the residuals that all earlier trees leave. Unlike MLlib's `GBTRegressor`, this learns where
 null features go, shrinks the first tree like the others, and takes its bins from all rows rather than a sample.
 
-The residuals are written to shared storage every few trees. So a pass scores only the trees since then, lineage does
-not grow, and a lost executor costs one read of its blocks.
+The residuals in the executors' caches are renewed every few trees, so a pass scores only the trees since then. Less
+often they are written to shared storage, so that lineage does not grow and a lost executor costs one read of the blocks.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexcast.domain import SEED
-from hexcast.model.binning import bin_borders, subtract_trees, to_blocks
+from hexcast.model.binning import bin_borders, read_blocks, to_blocks, update_blocks
 from hexcast.model.growing import GrowingTree, settled
 from hexcast.model.passes import Pass
-from hexcast.model.trees import BoostedTrees, Scorer, flatten
+from hexcast.model.trees import BinnedTree, BoostedTrees
 from hexcast.sources.scratch import materialize, temporary_steps
 
 # A task's histograms are as large for few rows as for many, so tasks should be neither tiny nor more than needed.
@@ -28,6 +31,7 @@ _MIN_TASK_ROWS = 16_000
 _MAX_TASK_ROWS = 4_000_000
 
 _TREES_PER_WRITE = 25
+_TREES_PER_CACHE = 5
 
 
 class NothingToLearn(ValueError):
@@ -69,15 +73,18 @@ def train_regressor(
         raise NothingToLearn(f"there is no row with a value of {label} to learn from")
     base_score, cores = float(settled(mean)), spark.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(count / _MIN_TASK_ROWS)), math.ceil(count / _MAX_TASK_ROWS))
+    if tasks > cores:
+        # Every pass waits for its last wave of tasks, which should therefore be a full one.
+        tasks = math.ceil(tasks / cores) * cores
 
     with temporary_steps(spark):
         borders = bin_borders(rows, features, params.max_bins)
         trees = _seedlings(features, borders, params)
-        blocks = to_blocks(rows.withColumn(label, F.col(label) - base_score).repartition(tasks), borders)
+        blocks = to_blocks(rows.withColumn(label, F.col(label) - base_score), borders)
         for first in range(0, len(trees), _TREES_PER_WRITE):
             written = materialize(blocks)
-            grown = _grow(trees[first : first + _TREES_PER_WRITE], written, borders, params.learning_rate)
-            blocks = subtract_trees(written, grown)
+            dealt = written.repartition(tasks).rdd
+            blocks = update_blocks(written, _grow(trees[first : first + _TREES_PER_WRITE], dealt, params.learning_rate))
     nodes = [tree.nodes(params.learning_rate) for tree in trees]
     return BoostedTrees(tuple(features), base_score, nodes, range(1, len(trees) + 1))
 
@@ -89,16 +96,21 @@ def _seedlings(features: Sequence[str], borders: list[np.ndarray], params: Boost
     return [GrowingTree(features, borders, allowed, params.max_leaves, params.min_leaf_rows) for allowed in draws]
 
 
-def _grow(trees: list[GrowingTree], blocks: DataFrame, borders: list[np.ndarray], learning_rate: float) -> Scorer:
-    """Grow the trees one after the other, and return what they predict together."""
-    cached, finished = blocks.rdd.map(tuple).persist(), []
-    try:
-        for tree in trees:
-            recent = Scorer(finished, borders).prepared()
-            while tree.wanted:
-                growing = Scorer([tree.numbered()], borders)
-                tree.grow(Pass(recent=recent, growing=growing, wanted=tree.wanted, allowed=tree.allowed).run(cached))
-            finished.append(flatten(tree.nodes(learning_rate), tree.features))
-    finally:
-        cached.unpersist()
-    return Scorer(finished, borders)
+def _grow(trees: list[GrowingTree], blocks: RDD, learning_rate: float) -> list[BinnedTree]:
+    """Grow the trees one after the other, and return them."""
+    finished: list[BinnedTree] = []
+    for group in batched(trees, _TREES_PER_CACHE):
+        current, recent = blocks.mapPartitions(partial(read_blocks, trees=tuple(finished))), []
+        # At Python's default level the blocks are compressed, and every pass would unpack them again.
+        current.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        try:
+            for tree in group:
+                while tree.wanted:
+                    growing = tree.binned(learning_rate)
+                    work = Pass(recent=tuple(recent), growing=growing, wanted=tree.wanted, allowed=tree.allowed)
+                    tree.grow(work.run(current))
+                recent.append(tree.binned(learning_rate))
+        finally:
+            current.unpersist()
+        finished += recent
+    return finished

@@ -1,10 +1,11 @@
 """A regression tree under construction. It sees no rows, only the histograms that passes over them bring."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from hexcast.model.trees import FlatTree, Node, flatten
+from hexcast.model.trees import BinnedTree, Node
 
 _SIGNIFICANT_BITS = 30
 
@@ -15,11 +16,21 @@ def settled(values: np.ndarray | float) -> np.ndarray:
     return np.ldexp(np.rint(np.ldexp(fraction, _SIGNIFICANT_BITS)), exponent - _SIGNIFICANT_BITS)
 
 
+class _Proposal(NamedTuple):
+    """The best split of a leaf. `goes_right` is its feature's place, and the first and last bin on the right."""
+
+    node: Node
+    goes_right: tuple[int, int, int]
+    left_mean: float
+    right_mean: float
+    left_is_smaller: bool
+
+
 class GrowingTree:
     """Starts as one leaf, and splits only on the `allowed` places of `features`, at their bin `borders`.
 
     It grows a level per pass, to any depth, until it has `max_leaves` or no split gains anything. `wanted` lists the
-    leaves whose histograms it needs next, and is empty once it is complete.
+    leaves whose histograms it needs next, the smaller side of each new split, and is empty once it is complete.
     """
 
     def __init__(
@@ -37,36 +48,51 @@ class GrowingTree:
         self._nodes = [Node()]
         self._leaves = [0]
         self._means = [0.0]
+        self._splits: list[tuple[int, int, int, int]] = []
         self._before_split: dict[int, np.ndarray] = {}
 
     def nodes(self, learning_rate: float) -> list[Node]:
         """The tree, each leaf predicting that share of the mean residual of its rows."""
-        return self._with_leaf_values(learning_rate * settled(np.array(self._means)))
+        nodes = list(self._nodes)
+        for place, value in zip(self._leaves, self.binned(learning_rate).values, strict=True):
+            nodes[place] = Node(leaf_value=float(value))
+        return nodes
 
-    def numbered(self) -> FlatTree:
-        """The tree with each leaf's number as its value, so that scoring a row tells its leaf."""
-        return flatten(self._with_leaf_values(range(len(self._leaves))), self.features)
+    def binned(self, learning_rate: float) -> BinnedTree:
+        """The same tree for binned rows, with its leaves numbered as in `wanted`."""
+        return BinnedTree(tuple(self._splits), learning_rate * settled(np.array(self._means)))
 
     def grow(self, histograms: np.ndarray) -> None:
         """Given the histograms of the `wanted` leaves, split these and their siblings, best first."""
-        siblings = [whole - half for whole, half in zip(self._before_split.values(), histograms)]
-        leaves, histograms = [*self._before_split, *self.wanted], np.stack([*siblings, *histograms])
-        proposals = sorted(zip(self._best_splits(histograms), leaves, histograms), key=lambda found: -found[0][0].gain)
+        newest = self._with_siblings(histograms)
+        proposals = zip(self._best_splits(np.stack(list(newest.values()))), newest)
+        best_first = sorted(proposals, key=lambda found: -found[0].node.gain)
 
         self.wanted, self._before_split = [], {}
-        for (split, left_mean, right_mean), leaf, histogram in proposals[: self._max_leaves - len(self._leaves)]:
-            if split.gain > 0:
+        for split, leaf in best_first[: self._max_leaves - len(self._leaves)]:
+            if split.node.gain > 0:
                 left, right = len(self._nodes), len(self._nodes) + 1
-                self._nodes[self._leaves[leaf]] = split._replace(left_child=left, right_child=right)
+                self._nodes[self._leaves[leaf]] = split.node._replace(left_child=left, right_child=right)
                 self._nodes += [Node(), Node()]
-                self.wanted.append(len(self._leaves))
-                self._leaves[leaf], self._means[leaf], self._before_split[leaf] = left, left_mean, histogram
+                self._splits.append((leaf, *split.goes_right))
+                self.wanted.append(leaf if split.left_is_smaller else len(self._leaves))
+                self._leaves[leaf], self._means[leaf], self._before_split[leaf] = left, split.left_mean, newest[leaf]
                 self._leaves.append(right)
-                self._means.append(right_mean)
+                self._means.append(split.right_mean)
         if len(self._leaves) == self._max_leaves:
             self.wanted = []
 
-    def _best_splits(self, histograms: np.ndarray) -> list[tuple[Node, float, float]]:
+    def _with_siblings(self, histograms: np.ndarray) -> dict[int, np.ndarray]:
+        """The histograms of all leaves of the newest level, the left ones first."""
+        if not self._before_split:
+            return {0: histograms[0]}
+        lefts, rights = {}, {}
+        pairs = zip(self._before_split.items(), self.wanted, histograms)
+        for right, ((left, whole), counted, part) in enumerate(pairs, len(self._leaves) - len(self.wanted)):
+            lefts[left], rights[right] = (part, whole - part) if counted == left else (whole - part, part)
+        return lefts | rights
+
+    def _best_splits(self, histograms: np.ndarray) -> list[_Proposal]:
         """For each leaf, the split with the greatest fall in squared error, and the mean residual on either side."""
         border_counts = np.array([len(self._borders[feature]) for feature in self.allowed])
         # A feature has a bin up to each border, one beyond the last, and one for missing values.
@@ -86,11 +112,8 @@ class GrowingTree:
             # A leaf that saw no missing value sends future ones the way most of its rows go.
             missing_left = takes_missing[best] if saw_missing else left[leaf, 0, best] >= right[leaf, 0, best]
             test = self.features[feature], float(self._borders[feature][border[best]]), bool(missing_left)
-            splits.append((Node(*test, gain=float(gains[leaf, best])), left_mean[leaf, best], right_mean[leaf, best]))
+            last_bin = len(self._borders[feature]) + (0 if missing_left else 1)
+            node, goes_right = Node(*test, gain=float(gains[leaf, best])), (feature, int(border[best]) + 1, last_bin)
+            means = left_mean[leaf, best], right_mean[leaf, best]
+            splits.append(_Proposal(node, goes_right, *means, left[leaf, 0, best] < right[leaf, 0, best]))
         return splits
-
-    def _with_leaf_values(self, values: Sequence[float]) -> list[Node]:
-        nodes = list(self._nodes)
-        for place, value in zip(self._leaves, values, strict=True):
-            nodes[place] = Node(leaf_value=float(value))
-        return nodes

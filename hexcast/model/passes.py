@@ -12,8 +12,8 @@ from operator import add
 import numpy as np
 from pyspark import RDD
 
-from hexcast.model.binning import read_block
-from hexcast.model.trees import Scorer
+from hexcast.model.binning import Block, subtract_trees
+from hexcast.model.trees import BinnedTree
 
 BINS = 256
 
@@ -28,8 +28,8 @@ class Pass:
     `recent` holds the finished trees that the residuals in the blocks do not take in yet.
     """
 
-    recent: Scorer
-    growing: Scorer
+    recent: tuple[BinnedTree, ...]
+    growing: BinnedTree
     wanted: list[int]
     allowed: list[int]
 
@@ -39,15 +39,23 @@ class Pass:
         sums = blocks.mapPartitions(self._sum_blocks)
         return sums.treeReduce(add, depth) if depth > 1 else sum(sums.collect())
 
-    def _sum_blocks(self, blocks: Iterable[tuple[bytes, bytes]]) -> Iterator[np.ndarray]:
+    def _sum_blocks(self, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
         sums = np.zeros((len(self.wanted), 2, len(self.allowed), BINS))
         for block in blocks:
-            bins, residuals = read_block(*block, self.recent)
-            leaves = self.growing.total(bins).astype(np.intp)
-            rows = np.flatnonzero(np.isin(leaves, self.wanted))
-            firsts, residuals = np.searchsorted(self.wanted, leaves[rows]) * BINS, residuals[rows]
+            bins, residuals, firsts = self._wanted_rows(*block)
+            residuals = subtract_trees(bins, residuals, self.recent)
             for place, feature in enumerate(self.allowed):
-                slots = firsts + bins[feature, rows]
+                slots = np.add(bins[feature], firsts, dtype=np.intp)
                 for measure, weights in enumerate((None, residuals)):
                     sums[:, measure, place] += np.bincount(slots, weights, len(sums) * BINS).reshape(-1, BINS)
         yield sums
+
+    def _wanted_rows(self, bins: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
+        """The rows of a block that lie in wanted leaves, and where the bins of each one's leaf begin in a histogram."""
+        if not self.growing.splits:
+            return bins, residuals, 0
+        starts = np.full(len(self.growing.values), -1, np.int32)
+        starts[self.wanted] = np.arange(len(self.wanted)) * BINS
+        firsts = starts.take(self.growing.leaves(bins))
+        rows = np.flatnonzero(firsts >= 0)
+        return bins.take(rows, axis=1), residuals.take(rows), firsts.take(rows)

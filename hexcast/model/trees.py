@@ -84,6 +84,27 @@ def to_bins(columns: Sequence[np.ndarray], borders: Sequence[np.ndarray]) -> np.
     return np.stack([np.where(np.isnan(column), len(own) + 1, np.searchsorted(own, column)) for column, own in pairs])
 
 
+class BinnedTree(NamedTuple):
+    """A tree as training uses it. For one tree, comparing whole columns of bytes is much cheaper than using masks.
+
+    All rows start in leaf 0. The n-th of the `splits` names a leaf, a feature and a first and last bin, and moves the
+    rows of that leaf which lie in those bins to leaf n.
+    """
+
+    splits: tuple[tuple[int, int, int, int], ...]
+    values: np.ndarray
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of each row, from one-byte bins as features x rows."""
+        leaves = np.zeros(bins.shape[1], np.min_scalar_type(len(self.splits)))
+        for new_leaf, (leaf, feature, first, last) in enumerate(self.splits, 1):
+            # Bins below the first wrap around, so one comparison tests both ends.
+            moves = bins[feature] - np.uint8(first) <= last - first
+            moves &= leaves == leaf
+            leaves += moves.view(np.uint8) * leaves.dtype.type(new_leaf - leaf)
+        return leaves
+
+
 class Scorer:
     """Finds leaf values for rows that were binned by `borders`, which must hold every threshold of the trees."""
 
@@ -103,17 +124,9 @@ class Scorer:
         """The sum of each row's leaf values."""
         return np.concatenate([values.sum(axis=1) for values in self._leaf_value_chunks(bins)])
 
-    def prepared(self) -> "Scorer":
-        """Build the masks now, so that they travel with the scorer. That pays for a few trees and many short tasks."""
-        self._masks = self._build_masks()
-        return self
-
     @cached_property
     def _masks(self) -> list[np.ndarray]:
-        return self._build_masks()
-
-    def _build_masks(self) -> list[np.ndarray]:
-        """Per feature, the reachable leaves as bins x words. They are large, so normally each task builds its own."""
+        """Per feature, the reachable leaves as bins x words. They are large, so each task builds its own."""
         masks = []
         for feature, borders in enumerate(self.borders):
             splits = self._splits[self._splits["feature"] == feature]

@@ -43,7 +43,10 @@ class IncrementalFeatures:
     def build(self, readings: DataFrame, increment: str, publish: Callable[[DataFrame], None]) -> None:
         """Start anew from usable readings, and hand the features and target of all cells to `publish`."""
         ledger = self._ledger.replace(_arrivals(readings), partition_by="day")
-        rows = materialize(_added_up(self._totals_of(ledger.read().withColumn("sign", F.lit(1))), increment))
+        # With only one sign, every key has a single row of totals, and there is nothing to add up.
+        totals = self._totals_of(ledger.read().withColumn("sign", F.lit(1)))
+        marks = (F.lit(increment).alias(name) for name in ("created_by", "touched_by"))
+        rows = materialize(totals.select(*_TOTALS_KEY, "region", *totals.drop(*_NOT_SUMMED).columns, *marks))
         publish(_cell_features(rows))
         state = {"basis": self._basis, "ledger_version": ledger.version().number}
         self.totals.replace(rows, _TOTALS_KEY, "Totals per cell.", partition_by="region", grouped=True, **state)

@@ -17,7 +17,7 @@ from hexcast.model.boosting import BoostingParams, train_regressor
 from hexcast.model.deployment import Deployment
 from hexcast.model.registry import FeatureLookup, ModelRegistry
 from hexcast.model.scoring import predict
-from hexcast.model.trees import BoostedTrees, Node
+from hexcast.model.trees import BinnedTree, BoostedTrees, Node
 from hexcast.sources import Namespace
 from hexcast.sources.schemas import literal_rows
 from tests.models import leaf_of, plain_boosting, random_tree, walk
@@ -164,6 +164,30 @@ def test_losing_cached_blocks_and_shuffle_files_between_passes_changes_nothing(s
     assert train_regressor(as_frame(spark, examples[:2_000]), INPUTS, "label", PARAMS) == trained
 
 
+def test_a_pass_counts_the_smaller_sides_and_scores_few_finished_trees(spark, monkeypatch):
+    run, rows_below_root, rescored = passes.Pass.run, [], []
+
+    def watched(work: passes.Pass, blocks) -> np.ndarray:
+        histograms = run(work, blocks)
+        if (counted := histograms[:, 0, 0].sum()) < 1_000:
+            rows_below_root.append(counted)
+        rescored.append(work.recent)
+        return histograms
+
+    monkeypatch.setattr(passes.Pass, "run", watched)
+    lopsided = spark.range(1_000).selectExpr("id AS a", "if(id < 100, 50, id % 3) AS label")
+    train_regressor(lopsided, ["a"], "label", BoostingParams(rounds=7, max_leaves=3))
+    assert len(rows_below_root) == 7 and max(rows_below_root) <= 500
+    assert max(map(len, rescored)) < 5
+
+
+def test_a_binned_tree_may_have_more_leaves_than_a_byte_can_number():
+    chain = [(leaf, 0, leaf + 1, 255) for leaf in range(255)]
+    tree = BinnedTree((*chain, (0, 1, 1, 254)), np.zeros(257))
+    bins = np.array([[0, 0, 0, 7, 255], [0, 9, 255, 9, 9]], np.uint8)
+    assert tree.leaves(bins).tolist() == [0, 256, 0, 7, 255]
+
+
 def test_a_model_can_be_used_where_the_package_is_not_installed():
     without_package = "import pickle, sys; sys.modules['hexcast'] = None; print(pickle.load(sys.stdin.buffer)())"
     scorer = random_model(1, [1]).scorer
