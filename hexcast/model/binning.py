@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexcast.model.tallies import tally_values
 from hexcast.model.trees import BinnedTree, to_bins
 from hexcast.operators.statistics import rank_values
 
@@ -22,10 +23,10 @@ def bin_borders(rows: DataFrame, features: Sequence[str], max_bins: int) -> list
 
     Bins follow from exact ranks, so neither a feature's scale and offset nor the order of the rows affect them.
     """
-    values = rows.select(F.posexplode(F.array(*features)).alias("feature", "value")).dropna()
+    values = tally_values(rows.select(*(F.col(name).cast("double") for name in features)), max_bins)
     # Going by the middle of its ranks gives a very common value a bin of its own.
     middle = F.col("up_to_here") - F.col("times") / 2
-    binned = rank_values(values, ["feature"], "value").select(
+    binned = rank_values(values, ["feature"], "value", copies="times").select(
         "group.feature", "value", F.floor(middle / F.col("count") * max_bins).alias("bin")
     )
     borders = binned.groupBy("feature", "bin").agg(F.max("value").alias("border"))

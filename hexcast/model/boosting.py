@@ -64,7 +64,7 @@ def train_regressor(
 ) -> BoostedTrees:
     """Fit trees to all rows that have a label. Each split learns which way null features go.
 
-    `rows` is read three times, so pass a stored table rather than a long computation.
+    `rows` is read several times, so pass a stored table rather than a long computation.
     """
     spark = rows.sparkSession
     rows = rows.dropna(subset=label).select(*(F.col(name).cast("double") for name in (label, *features)))

@@ -10,16 +10,17 @@ from hexcast.sources.scratch import materialize
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def rank_values(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+def rank_values(rows: DataFrame, by: Sequence[str], column: str, copies: str | None = None) -> DataFrame:
     """Each different `value` of each `group`: how many `times` it occurs and how many values lie `up_to_here`, with
-    the group's `count` and `mean`. Null has a row but no rank.
+    the group's `count` and `mean`. Null has a row but no rank. With a column of `copies`, a row counts that often.
 
     A window over a group would sort it in one task. Here the values are sorted into slices across the cluster, and a
     value's rank is its rank within its slice plus the size of the slices before it.
     """
     value, times = F.col("value"), F.col("times")
     weight = F.when(value.isNotNull(), times).otherwise(0)
-    tallies = rows.groupBy(F.struct(*by).alias("group"), F.col(column).alias("value")).agg(F.count("*").alias("times"))
+    occurrences = F.sum(copies) if copies else F.count("*")
+    tallies = rows.groupBy(F.struct(*by).alias("group"), F.col(column).alias("value")).agg(occurrences.alias("times"))
     # Two branches read the slices and must agree on their borders, so the slices are written first.
     sliced = materialize(tallies.repartitionByRange("group", "value").withColumn("slice", F.spark_partition_id()))
 

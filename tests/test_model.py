@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from hexcast.functions.metrics import rmse
-from hexcast.model import boosting, passes
+from hexcast.model import binning, boosting, passes
 from hexcast.model.binning import bin_borders
 from hexcast.model.boosting import BoostingParams, train_regressor
 from hexcast.model.deployment import Deployment
@@ -217,6 +217,31 @@ def test_bins_hold_about_equally_many_rows_and_a_common_value_has_its_own(spark)
     assert {-250, 0} <= set(lumpy)
 
 
+def test_borders_are_exact_although_few_values_are_ranked(spark, monkeypatch):
+    rank, ranked = binning.rank_values, []
+
+    def watched(values, *arguments, **options):
+        ranked.append(values.count())
+        return rank(values, *arguments, **options)
+
+    def plain_borders(column: np.ndarray) -> list[float]:
+        values, times = np.unique(column[~np.isnan(column)], return_counts=True)
+        bins = np.floor((times.cumsum() - times / 2) / times.sum() * 16)
+        return [values[bins == number].max() for number in np.unique(bins)] or [0.0]
+
+    monkeypatch.setattr(binning, "rank_values", watched)
+    rows = spark.range(60_000).selectExpr(
+        "sin(id) AS smooth",
+        "if(id % 3 = 0, 0.5d, round(cos(id), 3)) AS lumpy",
+        "CASE id % 9 WHEN 0 THEN NULL WHEN 1 THEN double('nan') WHEN 2 THEN double('inf') ELSE -id END AS odd",
+        "if(id % 20000 = 1, id * 1d, NULL) AS rare",
+        "double(NULL) AS absent",
+    )
+    borders = bin_borders(rows, rows.columns, max_bins=16)
+    assert [own.tolist() for own in borders] == [plain_borders(column.to_numpy()) for column in rows.toArrow().columns]
+    assert ranked[0] < 10_000
+
+
 def test_a_registered_model_loads_back_and_serves_only_once_promoted_and_pinned(spark, odd, tmp_path):
     out = Namespace(spark, str(tmp_path))
     registry, model = ModelRegistry(out, starts_from=Namespace(spark, str(odd))), random_model(3, [5, 40])
