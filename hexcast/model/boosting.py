@@ -105,10 +105,9 @@ def _grow(trees: list[GrowingTree], blocks: RDD, learning_rate: float) -> list[B
         current.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             for tree in group:
+                level = partial(Pass, recent=tuple(recent), allowed=tree.allowed, bin_counts=tree.bin_counts)
                 while tree.wanted:
-                    growing = tree.binned(learning_rate)
-                    work = Pass(recent=tuple(recent), growing=growing, wanted=tree.wanted, allowed=tree.allowed)
-                    tree.grow(work.run(current))
+                    tree.grow(level(growing=tree.binned(learning_rate), wanted=tree.wanted).run(current))
                 recent.append(tree.binned(learning_rate))
         finally:
             current.unpersist()

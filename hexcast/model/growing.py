@@ -44,6 +44,8 @@ class GrowingTree:
         self.features, self._borders = features, borders
         self._max_leaves, self._min_leaf_rows = max_leaves, min_leaf_rows
         self.allowed = list(allowed)
+        # A feature has a bin up to each border, one beyond the last, and one for missing values.
+        self.bin_counts = [len(borders[feature]) + 2 for feature in allowed]
         self.wanted = [0]
         self._nodes = [Node()]
         self._leaves = [0]
@@ -94,8 +96,7 @@ class GrowingTree:
 
     def _best_splits(self, histograms: np.ndarray) -> list[_Proposal]:
         """For each leaf, the split with the greatest fall in squared error, and the mean residual on either side."""
-        border_counts = np.array([len(self._borders[feature]) for feature in self.allowed])
-        # A feature has a bin up to each border, one beyond the last, and one for missing values.
+        border_counts = np.array(self.bin_counts) - 2
         missing = histograms[:, :, np.arange(len(self.allowed)), border_counts + 1]
         is_border = np.arange(histograms.shape[-1]) < border_counts[:, None]
         takes_missing, place, border = np.nonzero([is_border, is_border & missing[:, 0].any(axis=0)[:, None]])

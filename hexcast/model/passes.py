@@ -7,7 +7,7 @@ of rows. A pass works on an RDD because a model takes a thousand, and planning a
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from operator import add
+from functools import reduce
 
 import numpy as np
 from pyspark import RDD
@@ -20,27 +20,41 @@ BINS = 256
 # No process adds up more than about this many histograms; more are first added up in groups on the executors.
 _FAN_IN = 64
 
+# Row counts and residual sums as they travel: leaves x the bins that exist, feature after feature.
+Sums = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Pass:
     """The work of one pass: the histograms of the `allowed` features in the `wanted` leaves of the tree `growing`.
 
-    `recent` holds the finished trees that the residuals in the blocks do not take in yet.
+    `recent` holds the finished trees that the residuals in the blocks do not take in yet, and `bin_counts` the number
+    of bins of each allowed feature.
     """
 
     recent: tuple[BinnedTree, ...]
     growing: BinnedTree
     wanted: list[int]
     allowed: list[int]
+    bin_counts: list[int]
 
     def run(self, blocks: RDD) -> np.ndarray:
         """Row counts and residual sums, as leaves x 2 x features x bins."""
         depth = max(math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)), 1)
         sums = blocks.mapPartitions(self._sum_blocks)
-        return sums.treeReduce(add, depth) if depth > 1 else sum(sums.collect())
+        total = sums.treeReduce(_add, depth) if depth > 1 else reduce(_add, sums.collect())
+        histograms = self._no_rows()
+        histograms[:, :, self._existing_bins()] = np.stack(total, axis=1)
+        return histograms
+
+    def _no_rows(self) -> np.ndarray:
+        return np.zeros((len(self.wanted), 2, len(self.allowed), BINS))
+
+    def _existing_bins(self) -> np.ndarray:
+        return np.arange(BINS) < np.array(self.bin_counts)[:, None]
 
-    def _sum_blocks(self, blocks: Iterable[Block]) -> Iterator[np.ndarray]:
-        sums = np.zeros((len(self.wanted), 2, len(self.allowed), BINS))
+    def _sum_blocks(self, blocks: Iterable[Block]) -> Iterator[Sums]:
+        sums = self._no_rows()
         for block in blocks:
             bins, residuals, firsts = self._wanted_rows(*block)
             residuals = subtract_trees(bins, residuals, self.recent)
@@ -48,7 +62,8 @@ class Pass:
                 slots = np.add(bins[feature], firsts, dtype=np.intp)
                 for measure, weights in enumerate((None, residuals)):
                     sums[:, measure, place] += np.bincount(slots, weights, len(sums) * BINS).reshape(-1, BINS)
-        yield sums
+        existing = sums[:, :, self._existing_bins()]
+        yield existing[:, 0].astype(np.uint32), existing[:, 1]
 
     def _wanted_rows(self, bins: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
         """The rows of a block that lie in wanted leaves, and where the bins of each one's leaf begin in a histogram."""
@@ -59,3 +74,8 @@ class Pass:
         firsts = starts.take(self.growing.leaves(bins))
         rows = np.flatnonzero(firsts >= 0)
         return bins.take(rows, axis=1), residuals.take(rows), firsts.take(rows)
+
+
+def _add(one: Sums, other: Sums) -> Sums:
+    """The counts of one task fit 32 bits, but those of several together need not."""
+    return np.add(one[0], other[0], dtype=np.int64), one[1] + other[1]

@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import pickle
 import random
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -166,3 +169,18 @@ def stopped_before_commit(journal_path: str, after: int = 0) -> Iterator[None]:
 def physical_plan(rows: DataFrame) -> str:
     """The plan as `explain("formatted")` prints it."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def collected_bytes() -> Iterator[list[int]]:
+    """The sizes of the results that RDD jobs bring to this process meanwhile."""
+    collect, sizes = RDD.collect, []
+
+    def measured(rdd: RDD) -> list:
+        results = collect(rdd)
+        sizes.append(len(pickle.dumps(results)))
+        return results
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(RDD, "collect", measured)
+        yield sizes

@@ -21,7 +21,7 @@ from hexcast.model.trees import BinnedTree, BoostedTrees, Node
 from hexcast.sources import Namespace
 from hexcast.sources.schemas import literal_rows
 from tests.models import leaf_of, plain_boosting, random_tree, walk
-from tests.support import assert_same_rows, stopped_before_commit
+from tests.support import assert_same_rows, collected_bytes, stopped_before_commit
 
 INPUTS = ("a", "b", "constant", "absent")
 PARAMS = BoostingParams(rounds=20, learning_rate=0.3, max_leaves=8, min_leaf_rows=10)
@@ -181,6 +181,16 @@ def test_a_pass_counts_the_smaller_sides_and_scores_few_finished_trees(spark, mo
     assert max(map(len, rescored)) < 5
 
 
+def test_tasks_send_only_the_bins_that_exist_however_many_rows_they_hold(spark):
+    sent = []
+    for count in (400, 12_000):
+        rows = spark.range(count).selectExpr("id % 4 AS a", "id % 5 AS b", "id % 20 AS label")
+        with collected_bytes() as sizes:
+            train_regressor(rows, "ab", "label", BoostingParams(rounds=1, max_leaves=2, feature_fraction=1))
+        sent.append(sum(sizes))
+    assert 0 < sent[0] == sent[1] < 1_000
+
+
 def test_a_binned_tree_may_have_more_leaves_than_a_byte_can_number():
     chain = [(leaf, 0, leaf + 1, 255) for leaf in range(255)]
     tree = BinnedTree((*chain, (0, 1, 1, 254)), np.zeros(257))
