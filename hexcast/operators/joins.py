@@ -38,7 +38,7 @@ def join_skewed(
     if how != "inner" and (how != "left" or spread_partners_by):
         raise ValueError(f"this {how} join cannot be salted")
     keys = list(on)
-    if not _is_small(partners):
+    if not is_small(partners):
         limit = int(facts.sparkSession.conf.get("spark.hexcast.join.rows_per_salt", str(_ROWS_PER_SALT)))
         if spread_partners_by:
             finer = max(limit // _FINER_FOR_PARTNERS, 1)
@@ -67,7 +67,7 @@ def narrow_to(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     Otherwise every small batch would shuffle the whole table. A few values also reach the Parquet scan, which then
     skips most of a table that is sorted by them. A small table is returned whole.
     """
-    if _is_small(table):
+    if is_small(table):
         return table
     wanted = batch.select(column).distinct()
     listed = [value for (value,) in wanted.take(_MAX_LISTED_VALUES + 1)]
@@ -76,7 +76,7 @@ def narrow_to(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return table.filter(F.col(column).isin(listed))
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether Spark, going by its own size estimate, will broadcast `rows` in a join."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

@@ -12,7 +12,7 @@ from hexcast.domain import CELL_KEY, NEARBY_M
 from hexcast.functions import hexgrid
 from hexcast.functions.geodesy import EARTH_RADIUS_M, SLACK, haversine_m, unit_chord, unit_vector
 from hexcast.functions.numbers import clamp
-from hexcast.operators.joins import join_skewed
+from hexcast.operators.joins import is_small, join_skewed
 from hexcast.operators.projection import compute_once
 from hexcast.operators.site_index import SiteIndex, placed_towers
 
@@ -47,8 +47,10 @@ def rank_sites(points: DataFrame, sites: SiteIndex) -> DataFrame:
 def site_distances(points: DataFrame, towers: DataFrame, radius_m: float = NEARBY_M) -> DataFrame:
     """One row for each point and tower at `radius_m` or less, with `tower_id` and `distance_m`.
 
-    Space around the unit sphere is cut into cubes twice as wide as the radius. A tower is listed in the eight
-    cubes that its range touches and a point in its own, so an equi-join meets every close pair exactly once.
+    Space around the unit sphere is cut into cubes twice as wide as the radius. One side is listed in the eight
+    cubes that its range touches and the other in its own, so an equi-join meets every close pair exactly once.
+    Towers that are few enough to broadcast stay in their own cube, since every task holds them all. In a shuffle the
+    towers are the side to be copied, as there are far more points.
     """
     reach = float(unit_chord(radius_m)) + SLACK
     cube = [f"_cube_{axis}" for axis in _AXES]
@@ -60,13 +62,23 @@ def site_distances(points: DataFrame, towers: DataFrame, radius_m: float = NEARB
     def with_vector(rows: DataFrame, side: str, lat: str, lon: str) -> DataFrame:
         return compute_once(rows, {f"_{side}_{a}": v for a, v in zip(_AXES, unit_vector(lat=lat, lon=lon))})
 
-    located = with_vector(points, "point", "latitude", "longitude").withColumns(dict(zip(cube, map(cube_of, here))))
+    def in_own_cube(rows: DataFrame, vector: list[Column]) -> DataFrame:
+        return rows.withColumns(dict(zip(cube, map(cube_of, vector))))
+
+    def in_cubes_around(rows: DataFrame, vector: list[Column]) -> DataFrame:
+        for name, coordinate in zip(cube, vector):
+            rows = rows.withColumn(name, _each_between(cube_of(coordinate - reach), cube_of(coordinate + reach)))
+        return rows
+
+    located = with_vector(points, "point", "latitude", "longitude")
     listed = placed_towers(towers).select("tower_id", "tower_lat", "tower_lon")
     listed = with_vector(listed, "tower", "tower_lat", "tower_lon")
-    for name, coordinate in zip(cube, there):
-        listed = listed.withColumn(name, _each_between(cube_of(coordinate - reach), cube_of(coordinate + reach)))
-
-    candidates = join_skewed(located, listed, cube, "inner", spread_by=points.columns, spread_partners_by=["tower_id"])
+    copied = in_cubes_around(listed, there)
+    # Spark's estimate leaves out that the rows multiply, so it would broadcast all the copies.
+    if is_small(copied):
+        candidates = in_cubes_around(located, here).join(F.broadcast(in_own_cube(listed, there)), cube)
+    else:
+        candidates = join_skewed(in_own_cube(located, here), copied, cube, "inner", points.columns, ["tower_id"])
     close = candidates.filter(sum((a - b) * (a - b) for a, b in zip(here, there)) <= reach * reach)
     distance = haversine_m(*map(F.col, ("latitude", "longitude", "tower_lat", "tower_lon")))
     measured = compute_once(close, {"distance_m": distance}).filter(F.col("distance_m") <= radius_m)

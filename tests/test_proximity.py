@@ -6,6 +6,7 @@ import pytest
 from hexcast.operators import proximity
 from hexcast.operators.kdtree import SiteTree
 from hexcast.operators.site_index import SiteIndex
+from hexcast.sources import materialize
 from hexcast.sources.schemas import literal_rows
 from tests.support import AS_IF_LARGE, as_tuples, assert_same_rows, physical_plan, settings
 
@@ -63,6 +64,20 @@ def test_the_distance_join_equals_brute_force(spark, either_way, radius_m):
     assert_same_rows(pairs.select("point", "tower_id", "distance_m"), expected)
 
 
+def test_the_distance_join_broadcasts_each_tower_once(spark):
+    points, towers = numbered(spark, scatter(3, 600), POINTS), numbered(spark, scatter(4, 60), TOWERS)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pairs = proximity.site_distances(materialize(points), materialize(towers))
+        assert pairs.collect()
+    steps, broadcast_rows = [pairs._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(place) for place in range(step.children().size())]
+        if step.nodeName() == "BroadcastExchange":
+            broadcast_rows.append(step.metrics().apply("numOutputRows").value())
+    assert broadcast_rows == [60]
+
+
 def test_a_few_towers_are_found_from_the_other_side_of_the_earth(spark, either_way):
     towers = literal_rows(spark, [(7, 10, 20), (3, 10, 20), (1, None, 20), (2, 95, 20)], TOWERS)
     ranked = proximity.rank_sites(literal_rows(spark, [(0, -10, -160)], POINTS), SiteIndex(towers, k=3))
