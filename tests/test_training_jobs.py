@@ -12,7 +12,17 @@ from hexcast.plans import evaluation, features_sql, training
 from hexcast.plans.inputs_sql import LOCATED, cell_features, distinct_readings, scored, with_steps
 from hexcast.plans.workflow import run_features_train_score, run_refresh_train_export
 from hexcast.sources import Namespace
-from tests.support import RECEIVED, as_tuples, assert_same_rows, copy_tables, read_table, run_sql, stopped_before_commit
+from tests.support import (
+    RECEIVED,
+    as_tuples,
+    assert_same_rows,
+    collected_bytes,
+    copy_tables,
+    read_table,
+    run_sql,
+    stopped_before_commit,
+    write_table,
+)
 
 QUICK = BoostingParams(rounds=6, learning_rate=0.5, max_leaves=4)
 
@@ -44,6 +54,15 @@ def test_training_validates_registers_and_reports(spark, small, tmp_path):
     assert list(report["split_counts"].values()) == sorted(report["split_counts"].values(), reverse=True)
 
 
+@pytest.mark.parametrize("job", ["train_rsrp_model"])
+def test_features_of_few_values_make_small_histograms(spark, tmp_path, job):
+    write_table(tmp_path, "stored_features", [(cell, *[cell % 5] * len(FEATURES)) for cell in range(300)])
+    write_table(tmp_path, "stored_observations", [(cell, cell % 5 - 90, "train") for cell in range(300)])
+    with collected_bytes() as sizes:
+        getattr(training, job)(spark, str(tmp_path), params=BoostingParams(rounds=2, max_leaves=2))
+    assert len(sizes) == 2 and max(sizes) < 2_000
+
+
 def test_only_the_targets_of_fitted_cells_shape_the_model(spark, tiny, tmp_path):
     before = training.train_rsrp_model(spark, str(tiny), params=QUICK).drop("avg_rsrp").toArrow()
     observations = read_table(tiny, "stored_observations")
