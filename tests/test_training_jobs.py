@@ -54,7 +54,7 @@ def test_training_validates_registers_and_reports(spark, small, tmp_path):
     assert list(report["split_counts"].values()) == sorted(report["split_counts"].values(), reverse=True)
 
 
-@pytest.mark.parametrize("job", ["train_rsrp_model", "trained_feature_importance"])
+@pytest.mark.parametrize("job", ["train_rsrp_model", "trained_feature_importance", "validation_curve"])
 def test_features_of_few_values_make_small_histograms(spark, tmp_path, job):
     write_table(tmp_path, "stored_features", [(cell, *[cell % 5] * len(FEATURES)) for cell in range(300)])
     write_table(tmp_path, "stored_observations", [(cell, cell % 5 - 90, "train") for cell in range(300)])
