@@ -5,7 +5,7 @@ every split is chosen from the residuals that all earlier trees leave. Unlike ML
 null features go, shrinks the first tree like the others, and takes its bins from all rows rather than a sample.
 
 The residuals in the executors' caches are renewed every few trees, so a pass scores only the trees since then. Less
-often they are written to shared storage, so that lineage does not grow and a lost executor costs one read of the blocks.
+often they are written to shared storage, so lineage does not grow and a lost executor costs one read of the blocks.
 """
 
 import math
