@@ -1,7 +1,8 @@
 """One pass of training over all rows, as one Spark job.
 
 Each task sums the residuals of its rows per leaf, feature and bin. What it sends on has the same size for any number
-of rows. A pass works on an RDD because a model takes a thousand, and planning a query for each would double their time.
+of rows, and the executors add up these sums, so what is collected does not grow with the number of tasks either.
+A pass works on an RDD because a model takes a thousand, and planning a query for each would double their time.
 """
 
 import math
@@ -20,9 +21,15 @@ BINS = 256
 # No process adds up more than about this many histograms; more are first added up in groups on the executors.
 _FAN_IN = 64
 
+# The histograms of this many tasks are collected as they are, which spares small tables a shuffle in every pass.
+_MAX_COLLECTED = 2
+
 # Row counts and residual sums as they travel: leaves x the bins that exist, feature after feature.
 Sums = tuple[np.ndarray, np.ndarray]
 
+# The sums of one or more tasks, after the number of the first of them.
+Part = tuple[int, Sums]
+
 
 @dataclass(frozen=True)
 class Pass:
@@ -39,10 +46,8 @@ class Pass:
     bin_counts: list[int]
 
     def run(self, blocks: RDD) -> np.ndarray:
-        """Row counts and residual sums, as leaves x 2 x features x bins."""
-        depth = max(math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)), 1)
-        sums = blocks.mapPartitions(self._sum_blocks)
-        total = sums.treeReduce(_add, depth) if depth > 1 else reduce(_add, sums.collect())
+        """Row counts and residual sums of the cached `blocks`, as leaves x 2 x features x bins."""
+        total = _total(blocks.mapPartitionsWithIndex(self._sum_blocks))
         histograms = self._no_rows()
         histograms[:, :, self._existing_bins()] = np.stack(total, axis=1)
         return histograms
@@ -53,7 +58,7 @@ class Pass:
     def _existing_bins(self) -> np.ndarray:
         return np.arange(BINS) < np.array(self.bin_counts)[:, None]
 
-    def _sum_blocks(self, blocks: Iterable[Block]) -> Iterator[Sums]:
+    def _sum_blocks(self, task: int, blocks: Iterable[Block]) -> Iterator[Part]:
         sums = self._no_rows()
         for block in blocks:
             bins, residuals, firsts = self._wanted_rows(*block)
@@ -63,7 +68,7 @@ class Pass:
                 for measure, weights in enumerate((None, residuals)):
                     sums[:, measure, place] += np.bincount(slots, weights, len(sums) * BINS).reshape(-1, BINS)
         existing = sums[:, :, self._existing_bins()]
-        yield existing[:, 0].astype(np.uint32), existing[:, 1]
+        yield task, (existing[:, 0].astype(np.uint32), existing[:, 1])
 
     def _wanted_rows(self, bins: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
         """The rows of a block that lie in wanted leaves, and where the bins of each one's leaf begin in a histogram."""
@@ -76,6 +81,25 @@ class Pass:
         return bins.take(rows, axis=1), residuals.take(rows), firsts.take(rows)
 
 
+def _total(parts: RDD) -> Sums:
+    """Add up one part per task on the executors. `treeReduce` would collect more parts the more tasks there are."""
+    tasks = parts.getNumPartitions()
+    while tasks > _MAX_COLLECTED:
+        tasks = math.ceil(tasks / _FAN_IN)
+        parts = parts.repartition(tasks).mapPartitions(_merge)
+    ((_, total),) = _merge(parts.collect())
+    # Otherwise the shuffle files of all passes pile up until a garbage collection. This stops at the cached blocks.
+    parts.cleanShuffleDependencies()
+    return total
+
+
+def _merge(parts: Iterable[Part]) -> Iterator[Part]:
+    """The parts as one, if there are any. They are added by task, so their order of arrival changes no rounding."""
+    by_task = dict(parts)
+    if by_task:
+        yield min(by_task), reduce(_add, (by_task[task] for task in sorted(by_task)))
+
+
 def _add(one: Sums, other: Sums) -> Sums:
     """The counts of one task fit 32 bits, but those of several together need not."""
     return np.add(one[0], other[0], dtype=np.int64), one[1] + other[1]

@@ -4,6 +4,7 @@ import random
 import subprocess
 import sys
 from collections import defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -191,6 +192,30 @@ def test_tasks_send_only_the_bins_that_exist_however_many_rows_they_hold(spark):
     assert 0 < sent[0] == sent[1] < 1_000
 
 
+def root_histogram(spark, residuals: list[float]) -> np.ndarray:
+    """The count and the sum that a pass finds in the first bin, where every task holds one row of that bin."""
+    blocks = [(np.zeros((1, 1), np.uint8), np.array([residual])) for residual in residuals]
+    work = passes.Pass(recent=(), growing=BinnedTree((), np.zeros(1)), wanted=[0], allowed=[0], bin_counts=[256])
+    return work.run(spark.sparkContext.parallelize(blocks, len(blocks)))[0, :, 0, 0]
+
+
+@pytest.mark.parametrize("fan_in", [3, 64], ids=["several levels", "one level"])
+def test_a_pass_collects_one_histogram_however_many_tasks_it_has(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(passes, "_FAN_IN", fan_in)
+    with collected_bytes() as sizes:
+        for tasks in (3, 24):
+            assert root_histogram(spark, [0.5] * tasks).tolist() == [tasks, tasks / 2]
+    assert sizes[0] == sizes[1] < 5_000
+
+
+def test_the_sums_of_tasks_are_added_in_one_order_however_they_arrive():
+    parts = [(task, (np.ones(1, np.uint32), np.array([value]))) for task, value in enumerate([1e17, -1e17, 1.0])]
+    for arrived in permutations(parts):
+        ((first, (count, total)),) = passes._merge(arrived)
+        assert (first, count.item(), total.item()) == (0, 3, 1.0)
+    assert not list(passes._merge([]))
+
+
 def test_a_binned_tree_may_have_more_leaves_than_a_byte_can_number():
     chain = [(leaf, 0, leaf + 1, 255) for leaf in range(255)]
     tree = BinnedTree((*chain, (0, 1, 1, 254)), np.zeros(257))

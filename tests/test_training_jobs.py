@@ -5,6 +5,7 @@ import pyarrow.compute as pc
 import pytest
 
 from hexcast.domain import FEATURES
+from hexcast.model import boosting
 from hexcast.model.boosting import BoostingParams
 from hexcast.model.registry import ModelRegistry
 from hexcast.model.trees import Node
@@ -63,6 +64,24 @@ def test_features_of_few_values_make_small_histograms(spark, tmp_path, job):
     assert len(sizes) == 2 and max(sizes) < 2_000
 
 
+def assert_more_tasks_collect_no_more(spark, folder, job) -> None:
+    """The job gives the same rows with one task as with a dozen or more, and collects less than twice as much."""
+    write_table(folder, "stored_features", [(cell, *[cell % 100] * len(FEATURES)) for cell in range(300)])
+    write_table(folder, "stored_observations", [(cell, cell % 100 - 140, "train") for cell in range(300)])
+    results, collected = [], []
+    for task_rows in (300, 20):
+        with pytest.MonkeyPatch.context() as patch, collected_bytes() as sizes:
+            patch.setattr(boosting, "_MAX_TASK_ROWS", task_rows)
+            results.append(job(spark, str(folder), params=BoostingParams(rounds=2, max_leaves=3)).toArrow())
+        collected.append(sum(sizes))
+    assert_same_rows(*results)
+    assert 0 < collected[1] < 2 * collected[0]
+
+
+def test_training_collects_no_more_histograms_from_more_tasks(spark, tmp_path):
+    assert_more_tasks_collect_no_more(spark, tmp_path, training.train_rsrp_model)
+
+
 def test_only_the_targets_of_fitted_cells_shape_the_model(spark, tiny, tmp_path):
     before = training.train_rsrp_model(spark, str(tiny), params=QUICK).drop("avg_rsrp").toArrow()
     observations = read_table(tiny, "stored_observations")
