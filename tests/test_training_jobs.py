@@ -86,6 +86,10 @@ def test_the_feature_ranking_collects_no_more_histograms_from_more_tasks(spark,
     assert_more_tasks_collect_no_more(spark, tmp_path, training.trained_feature_importance)
 
 
+def test_the_curve_collects_no_more_histograms_from_more_tasks(spark, tmp_path):
+    assert_more_tasks_collect_no_more(spark, tmp_path, training.validation_curve)
+
+
 def test_only_the_targets_of_fitted_cells_shape_the_model(spark, tiny, tmp_path):
     before = training.train_rsrp_model(spark, str(tiny), params=QUICK).drop("avg_rsrp").toArrow()
     observations = read_table(tiny, "stored_observations")
